@@ -1,0 +1,43 @@
+"""Upserts into a versioned table that has one current row per key.
+
+Rewriting a large table for every small batch would cost far more than the batch itself. A merge
+therefore stores only the batch's newest row per key, and a read picks the newest row across the
+last full version and the changes since. Every few batches a merge writes a full version again, so
+that reads stay short. The outcome depends only on the rows, not on the order, size or repetition
+of batches.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casesift.sources.storage import Version, list_versions, new_version_path
+
+MAX_VERSIONS_PER_READ = 10
+
+
+def current_paths(versions: Sequence[Version]) -> list[str]:
+    """The folders that make up the table now: its last full version and the changes after it."""
+    start = max((i for i, version in enumerate(versions) if version.tag == "full"), default=0)
+    return [version.path for version in versions[start:]]
+
+
+def newest_rows(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by the ``recency`` columns, where null is the oldest.
+
+    This is an aggregate and not a window, so a key with very many rows shrinks before the shuffle.
+    """
+    newest = F.max_by(F.struct(*rows.columns), F.struct(*recency))
+    return rows.groupBy(key).agg(newest.alias("newest")).select("newest.*")
+
+
+def upsert(changes: DataFrame, table: str, number: int, key: str, recency: Sequence[str]) -> None:
+    """Merge ``changes`` into a table as version ``number``: new keys enter, newer rows win."""
+    spark = changes.sparkSession
+    paths = current_paths(list_versions(spark, table, before=number))
+    tag = "changes" if paths else "full"
+    if len(paths) >= MAX_VERSIONS_PER_READ:
+        changes = spark.read.schema(changes.schema).parquet(*paths).unionByName(changes)
+        tag = "full"
+    newest_rows(changes, key, recency).write.parquet(new_version_path(table, number, tag))
