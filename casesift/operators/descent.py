@@ -7,6 +7,7 @@ makes a sweep or a cross-validation little dearer than a single run.
 """
 
 import logging
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -36,8 +37,8 @@ FULL_RUN_ITERATIONS = 400
 SHORT_RUN_RATE = 10.0
 SHORT_RUN_ITERATIONS = 30
 
-# The most partial sums that the driver adds up itself. More go through a shuffle first.
-MAX_COLLECTED_SUMS = 64
+# About this many partial sums meet in one place, be it a task or the driver.
+SUM_FAN_IN = 64
 
 HISTORY_SCHEMA = (
     "iteration int, cost double, learning_rate double, step_norm double, converged boolean"
@@ -136,7 +137,7 @@ def sum_over_examples(
 
     Spark has no aggregate for vectors, and exploding every feature into a row of its own makes a
     pass several times slower. Each task here emits a single vector instead. When there are many
-    tasks a second stage adds those up, so the driver's load does not grow with the corpus.
+    tasks these are added up in a tree, so the driver's load does not grow with the corpus.
     """
 
     def sum_partition(batches):
@@ -153,8 +154,10 @@ def sum_over_examples(
         yield pa.record_batch({"total": [total.tobytes()]})
 
     totals = examples.mapInArrow(sum_partition, "total binary")
-    if examples.rdd.getNumPartitions() > MAX_COLLECTED_SUMS:
-        totals = totals.repartition(MAX_COLLECTED_SUMS).mapInArrow(sum_totals, "total binary")
+    n_totals = examples.rdd.getNumPartitions()
+    while n_totals > SUM_FAN_IN:
+        n_totals = math.ceil(n_totals / SUM_FAN_IN)
+        totals = totals.repartition(n_totals).mapInArrow(sum_totals, "total binary")
     parts = (np.frombuffer(row.total).reshape(shape) for row in totals.collect())
     return sum(parts, np.zeros(shape))
 

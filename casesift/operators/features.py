@@ -84,6 +84,26 @@ def make_dictionary(texts: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame:
     return rank_words(words.groupBy("word").agg(F.count("*").alias("occurrences")), size)
 
 
+def encode_words(texts: DataFrame, vocabulary: DataFrame, keep_unknown: bool = False) -> DataFrame:
+    """Replace ``text`` by one row per occurrence of a known word, with the vocabulary's columns.
+
+    With ``keep_unknown``, the other words stay too, with nulls in those columns, and every text
+    gives one row whose ``word`` is null, as described for ``explode_words``.
+
+    The caller knows the size of ``vocabulary`` and marks it for broadcast.
+    """
+    word, entry = F.col("word"), F.col("entry")
+    # Spark probes a table keyed by one number several times faster than one keyed by a string.
+    # The spelling is still compared, but as a range, which keeps it out of the key.
+    is_same_word = (F.xxhash64(word) == F.xxhash64(entry)) & word.between(entry, entry)
+    entries = vocabulary.withColumnRenamed("word", "entry")
+    return (
+        explode_words(texts, mark_lines=keep_unknown)
+        .join(entries, is_same_word, "left" if keep_unknown else "inner")
+        .drop("entry")
+    )
+
+
 def presence_features(
     texts: DataFrame,
     vocabulary: DataFrame,
@@ -95,12 +115,9 @@ def presence_features(
     Unknown words are ignored, and a document without a known word gives no row unless
     ``keep_empty`` is set. A set holds each position once, so no document, however many lines it
     has, outgrows the vocabulary.
-
-    ``vocabulary`` has ``word`` and ``pos``. The caller knows its size and marks it for broadcast.
     """
     return (
-        explode_words(texts.select(*keys, "text"), mark_lines=keep_empty)
-        .join(vocabulary.select("word", "pos"), "word", "left" if keep_empty else "inner")
+        encode_words(texts.select(*keys, "text"), vocabulary, keep_unknown=keep_empty)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_set("pos")).alias("indices"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casesift.functions.text import WORD, document_fields, line_status
-from casesift.operators.features import explode_words, make_dictionary, parse_corpus
+from casesift.operators.features import encode_words, explode_words, make_dictionary, parse_corpus
 
 LANDING_SCHEMA = "value string, corpus string, source_name string"
 LINES_SCHEMA = (
@@ -69,6 +69,15 @@ def ingest_corpus(
     )
 
 
+def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the training lines that are meant as documents, and say which of them can be parsed."""
+    return (
+        spark.read.parquet(f"{data_dir}/train_lines.parquet")
+        .select("line_id", line_status(F.col("line_text")).alias("status"), "line_text")
+        .where(F.col("status") != "skipped")
+    )
+
+
 def parse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every training line that has the three markers into id, label and text."""
     lines = spark.read.parquet(f"{data_dir}/train_lines.parquet")
@@ -86,6 +95,12 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def word_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give one row for every occurrence of a word in the training corpus, for ad hoc analysis."""
+    documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
+    return explode_words(documents).select("line_id", "doc_id", "word")
+
+
 def corpus_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare class balance, document length and vocabulary across training, test and feed."""
     train = spark.read.parquet(f"{data_dir}/train_lines.parquet")
@@ -152,8 +167,7 @@ def merged_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_lines") > 1)
     )
     widths = (
-        explode_words(texts)
-        .join(F.broadcast(make_dictionary(texts)), "word")
+        encode_words(texts, F.broadcast(make_dictionary(texts)))
         .groupBy("doc_id", "line_id")
         .agg(F.collect_set("pos").alias("indices"))
         .select("doc_id", F.size("indices").alias("line_features"), "indices")

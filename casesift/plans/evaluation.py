@@ -17,7 +17,7 @@ from casesift.functions.logistic import (
     quality_measures,
     sigmoid,
 )
-from casesift.operators.features import explode_words, parse_corpus
+from casesift.operators.features import encode_words, parse_corpus
 from casesift.operators.ordering import running_totals
 from casesift.operators.scoring import score_features, score_texts
 from casesift.sources.models import load_model
@@ -66,8 +66,7 @@ def evaluation_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, f"{data_dir}/live_model.parquet")
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
     features = (
-        explode_words(documents, mark_lines=True)
-        .join(model, "word", "left")
+        encode_words(documents, model, keep_unknown=True)
         .groupBy("doc_id", "label")
         .agg(
             F.min_by("source_name", "line_id").alias("source"),
@@ -135,6 +134,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the margin cut with the best F1 on the training corpus, and try it on both corpora."""
+    ensure_checkpoint_dir(spark)
     model = load_model(spark, f"{data_dir}/live_model.parquet")
     train = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     test = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
@@ -208,8 +208,7 @@ def margins_side_by_side(documents: DataFrame, live: DataFrame, trial: DataFrame
     The text is split into words only once. Each model then keeps to its own positions.
     """
     return (
-        explode_words(documents, mark_lines=True)
-        .join(live.select("word", F.col("pos").alias("live_pos")), "word", "left")
+        encode_words(documents, live.select("word", F.col("pos").alias("live_pos")), keep_unknown=True)
         .join(trial.select("word", F.col("pos").alias("trial_pos")), "word", "left")
         .groupBy("doc_id", "label")
         .agg(

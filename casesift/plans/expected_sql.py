@@ -114,6 +114,15 @@ curves AS (
 
 # Corpus
 
+VALID_LINES = f"""
+WITH {TRAIN}
+SELECT line_id, CASE WHEN doc_id IS NULL THEN 'malformed' ELSE 'parsed' END AS status, line_text
+FROM train_lines LEFT JOIN train USING (line_id)
+WHERE contains(line_text, 'id') AND contains(line_text, 'url=')
+"""
+
+WORD_OCCURRENCES = f"WITH {TRAIN} SELECT line_id, doc_id, word FROM train_tokens"
+
 PARSE_LINES = f"WITH {TRAIN} SELECT line_id, doc_id, label, text FROM train"
 
 TOKENIZE_LINES = f"""
@@ -182,6 +191,13 @@ SELECT line_id, doc_id, CAST(count(*) AS INTEGER) AS n_known,
 FROM test_tokens JOIN dictionary USING (word) GROUP BY line_id, doc_id
 """
 
+DOCUMENT_BAGS = f"""
+WITH {DICTIONARY}
+SELECT doc_id, CAST(sum(n) AS BIGINT) AS n_known, string_agg(pos || ':' || n, ' ' ORDER BY pos) AS bag
+FROM (SELECT doc_id, pos, count(*) AS n FROM train_tokens JOIN dictionary USING (word) GROUP BY ALL)
+GROUP BY doc_id
+"""
+
 TERM_FREQUENCIES = f"""
 WITH {DICTIONARY}
 SELECT doc_id, pos, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY doc_id) AS tf

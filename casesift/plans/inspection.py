@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casesift.functions.logistic import MARGIN_DECIMALS, confusion_counts, f1_score, predict
 from casesift.operators.features import (
     MAX_BROADCAST_WORDS,
-    explode_words,
+    encode_words,
     parse_corpus,
     presence_features,
 )
@@ -27,8 +27,7 @@ def top_terms(spark: SparkSession, data_dir: str, count: int = TOP_WORDS) -> Dat
     strongest = strongest_words(model, count).select("top_rank", "word", "pos", "weight")
 
     holders = (
-        explode_words(documents)
-        .join(strongest, "word")
+        encode_words(documents, strongest)
         .select(*strongest.columns, "doc_id", "label")
         .distinct()
     )
@@ -48,8 +47,7 @@ def misclassified_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, f"{data_dir}/live_model.parquet")
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
     features = (
-        explode_words(documents, mark_lines=True)
-        .join(model, "word", "left")
+        encode_words(documents, model, keep_unknown=True)
         .groupBy("doc_id", "label")
         .agg(
             F.min("line_id").alias("first_line_id"),

@@ -21,6 +21,7 @@ from casesift.functions.logistic import predict, sigmoid
 from casesift.operators.descent import PENALTY, sum_over_examples, training_set
 from casesift.operators.features import (
     DICTIONARY_SIZE,
+    encode_words,
     explode_words,
     make_dictionary,
     parse_corpus,
@@ -213,8 +214,7 @@ def train_on_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     dictionary = make_dictionary(documents).checkpoint()
     examples = (
-        explode_words(documents)
-        .join(F.broadcast(dictionary), "word")
+        encode_words(documents, F.broadcast(dictionary))
         .groupBy("doc_id", "label", "pos")
         .agg(F.count("*").alias("n"))
         .groupBy("doc_id", "label")
@@ -331,7 +331,8 @@ def train_sparse_model(
             maxIter=MAX_PASSES,
             tol=1e-7,
         )
-        weights = regression.fit(vectorizer.transform(terms)).coefficients.toArray()
+        vectors = vectorizer.transform(terms).select("label", "features").checkpoint()
+        weights = regression.fit(vectors).coefficients.toArray()
 
     model = name_weights(dictionary, weights)
     (

@@ -18,6 +18,7 @@ from casesift.operators.descent import FULL_RUN_RATE, HISTORY_SCHEMA, Run, desce
 from casesift.operators.features import (
     DICTIONARY_SIZE,
     DOCUMENT_SALTS,
+    encode_words,
     explode_words,
     parse_corpus,
     presence_features,
@@ -179,8 +180,7 @@ def cross_validation(
     )
 
     examples = (
-        explode_words(texts, mark_lines=True)
-        .join(F.broadcast(vocabulary), "word", "left")
+        encode_words(texts, F.broadcast(vocabulary), keep_unknown=True)
         .groupBy("doc_id", "label")
         .agg(
             F.pmod(F.min("line_id"), F.lit(n_folds)).cast("int").alias("fold"),

@@ -99,9 +99,10 @@ def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     dictionary, examples, n_words, n_docs = training_set(documents)
 
     n_cases = examples.where(F.col("label") == 1).count()
-    class_size = F.when(F.col("label") == 1, n_cases).otherwise(n_docs - n_cases)
+    other_factor, case_factor = (n_docs / (2 * max(n, 1)) for n in (n_docs - n_cases, n_cases))
+    factor = F.when(F.col("label") == 1, case_factor).otherwise(other_factor)
     run = Run(np.zeros(n_words), n_docs)
-    descend(examples.withColumn("importance", F.array(n_docs / 2 / class_size)), [run])
+    descend(examples.withColumn("importance", F.array(factor)), [run])
 
     return name_weights(dictionary, run.weights).withColumns(
         {"iterations": F.lit(run.iterations), "final_cost": F.lit(run.final_cost)}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casesift.functions.text import utc_day
 from casesift.operators.features import (
     DICTIONARY_SIZE,
+    encode_words,
     explode_words,
     make_dictionary,
     parse_corpus,
@@ -76,8 +77,7 @@ def encode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     train = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     test = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
     return (
-        explode_words(test)
-        .join(F.broadcast(make_dictionary(train)), "word")
+        encode_words(test, F.broadcast(make_dictionary(train)))
         .groupBy("line_id", "doc_id")
         .agg(F.sort_array(F.collect_list("pos")).alias("positions"))
         .select(
@@ -89,12 +89,32 @@ def encode_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_bags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect each training document's dictionary positions, with repeats, into one row.
+
+    A position that occurs n times is written once, as ``pos:n``. Listing every repeat would let
+    the row of a much-edited document grow without bound; this way it ends with the dictionary.
+    """
+    documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
+    entries = F.transform("bag", lambda entry: F.concat_ws(":", entry["pos"], entry["n"]))
+    return (
+        encode_words(documents, F.broadcast(make_dictionary(documents)))
+        .groupBy("doc_id", "pos")
+        .agg(F.count("*").alias("n"))
+        .groupBy("doc_id")
+        .agg(
+            F.sum("n").alias("n_known"),
+            F.sort_array(F.collect_list(F.struct("pos", "n"))).alias("bag"),
+        )
+        .withColumn("bag", F.array_join(entries, " "))
+    )
+
+
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each training document's bag of dictionary words, as counts and as shares of 1."""
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     counts = (
-        explode_words(documents)
-        .join(F.broadcast(make_dictionary(documents)), "word")
+        encode_words(documents, F.broadcast(make_dictionary(documents)))
         .groupBy("doc_id", "pos")
         .agg(F.count("*").alias("n"))
     )
@@ -203,8 +223,7 @@ def document_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     test = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
     unknown_word = F.when(F.col("pos").isNull(), F.col("word"))
     return (
-        explode_words(test, mark_lines=True)
-        .join(F.broadcast(make_dictionary(train)), "word", "left")
+        encode_words(test, F.broadcast(make_dictionary(train)), keep_unknown=True)
         .groupBy("doc_id", "label")
         .agg(
             F.count("word").alias("n_tokens"),
@@ -257,8 +276,7 @@ def dictionary_coverage_curve(
         for size in sizes
     ]
     test_side = (
-        explode_words(test, mark_lines=True)
-        .join(F.broadcast(ranked), "word", "left")
+        encode_words(test, F.broadcast(ranked), keep_unknown=True)
         .groupBy("doc_id")
         .agg(F.count("word").alias("n_tokens"), F.array(*known_by_size).alias("known_by_size"))
         .select("n_tokens", F.inline("known_by_size"))
@@ -283,8 +301,8 @@ def frequent_unknown_words(spark: SparkSession, data_dir: str, count: int = 1_00
     model = load_model(spark, f"{data_dir}/live_model.parquet")
     feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet").dropDuplicates(["message_id"])
     unknown = (
-        explode_words(parse_corpus(feed))
-        .join(model, "word", "left_anti")
+        encode_words(parse_corpus(feed), model, keep_unknown=True)
+        .where(F.col("word").isNotNull() & F.col("pos").isNull())
         .groupBy("word")
         .agg(
             F.count("*").alias("occurrences"),

@@ -62,14 +62,13 @@ def registered_models(spark: SparkSession, registry: str) -> dict[str, str]:
     return {version.tag: version.path for version in list_versions(spark, f"{registry}/models")}
 
 
-def register_model(model: DataFrame, registry: str, name: str) -> str:
-    """Add a model to a registry under a new name, without putting it in use; return its path."""
+def register_model(model: DataFrame, registry: str, name: str) -> None:
+    """Add a model to a registry under a new name, without putting it in use."""
     names = registered_models(model.sparkSession, registry)
     if name in names:
         raise FileExistsError(f"the registry already holds a model named {name}")
     path = new_version_path(f"{registry}/models", len(names), name)
     model.select("word", "pos", "weight").write.parquet(path)
-    return path
 
 
 def put_in_use(spark: SparkSession, registry: str, name: str, reason: str) -> None:
@@ -85,6 +84,12 @@ def put_in_use(spark: SparkSession, registry: str, name: str, reason: str) -> No
     ).write.parquet(new_version_path(f"{registry}/in_use", number, name))
 
 
+def publish_model(spark: SparkSession, model_path: str, registry: str, name: str) -> None:
+    """Check a stored model, copy it into a registry under a new name, and put it in use."""
+    register_model(load_model(spark, model_path), registry, name)
+    put_in_use(spark, registry, name, f"published from {model_path}")
+
+
 def name_in_use(spark: SparkSession, registry: str) -> str | None:
     """The name of the model in use, or None if the registry has none yet."""
     switches = list_versions(spark, f"{registry}/in_use")

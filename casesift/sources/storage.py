@@ -71,6 +71,8 @@ def list_versions(spark: SparkSession, table: str, before: int | None = None) ->
     Of several complete attempts at one version the latest counts, so a version can safely be
     written twice, as happens when a stream replays a micro-batch.
     """
+    if re.search(r"[*?\[\]{}\\]", table):
+        raise ValueError(f"Spark would read this table path as a pattern: {table}")
     file_system, markers = _hadoop_path(spark, f"{table}/*/_SUCCESS")
     names = [status.getPath().getParent().getName() for status in file_system.globStatus(markers)]
     versions = {}

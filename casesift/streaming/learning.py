@@ -1,9 +1,10 @@
 """Let the model follow the feed: by a step each day, or by retraining when the feed drifts."""
 
 import logging
-from collections.abc import Mapping
-from concurrent.futures import Executor, Future
+from collections.abc import Mapping, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from datetime import date
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casesift.functions.logistic import band_shares, confusion_counts, f1_score, stability_index
 from casesift.functions.text import utc_day
 from casesift.operators.descent import sum_over_examples
-from casesift.operators.features import DOCUMENT, explode_words, parse_corpus, presence_features
+from casesift.operators.features import DOCUMENT, encode_words, parse_corpus, presence_features
 from casesift.operators.scoring import score_features
 from casesift.plans.training import train_candidate
 from casesift.sources.models import (
@@ -132,11 +133,10 @@ def stream_online_training(
     return latest.select("pos", "word", "weight", "n_examples")
 
 
-def score_with_coverage(texts: DataFrame, model: DataFrame, keys: list[str]) -> DataFrame:
+def score_with_coverage(texts: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Score texts and, in the same pass, count their ``n_tokens`` and the model's ``n_known``."""
     features = (
-        explode_words(texts, mark_lines=True)
-        .join(model, "word", "left")
+        encode_words(texts, model, keep_unknown=True)
         .groupBy(*keys)
         .agg(
             F.count("word").alias("n_tokens"),
@@ -163,8 +163,8 @@ def start_adaptive_scoring(
     data_dir: str,
     registry: str,
     output_dir: str,
-    background: Executor,
     trigger: Mapping = UNTIL_CAUGHT_UP,
+    background: Executor | None = None,
 ) -> StreamingQuery:
     """Start a stream that scores the feed and replaces its own model when the feed drifts.
 
@@ -172,8 +172,8 @@ def start_adaptive_scoring(
     ``<output_dir>/predictions``. It then leads to one action, logged in ``<output_dir>/decisions``:
 
     ``retrain``
-        The batch has drifted from the test corpus. A candidate is trained on ``background``, from
-        the training corpus and the feed so far, while the stream goes on.
+        The batch has drifted from the test corpus. A candidate is trained from the training
+        corpus and the feed so far, on a ``background`` thread, while the stream goes on.
     ``promote`` or ``reject``
         A candidate is ready, and goes into use if its F1 on the test corpus is higher.
     ``confirm`` or ``roll back``
@@ -192,14 +192,19 @@ def start_adaptive_scoring(
     train = spark.read.parquet(f"{data_dir}/train_lines.parquet")
     test = spark.read.parquet(f"{data_dir}/test_lines.parquet")
     keys = ["message_id", "doc_id", "label", "received_at"]
+    background = background or ThreadPoolExecutor(max_workers=1)
     retraining: Future | None = None
 
+    @cache
+    def model_named(name: str) -> DataFrame:
+        return load_model(spark, registered_models(spark, registry)[name])
+
+    @cache
     def test_profile(name: str) -> Row:
         """A model's profile on the test corpus, measured once and then kept."""
         paths = {version.tag: version.path for version in list_versions(spark, profile_table)}
         if name not in paths:
-            model = load_model(spark, registered_models(spark, registry)[name])
-            scores = score_with_coverage(parse_corpus(test), model, list(DOCUMENT))
+            scores = score_with_coverage(parse_corpus(test), model_named(name), DOCUMENT)
             paths[name] = new_version_path(profile_table, len(paths), name)
             profile_scores(scores).write.parquet(paths[name])
         return spark.read.parquet(paths[name]).first()
@@ -217,9 +222,9 @@ def start_adaptive_scoring(
     def decide(messages: DataFrame, batch_id: int, last: Row | None) -> DataFrame:
         """Score and store a batch, and work out its row for the decision log."""
         nonlocal retraining
-        name, models = name_in_use(spark, registry), registered_models(spark, registry)
+        name = name_in_use(spark, registry)
         prediction_path = new_version_path(prediction_table, batch_id, "batch")
-        scores = score_with_coverage(messages, load_model(spark, models[name]), keys)
+        scores = score_with_coverage(messages, model_named(name), keys)
         scores.withColumn("model", F.lit(name)).write.parquet(prediction_path)
         scores = spark.read.schema(scores.schema).parquet(prediction_path)
 
@@ -242,7 +247,7 @@ def start_adaptive_scoring(
         if last_action in ("promote", "probation"):
             action = "probation"
             if now.n_scored >= MIN_MESSAGES:
-                old_scores = score_with_coverage(messages, load_model(spark, models[rival]), keys)
+                old_scores = score_with_coverage(messages, model_named(rival), keys)
                 if profile_scores(old_scores).first().f1 > now.f1:
                     action, rival, next_model = "roll back", None, rival
                 else:
@@ -253,7 +258,7 @@ def start_adaptive_scoring(
             else:
                 action, rival = "reject", None
         elif has_drifted and not is_retraining:
-            action, rival = "retrain", f"retrained-{len(models)}"
+            action, rival = "retrain", f"retrained-{len(registered_models(spark, registry))}"
             (received_until,) = scores.agg(F.unix_micros(F.max("received_at"))).first()
             retraining = background.submit(retrain, rival, received_until)
             retraining.add_done_callback(report_failure)

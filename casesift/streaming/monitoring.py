@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casesift.functions.logistic import COUNTS, confusion_counts, f1_score
 from casesift.functions.text import line_status, utc_day
-from casesift.operators.features import DICTIONARY_SIZE, explode_words, parse_corpus, rank_words
+from casesift.operators.features import DICTIONARY_SIZE, encode_words, explode_words, parse_corpus, rank_words
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
 from casesift.sources.storage import list_versions, new_version_path, scratch_folder
@@ -203,8 +203,7 @@ def stream_unknown_word_rate(
         .select("message_id", "published_at", "line_text")
     )
     (
-        explode_words(parse_corpus(first_deliveries(deliveries)), mark_lines=True)
-        .join(model, "word", "left")
+        encode_words(parse_corpus(first_deliveries(deliveries)), model, keep_unknown=True)
         .groupBy(F.window("published_at", "6 hours").start.alias("pane_start"))
         .agg(
             F.count_if(F.col("word").isNull()).alias("n_messages"),

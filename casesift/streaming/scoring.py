@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casesift.functions.text import document_fields, line_status
-from casesift.operators.features import explode_words, parse_corpus
+from casesift.operators.features import encode_words, parse_corpus
 from casesift.operators.scoring import score_features, score_texts
 from casesift.sources.models import load_model, name_in_use, registered_models
 from casesift.sources.storage import list_versions, new_version_path, scratch_folder
@@ -101,8 +101,7 @@ def stream_document_scores(
     deliveries = feed.parquet(f"{data_dir}/{FEED_FILES}")
     messages = parse_corpus(first_deliveries(deliveries.select("message_id", "line_text")))
     (
-        explode_words(messages, mark_lines=True)
-        .join(model, "word", "left")
+        encode_words(messages, model, keep_unknown=True)
         .groupBy("doc_id")
         .agg(
             F.count_if(F.col("word").isNull()).alias("n_messages"),
