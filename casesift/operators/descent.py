@@ -211,9 +211,11 @@ def descend(
             if not run.is_finished(max_iterations)
         }:
             for run_no, (loss, gradient) in loss_and_gradient(examples, active).items():
-                runs[run_no].take_step(loss, gradient)
-                log.info("run %d: %s", run_no, runs[run_no].history[-1])
+                run = runs[run_no]
+                run.take_step(loss, gradient)
+                number, cost, _, step, _ = run.history[-1]
+                log.info("run %d, iteration %d: cost %f, step %g", run_no, number, cost, step)
                 if after_step:
-                    after_step(runs[run_no])
+                    after_step(run)
     finally:
         examples.unpersist()

@@ -1 +1 @@
-"""Batch jobs, grouped by subject. Each one reads its inputs, does its work and writes its output."""
+"""The batch jobs, grouped by subject."""

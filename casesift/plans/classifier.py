@@ -212,9 +212,9 @@ def train_then_evaluate(
     again on the same folder, the job keeps the stages that finished and redoes the others.
     """
     ensure_checkpoint_dir(spark)
-    dictionary_table, history_table, model_table = (
-        f"{output_dir}/{name}" for name in ("dictionary", "history", "model")
-    )
+    dictionary_table = f"{output_dir}/dictionary"
+    history_table = f"{output_dir}/history"
+    model_table = f"{output_dir}/model"
     corpora = {
         "train": parse_corpus(spark.read.text(train_path), "value"),
         "test": parse_corpus(spark.read.text(test_path), "value"),

@@ -140,7 +140,9 @@ def corpus_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     vocabularies = (
-        explode_words(texts).groupBy("corpus", "label").agg(F.count_distinct("word").alias("n_words"))
+        explode_words(texts)
+        .groupBy("corpus", "label")
+        .agg(F.count_distinct("word").alias("n_words"))
     )
     return sizes.join(vocabularies, ["corpus", "label"], "left").select(
         "corpus",

@@ -207,19 +207,19 @@ def margins_side_by_side(documents: DataFrame, live: DataFrame, trial: DataFrame
 
     The text is split into words only once. Each model then keeps to its own positions.
     """
+    live = live.withColumnsRenamed({"pos": "live_pos", "weight": "live"})
+    trial = trial.withColumnsRenamed({"pos": "trial_pos", "weight": "trial"})
     return (
-        encode_words(documents, live.select("word", F.col("pos").alias("live_pos")), keep_unknown=True)
-        .join(trial.select("word", F.col("pos").alias("trial_pos")), "word", "left")
+        encode_words(documents, live, keep_unknown=True)
+        .join(trial, "word", "left")
         .groupBy("doc_id", "label")
         .agg(
             F.sort_array(F.collect_set("live_pos")).alias("live_pos"),
             F.sort_array(F.collect_set("trial_pos")).alias("trial_pos"),
         )
         .select("doc_id", "label", F.inline_outer(F.arrays_zip("live_pos", "trial_pos")))
-        .join(live.withColumnsRenamed({"pos": "live_pos", "weight": "live"}), "live_pos", "left")
-        .join(
-            trial.withColumnsRenamed({"pos": "trial_pos", "weight": "trial"}), "trial_pos", "left"
-        )
+        .join(live.drop("word"), "live_pos", "left")
+        .join(trial.drop("word"), "trial_pos", "left")
         .groupBy("doc_id", "label")
         .agg(F.sum("live").alias("live"), F.sum("trial").alias("trial"))
     )
@@ -327,7 +327,7 @@ def calibrate_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     cost, gradient, hessian = cost_and_derivatives(point)
     step = np.linalg.solve(hessian, gradient)
     for _ in range(MAX_NEWTON_STEPS):
-        # This close to the minimum the costs no longer differ, and the last step is as good as exact.
+        # This near the minimum, costs differ only by rounding and one more step is exact enough.
         if gradient @ step <= 1e-12 * max(cost, 1.0):
             break
         trial = cost_and_derivatives(point - step)

@@ -63,7 +63,8 @@ def number(text: str) -> str:
     """The value of a finite decimal, or null."""
     pattern = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+    is_decimal = f"regexp_full_match({text}, '{pattern}')"
+    return f"CASE WHEN {is_decimal} AND isfinite({value}) THEN {value} END"
 
 
 MESSAGE = "message_id, doc_id, label, published_at, received_at"
@@ -107,7 +108,8 @@ run_counts AS (
 COST_CURVES = f"""
 curves AS (
     SELECT run_id,
-           CAST(row_number() OVER (PARTITION BY run_id ORDER BY line_no) - 1 AS INTEGER) AS iteration,
+           CAST(row_number() OVER (PARTITION BY run_id ORDER BY line_no) - 1 AS INTEGER)
+               AS iteration,
            {number("line_text")} AS cost
     FROM cost_lines WHERE trim(line_text, ' ') <> ''
 )"""
@@ -193,7 +195,8 @@ FROM test_tokens JOIN dictionary USING (word) GROUP BY line_id, doc_id
 
 DOCUMENT_BAGS = f"""
 WITH {DICTIONARY}
-SELECT doc_id, CAST(sum(n) AS BIGINT) AS n_known, string_agg(pos || ':' || n, ' ' ORDER BY pos) AS bag
+SELECT doc_id, CAST(sum(n) AS BIGINT) AS n_known,
+       string_agg(pos || ':' || n, ' ' ORDER BY pos) AS bag
 FROM (SELECT doc_id, pos, count(*) AS n FROM train_tokens JOIN dictionary USING (word) GROUP BY ALL)
 GROUP BY doc_id
 """
@@ -245,7 +248,8 @@ sizes AS (
 SELECT dict_size,
        (SELECT CAST(count(*) AS INTEGER) FROM ranking WHERE pos < dict_size) AS n_words,
        min_count,
-       (SELECT count(*) FROM ranking WHERE pos >= dict_size AND occurrences = min_count) AS tied_out,
+       (SELECT count(*) FROM ranking WHERE pos >= dict_size AND occurrences = min_count)
+           AS tied_out,
        (SELECT sum(occurrences) FROM ranking WHERE pos < dict_size)
            / (SELECT sum(occurrences) FROM ranking) AS train_coverage,
        (SELECT count(*) FROM encoded WHERE pos < dict_size)
@@ -268,7 +272,8 @@ WITH {DICTIONARY},
 known AS (SELECT DISTINCT doc_id, label, pos, word FROM train_tokens JOIN dictionary USING (word)),
 tables AS (
     SELECT pos, word,
-           count(*) FILTER (label = 1) AS positive_docs, count(*) FILTER (label = 0) AS negative_docs,
+           count(*) FILTER (label = 1) AS positive_docs,
+           count(*) FILTER (label = 0) AS negative_docs,
            CAST(positive_docs AS DOUBLE) AS a, CAST(negative_docs AS DOUBLE) AS b,
            (SELECT count(DISTINCT doc_id) FROM known WHERE label = 1) - a AS c,
            (SELECT count(DISTINCT doc_id) FROM known WHERE label = 0) - b AS d
@@ -387,7 +392,8 @@ slices AS (
     SELECT label, prediction, unnest(['source', 'length', 'all']) AS slice_kind,
            unnest([
                source,
-               CASE WHEN n_tokens < 50 THEN 'short' WHEN n_tokens < 500 THEN 'medium' ELSE 'long' END,
+               CASE WHEN n_tokens < 50 THEN 'short' WHEN n_tokens < 500 THEN 'medium'
+                    ELSE 'long' END,
                'all'
            ]) AS slice_name
     FROM scores JOIN docs USING (doc_id)
@@ -540,7 +546,8 @@ GROUP BY kept_words
 COST_CURVE_DIAGNOSIS = f"""
 WITH {COST_CURVES},
 readable AS (
-    SELECT run_id, iteration, cost >= lag(cost) OVER (PARTITION BY run_id ORDER BY iteration) AS rose
+    SELECT run_id, iteration,
+           cost >= lag(cost) OVER (PARTITION BY run_id ORDER BY iteration) AS rose
     FROM curves WHERE cost IS NOT NULL
 )
 SELECT run_id, CAST(count(*) AS INTEGER) AS n_iterations,

@@ -27,7 +27,7 @@ def top_terms(spark: SparkSession, data_dir: str, count: int = TOP_WORDS) -> Dat
     strongest = strongest_words(model, count).select("top_rank", "word", "pos", "weight")
 
     holders = (
-        encode_words(documents, strongest)
+        encode_words(documents, F.broadcast(strongest))
         .select(*strongest.columns, "doc_id", "label")
         .distinct()
     )

@@ -12,8 +12,9 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -307,22 +308,24 @@ def train_sparse_model(
     """
     output_dir = output_dir or scratch_folder(spark, "sparse-model")
     refuse_existing(spark, output_dir)
+    ensure_checkpoint_dir(spark)
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
-    dictionary, examples, n_words, n_docs = training_set(documents)
+    dictionary = make_dictionary(documents).checkpoint()
+    examples = (
+        encode_words(documents, F.broadcast(dictionary))
+        .groupBy("doc_id", "label")
+        .agg(F.collect_set("word").alias("words"))
+        .drop("doc_id")
+        .checkpoint()
+    )
 
-    weights = np.zeros(n_words)
-    if n_docs:
+    model = dictionary.select("pos", "word", F.lit(0.0).alias("weight"))
+    if n_docs := examples.count():
         # MLlib ignores a feature that never varies, such as a word in every document. An empty
-        # example of each class makes all of them vary, and without an intercept it moves no weight.
-        blanks = spark.range(2, numPartitions=1).select(
-            F.col("id").cast("int").alias("label"), F.array().cast("array<int>").alias("indices")
-        )
-        terms = examples.unionByName(blanks).withColumn(
-            "terms", F.col("indices").cast("array<string>")
-        )
-        vectorizer = CountVectorizerModel.from_vocabulary(
-            [str(pos) for pos in range(n_words)], inputCol="terms", outputCol="features"
-        )
+        # example of each class makes them all vary, and without an intercept it moves no weight.
+        blanks = spark.createDataFrame([(0, []), (1, [])], examples.schema).coalesce(1)
+        vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
+        vectors = vectorizer.transform(examples.unionByName(blanks)).drop("words").checkpoint()
         regression = LogisticRegression(
             regParam=sparsity * n_docs / (n_docs + 2),
             elasticNetParam=1.0,
@@ -330,14 +333,13 @@ def train_sparse_model(
             standardization=False,
             maxIter=MAX_PASSES,
             tol=1e-7,
-        )
-        vectors = vectorizer.transform(terms).select("label", "features").checkpoint()
-        weights = regression.fit(vectors).coefficients.toArray()
+        ).fit(vectors)
+        weights = {"word": vectorizer.vocabulary, "weight": regression.coefficients.toArray()}
+        model = model.drop("weight").join(spark.createDataFrame(pa.table(weights)), "word")
 
-    model = name_weights(dictionary, weights)
     (
         model.where(F.col("weight") != 0)
         .withColumn("pos", F.row_number().over(Window.orderBy("pos")) - 1)
         .write.parquet(output_dir)
     )
-    return model
+    return model.select("pos", "word", "weight")

@@ -16,8 +16,14 @@ from casesift.operators.features import parse_corpus
 from casesift.operators.ordering import running_totals
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
-from casesift.sources.storage import ensure_checkpoint_dir, list_versions, scratch_folder
-from casesift.sources.upserts import current_paths, newest_rows, upsert
+from casesift.sources.storage import (
+    current_paths,
+    ensure_checkpoint_dir,
+    list_versions,
+    newest_rows,
+    scratch_folder,
+    upsert,
+)
 
 # Of two versions of a document the later publication wins, then the greater message id. A corpus
 # version has neither, and so loses to every message.

@@ -126,7 +126,8 @@ def import_saved_models(
     carries over the rest.
     """
     ensure_checkpoint_dir(spark)
-    reports = parse_coefficients(read_saved_lines(spark, reports_path), dictionary_size).checkpoint()
+    report_lines = read_saved_lines(spark, reports_path)
+    reports = parse_coefficients(report_lines, dictionary_size).checkpoint()
     dictionary = make_dictionary(parse_corpus(spark.read.parquet(train_table)), dictionary_size)
 
     models = (
@@ -151,7 +152,7 @@ def import_saved_models(
 def export_model_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the live model and its training cost as a text report, and return what the file holds."""
+    """Write the live model and its training cost as a text report, and read the report back."""
     output_dir = output_dir or scratch_folder(spark, "model-report")
     refuse_existing(spark, output_dir)
     model = load_model(spark, f"{data_dir}/live_model.parquet")
@@ -228,10 +229,11 @@ def rank_saved_runs(
         .checkpoint()
         .where(F.col("problem").isNull())
     )
-    runs = reports.select("run_id", (F.row_number().over(Window.orderBy("run_id")) - 1).alias("place"))
+    runs = reports.select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("place"))
 
+    # Every run starts from zero counts, so that it is ranked even if no document is scored.
     counts = runs.select("run_id", *[F.lit(0).cast("long").alias(name) for name in COUNTS])
-    for first in range(0, runs.count(), runs_per_broadcast):
+    for first in range(1, runs.count() + 1, runs_per_broadcast):
         group = runs.where(F.col("place").between(first, first + runs_per_broadcast - 1))
         models = reports.join(F.broadcast(group), "run_id").select(
             "run_id", F.posexplode("coefficients").alias("pos", "weight")

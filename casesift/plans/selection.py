@@ -5,6 +5,7 @@ once and every iteration is a single pass over them, whatever the number of mode
 """
 
 import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -51,7 +52,7 @@ def penalty_sweep(
 
     outcomes = spark.createDataFrame(
         [
-            (run_no, run.penalty, run.iterations, run.final_cost, float(np.linalg.norm(run.weights)))
+            (run_no, run.penalty, run.iterations, run.final_cost, math.hypot(*run.weights))
             for run_no, run in enumerate(runs)
             if run.history
         ],
@@ -120,9 +121,9 @@ def dictionary_size_sweep(
         ],
         "dict_size int, n_docs bigint, iterations int, final_cost double",
     )
-    test_features = presence_features(test, F.broadcast(dictionary))
+    features = presence_features(test, F.broadcast(dictionary)).withColumn("first_pos", first_pos)
     counts = (
-        margins_by_run(test_features.withColumn("first_pos", first_pos), [r.weights for r in runs])
+        margins_by_run(features, [run.weights for run in runs])
         .withColumn("dict_size", F.get(F.lit(list(sizes)), "run"))
         .where(F.col("first_pos") < F.col("dict_size"))
         .groupBy("dict_size")
@@ -255,9 +256,10 @@ def holdout_loss_curve(
 def weekly_retrain_backtest(
     spark: SparkSession, data_dir: str, weeks_at_once: int = WEEKS_AT_ONCE
 ) -> DataFrame:
-    """Replay the feed: train on all earlier weeks, predict the next, and compare with the live model.
+    """Replay the feed, predicting each week with a model trained on all the weeks before it.
 
-    Every message is an example of its own, with the live model's words as features.
+    Every message is an example of its own, with the live model's words as features. The live
+    model's own errors are given for comparison.
     """
     ensure_checkpoint_dir(spark)
     live = load_model(spark, f"{data_dir}/live_model.parquet")
@@ -287,8 +289,9 @@ def weekly_retrain_backtest(
         earlier_examples = examples.where(F.col("week_start") < starts[-1])
         descend(earlier_examples.withColumn("importance", is_earlier.cast("array<double>")), runs)
 
+        predicted_examples = examples.where(F.col("week_start").isin(starts))
         counts = (
-            margins_by_run(examples.where(F.col("week_start").isin(starts)), [r.weights for r in runs])
+            margins_by_run(predicted_examples, [run.weights for run in runs])
             .where(F.col("week_start") == F.get(F.lit(starts), "run"))
             .groupBy("run")
             .agg(*confusion_counts(predict(F.col("margin"))))

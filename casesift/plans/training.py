@@ -149,9 +149,11 @@ def train_with_saved_progress(
     run adds ``history`` and ``model``. ``halt_after`` pauses the run after that iteration.
     """
     spark = documents.sparkSession
-    dictionary_table, feature_table, progress_table, history_table, model_table = (
-        f"{output_dir}/{name}" for name in ("dictionary", "features", "progress", "history", "model")
-    )
+    dictionary_table = f"{output_dir}/dictionary"
+    feature_table = f"{output_dir}/features"
+    progress_table = f"{output_dir}/progress"
+    history_table = f"{output_dir}/history"
+    model_table = f"{output_dir}/model"
     if list_versions(spark, model_table):
         return
 

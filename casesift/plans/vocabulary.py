@@ -168,9 +168,9 @@ def refresh_dictionary(
     """Add the feed to the stored word counts week by week, and show how the dictionary moves.
 
     ``<output_dir>/counts`` keeps the count of every word, in the dictionary or not, so a word can
-    climb into it without the corpus being read again. A week is added once, so when the job is
-    run again on the same folder it should be given whole weeks. ``<output_dir>/dictionary`` gains
-    a version for the new dictionary and keeps the old one.
+    climb into it without the corpus being read again. A batch is named after its last arrival, and
+    a later run takes up only what was received after that. ``<output_dir>/dictionary`` gains a
+    version for the new dictionary and keeps that of the corpus.
     """
     output_dir = output_dir or scratch_folder(spark, "dictionary-refresh")
     ensure_checkpoint_dir(spark)
@@ -180,19 +180,24 @@ def refresh_dictionary(
     corpus_counts = explode_words(documents).groupBy("word").agg(F.count("*").alias("occurrences"))
     add_word_counts(corpus_counts, count_table, "corpus")
 
-    feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet").dropDuplicates(["message_id"])
-    messages = parse_corpus(feed).select(
-        F.trunc(utc_day(F.col("received_at")), "week").alias("week"), "text"
+    feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet")
+    last_batch = list_versions(spark, count_table)[-1].tag
+    if last_batch != "corpus":
+        counted_until = F.timestamp_micros(F.lit(int(last_batch.removeprefix("until-"))))
+        feed = feed.where(F.col("received_at") > counted_until)
+    messages = parse_corpus(feed.dropDuplicates(["message_id"])).withColumn(
+        "week", F.trunc(utc_day(F.col("received_at")), "week")
     )
     weekly_counts = (
         explode_words(messages)
         .groupBy("week", "word")
-        .agg(F.count("*").alias("occurrences"))
+        .agg(F.count("*").alias("occurrences"), F.max("received_at").alias("last_received"))
         .checkpoint()
     )
-    for (week,) in sorted(weekly_counts.select("week").distinct().collect()):
-        batch = weekly_counts.where(F.col("week") == week).drop("week")
-        add_word_counts(batch, count_table, f"week-{week}")
+    weeks = weekly_counts.groupBy("week").agg(F.unix_micros(F.max("last_received")))
+    for week, until in sorted(weeks.collect()):
+        batch = weekly_counts.where(F.col("week") == week).select("word", "occurrences")
+        add_word_counts(batch, count_table, f"until-{until}")
 
     versions = list_versions(spark, count_table)
     sides = {}
@@ -246,7 +251,9 @@ def dictionary_coverage_curve(
     ensure_checkpoint_dir(spark)
     train = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     test = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
-    counts = explode_words(train).groupBy("word").agg(F.count("*").alias("occurrences")).checkpoint()
+    counts = (
+        explode_words(train).groupBy("word").agg(F.count("*").alias("occurrences")).checkpoint()
+    )
     ranked = rank_words(counts, max(sizes)).checkpoint()
     every_size = F.explode(F.lit(list(sizes))).alias("dict_size")
 

@@ -72,7 +72,7 @@ def register_model(model: DataFrame, registry: str, name: str) -> None:
 
 
 def put_in_use(spark: SparkSession, registry: str, name: str, reason: str) -> None:
-    """Switch to a registered model. Naming an earlier one rolls back, since none is ever removed."""
+    """Switch to a registered model. Naming an earlier one rolls back; none is ever removed."""
     if name not in registered_models(spark, registry):
         raise LookupError(f"the registry holds no complete model named {name}")
     switches = list_versions(spark, f"{registry}/in_use")

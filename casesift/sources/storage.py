@@ -10,12 +10,17 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_NAME = re.compile(r"(\d+)_([A-Za-z0-9.-]+)_(\d+)")
 
+# After this many versions an upsert writes the whole table again.
+MAX_VERSIONS_PER_READ = 10
+
 
 class Version(NamedTuple):
     """One complete version of a versioned table."""
@@ -84,6 +89,38 @@ def list_versions(spark: SparkSession, table: str, before: int | None = None) ->
     return list(versions.values())
 
 
+def current_paths(versions: Sequence[Version]) -> list[str]:
+    """The folders that make up the table now: its last full version and the changes after it."""
+    start = max((i for i, version in enumerate(versions) if version.tag == "full"), default=0)
+    return [version.path for version in versions[start:]]
+
+
+def newest_rows(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by the ``recency`` columns, where null is the oldest.
+
+    This is an aggregate and not a window, so a key with very many rows shrinks before the shuffle.
+    """
+    newest = F.max_by(F.struct(*rows.columns), F.struct(*recency))
+    return rows.groupBy(key).agg(newest.alias("newest")).select("newest.*")
+
+
+def upsert(changes: DataFrame, table: str, number: int, key: str, recency: Sequence[str]) -> None:
+    """Merge ``changes`` into a table as version ``number``: new keys enter, newer rows win.
+
+    Rewriting a large table for every small batch would cost far more than the batch itself. A
+    merge therefore stores only the batch's newest row per key, and the table is the
+    ``newest_rows`` of its ``current_paths``. Every few batches a merge writes a full version again,
+    so that reads stay short. The order, size and repetition of batches make no difference.
+    """
+    spark = changes.sparkSession
+    paths = current_paths(list_versions(spark, table, before=number))
+    tag = "changes" if paths else "full"
+    if len(paths) >= MAX_VERSIONS_PER_READ:
+        changes = spark.read.schema(changes.schema).parquet(*paths).unionByName(changes)
+        tag = "full"
+    newest_rows(changes, key, recency).write.parquet(new_version_path(table, number, tag))
+
+
 def _hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location; PySpark has no API of its own for these."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -21,6 +21,7 @@ from casesift.plans.training import train_candidate
 from casesift.sources.models import (
     load_model,
     name_in_use,
+    name_weights,
     put_in_use,
     register_model,
     registered_models,
@@ -83,8 +84,9 @@ def stream_online_training(
     output_dir = output_dir or scratch_folder(spark, "online-training")
     table = f"{output_dir}/models"
     live = load_model(spark, f"{data_dir}/live_model.parquet")
-    n_words = len(weight_vector(live))
-    untrained = live.withColumn("n_examples", F.lit(0).cast("long"))
+    untrained = name_weights(live, weight_vector(live)).withColumn(
+        "n_examples", F.lit(0).cast("long")
+    )
 
     def learn(messages: DataFrame, batch_id: int) -> None:
         stored, open_day = untrained, None
@@ -92,11 +94,14 @@ def stream_online_training(
             stored = spark.read.parquet(earlier[-1].path)
             open_day = date.fromisoformat(earlier[-1].tag)
             messages = messages.withColumn("day", F.greatest("day", F.lit(open_day)))
-        model = stored.limit(n_words).toArrow().sort_by("pos").to_pandas()
+        model = stored.toArrow().sort_by("pos").to_pandas()
+
+        # The examples are laid out by day, so that each step of a backlog reads only its own day.
+        examples_dir = scratch_folder(spark, "daily-examples")
+        features = presence_features(messages, live, ["message_id", "label", "day"])
+        features.hint("rebalance", "day").write.partitionBy("day").parquet(examples_dir)
+        examples = spark.read.schema(features.schema).parquet(examples_dir)
 
-        # Sorted by day, the cache lets each day's pass skip the blocks of all other days.
-        examples = presence_features(messages, live, ["message_id", "label", "day"])
-        examples = examples.sortWithinPartitions("day").persist()
         for day, n_examples in sorted(examples.groupBy("day").count().collect()):
             if day != open_day:
                 model = model.assign(day_start=model["weight"], day_residual=0.0, day_examples=0)
@@ -110,7 +115,6 @@ def stream_online_training(
             spark.createDataFrame(pa.Table.from_pandas(model)).coalesce(1).write.parquet(
                 new_version_path(table, batch_id, day.isoformat())
             )
-        examples.unpersist()
 
     # A batch takes all files that have arrived: a cap on its size could put later days first.
     deliveries = (
@@ -148,7 +152,7 @@ def score_with_coverage(texts: DataFrame, model: DataFrame, keys: Sequence[str])
 
 
 def profile_scores(scores: DataFrame) -> DataFrame:
-    """One row on how a model fares: its F1, the spread of its scores and the words that it lacks."""
+    """One row on how a model fares: its F1, the spread of its scores and the words it lacks."""
     return scores.agg(
         F.count("margin").alias("n_scored"),
         *confusion_counts(F.col("prediction")),
@@ -241,7 +245,7 @@ def start_adaptive_scoring(
         is_retraining = retraining is not None and not retraining.done()
         profiled = {version.tag for version in list_versions(spark, profile_table)}
 
-        # "rival" names the model to fall back on during a probation, and else the awaited candidate.
+        # The rival is the model to fall back on during a probation, and else the awaited candidate.
         last_action, rival = (last.action, last.rival) if last else (None, None)
         action, next_model = "keep", name
         if last_action in ("promote", "probation"):

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from casesift.functions.logistic import COUNTS, confusion_counts, f1_score
 from casesift.functions.text import line_status, utc_day
-from casesift.operators.features import DICTIONARY_SIZE, encode_words, explode_words, parse_corpus, rank_words
+from casesift.operators.features import (
+    DICTIONARY_SIZE,
+    encode_words,
+    explode_words,
+    parse_corpus,
+    rank_words,
+)
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
 from casesift.sources.storage import list_versions, new_version_path, scratch_folder

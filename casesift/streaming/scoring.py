@@ -10,8 +10,14 @@ from casesift.functions.text import document_fields, line_status
 from casesift.operators.features import encode_words, parse_corpus
 from casesift.operators.scoring import score_features, score_texts
 from casesift.sources.models import load_model, name_in_use, registered_models
-from casesift.sources.storage import list_versions, new_version_path, scratch_folder
-from casesift.sources.upserts import current_paths, newest_rows, upsert
+from casesift.sources.storage import (
+    current_paths,
+    list_versions,
+    new_version_path,
+    newest_rows,
+    scratch_folder,
+    upsert,
+)
 from casesift.streaming.feed import (
     FEED_FILES,
     FEED_OPTIONS,
@@ -143,12 +149,12 @@ def start_registry_scoring(
         name = written.get(batch_id) or name_in_use(spark, registry)
         model = load_model(spark, registered_models(spark, registry)[name])
         (
-            score_texts(messages.withColumn("model", F.lit(name)), model, keys)
+            score_texts(messages, model, ["message_id", "doc_id"])
+            .withColumn("model", F.lit(name))
             .drop("n_features")
             .write.parquet(new_version_path(table, batch_id, name))
         )
 
-    keys = ["message_id", "doc_id", "model"]
     deliveries = spark.readStream.schema(FEED_SCHEMA).options(**FEED_OPTIONS).parquet(feed_path)
     return (
         parse_corpus(first_deliveries(deliveries.select("message_id", "line_text")))

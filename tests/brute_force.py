@@ -1,4 +1,4 @@
-"""The classifier in plain Python and dense NumPy, and the SQL comparison, to test the jobs against."""
+"""What the jobs are held against: the classifier in plain Python and NumPy, and DuckDB."""
 
 import re
 from collections import Counter

@@ -1,4 +1,4 @@
-"""Small input tables for the tests. Every line, word and report here is made up, damage included."""
+"""Small input tables. Every line, word and report is made up for the tests, damage included."""
 
 import itertools
 import random

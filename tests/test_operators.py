@@ -93,8 +93,9 @@ def test_only_finite_decimals_are_numbers(spark):
 
 
 def test_dictionary_ties_are_alphabetical_even_at_the_cut(tiny):
-    entries = [(row.word, row.occurrences) for row in tiny.dictionary.orderBy("pos").collect()]
-    assert entries == [("the", 5), ("court", 3), ("and", 2), ("car", 2), ("costs", 2), ("orders", 1)]
+    rows = tiny.dictionary.orderBy("pos").collect()
+    assert [row.word for row in rows] == ["the", "court", "and", "car", "costs", "orders"]
+    assert [row.occurrences for row in rows] == [5, 3, 2, 2, 2, 1]
 
 
 def test_dictionary_is_the_same_with_very_many_partitions(spark, tiny, settings):
@@ -119,9 +120,9 @@ def test_lines_merge_and_unknown_words_drop_out(spark, tiny):
 def test_words_with_equal_hashes_are_still_told_apart(spark, tiny, monkeypatch):
     monkeypatch.setattr(F, "xxhash64", F.length)
     texts = spark.createDataFrame([("the cat and car",)], "text string")
-    encoded = encode_words(texts, tiny.dictionary, keep_unknown=True).select("word", "pos").collect()
-    assert len(encoded) == 5
-    assert dict(encoded) == {None: None, "the": 0, "cat": None, "and": 2, "car": 3}
+    encoded = encode_words(texts, tiny.dictionary, keep_unknown=True).select("word", "pos")
+    assert encoded.count() == 5
+    assert dict(encoded.collect()) == {None: None, "the": 0, "cat": None, "and": 2, "car": 3}
 
 
 def test_extreme_margins_stay_finite(spark):
@@ -135,7 +136,8 @@ def test_threshold_is_inclusive(spark):
 
 
 def test_quality_measures(spark):
-    counts = spark.createDataFrame([(375, 0, 2), (0, 3, 2), (0, 0, 0), (1, 62, 0)], ["tp", "fp", "fn"])
+    cases = [(375, 0, 2), (0, 3, 2), (0, 0, 0), (1, 62, 0)]
+    counts = spark.createDataFrame(cases, ["tp", "fp", "fn"])
     rows = counts.withColumns(quality_measures()).select("precision", "recall", f1_percent())
     assert [tuple(row) for row in rows.collect()] == [
         (1.0, 375 / 377, 99.73),
@@ -204,9 +206,9 @@ def test_running_totals_carry_across_partitions(spark, many_partitions):
     rng = random.Random(3)
     rows = [(rng.choice(["hot"] * 9 + ["a", "z"]), place, rng.randrange(5)) for place in range(400)]
     frame = spark.createDataFrame(rows, "name string, place int, amount int")
-    result = running_totals(frame, ["name"], [F.desc("place")], {"so_far": F.col("amount")}).collect()
-    assert len(result) == len(rows)
-    for row in result:
+    result = running_totals(frame, ["name"], [F.desc("place")], {"so_far": F.col("amount")})
+    assert result.count() == len(rows)
+    for row in result.collect():
         group = [(place, amount) for name, place, amount in rows if name == row.name]
         assert row.so_far == sum(amount for place, amount in group if place >= row.place)
         assert row.so_far_total == sum(amount for _, amount in group)

@@ -87,13 +87,15 @@ def test_sparse_model_uses_a_word_that_every_document_holds(spark, tmp_path):
 def test_hashed_positions_rank_about_as_well_as_a_dictionary(spark, corpus_dir, problem):
     words, _, _, best = problem
     documents = brute_force.merge(brute_force.parsed_lines(corpus_dir, "test_lines"))
-    rows = {row.doc_id: row for row in optimum.train_without_dictionary(spark, corpus_dir).collect()}
+    result = optimum.train_without_dictionary(spark, corpus_dir)
+    rows = {row.doc_id: row for row in result.collect()}
     assert rows.keys() == {doc_id for doc_id, document in documents.items() if document.words}
     assert all(row.prediction == (row.probability >= 0.3) for row in rows.values())
 
-    by_word_set = {frozenset(documents[doc_id].words): row.probability for doc_id, row in rows.items()}
+    by_word_set = {}
     for doc_id, row in rows.items():
-        assert row.probability == by_word_set[frozenset(documents[doc_id].words)]
+        word_set = frozenset(documents[doc_id].words)
+        assert by_word_set.setdefault(word_set, row.probability) == row.probability
 
     known = set(words)
     covered = {doc_id: doc for doc_id, doc in documents.items() if doc.words.keys() & known}
@@ -108,9 +110,10 @@ def test_label_table_training_scores_labeled_and_unlabeled_rows(spark, corpus_di
         for row in brute_force.read_rows(corpus_dir, "labels")
         if row["quality"] in (0, 1)
     }
+    texts = {row["doc_id"]: row["text"] for row in brute_force.read_rows(corpus_dir, "documents")}
     documents = {
-        row["doc_id"]: Example(labels.get(row["doc_id"]), Counter(brute_force.split_words(row["text"])))
-        for row in brute_force.read_rows(corpus_dir, "documents")
+        doc_id: Example(labels.get(doc_id), Counter(brute_force.split_words(text)))
+        for doc_id, text in texts.items()
     }
     labeled = [document for document in documents.values() if document.label is not None]
     words = brute_force.dictionary(labeled)

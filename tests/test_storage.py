@@ -1,13 +1,14 @@
 """Shared folders, versioned tables, upserts and the model registry."""
 
 import math
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from casesift.plans import expected_sql, predictions, vocabulary
-from casesift.sources import models, upserts
+from casesift.sources import models, storage
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
     list_versions,
@@ -67,15 +68,15 @@ def test_tag_must_be_safe_in_a_folder_name():
 
 
 def test_upserts_ignore_order_and_repeats_across_full_versions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "MAX_VERSIONS_PER_READ", 2)
+    monkeypatch.setattr(storage, "MAX_VERSIONS_PER_READ", 2)
     newer, older = [("a", 5, "new"), ("a", 4, "mid")], [("a", 1, "old"), ("c", None, "only")]
     batches = [[("a", None, "first"), ("b", None, "first")], newer, older, newer, older, []]
     for number, rows in enumerate(batches):
         changes = spark.createDataFrame(rows, "key string, age int, value string")
-        upserts.upsert(changes, str(tmp_path), number, "key", ["age"])
+        storage.upsert(changes, str(tmp_path), number, "key", ["age"])
 
-    paths = upserts.current_paths(list_versions(spark, str(tmp_path)))
-    current = upserts.newest_rows(spark.read.parquet(*paths), "key", ["age"])
+    paths = storage.current_paths(list_versions(spark, str(tmp_path)))
+    current = storage.newest_rows(spark.read.parquet(*paths), "key", ["age"])
     assert len(paths) == 2
     assert sorted(current.collect()) == [("a", 5, "new"), ("b", None, "first"), ("c", None, "only")]
 
@@ -84,25 +85,30 @@ def test_stopped_upsert_job_is_readable_and_can_be_run_again(spark, odd_dir, tmp
     def stop_in_third_merge(changes, table, number, *rest):
         if number == 3:
             changes = changes.withColumn("margin", F.raise_error("made-up outage").cast("double"))
-        upserts.upsert(changes, table, number, *rest)
+        storage.upsert(changes, table, number, *rest)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up outage"):
         patch.setattr(predictions, "upsert", stop_in_third_merge)
         predictions.upsert_predictions(spark, odd_dir, str(tmp_path))
     versions = list_versions(spark, str(tmp_path))
     assert [version.number for version in versions] == [0, 1, 2]
-    assert spark.read.parquet(*upserts.current_paths(versions)).count() > 0
+    assert spark.read.parquet(*storage.current_paths(versions)).count() > 0
 
     result = predictions.upsert_predictions(spark, odd_dir, str(tmp_path))
     assert_matches_sql(result, expected_sql.UPSERT_PREDICTIONS, odd_dir)
 
 
-def test_repeated_refresh_counts_every_week_once(spark, odd_dir, tmp_path):
-    vocabulary.refresh_dictionary(spark, odd_dir, str(tmp_path))
-    result = vocabulary.refresh_dictionary(spark, odd_dir, str(tmp_path))
+def test_refresh_counts_every_message_once_however_often_it_runs(spark, odd_dir, tmp_path):
+    contents = tables.odd_tables()
+    midweek = tables.FEED_START + timedelta(days=8, hours=12)
+    contents["feed_lines"] = [row for row in contents["feed_lines"] if row[3] <= midweek]
+    output_dir = f"{tmp_path}/output"
+
+    vocabulary.refresh_dictionary(spark, tables.write_tables(tmp_path, contents), output_dir)
+    vocabulary.refresh_dictionary(spark, odd_dir, output_dir)
+    result = vocabulary.refresh_dictionary(spark, odd_dir, output_dir)
     assert_matches_sql(result, expected_sql.REFRESH_DICTIONARY, odd_dir)
-    dictionaries = list_versions(spark, f"{tmp_path}/dictionary")
-    assert [version.tag for version in dictionaries] == ["corpus", "week-2025-03-24"]
+    assert len(list_versions(spark, f"{output_dir}/dictionary")) == 3
 
 
 @pytest.mark.parametrize(

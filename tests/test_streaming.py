@@ -91,7 +91,9 @@ def test_every_message_is_predicted_or_quarantined(spark, feed):
 def test_word_enters_the_dictionary_with_its_earlier_count(spark, feed):
     def dictionary_after(message_id, text):
         feed.deliver([(message_id, None, None, tables.FEED_START, tables.line("1", text))])
-        result = monitoring.stream_dictionary(spark, feed.data_dir, feed.output_dir, dictionary_size=2)
+        result = monitoring.stream_dictionary(
+            spark, feed.data_dir, feed.output_dir, dictionary_size=2
+        )
         return result.orderBy("pos").collect()
 
     assert dictionary_after(1, "a a a a b b b c c") == [("a", 4, 0), ("b", 3, 1)]
@@ -211,10 +213,9 @@ def test_drift_leads_to_retraining_and_a_probation(
     publish_model(spark, f"{feed.data_dir}/live_model.parquet", feed.registry, "live")
 
     def catch_up():
+        arguments = (spark, feed.path, feed.data_dir, feed.registry, feed.output_dir)
         with ThreadPoolExecutor(max_workers=1) as background:
-            learning.start_adaptive_scoring(
-                spark, feed.path, feed.data_dir, feed.registry, feed.output_dir, background=background
-            ).awaitTermination()
+            learning.start_adaptive_scoring(*arguments, background=background).awaitTermination()
 
     days = [texts("a", 54, *old) + texts("z", 6, *new), texts("b", 60, *new), texts("c", 60, *new)]
     days += [texts("d", 4, *new), texts("e", 60, *last_texts)]

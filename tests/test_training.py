@@ -77,7 +77,7 @@ def test_halted_run_ends_like_an_unbroken_one(spark, odd_dir, train, words, tmp_
     assert_allclose(history.orderBy("iteration").toPandas()[HISTORY], steps[HISTORY])
 
 
-def test_resumed_run_needs_no_corpus_and_skips_a_broken_save(spark, odd_dir, train, words, tmp_path):
+def test_resuming_needs_no_corpus_and_skips_a_broken_save(spark, odd_dir, train, words, tmp_path):
     documents = parse_corpus(spark.read.parquet(f"{odd_dir}/train_lines.parquet"))
     training.train_with_saved_progress(documents, str(tmp_path), halt_after=3)
     assert not list_versions(spark, f"{tmp_path}/model")
