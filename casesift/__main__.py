@@ -28,6 +28,10 @@ from casesift.sources.models import publish_model, put_in_use
 from casesift.sources.storage import refuse_existing
 from casesift.streaming import learning, monitoring, scoring
 
+# Streams remember every message id, so by default their state is kept on disk and not on the heap.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 JOB_MODULES = (
     classifier,
     corpus,
@@ -105,6 +109,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+    if spark.conf.get(STATE_STORE, None) is None:
+        spark.conf.set(STATE_STORE, ROCKSDB)
     if result_dir:
         refuse_existing(spark, result_dir)
     result = job(spark, **arguments)

@@ -197,12 +197,20 @@ def train_to_optimum(
 
 
 def train_in_few_passes(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
-    """Get most of the way to the lowest cost on a corpus that can be read only a few times."""
+    """Get most of the way to the lowest cost on a corpus that can be read only a few times.
+
+    Training ends early once it has provably covered 99% of the way from zero weights.
+    """
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     dictionary, examples, n_words, n_docs = training_set(documents)
 
+    cost_at_zero = n_docs * np.log(2)
     point, passes = minimize(
-        examples, n_words, max_passes=max_passes, step_lengths=(0.1, 0.4, 1.0, 2.0)
+        examples,
+        n_words,
+        is_done=lambda point: point.max_excess <= 0.01 * (cost_at_zero - point.cost),
+        max_passes=max_passes,
+        step_lengths=(0.1, 0.4, 1.0, 2.0),
     )
     return name_weights(dictionary, point.weights).withColumns(
         {"n_docs": F.lit(n_docs).cast("long"), "passes": F.lit(passes), "cost": F.lit(point.cost)}

@@ -51,10 +51,9 @@ def weight_vector(model: DataFrame) -> np.ndarray:
 def name_weights(dictionary: DataFrame, weights: np.ndarray) -> DataFrame:
     """Turn a weight vector back into a model, with the word at each position."""
     positions = np.arange(len(weights), dtype=np.int32)
-    by_position = pa.table({"pos": positions, "weight": weights})
-    return dictionary.select("pos", "word").join(
-        dictionary.sparkSession.createDataFrame(by_position), "pos"
-    )
+    table = pa.table({"pos": positions, "weight": weights})
+    by_position = dictionary.sparkSession.createDataFrame(table)
+    return dictionary.select("pos", "word").join(F.broadcast(by_position), "pos")
 
 
 def registered_models(spark: SparkSession, registry: str) -> dict[str, str]:

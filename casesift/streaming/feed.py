@@ -29,19 +29,14 @@ FEED_OPTIONS = {
 # The default trigger. Pass {"processingTime": "1 minute"} to keep a job running instead.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Keep each message of a stream once, however late or however often it is delivered again.
 
     Nothing limits how late a copy may come, so there is no watermark and every id stays in the
-    state. Unless the session has chosen a state store, that state goes to RocksDB, off the heap.
+    state. That is one number per message, and on a large feed it belongs in the RocksDB state
+    store, which the command line selects.
     """
-    conf = deliveries.sparkSession.conf
-    if conf.get(STATE_STORE, None) is None:
-        conf.set(STATE_STORE, ROCKSDB)
 
     # A streaming dropDuplicates has no map-side step, and would send all copies from a sender that
     # is stuck in a retry loop to one task. Thinning each Arrow batch first prevents that.

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from casesift.functions.logistic import f1_percent, log_loss, predict, quality_measures, sigmoid
@@ -25,7 +26,7 @@ from casesift.operators.ordering import running_totals
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
 from tests import brute_force
-from tests.tables import line
+from tests.tables import line, write_text
 
 TINY_CORPUS = [
     ("AU1", 1, "Court costs, court orders."),
@@ -190,6 +191,30 @@ def test_overshooting_step_is_kept_and_halves_the_rate(tiny):
     assert [entry.learning_rate for entry in run.history] == pytest.approx([0.2, 0.21, 0.105])
 
 
+def test_retried_task_counts_once(spark):
+    def sum_then_fail_once(batch):
+        total = batch["id"].to_numpy().sum(keepdims=True)
+        if TaskContext.get().attemptNumber() == 0 and batch["id"][-1].as_py() == 29_999:
+            raise ConnectionError("made-up executor loss")
+        return total
+
+    numbers = spark.range(30_000, numPartitions=2)
+    assert descent.sum_over_examples(numbers, sum_then_fail_once, (1,)) == [sum(range(30_000))]
+
+
+def test_training_recovers_its_features_without_the_corpus(spark, tiny, tmp_path):
+    corpus_file = tmp_path / "corpus.txt"
+    write_text(corpus_file, [line(doc_id, text) for doc_id, _, text in TINY_CORPUS])
+    examples = training_set(parse_corpus(spark.read.text(str(corpus_file)), "value"), 6).examples
+    corpus_file.unlink()
+
+    disturbed, undisturbed = (Run(np.zeros(6), tiny.n_docs, rate=0.05) for _ in range(2))
+    descend(examples, [disturbed], after_step=lambda _: spark.catalog.clearCache())
+    descend(tiny.examples, [undisturbed])
+    assert b"ReliableCheckpointRDD" in examples.rdd.toDebugString()
+    np.testing.assert_allclose(disturbed.weights, undisturbed.weights)
+
+
 def test_equal_cost_halves_the_rate():
     run = Run(np.zeros(1), n_docs=1, rate=1.0, penalty=0)
     run.take_step(5.0, np.ones(1))
