@@ -35,7 +35,7 @@ def line_status(line: Column) -> Column:
     )
 
 
-def document_fields(line: Column) -> dict[str, Column]:
+def document_fields(line: Column, case_prefix: str = CASE_PREFIX) -> dict[str, Column]:
     """The ``doc_id``, ``label`` and ``text`` of a line that has all three markers.
 
     The line is cut by position and not read as XML: the first occurrence of each marker counts,
@@ -47,7 +47,7 @@ def document_fields(line: Column) -> dict[str, Column]:
     doc_id = F.substring(line, id_from, F.instr(line, ID_END) - id_from)
     return {
         "doc_id": doc_id,
-        "label": doc_id.startswith(CASE_PREFIX).cast("int"),
+        "label": doc_id.startswith(case_prefix).cast("int"),
         "text": F.substring(line, text_from, F.length(line) - len(CLOSING_TAG) - text_from + 1),
     }
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casesift.functions.text import WORD_GAP, document_fields, has_markers
+from casesift.functions.text import CASE_PREFIX, WORD_GAP, document_fields, has_markers
 
 DICTIONARY_SIZE = 20_000
 
@@ -27,10 +27,13 @@ DOCUMENT = ("doc_id", "label")
 DOCUMENT_SALTS = 16_384
 
 
-def parse_corpus(lines: DataFrame, column: str = "line_text") -> DataFrame:
+def parse_corpus(
+    lines: DataFrame, column: str = "line_text", case_prefix: str = CASE_PREFIX
+) -> DataFrame:
     """Replace the raw line by ``doc_id``, ``label`` and ``text``; lines without them drop out."""
     line = F.col(column)
-    return lines.where(has_markers(line)).withColumns(document_fields(line)).drop(column)
+    fields = document_fields(line, case_prefix)
+    return lines.where(has_markers(line)).withColumns(fields).drop(column)
 
 
 def explode_words(texts: DataFrame, mark_lines: bool = False) -> DataFrame:
@@ -68,7 +71,9 @@ def rank_words(counts: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame:
     if not 0 < size <= MAX_BROADCAST_WORDS:
         raise ValueError(f"a dictionary holds 1 to {MAX_BROADCAST_WORDS} words, not {size}")
     # A top-k sends every partition's k best rows to one task, so their number has to be modest.
-    if int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")) > TOP_WORDS_FAN_IN:
+    conf = counts.sparkSession.conf
+    n_partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if int(n_partitions or conf.get("spark.sql.shuffle.partitions")) > TOP_WORDS_FAN_IN:
         counts = counts.repartition(TOP_WORDS_FAN_IN)
     by_frequency = [F.desc("occurrences"), F.asc("word")]
     return (

@@ -26,6 +26,7 @@ from casesift.operators.descent import (
     HISTORY_SCHEMA,
     PENALTY,
     SHORT_RUN_ITERATIONS,
+    TOLERANCE,
     Run,
     descend,
     training_set,
@@ -47,7 +48,7 @@ from casesift.sources.reports import (
 )
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
-    list_versions,
+    latest_version,
     new_version_path,
     refuse_existing,
 )
@@ -108,6 +109,7 @@ def train_classifier(
     rate: float = FULL_RUN_RATE,
     penalty: float = PENALTY,
     max_iterations: int = FULL_RUN_ITERATIONS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Train on word presence from zero weights; write the training report and the cost list.
 
@@ -118,7 +120,7 @@ def train_classifier(
     documents = parse_corpus(spark.read.text(corpus_path), "value")
     dictionary, examples, n_words, n_docs = training_set(documents, dictionary_size)
 
-    run = Run(np.zeros(n_words), n_docs, rate=rate, penalty=penalty)
+    run = Run(np.zeros(n_words), n_docs, rate=rate, penalty=penalty, tolerance=tolerance)
     descend(examples, [run], max_iterations)
 
     model = name_weights(dictionary, run.weights)
@@ -220,11 +222,11 @@ def train_then_evaluate(
         "test": parse_corpus(spark.read.text(test_path), "value"),
     }
 
-    if not list_versions(spark, dictionary_table):
+    if not latest_version(spark, dictionary_table):
         make_dictionary(corpora["train"]).write.parquet(new_version_path(dictionary_table))
 
-    if not list_versions(spark, model_table):
-        dictionary = spark.read.parquet(list_versions(spark, dictionary_table)[-1].path)
+    if not latest_version(spark, model_table):
+        dictionary = spark.read.parquet(latest_version(spark, dictionary_table).path)
         examples = presence_features(corpora["train"], F.broadcast(dictionary)).checkpoint()
         run = Run(np.zeros(dictionary.count()), examples.count())
         descend(examples, [run], max_iterations)
@@ -233,22 +235,22 @@ def train_then_evaluate(
         history.repartition(1).write.parquet(new_version_path(history_table))
         name_weights(dictionary, run.weights).write.parquet(new_version_path(model_table))
 
-    model = load_model(spark, list_versions(spark, model_table)[-1].path)
+    model = load_model(spark, latest_version(spark, model_table).path)
     count_paths = []
     for corpus, documents in corpora.items():
         count_table, report_table = f"{output_dir}/{corpus}_counts", f"{output_dir}/{corpus}_report"
-        if not list_versions(spark, count_table):
+        if not latest_version(spark, count_table):
             (
                 score_texts(documents, model)
                 .agg(F.lit(corpus).alias("corpus"), *confusion_counts(F.col("prediction")))
                 .write.parquet(new_version_path(count_table))
             )
-        count_paths.append(list_versions(spark, count_table)[-1].path)
-        if not list_versions(spark, report_table):
+        count_paths.append(latest_version(spark, count_table).path)
+        if not latest_version(spark, report_table):
             counts = spark.read.parquet(count_paths[-1])
             write_evaluation_report(counts, new_version_path(report_table))
 
-    history = spark.read.parquet(list_versions(spark, history_table)[-1].path)
+    history = spark.read.parquet(latest_version(spark, history_table).path)
     iterations, final_cost = history.agg(F.count("*"), F.max_by("cost", "iteration")).first()
     return (
         spark.read.parquet(*count_paths)

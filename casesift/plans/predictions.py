@@ -19,7 +19,7 @@ from casesift.sources.models import load_model
 from casesift.sources.storage import (
     current_paths,
     ensure_checkpoint_dir,
-    list_versions,
+    latest_version,
     newest_rows,
     scratch_folder,
     upsert,
@@ -66,7 +66,7 @@ def upsert_predictions(
         .withColumn("published_at", F.lit(None).cast("timestamp"))
         .select(*columns)
     )
-    if not list_versions(spark, table):
+    if not latest_version(spark, table):
         upsert(initial, table, 0, "doc_id", RECENCY)
 
     # The feed is scored once and laid out by day, so that each merge reads only its own day.
@@ -79,10 +79,10 @@ def upsert_predictions(
     arrivals = spark.read.schema(scored.schema).parquet(arrivals_dir)
 
     days = sorted(arrivals.select("day").distinct().collect())
-    for number, (day,) in enumerate(days, start=list_versions(spark, table)[-1].number + 1):
+    for number, (day,) in enumerate(days, start=latest_version(spark, table).number + 1):
         upsert(arrivals.where(F.col("day") == day).drop("day"), table, number, "doc_id", RECENCY)
 
-    stored = spark.read.schema(initial.schema).parquet(*current_paths(list_versions(spark, table)))
+    stored = spark.read.schema(initial.schema).parquet(*current_paths(spark, table))
     return newest_rows(stored, "doc_id", RECENCY)
 
 

@@ -26,7 +26,7 @@ from casesift.sources.reports import (
 )
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
-    list_versions,
+    latest_version,
     new_version_path,
     refuse_existing,
     scratch_folder,
@@ -140,13 +140,13 @@ def import_saved_models(
 
     for name, rows in (("quarantine", quarantine), ("models", models)):
         number = 0
-        if versions := list_versions(spark, f"{output_dir}/{name}"):
-            number = versions[-1].number + 1
-            stored = spark.read.schema(rows.schema).parquet(versions[-1].path)
+        if previous := latest_version(spark, f"{output_dir}/{name}"):
+            number = previous.number + 1
+            stored = spark.read.schema(rows.schema).parquet(previous.path)
             rows = rows.unionByName(stored.join(reports, "run_id", "left_anti"))
         rows.write.parquet(new_version_path(f"{output_dir}/{name}", number))
 
-    return spark.read.parquet(list_versions(spark, f"{output_dir}/models")[-1].path)
+    return spark.read.parquet(latest_version(spark, f"{output_dir}/models").path)
 
 
 def export_model_report(

@@ -34,7 +34,7 @@ from casesift.sources.models import (
 )
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
-    list_versions,
+    latest_version,
     new_version_path,
     refuse_existing,
     scratch_folder,
@@ -154,20 +154,20 @@ def train_with_saved_progress(
     progress_table = f"{output_dir}/progress"
     history_table = f"{output_dir}/history"
     model_table = f"{output_dir}/model"
-    if list_versions(spark, model_table):
+    if latest_version(spark, model_table):
         return
 
-    if not list_versions(spark, dictionary_table):
+    if not latest_version(spark, dictionary_table):
         make_dictionary(documents).write.parquet(new_version_path(dictionary_table))
-    dictionary = spark.read.parquet(list_versions(spark, dictionary_table)[-1].path)
-    if not list_versions(spark, feature_table):
+    dictionary = spark.read.parquet(latest_version(spark, dictionary_table).path)
+    if not latest_version(spark, feature_table):
         features = presence_features(documents, F.broadcast(dictionary))
         features.write.parquet(new_version_path(feature_table))
-    examples = spark.read.parquet(list_versions(spark, feature_table)[-1].path)
+    examples = spark.read.parquet(latest_version(spark, feature_table).path)
 
     run = Run(np.zeros(dictionary.count()), examples.count())
-    if saves := list_versions(spark, progress_table):
-        saved = spark.read.parquet(saves[-1].path).first()
+    if last_save := latest_version(spark, progress_table):
+        saved = spark.read.parquet(last_save.path).first()
         history = [Iteration(**entry.asDict()) for entry in saved.history]
         run = Run(np.array(saved.weights), run.n_docs, rate=saved.rate, history=history)
 
@@ -197,9 +197,9 @@ def resume_training_job(
     train_with_saved_progress(documents, output_dir, halt_after=halt_after)
     train_with_saved_progress(documents, output_dir)
 
-    history = spark.read.parquet(list_versions(spark, f"{output_dir}/history")[-1].path)
+    history = spark.read.parquet(latest_version(spark, f"{output_dir}/history").path)
     iterations, final_cost = history.agg(F.count("*"), F.max_by("cost", "iteration")).first()
-    return spark.read.parquet(list_versions(spark, f"{output_dir}/model")[-1].path).withColumns(
+    return spark.read.parquet(latest_version(spark, f"{output_dir}/model").path).withColumns(
         {"iterations": F.lit(iterations), "final_cost": F.lit(final_cost).cast("double")}
     )
 

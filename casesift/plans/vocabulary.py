@@ -18,6 +18,7 @@ from casesift.operators.features import (
 from casesift.sources.models import load_model
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
+    latest_version,
     list_versions,
     new_version_path,
     scratch_folder,
@@ -181,7 +182,7 @@ def refresh_dictionary(
     add_word_counts(corpus_counts, count_table, "corpus")
 
     feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet")
-    last_batch = list_versions(spark, count_table)[-1].tag
+    last_batch = latest_version(spark, count_table).tag
     if last_batch != "corpus":
         counted_until = F.timestamp_micros(F.lit(int(last_batch.removeprefix("until-"))))
         feed = feed.where(F.col("received_at") > counted_until)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.operators.features import MAX_BROADCAST_WORDS
-from casesift.sources.storage import list_versions, new_version_path
+from casesift.sources.storage import latest_version, list_versions, new_version_path
 
 MODEL_SCHEMA = "word string, pos int, weight double"
 
@@ -74,8 +74,8 @@ def put_in_use(spark: SparkSession, registry: str, name: str, reason: str) -> No
     """Switch to a registered model. Naming an earlier one rolls back; none is ever removed."""
     if name not in registered_models(spark, registry):
         raise LookupError(f"the registry holds no complete model named {name}")
-    switches = list_versions(spark, f"{registry}/in_use")
-    number = switches[-1].number + 1 if switches else 0
+    last_switch = latest_version(spark, f"{registry}/in_use")
+    number = last_switch.number + 1 if last_switch else 0
     spark.range(1, numPartitions=1).select(
         F.lit(name).alias("model"),
         F.lit(reason).alias("reason"),
@@ -91,5 +91,5 @@ def publish_model(spark: SparkSession, model_path: str, registry: str, name: str
 
 def name_in_use(spark: SparkSession, registry: str) -> str | None:
     """The name of the model in use, or None if the registry has none yet."""
-    switches = list_versions(spark, f"{registry}/in_use")
-    return switches[-1].tag if switches else None
+    last_switch = latest_version(spark, f"{registry}/in_use")
+    return last_switch.tag if last_switch else None

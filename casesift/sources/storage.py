@@ -6,11 +6,12 @@ version, a job that stopped simply writes another attempt, and nothing is delete
 also makes it safe on object stores. One job writes to a table at a time.
 """
 
+import math
 import re
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,29 +71,47 @@ def new_version_path(table: str, number: int = 0, tag: str = "full") -> str:
     return f"{table}/{name}"
 
 
-def list_versions(spark: SparkSession, table: str, before: int | None = None) -> list[Version]:
-    """The complete versions of a table, oldest first, optionally only those below a number.
+def versions_newest_first(
+    spark: SparkSession, table: str, before: float = math.inf
+) -> Iterator[Version]:
+    """The complete versions of a table with a number below ``before``.
 
     Of several complete attempts at one version the latest counts, so a version can safely be
-    written twice, as happens when a stream replays a micro-batch.
+    written twice, as happens when a stream replays a micro-batch. Markers are looked up only as
+    far back as the caller reads, which keeps a table with a long history quick to use.
     """
     if re.search(r"[*?\[\]{}\\]", table):
         raise ValueError(f"Spark would read this table path as a pattern: {table}")
-    file_system, markers = _hadoop_path(spark, f"{table}/*/_SUCCESS")
-    names = [status.getPath().getParent().getName() for status in file_system.globStatus(markers)]
-    versions = {}
-    for name in sorted(names):
-        if parts := VERSION_NAME.fullmatch(name):
-            number, tag = int(parts[1]), parts[2]
-            if before is None or number < before:
-                versions[number, tag] = Version(number, tag, f"{table}/{name}")
-    return list(versions.values())
+    file_system, pattern = _hadoop_path(spark, f"{table}/*")
+    seen = set()
+    for status in reversed(file_system.globStatus(pattern)):
+        folder = status.getPath()
+        parts = VERSION_NAME.fullmatch(folder.getName())
+        if not parts or int(parts[1]) >= before or (parts[1], parts[2]) in seen:
+            continue
+        if file_system.exists(folder.suffix("/_SUCCESS")):
+            seen.add((parts[1], parts[2]))
+            yield Version(int(parts[1]), parts[2], f"{table}/{parts[0]}")
 
 
-def current_paths(versions: Sequence[Version]) -> list[str]:
-    """The folders that make up the table now: its last full version and the changes after it."""
-    start = max((i for i, version in enumerate(versions) if version.tag == "full"), default=0)
-    return [version.path for version in versions[start:]]
+def list_versions(spark: SparkSession, table: str) -> list[Version]:
+    """All complete versions of a table, oldest first."""
+    return sorted(versions_newest_first(spark, table))
+
+
+def latest_version(spark: SparkSession, table: str, before: float = math.inf) -> Version | None:
+    """The newest complete version with a number below ``before``, if there is one."""
+    return next(versions_newest_first(spark, table, before), None)
+
+
+def current_paths(spark: SparkSession, table: str, before: float = math.inf) -> list[str]:
+    """The folders that make up an upserted table: its last full version and the changes since."""
+    paths = []
+    for version in versions_newest_first(spark, table, before):
+        paths.append(version.path)
+        if version.tag == "full":
+            break
+    return paths
 
 
 def newest_rows(rows: DataFrame, key: str, recency: Sequence[str]) -> DataFrame:
@@ -113,7 +132,7 @@ def upsert(changes: DataFrame, table: str, number: int, key: str, recency: Seque
     so that reads stay short. The order, size and repetition of batches make no difference.
     """
     spark = changes.sparkSession
-    paths = current_paths(list_versions(spark, table, before=number))
+    paths = current_paths(spark, table, before=number)
     tag = "changes" if paths else "full"
     if len(paths) >= MAX_VERSIONS_PER_READ:
         changes = spark.read.schema(changes.schema).parquet(*paths).unionByName(changes)

@@ -1,10 +1,12 @@
 """Let the model follow the feed: by a step each day, or by retraining when the feed drifts."""
 
 import logging
+import threading
 from collections.abc import Mapping, Sequence
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from concurrent.futures import Executor, ThreadPoolExecutor
 from datetime import date
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from casesift.sources.models import (
     registered_models,
     weight_vector,
 )
-from casesift.sources.storage import list_versions, new_version_path, scratch_folder
+from casesift.sources.storage import latest_version, list_versions, new_version_path, scratch_folder
 from casesift.streaming.feed import (
     FEED_FILES,
     FEED_OPTIONS,
@@ -52,6 +54,24 @@ DECISION_SCHEMA = (
 )
 
 
+class Decision(NamedTuple):
+    """One row of the adaptive stream's log: how a batch went, and what was done about it.
+
+    ``rival`` is the candidate that is being trained or, during a probation, the model to fall
+    back on.
+    """
+
+    batch_id: int
+    model: str
+    n_scored: int
+    f1: float
+    score_drift: float
+    unknown_share: float
+    action: str
+    rival: str | None
+    next_model: str
+
+
 def residuals_and_holders(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
     """For each word, the sum of ``probability - label`` over its examples, and their number."""
 
@@ -90,9 +110,9 @@ def stream_online_training(
 
     def learn(messages: DataFrame, batch_id: int) -> None:
         stored, open_day = untrained, None
-        if earlier := list_versions(spark, table, before=batch_id):
-            stored = spark.read.parquet(earlier[-1].path)
-            open_day = date.fromisoformat(earlier[-1].tag)
+        if previous := latest_version(spark, table, before=batch_id):
+            stored = spark.read.parquet(previous.path)
+            open_day = date.fromisoformat(previous.tag)
             messages = messages.withColumn("day", F.greatest("day", F.lit(open_day)))
         model = stored.toArrow().sort_by("pos").to_pandas()
 
@@ -132,9 +152,9 @@ def stream_online_training(
         .awaitTermination()
     )
 
-    versions = list_versions(spark, table)
-    latest = spark.read.parquet(versions[-1].path) if versions else untrained
-    return latest.select("pos", "word", "weight", "n_examples")
+    latest = latest_version(spark, table)
+    trained = spark.read.parquet(latest.path) if latest else untrained
+    return trained.select("pos", "word", "weight", "n_examples")
 
 
 def score_with_coverage(texts: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -189,97 +209,100 @@ def start_adaptive_scoring(
     Decisions rest only on stored tables, so the job can be restarted. A retraining that a stop cuts
     short is begun again by the next batch that has drifted.
     """
-    prediction_table, decision_table = f"{output_dir}/predictions", f"{output_dir}/decisions"
-    profile_table = f"{output_dir}/profiles"
+    prediction_table = f"{output_dir}/predictions"
+    decision_table = f"{output_dir}/decisions"
+    baseline_table = f"{output_dir}/baselines"
     if name_in_use(spark, registry) is None:
         raise LookupError(f"no model is in use in {registry}")
     train = spark.read.parquet(f"{data_dir}/train_lines.parquet")
     test = spark.read.parquet(f"{data_dir}/test_lines.parquet")
     keys = ["message_id", "doc_id", "label", "received_at"]
     background = background or ThreadPoolExecutor(max_workers=1)
-    retraining: Future | None = None
+    is_retraining = threading.Event()
 
     @cache
     def model_named(name: str) -> DataFrame:
         return load_model(spark, registered_models(spark, registry)[name])
 
     @cache
-    def test_profile(name: str) -> Row:
+    def baseline_of(name: str) -> Row:
         """A model's profile on the test corpus, measured once and then kept."""
-        paths = {version.tag: version.path for version in list_versions(spark, profile_table)}
+        paths = {version.tag: version.path for version in list_versions(spark, baseline_table)}
         if name not in paths:
             scores = score_with_coverage(parse_corpus(test), model_named(name), DOCUMENT)
-            paths[name] = new_version_path(profile_table, len(paths), name)
+            paths[name] = new_version_path(baseline_table, len(paths), name)
             profile_scores(scores).write.parquet(paths[name])
         return spark.read.parquet(paths[name]).first()
 
     def retrain(name: str, received_until: int) -> None:
-        feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-        feed_so_far = feed.where(F.unix_micros("received_at") <= received_until)
-        register_model(train_candidate(train, feed_so_far, test), registry, name)
-        test_profile(name)
-
-    def report_failure(finished: Future) -> None:
-        if not finished.cancelled() and finished.exception():
-            log.error("retraining failed; the model stays", exc_info=finished.exception())
-
-    def decide(messages: DataFrame, batch_id: int, last: Row | None) -> DataFrame:
-        """Score and store a batch, and work out its row for the decision log."""
-        nonlocal retraining
+        # Under fair scheduling, a pool of its own keeps the training from holding up the stream.
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
+        try:
+            feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
+            feed_so_far = feed.where(F.unix_micros("received_at") <= received_until)
+            register_model(train_candidate(train, feed_so_far, test), registry, name)
+            baseline_of(name)
+        except Exception:
+            log.exception("retraining failed; the model in use stays")
+        finally:
+            is_retraining.clear()
+
+    def score_batch(messages: DataFrame, batch_id: int) -> Decision:
+        """Store a batch's predictions and measure them, for a decision that is still open."""
         name = name_in_use(spark, registry)
-        prediction_path = new_version_path(prediction_table, batch_id, "batch")
+        path = new_version_path(prediction_table, batch_id, "batch")
         scores = score_with_coverage(messages, model_named(name), keys)
-        scores.withColumn("model", F.lit(name)).write.parquet(prediction_path)
-        scores = spark.read.schema(scores.schema).parquet(prediction_path)
-
-        baseline = test_profile(name)
-        now = (
-            profile_scores(scores)
-            .withColumn("score_drift", stability_index(F.col("shares"), baseline.shares))
-            .first()
-        )
-        has_drifted = now.n_scored >= MIN_MESSAGES and (
+        scores.withColumn("model", F.lit(name)).write.parquet(path)
+
+        drift = stability_index(F.col("shares"), baseline_of(name).shares)
+        profile = profile_scores(spark.read.schema(scores.schema).parquet(path))
+        figures = profile.select("n_scored", "f1", drift, "unknown_share").first()
+        return Decision(batch_id, name, *figures, action="keep", rival=None, next_model=name)
+
+    def judge_probation(now: Decision, messages: DataFrame, fallback: str) -> Decision:
+        if now.n_scored < MIN_MESSAGES:
+            return now._replace(action="probation", rival=fallback)
+        fallback_scores = score_with_coverage(messages, model_named(fallback), keys)
+        if profile_scores(fallback_scores).first().f1 > now.f1:
+            return now._replace(action="roll back", next_model=fallback)
+        return now._replace(action="confirm")
+
+    def respond_to_drift(now: Decision, messages: DataFrame, candidate: str | None) -> Decision:
+        baseline = baseline_of(now.model)
+        if is_retraining.is_set():
+            return now._replace(rival=candidate)
+        if any(version.tag == candidate for version in list_versions(spark, baseline_table)):
+            if baseline_of(candidate).f1 > baseline.f1:
+                return now._replace(action="promote", rival=now.model, next_model=candidate)
+            return now._replace(action="reject")
+
+        has_drifted = (
             now.score_drift > MAX_SCORE_DRIFT
             or now.unknown_share > baseline.unknown_share + MAX_UNKNOWN_RISE
         )
-        is_retraining = retraining is not None and not retraining.done()
-        profiled = {version.tag for version in list_versions(spark, profile_table)}
-
-        # The rival is the model to fall back on during a probation, and else the awaited candidate.
-        last_action, rival = (last.action, last.rival) if last else (None, None)
-        action, next_model = "keep", name
-        if last_action in ("promote", "probation"):
-            action = "probation"
-            if now.n_scored >= MIN_MESSAGES:
-                old_scores = score_with_coverage(messages, model_named(rival), keys)
-                if profile_scores(old_scores).first().f1 > now.f1:
-                    action, rival, next_model = "roll back", None, rival
-                else:
-                    action, rival = "confirm", None
-        elif rival in profiled:
-            if test_profile(rival).f1 > baseline.f1:
-                action, rival, next_model = "promote", name, rival
-            else:
-                action, rival = "reject", None
-        elif has_drifted and not is_retraining:
-            action, rival = "retrain", f"retrained-{len(registered_models(spark, registry))}"
-            (received_until,) = scores.agg(F.unix_micros(F.max("received_at"))).first()
-            retraining = background.submit(retrain, rival, received_until)
-            retraining.add_done_callback(report_failure)
-
-        figures = (now.n_scored, now.f1, now.score_drift, now.unknown_share)
-        decision = (batch_id, name, *figures, action, rival, next_model)
-        return spark.createDataFrame([decision], DECISION_SCHEMA)
+        if not has_drifted or now.n_scored < MIN_MESSAGES:
+            return now
+        candidate = f"retrained-{len(registered_models(spark, registry))}"
+        (received_until,) = messages.agg(F.unix_micros(F.max("received_at"))).first()
+        is_retraining.set()
+        background.submit(retrain, candidate, received_until)
+        return now._replace(action="retrain", rival=candidate)
 
     def handle_batch(messages: DataFrame, batch_id: int) -> None:
         # The batch is always read through, even on a replay, as that is what commits its state.
         messages.persist().count()
-        versions = list_versions(spark, decision_table)
-        decision = spark.read.parquet(versions[-1].path).first() if versions else None
-        if decision is None or decision.batch_id < batch_id:
-            path = new_version_path(decision_table, batch_id, "batch")
-            decide(messages, batch_id, decision).repartition(1).write.parquet(path)
-            decision = spark.read.schema(DECISION_SCHEMA).parquet(path).first()
+        logged = latest_version(spark, decision_table)
+        decision = last = spark.read.parquet(logged.path).first() if logged else None
+
+        if last is None or last.batch_id < batch_id:
+            now = score_batch(messages, batch_id)
+            if last and last.action in ("promote", "probation"):
+                decision = judge_probation(now, messages, last.rival)
+            else:
+                decision = respond_to_drift(now, messages, last.rival if last else None)
+            entry = spark.createDataFrame([decision], DECISION_SCHEMA).repartition(1)
+            entry.write.parquet(new_version_path(decision_table, batch_id, "batch"))
+
         # The switch follows the log entry, so that a replay completes it and never decides twice.
         if decision.next_model not in (decision.model, name_in_use(spark, registry)):
             put_in_use(spark, registry, decision.next_model, decision.action)

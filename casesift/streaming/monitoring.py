@@ -21,7 +21,7 @@ from casesift.operators.features import (
 )
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
-from casesift.sources.storage import list_versions, new_version_path, scratch_folder
+from casesift.sources.storage import latest_version, new_version_path, scratch_folder
 from casesift.streaming.feed import (
     FEED_FILES,
     FEED_OPTIONS,
@@ -84,8 +84,9 @@ def stream_ingest_health(
         .awaitTermination()
     )
 
-    latest = [version.path for version in list_versions(spark, table)[-1:]]
-    return spark.read.schema(HEALTH_SCHEMA).parquet(*latest)
+    if latest := latest_version(spark, table):
+        return spark.read.schema(HEALTH_SCHEMA).parquet(latest.path)
+    return spark.createDataFrame([], HEALTH_SCHEMA)
 
 
 def stream_dictionary(
@@ -104,14 +105,11 @@ def stream_dictionary(
     output_dir = output_dir or scratch_folder(spark, "running-dictionary")
     table = f"{output_dir}/dictionary"
 
-    def publish(changed_counts: DataFrame, batch_id: int) -> None:
-        previous = [version.path for version in list_versions(spark, table, before=batch_id)[-1:]]
-        leaders = spark.read.schema(DICTIONARY_SCHEMA).parquet(*previous).drop("pos")
-        candidates = (
-            changed_counts.unionByName(leaders)
-            .groupBy("word")
-            .agg(F.max("occurrences").alias("occurrences"))
-        )
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        if previous := latest_version(spark, table, before=batch_id):
+            leaders = spark.read.schema(DICTIONARY_SCHEMA).parquet(previous.path).drop("pos")
+            counts = counts.unionByName(leaders)
+        candidates = counts.groupBy("word").agg(F.max("occurrences").alias("occurrences"))
         rank_words(candidates, dictionary_size).write.parquet(new_version_path(table, batch_id))
 
     feed = spark.readStream.schema(FEED_SCHEMA).options(**FEED_OPTIONS)
@@ -129,8 +127,9 @@ def stream_dictionary(
         .awaitTermination()
     )
 
-    latest = [version.path for version in list_versions(spark, table)[-1:]]
-    return spark.read.schema(DICTIONARY_SCHEMA).parquet(*latest)
+    if latest := latest_version(spark, table):
+        return spark.read.schema(DICTIONARY_SCHEMA).parquet(latest.path)
+    return spark.createDataFrame([], DICTIONARY_SCHEMA)
 
 
 def stream_daily_confusion(
@@ -148,13 +147,16 @@ def stream_daily_confusion(
     model = load_model(spark, f"{data_dir}/live_model.parquet")
 
     def add_batch(messages: DataFrame, batch_id: int) -> None:
-        previous = [version.path for version in list_versions(spark, table, before=batch_id)[-1:]]
-        (
+        counts = (
             score_texts(messages, model, ["message_id", "label", "published_day"])
             .groupBy("published_day")
             .agg(*confusion_counts(F.col("prediction")))
-            .unionByName(spark.read.schema(CONFUSION_SCHEMA).parquet(*previous).drop("f1"))
-            .groupBy("published_day")
+        )
+        if previous := latest_version(spark, table, before=batch_id):
+            stored = spark.read.schema(CONFUSION_SCHEMA).parquet(previous.path)
+            counts = counts.unionByName(stored.drop("f1"))
+        (
+            counts.groupBy("published_day")
             .agg(*[F.sum(name).alias(name) for name in COUNTS])
             .withColumn("f1", f1_score())
             .write.parquet(new_version_path(table, batch_id))
@@ -175,8 +177,9 @@ def stream_daily_confusion(
         .awaitTermination()
     )
 
-    latest = [version.path for version in list_versions(spark, table)[-1:]]
-    return spark.read.schema(CONFUSION_SCHEMA).parquet(*latest)
+    if latest := latest_version(spark, table):
+        return spark.read.schema(CONFUSION_SCHEMA).parquet(latest.path)
+    return spark.createDataFrame([], CONFUSION_SCHEMA)
 
 
 def stream_unknown_word_rate(
@@ -224,5 +227,6 @@ def stream_unknown_word_rate(
         .awaitTermination()
     )
 
-    latest = [version.path for version in list_versions(spark, table)[-1:]]
-    return spark.read.schema(UNKNOWN_RATE_SCHEMA).parquet(*latest)
+    if latest := latest_version(spark, table):
+        return spark.read.schema(UNKNOWN_RATE_SCHEMA).parquet(latest.path)
+    return spark.createDataFrame([], UNKNOWN_RATE_SCHEMA)

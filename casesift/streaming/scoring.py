@@ -12,6 +12,7 @@ from casesift.operators.scoring import score_features, score_texts
 from casesift.sources.models import load_model, name_in_use, registered_models
 from casesift.sources.storage import (
     current_paths,
+    latest_version,
     list_versions,
     new_version_path,
     newest_rows,
@@ -121,7 +122,7 @@ def stream_document_scores(
         .awaitTermination()
     )
 
-    paths = current_paths(list_versions(spark, table))
+    paths = current_paths(spark, table)
     stored = spark.read.schema(DOCUMENT_SCORES_SCHEMA).parquet(*paths)
     return newest_rows(stored, "doc_id", ["n_messages"]).where(F.col("n_features") > 0)
 
@@ -145,8 +146,8 @@ def start_registry_scoring(
 
     def classify(messages: DataFrame, batch_id: int) -> None:
         # A replayed batch keeps the model that it was written with, even after a swap.
-        written = {version.number: version.tag for version in list_versions(spark, table)}
-        name = written.get(batch_id) or name_in_use(spark, registry)
+        last = latest_version(spark, table)
+        name = last.tag if last and last.number == batch_id else name_in_use(spark, registry)
         model = load_model(spark, registered_models(spark, registry)[name])
         (
             score_texts(messages, model, ["message_id", "doc_id"])

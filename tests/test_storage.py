@@ -11,6 +11,7 @@ from casesift.plans import expected_sql, predictions, vocabulary
 from casesift.sources import models, storage
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
+    latest_version,
     list_versions,
     new_version_path,
     scratch_folder,
@@ -54,7 +55,8 @@ def test_only_the_latest_complete_attempt_counts(spark, tmp_path):
     tables.write_text(f"{unfinished}/part-0.parquet", ["made-up remains of a stopped write"])
 
     assert [version.path for version in list_versions(spark, table)] == [second, tenth]
-    assert [version.path for version in list_versions(spark, table, before=10)] == [second]
+    assert latest_version(spark, table).path == tenth
+    assert latest_version(spark, table, before=10).path == second
 
 
 def test_table_path_must_not_be_a_pattern(spark, tmp_path):
@@ -75,7 +77,7 @@ def test_upserts_ignore_order_and_repeats_across_full_versions(spark, tmp_path,
         changes = spark.createDataFrame(rows, "key string, age int, value string")
         storage.upsert(changes, str(tmp_path), number, "key", ["age"])
 
-    paths = storage.current_paths(list_versions(spark, str(tmp_path)))
+    paths = storage.current_paths(spark, str(tmp_path))
     current = storage.newest_rows(spark.read.parquet(*paths), "key", ["age"])
     assert len(paths) == 2
     assert sorted(current.collect()) == [("a", 5, "new"), ("b", None, "first"), ("c", None, "only")]
@@ -92,7 +94,7 @@ def test_stopped_upsert_job_is_readable_and_can_be_run_again(spark, odd_dir, tmp
         predictions.upsert_predictions(spark, odd_dir, str(tmp_path))
     versions = list_versions(spark, str(tmp_path))
     assert [version.number for version in versions] == [0, 1, 2]
-    assert spark.read.parquet(*storage.current_paths(versions)).count() > 0
+    assert spark.read.parquet(*storage.current_paths(spark, str(tmp_path))).count() > 0
 
     result = predictions.upsert_predictions(spark, odd_dir, str(tmp_path))
     assert_matches_sql(result, expected_sql.UPSERT_PREDICTIONS, odd_dir)

@@ -10,7 +10,7 @@ from numpy.testing import assert_allclose
 from casesift.operators.features import parse_corpus
 from casesift.plans import selection, training
 from casesift.sources.models import load_model, name_in_use, registered_models
-from casesift.sources.storage import list_versions, new_version_path
+from casesift.sources.storage import latest_version, new_version_path
 from tests import brute_force, tables
 from tests.brute_force import by_position, confusion, counts_of, descent, matrix
 
@@ -73,19 +73,19 @@ def test_halted_run_ends_like_an_unbroken_one(spark, odd_dir, train, words, tmp_
     steps = descent(*matrix(train, words))
     model = by_position(training.resume_training_job(spark, odd_dir, str(tmp_path), halt_after))
     assert_is_last_step(model, words, steps)
-    history = spark.read.parquet(list_versions(spark, f"{tmp_path}/history")[-1].path)
+    history = spark.read.parquet(latest_version(spark, f"{tmp_path}/history").path)
     assert_allclose(history.orderBy("iteration").toPandas()[HISTORY], steps[HISTORY])
 
 
 def test_resuming_needs_no_corpus_and_skips_a_broken_save(spark, odd_dir, train, words, tmp_path):
     documents = parse_corpus(spark.read.parquet(f"{odd_dir}/train_lines.parquet"))
     training.train_with_saved_progress(documents, str(tmp_path), halt_after=3)
-    assert not list_versions(spark, f"{tmp_path}/model")
+    assert not latest_version(spark, f"{tmp_path}/model")
     # A made-up leftover of a save that was cut short.
     tables.write_text(f"{new_version_path(f'{tmp_path}/progress', 5)}/part-0.parquet", ["PAR1"])
 
     training.train_with_saved_progress(documents.limit(0), str(tmp_path))
-    model = by_position(spark.read.parquet(list_versions(spark, f"{tmp_path}/model")[-1].path))
+    model = by_position(spark.read.parquet(latest_version(spark, f"{tmp_path}/model").path))
     assert_allclose(model["weight"], descent(*matrix(train, words))["weights"].iloc[-1], atol=1e-10)
 
 
