@@ -37,7 +37,7 @@ from casesift.operators.features import (
     parse_corpus,
     presence_features,
 )
-from casesift.operators.scoring import score_texts
+from casesift.operators.scoring import score_features, score_texts
 from casesift.sources.models import load_model, name_weights
 from casesift.sources.reports import (
     parse_coefficients,
@@ -213,21 +213,23 @@ def train_then_evaluate(
     Each stage reads what the one before it saved, as a versioned table under ``output_dir``. Run
     again on the same folder, the job keeps the stages that finished and redoes the others.
     """
-    ensure_checkpoint_dir(spark)
     dictionary_table = f"{output_dir}/dictionary"
+    feature_table = f"{output_dir}/features"
     history_table = f"{output_dir}/history"
     model_table = f"{output_dir}/model"
-    corpora = {
-        "train": parse_corpus(spark.read.text(train_path), "value"),
-        "test": parse_corpus(spark.read.text(test_path), "value"),
-    }
+    train = parse_corpus(spark.read.text(train_path), "value")
+    test = parse_corpus(spark.read.text(test_path), "value")
 
     if not latest_version(spark, dictionary_table):
-        make_dictionary(corpora["train"]).write.parquet(new_version_path(dictionary_table))
+        make_dictionary(train).write.parquet(new_version_path(dictionary_table))
+    dictionary = spark.read.parquet(latest_version(spark, dictionary_table).path)
+
+    if not latest_version(spark, feature_table):
+        features = presence_features(train, F.broadcast(dictionary))
+        features.write.parquet(new_version_path(feature_table))
+    examples = spark.read.parquet(latest_version(spark, feature_table).path)
 
     if not latest_version(spark, model_table):
-        dictionary = spark.read.parquet(latest_version(spark, dictionary_table).path)
-        examples = presence_features(corpora["train"], F.broadcast(dictionary)).checkpoint()
         run = Run(np.zeros(dictionary.count()), examples.count())
         descend(examples, [run], max_iterations)
         # The model is written last, so that its presence vouches for the history as well.
@@ -236,15 +238,13 @@ def train_then_evaluate(
         name_weights(dictionary, run.weights).write.parquet(new_version_path(model_table))
 
     model = load_model(spark, latest_version(spark, model_table).path)
+    scored = {"train": score_features(examples, model), "test": score_texts(test, model)}
     count_paths = []
-    for corpus, documents in corpora.items():
+    for corpus, scores in scored.items():
         count_table, report_table = f"{output_dir}/{corpus}_counts", f"{output_dir}/{corpus}_report"
         if not latest_version(spark, count_table):
-            (
-                score_texts(documents, model)
-                .agg(F.lit(corpus).alias("corpus"), *confusion_counts(F.col("prediction")))
-                .write.parquet(new_version_path(count_table))
-            )
+            counts = scores.agg(*confusion_counts(F.col("prediction")))
+            counts.withColumn("corpus", F.lit(corpus)).write.parquet(new_version_path(count_table))
         count_paths.append(latest_version(spark, count_table).path)
         if not latest_version(spark, report_table):
             counts = spark.read.parquet(count_paths[-1])

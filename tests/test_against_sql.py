@@ -1,5 +1,7 @@
 """Every job whose result SQL can state, on the sample, on odd rows and on wordless corpora."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casesift.plans import (
@@ -72,10 +74,26 @@ STREAM_JOBS = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sample", "odd", "wordless"])
+def comparisons(request, spark):
+    """Each batch job's comparison on one set of tables. They are small, so several run at once."""
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    # The odd rows stay spread over all shuffle partitions, as large data would be.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", request.param != "odd")
+
+    def compare(job):
+        sql = getattr(expected_sql, job.__name__.upper())
+        assert_matches_sql(job(session, data_dir), sql, data_dir)
+
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(compare, job) for job in BATCH_JOBS}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", BATCH_JOBS)
-def test_batch_job_matches_its_sql(spark, data_dir, job):
-    sql = getattr(expected_sql, job.__name__.upper())
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_batch_job_matches_its_sql(comparisons, job):
+    comparisons[job].result()
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
