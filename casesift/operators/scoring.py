@@ -52,7 +52,7 @@ def margins_by_run(features: DataFrame, weights: Sequence[np.ndarray]) -> DataFr
     """Score features with several weight vectors in one pass.
 
     Replaces ``indices`` by one row per vector: ``run``, its place in ``weights``, and ``margin``.
-    The vectors come from the driver, a handful of dictionary length, so they are broadcast.
+    Each vector has the length of a dictionary, so together they are small enough to broadcast.
     """
     keys = [name for name in features.columns if name != "indices"]
     columns = {f"weight_{run}": vector for run, vector in enumerate(weights)}

@@ -359,6 +359,22 @@ SELECT published_day, n_messages, flagged_share, sum((d - b) * ln(d / b)) AS dri
 FROM shares GROUP BY ALL
 """
 
+SCORE_DRIFT_BY_WORD = f"""
+WITH {TEST_SCORES}, {MESSAGE_SCORES}
+SELECT word, weight,
+       count(*) FILTER (NOT in_feed) / (SELECT nullif(count(*), 0) FROM scores) AS test_share,
+       count(*) FILTER (in_feed) / (SELECT nullif(count(*), 0) FROM messages) AS feed_share,
+       weight * (
+           count(*) FILTER (in_feed) / (SELECT nullif(count(*), 0) FROM messages)
+           - count(*) FILTER (NOT in_feed) / (SELECT nullif(count(*), 0) FROM scores)
+       ) AS margin_shift
+FROM (
+    SELECT word, weight, false AS in_feed FROM scores_words
+    UNION ALL SELECT word, weight, true FROM messages_words
+)
+GROUP BY word, weight
+"""
+
 PREDICTION_CHANGES = f"""
 WITH {MESSAGE_SCORES}
 SELECT message_id, doc_id, row_number() OVER revisions AS revision_no,
@@ -521,6 +537,14 @@ SELECT word, count(*) AS n_docs, count(*) FILTER (was_right AND NOT is_right) AS
 FROM trials GROUP BY word HAVING n_broken + n_mended > 0
 """
 
+MODEL_WEIGHT_CHANGES = f"""
+WITH {TEST}
+SELECT word, live.weight AS live_weight, trial.weight AS trial_weight, n_docs,
+       (coalesce(trial.weight, 0) - coalesce(live.weight, 0)) * n_docs AS impact
+FROM live_model AS live FULL JOIN trial_model AS trial USING (word)
+JOIN (SELECT word, count(DISTINCT doc_id) AS n_docs FROM test_tokens GROUP BY word) USING (word)
+"""
+
 PRUNED_MODEL_EVALUATION = f"""
 WITH {TEST_SCORES},
 places AS (

@@ -126,6 +126,31 @@ def decisive_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def model_weight_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, word by word, what a switch from the live to the trial model would change.
+
+    The models are matched by word, as their positions are unrelated. A word that a model lacks has
+    a null weight there and counts as 0. ``impact`` is the change times the test documents that
+    hold the word, so a small change to a common word can outrank a large one to a rare word.
+    """
+    live = load_model(spark, f"{data_dir}/live_model.parquet").select(
+        "word", F.col("weight").alias("live_weight")
+    )
+    trial = load_model(spark, f"{data_dir}/trial_model.parquet").select(
+        "word", F.col("weight").alias("trial_weight")
+    )
+    documents = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
+    change = F.zeroifnull("trial_weight") - F.zeroifnull("live_weight")
+    return (
+        encode_words(documents, live, keep_unknown=True)
+        .join(trial, "word", "left")
+        .where(F.col("live_weight").isNotNull() | F.col("trial_weight").isNotNull())
+        .groupBy("word", "live_weight", "trial_weight")
+        .agg(F.count_distinct("doc_id").alias("n_docs"))
+        .withColumn("impact", change * F.col("n_docs"))
+    )
+
+
 def pruned_model_evaluation(
     spark: SparkSession, data_dir: str, sizes: Sequence[int] = PRUNED_SIZES
 ) -> DataFrame:

@@ -1,9 +1,9 @@
 """Train without a learning rate, to a proven distance from the lowest cost.
 
 What limits training on a large corpus is the number of passes over it. Word features make that
-number high for plain descent, since a common word bends the cost thousands of times more than a
-rare one. ``minimize`` measures this bending along with the gradient and divides it out, and so
-needs a few dozen passes.
+number high for plain descent, since the cost curves thousands of times more sharply along a common
+word than along a rare one. ``minimize`` measures this curvature along with the gradient and divides
+it out, and so typically needs a few dozen passes.
 """
 
 import logging
@@ -40,7 +40,8 @@ COST_TOLERANCE = 1e-4
 MAX_PASSES = 1_000
 REMEMBERED_STEPS = 30
 
-# Term frequencies are about a hundred times smaller than presence, so their penalty is too.
+# Term frequencies are about a hundredth of presence. Their weights must be a hundred times larger,
+# so the penalty on squared weights is ten thousand times smaller.
 TERM_FREQUENCY_PENALTY = 0.001
 
 # The penalty on absolute weights, per training document.
@@ -51,7 +52,8 @@ class Point(NamedTuple):
     """The cost, and its first and second derivatives, at one weight vector.
 
     The Hessian is approximated as ``diag(spread) + curvature * outer(mean, mean)``: the words'
-    variances, plus the part that comes from all common words appearing together.
+    variances, plus the part that comes from all common words appearing together. ``max_excess``
+    is the most by which the cost can lie above the minimum.
     """
 
     weights: np.ndarray
@@ -85,14 +87,15 @@ def measure(examples: DataFrame, candidates: Sequence[np.ndarray], penalty: floa
         for weights in candidates:
             margins = np.add.reduceat(weights[indices] * values, starts)
             probabilities = np.exp(-np.logaddexp(0, -margins))
-            bending = probabilities * (1 - probabilities)
+            curvatures = probabilities * (1 - probabilities)
             loss = np.sum(np.logaddexp(0, margins) - labels * margins)
             residuals = np.repeat(probabilities - labels, lengths)
             gradient = np.bincount(indices, residuals * values, n_words)
-            bent_values = np.repeat(bending, lengths) * values
-            first = np.bincount(indices, bent_values, n_words)
-            second = np.bincount(indices, bent_values * values, n_words) if has_values else first
-            sums.append(np.concatenate([[loss, bending.sum()], gradient, first, second]))
+            # The first and second moments of each feature, weighted by the examples' curvature.
+            weighted = np.repeat(curvatures, lengths) * values
+            first = np.bincount(indices, weighted, n_words)
+            second = np.bincount(indices, weighted * values, n_words) if has_values else first
+            sums.append(np.concatenate([[loss, curvatures.sum()], gradient, first, second]))
         return np.array(sums)
 
     points = []

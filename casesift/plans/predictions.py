@@ -12,7 +12,7 @@ from casesift.functions.logistic import (
     stability_index,
 )
 from casesift.functions.text import utc_day
-from casesift.operators.features import parse_corpus
+from casesift.operators.features import parse_corpus, presence_features
 from casesift.operators.ordering import running_totals
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
@@ -128,6 +128,50 @@ def score_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_drift_by_word(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the shift in mean margin, from the test corpus to the feed, back to the model's words.
+
+    A mean margin is the sum of each word's weight times the share of texts that hold it. The
+    ``margin_shift`` of all words therefore adds up to exactly the shift in mean margin.
+    """
+    ensure_checkpoint_dir(spark)
+    model = load_model(spark, f"{data_dir}/live_model.parquet")
+    documents = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
+    messages = parse_corpus(spark.read.parquet(f"{data_dir}/feed_lines.parquet"))
+    baseline = presence_features(documents, model).select(F.lit(False).alias("in_feed"), "indices")
+    arrivals = presence_features(messages, model, ["message_id"]).select(
+        F.lit(True).alias("in_feed"), "indices"
+    )
+
+    # Every text has exactly one first position, so counting those gives the number of texts.
+    in_feed, is_first = F.col("in_feed"), F.col("place") == 0
+    holders = (
+        baseline.unionByName(arrivals)
+        .select("in_feed", F.posexplode("indices").alias("place", "pos"))
+        .groupBy("pos")
+        .agg(
+            F.count_if(~in_feed).alias("documents"),
+            F.count_if(in_feed).alias("messages"),
+            F.count_if(~in_feed & is_first).alias("first_in_documents"),
+            F.count_if(in_feed & is_first).alias("first_in_messages"),
+        )
+        .checkpoint()
+    )
+    n_docs, n_messages = holders.agg(
+        F.zeroifnull(F.sum("first_in_documents")), F.zeroifnull(F.sum("first_in_messages"))
+    ).first()
+    return (
+        holders.join(model, "pos")
+        .select(
+            "word",
+            "weight",
+            F.try_divide("documents", F.lit(n_docs)).alias("test_share"),
+            F.try_divide("messages", F.lit(n_messages)).alias("feed_share"),
+        )
+        .withColumn("margin_shift", F.col("weight") * (F.col("feed_share") - F.col("test_share")))
+    )
+
+
 def prediction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the revisions at which a document's predicted class flips.
 

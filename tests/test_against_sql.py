@@ -44,6 +44,7 @@ BATCH_JOBS = [
     predictions.upsert_predictions,
     predictions.borderline_messages,
     predictions.score_drift_by_day,
+    predictions.score_drift_by_word,
     predictions.prediction_changes,
     evaluation.evaluate_live_model,
     evaluation.evaluation_by_slice,
@@ -57,6 +58,7 @@ BATCH_JOBS = [
     inspection.misclassified_documents,
     inspection.explain_flagged_documents,
     inspection.decisive_words,
+    inspection.model_weight_changes,
     inspection.pruned_model_evaluation,
     saved_runs.cost_curve_diagnosis,
     saved_runs.export_model_report,
