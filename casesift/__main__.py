@@ -77,6 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
 
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             option, default = "--" + name.replace("_", "-"), parameter.default
+            hint = f"default: {default}"
             if default is parameter.empty:
                 command.add_argument(name)
             elif name == "output_dir":
@@ -92,9 +93,9 @@ def build_parser() -> argparse.ArgumentParser:
             elif default is False:
                 command.add_argument(option, action="store_true")
             elif isinstance(default, tuple):
-                command.add_argument(option, nargs="+", type=type(default[0]), help=f"{default}")
+                command.add_argument(option, nargs="+", type=type(default[0]), help=hint)
             elif default is not None:
-                command.add_argument(option, type=type(default), help=f"({default})")
+                command.add_argument(option, type=type(default), help=hint)
     return parser
 
 

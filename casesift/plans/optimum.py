@@ -329,13 +329,18 @@ def train_sparse_model(
         .drop("doc_id")
         .checkpoint()
     )
+    n_docs = examples.count()
+
+    # Each document pulls on a weight with a force below 1. A word in a smaller share of them than
+    # ``sparsity`` can never overcome the penalty, so leaving it out does not change the optimum.
+    vectorizer = CountVectorizer(inputCol="words", outputCol="features", minDF=sparsity)
+    vectorizer = vectorizer.fit(examples)
 
     model = dictionary.select("pos", "word", F.lit(0.0).alias("weight"))
-    if n_docs := examples.count():
+    if words := vectorizer.vocabulary:
         # MLlib ignores a feature that never varies, such as a word in every document. An empty
         # example of each class makes them all vary, and without an intercept it moves no weight.
         blanks = spark.createDataFrame([(0, []), (1, [])], examples.schema).coalesce(1)
-        vectorizer = CountVectorizer(inputCol="words", outputCol="features").fit(examples)
         vectors = vectorizer.transform(examples.unionByName(blanks)).drop("words").checkpoint()
         regression = LogisticRegression(
             regParam=sparsity * n_docs / (n_docs + 2),
@@ -345,12 +350,16 @@ def train_sparse_model(
             maxIter=MAX_PASSES,
             tol=1e-7,
         ).fit(vectors)
-        weights = {"word": vectorizer.vocabulary, "weight": regression.coefficients.toArray()}
-        model = model.drop("weight").join(spark.createDataFrame(pa.table(weights)), "word")
+        fitted = pa.table({"word": words, "weight": regression.coefficients.toArray()})
+        model = (
+            dictionary.join(F.broadcast(spark.createDataFrame(fitted)), "word", "left")
+            .select("pos", "word", "weight")
+            .fillna({"weight": 0.0})
+        )
 
     (
         model.where(F.col("weight") != 0)
         .withColumn("pos", F.row_number().over(Window.orderBy("pos")) - 1)
         .write.parquet(output_dir)
     )
-    return model.select("pos", "word", "weight")
+    return model

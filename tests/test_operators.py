@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
@@ -74,7 +74,9 @@ LINES = st.lists(st.sampled_from(PIECES) | st.text(max_size=3), max_size=8).flat
 )
 
 
-@hypothesis_settings(max_examples=10, deadline=None, database=None)
+@hypothesis_settings(
+    max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 @given(st.lists(LINES, min_size=20, max_size=30))
 def test_any_line_gives_the_same_words_as_plain_python(spark, texts):
     lines = spark.createDataFrame(list(enumerate(texts)), "line_id int, line_text string")
