@@ -48,6 +48,11 @@ TERM_FREQUENCY_PENALTY = 0.001
 SPARSITY = 0.001
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> float:
+    """A dot product without BLAS, whose threads stall on a machine that Spark keeps busy."""
+    return float(np.sum(left * right))
+
+
 class Point(NamedTuple):
     """The cost, and its first and second derivatives, at one weight vector.
 
@@ -67,8 +72,8 @@ class Point(NamedTuple):
     def divide_by_hessian(self, vector: np.ndarray) -> np.ndarray:
         """Apply the inverse of the approximate Hessian, by the Sherman-Morrison formula."""
         scaled_mean = self.mean / self.spread
-        share = self.curvature / (1 + self.curvature * (scaled_mean @ self.mean))
-        return vector / self.spread - share * (scaled_mean @ vector) * scaled_mean
+        share = self.curvature / (1 + self.curvature * dot(scaled_mean, self.mean))
+        return vector / self.spread - share * dot(scaled_mean, vector) * scaled_mean
 
 
 def measure(examples: DataFrame, candidates: Sequence[np.ndarray], penalty: float) -> list[Point]:
@@ -108,13 +113,13 @@ def measure(examples: DataFrame, candidates: Sequence[np.ndarray], penalty: floa
         points.append(
             Point(
                 weights=weights,
-                cost=loss + penalty * float(weights @ weights),
+                cost=loss + penalty * dot(weights, weights),
                 gradient=gradient,
                 curvature=curvature,
                 mean=mean,
                 spread=np.maximum(second - first * mean, 0) + 2 * penalty,
                 # The penalty alone curves the cost this much, which bounds the way down from here.
-                max_excess=float(gradient @ gradient) / (4 * penalty),
+                max_excess=dot(gradient, gradient) / (4 * penalty),
             )
         )
     return points
@@ -153,9 +158,9 @@ def minimize(
 
             # Near the minimum a gain can vanish in the rounding of the cost. The cost is convex,
             # so a slope that still points downhill proves the gain just as well.
-            if best.cost < point.cost or best.gradient @ direction <= 0:
+            if best.cost < point.cost or dot(best.gradient, direction) <= 0:
                 step, change = best.weights - point.weights, best.gradient - point.gradient
-                if step @ change > 0:
+                if dot(step, change) > 0:
                     memory.append((step, change))
                 point, scale = best, 1.0
             else:
@@ -172,14 +177,14 @@ def search_direction(point: Point, memory: Sequence[tuple[np.ndarray, np.ndarray
     direction = -point.gradient
     shares = []
     for step, change in reversed(memory):
-        shares.append((step @ direction) / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction = direction - shares[-1] * change
     direction = point.divide_by_hessian(direction)
     if memory:
         step, change = memory[-1]
-        direction *= (step @ change) / (change @ point.divide_by_hessian(change))
+        direction *= dot(step, change) / dot(change, point.divide_by_hessian(change))
     for (step, change), share in zip(memory, reversed(shares)):
-        direction += (share - (change @ direction) / (step @ change)) * step
+        direction += (share - dot(change, direction) / dot(step, change)) * step
     return direction
 
 
@@ -276,7 +281,7 @@ def train_from_label_table(
     optimum, _ = minimize(
         features.where(F.col("label").isNotNull()),
         dictionary.count(),
-        is_done=lambda point: np.linalg.norm(point.gradient) <= max_gradient,
+        is_done=lambda point: dot(point.gradient, point.gradient) <= max_gradient**2,
     )
 
     model = name_weights(dictionary, optimum.weights)
