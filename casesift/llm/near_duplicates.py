@@ -82,11 +82,9 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY ALL
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, Hashes]:
     """Each text's distinct shingles, and a key that is the same for equal sets: their sum."""
-    words = hash_words(pc.ascii_lower(texts), lambda chunk: [chunk] if chunk else [])
+    words = hash_words(pc.ascii_lower(texts))
     shingles, _ = count_distinct(hash_ngrams(words, n_words, keep_short=True))
-    # A shingle's hash is linear in its last word, so it is stirred before it is added.
-    stirred = (shingles.values ^ (shingles.values >> 29)) * (shingles.values | 1)
-    return np.diff(np.append(0, np.cumsum(stirred))[shingles.offsets]), shingles
+    return np.diff(np.append(0, np.cumsum(shingles.values))[shingles.offsets]), shingles
 
 
 def describe_sets(docs: DataFrame, n_words: int) -> DataFrame:

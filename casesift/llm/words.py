@@ -1,10 +1,10 @@
 """Hashed words and word n-grams of an Arrow batch of texts, as flat NumPy arrays.
 
-Tasks that look at every word of a corpus cannot afford a Python call for each. Here Python sees
-only the distinct words of a batch, and all work per occurrence is done by Arrow and NumPy.
+Tasks that look at every word of a corpus cannot afford a Python call for each. Here a batch is
+one array of bytes, and words are found and hashed by NumPy operations on the whole of it.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain, pairwise
 from typing import NamedTuple, TypeVar
 
@@ -12,15 +12,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-import xxhash
 
 # How much text a task works on at a time. Its arrays take some twenty times as much memory.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 2 << 20
 
-WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
+WORD_CHARACTER = regex.compile(r"[\p{L}\p{M}\p{N}]")
+
+# The length of a UTF-8 character by its first byte, and the masks that keep 0 to 8 bytes.
+CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
+CELL_MASKS = np.array([256**width - 1 for width in range(9)], np.uint64)
 
 # An odd multiplier with well-mixed bits: 2^64 divided by the golden ratio.
-MIXER = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 Batch = TypeVar("Batch", pa.Array, pa.RecordBatch)
 
@@ -59,27 +62,77 @@ def in_slices(batches: Iterable[Batch]) -> Iterator[Batch]:
             yield batch.slice(start, stop - start)
 
 
-def plain_words(chunk: str) -> list[str]:
-    """Runs of letters and digits in any script, without case."""
-    chunk = chunk.casefold()
-    return [chunk] if chunk.isalpha() else WORD.findall(chunk)
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, and the offsets between them. Null counts as empty."""
+    texts = texts.fill_null("").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset :][: len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``text_bytes``: the texts between the offsets, without a copy."""
+    buffers = pa.py_buffer(offsets), pa.py_buffer(data)
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
+
+
+def read_cells(data: np.ndarray, starts: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Stretches of one to eight bytes, each as a little-endian integer."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    from_every_byte = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    return from_every_byte[starts] & CELL_MASKS[widths]
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit integers one to one, as the SplitMix64 generator does."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
+def plain_text(texts: pa.Array) -> pa.Array:
+    """Lower-case the texts, and put one space for each run of anything but letters and digits."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    in_word = ((data >= ord("a")) & (data <= ord("z"))) | (data >= 0x80)
+    in_word |= (data >= ord("0")) & (data <= ord("9"))
+
+    starts = np.flatnonzero(data >= 0xC0)
+    widths = CHARACTER_BYTES[data[starts]]
+    characters = read_cells(data, starts, widths)
+    gaps = [c for c in np.unique(characters) if not WORD_CHARACTER.match(c.tobytes().decode())]
+    is_gap = np.isin(characters, gaps)
+    for byte in range(4):
+        in_word[starts[is_gap & (widths > byte)] + byte] = False
+
+    keep = in_word | np.roll(in_word, 1)
+    firsts = offsets[offsets < len(data)]
+    keep[firsts] = in_word[firsts]
+    spaced = np.maximum(data * in_word, ord(" "))
+    return cut_bytes(spaced[keep], offsets - np.searchsorted(np.flatnonzero(~keep), offsets))
 
 
-def hash_words(texts: pa.Array, split: Callable[[str], list[str]] = plain_words) -> Hashes:
-    """The hashes of each text's words, in order. A null text has none.
+def hash_words(texts: pa.Array, max_characters: int | None = None) -> Hashes:
+    """The hashes of the stretches between ASCII white space, in order. A null text has none.
 
-    Texts are cut at ASCII white space, and ``split`` turns each chunk, which may be empty, into
-    any number of words.
+    With ``max_characters``, only that much of each word is hashed, which makes a crude stem.
     """
-    chunks = pc.ascii_split_whitespace(texts.fill_null(""))
-    encoded = chunks.flatten().dictionary_encode()
-    words = list(map(split, encoded.dictionary.to_numpy(zero_copy_only=False)))
-    spellings = map(str.encode, chain.from_iterable(words))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64).view(np.int64)
-    by_chunk = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, words)]), hashes)
-    in_order = by_chunk.take(encoded.indices)
-    offsets = in_order.offsets.to_numpy()[chunks.offsets.to_numpy()]
-    return Hashes(in_order.flatten().to_numpy(), offsets)
+    texts = texts.cast(pa.string())
+    data, offsets = text_bytes(pc.binary_join_element_wise(texts, "", " "))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
+    if max_characters:
+        ends, stops = stops, starts
+        for _ in range(max_characters):
+            stops = np.minimum(stops + CHARACTER_BYTES[data[stops]], ends)
+
+    # A word is read in cells of eight bytes. Each is mixed with its distance from the word's end.
+    n_cells = (stops - starts + 7) >> 3
+    first_cells = np.cumsum(n_cells) - n_cells
+    places = np.repeat(starts - 8 * first_cells, n_cells) + np.arange(0, 8 * n_cells.sum(), 8)
+    to_end = np.repeat(stops, n_cells) - places
+    cells = mix(read_cells(data, places, np.minimum(to_end, 8)) + to_end.view(np.uint64) * GOLDEN)
+    hashes = np.diff(np.cumsum(cells.view(np.int64))[first_cells + n_cells - 1], prepend=0)
+    return Hashes(hashes, np.searchsorted(starts, offsets))
 
 
 def hash_ngrams(words: Hashes, n: int, keep_short: bool = False) -> Hashes:
@@ -92,12 +145,12 @@ def hash_ngrams(words: Hashes, n: int, keep_short: bool = False) -> Hashes:
     ngrams = values.copy()
     for step in range(1, n):
         ngrams ^= ngrams >> np.uint64(32)
-        ngrams *= MIXER
+        ngrams *= GOLDEN
         ngrams[:-step] += values[step:] * (words_left[:-step] > step)
     keep = words_left >= n
     if keep_short:
         keep[words.offsets[:-1][words.lengths > 0]] = True
-    return Hashes(ngrams.view(np.int64), words.offsets).where(keep)
+    return Hashes(mix(ngrams).view(np.int64), words.offsets).where(keep)
 
 
 def count_distinct(hashes: Hashes) -> tuple[Hashes, np.ndarray]:
