@@ -3,7 +3,8 @@
 A multinomial logistic regression over the presence of word n-grams names a paragraph's licence
 family, or calls it ``unknown``. Its probabilities are calibrated on examples that it was not fitted
 to. Since a classifier also reacts to mere talk about a licence, each prediction is then compared
-with the standard wordings of its family, and is ``confirmed`` only if it contains most of one.
+with the standard wordings of its family, and is ``confirmed`` only if it contains most of one and
+no other family's wording fits better.
 
 The model is small and of bounded size. Scanning maps every whole text where it is read.
 """
@@ -121,12 +122,12 @@ MAX_FEATURES = 50_000
 # Ordinary paragraphs for the unknown class come from this many documents.
 BACKGROUND_DOCUMENTS, BACKGROUND_CHARACTERS = 1_500, 2_000
 VARIANTS = 60
-STEPS, BATCH_SIZE, RATE, PENALTY = 1_500, 128, 1.0, 1e-5
+STEPS, BATCH_SIZE, RATE, PENALTY = 1_500, 128, 0.3, 1e-4
 
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
 
-NOTICES = "array<struct<paragraph: int, family: string, probability: double, similarity: double>>"
+NOTICE = "paragraph int, family string, probability double, similarity double, confirmed boolean"
 
 
 class LicenseModel(NamedTuple):
@@ -141,7 +142,7 @@ class LicenseModel(NamedTuple):
 
 
 def present_ngrams(texts: pa.Array, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the ones in the sparse matrix of texts and known n-grams, in order."""
+    """The row and column of each one in the sparse matrix of texts and known n-grams, in order."""
     words, cells = hash_words(plain_text(texts)), []
     for n in range(1, MAX_NGRAM + 1):
         found = hash_ngrams(words, n)
@@ -164,8 +165,8 @@ def softmax(margins: np.ndarray) -> np.ndarray:
 
 
 def as_found_in_the_wild(sentence: str, background: list[str], rng: random.Random) -> str:
-    """The sentence with a word missing now and then, and often in the middle of other text."""
-    words = [word for word in sentence.split() if rng.random() > 0.04]
+    """The sentence, often amid other text, and now and then without a word that is not a name."""
+    words = [word for word in sentence.split() if not word.islower() or rng.random() > 0.1]
     around = rng.choice(background).split() if background and rng.random() < 0.5 else []
     place = rng.randint(0, len(around))
     return " ".join(around[:place] + words + around[place:])
@@ -182,12 +183,21 @@ def fit_licenses(
     chosen by a hash of their text. The few of them that hold a template are set aside. With no
     documents, the lookalike sentences alone stand for that class.
     """
-    paragraphs, pick = F.split("text", "\n+"), F.xxhash64("text")
-    paragraph = F.get(paragraphs, F.pmod(pick, F.size(paragraphs)).cast("int"))
-    sample = docs.select("text").dropna().orderBy(pick).limit(n_background)
-    excerpts = sample.select(paragraph.substr(1, BACKGROUND_CHARACTERS)).collect()
-    background = sorted({"", *(row[0] for row in excerpts)})
+    # A first cut by hash keeps what all tasks together send for the sample near twice its size.
+    lot, paragraphs = F.pmod(F.xxhash64("text"), F.lit(2**40)), F.split("text", "\n+")
+    drawn = docs.where(F.col("text").isNotNull() & (lot / 2**40 * docs.count() < 2 * n_background))
+    paragraph = F.get(paragraphs, (lot % F.size(paragraphs)).cast("int"))
+    excerpts = (
+        drawn.select(paragraph.substr(1, BACKGROUND_CHARACTERS), lot.alias("lot"))
+        .distinct()
+        .orderBy("lot")
+        .take(n_background)
+    )
+    return fit_classifier(sorted({"", *(row[0] for row in excerpts)}), templates)
+
 
+def fit_classifier(background: list[str], templates: Mapping[str, Sequence[str]]) -> LicenseModel:
+    """Fit the regression to four fifths of the examples, and calibrate it on the others."""
     families = [UNKNOWN, *templates]
     wordings = [(text, no) for no, texts in enumerate(templates.values(), 1) for text in texts]
     sentences = wordings + [(text, 0) for text in LOOKALIKES]
@@ -210,7 +220,7 @@ def fit_licenses(
 
     # AdaGrad on the penalized log loss. The last row of the parameters holds the biases.
     parameters = np.zeros((len(ngrams) + 1, len(families)))
-    squares = np.full_like(parameters, 1e-4)
+    squares = np.full_like(parameters, 1e-3)
     for step in range(STEPS):
         batch = np.arange(step * BATCH_SIZE, (step + 1) * BATCH_SIZE) % n_fitted
         inputs = np.column_stack([x[batch], np.ones(BATCH_SIZE)])
@@ -220,12 +230,14 @@ def fit_licenses(
         parameters -= RATE * slope / np.sqrt(squares)
 
     # Calibration: the temperature and the offset of the unknown class that suit the last fifth.
-    margins = x[n_fitted:] @ parameters[:-1] + parameters[-1]
+    # As in Platt scaling, n examples of a class vouch for it only with odds of n + 1 to 1.
+    margins, truth = x[n_fitted:] @ parameters[:-1] + parameters[-1], y[n_fitted:]
+    doubt = 1 / (truth @ truth.sum(axis=0) + 2)[:, None]
+    targets = truth * (1 - doubt) + (1 - truth) * doubt / (len(families) - 1)
     unknown = np.eye(len(families))[0]
 
     def log_loss(scale: float, offset: float) -> float:
-        likelihoods = (softmax(scale * margins + offset * unknown) * y[n_fitted:]).sum(axis=1)
-        return -np.log(likelihoods + 1e-12).sum()
+        return -np.sum(targets * np.log(softmax(scale * margins + offset * unknown) + 1e-300))
 
     grid = [(s, offset) for s in np.geomspace(0.25, 4, 17) for offset in np.linspace(-3, 3, 13)]
     scale, offset = min(grid, key=lambda point: log_loss(*point))
@@ -234,8 +246,10 @@ def fit_licenses(
     return LicenseModel(families, ngrams, weights, biases, shares, template_families)
 
 
-def find_notices(texts: pa.Array, model: LicenseModel, min_probability: float) -> pa.ListArray:
-    """For each text, its paragraphs that are classified as a licence, as ``NOTICES``."""
+def find_notices(
+    texts: pa.Array, model: LicenseModel, min_probability: float, min_similarity: float
+) -> pa.ListArray:
+    """For each text, a ``NOTICE`` for every paragraph that is classified as a licence."""
     paragraphs = pc.split_pattern(texts.fill_null(""), "\n")
     first_of_text = paragraphs.offsets.to_numpy()
     rows, columns = present_ngrams(paragraphs.flatten(), model.ngrams)
@@ -245,10 +259,11 @@ def find_notices(texts: pa.Array, model: LicenseModel, min_probability: float) -
     best, probability = probabilities.argmax(axis=1), probabilities.max(axis=1)
     found = np.flatnonzero((best > 0) & (probability >= min_probability))
 
-    similarity = np.zeros(len(found))
+    similarity, best_of_all = np.zeros((2, len(found)))
     for place, row in enumerate(found):
-        contained = model.templates[:, columns[starts[row] :][: counts[row]]].sum(axis=1)
-        similarity[place] = contained[model.template_families == best[row]].max().round(9)
+        contained = model.templates[:, columns[starts[row] :][: counts[row]]].sum(axis=1).round(9)
+        similarity[place] = contained[model.template_families == best[row]].max()
+        best_of_all[place] = contained.max()
 
     offsets = np.searchsorted(numbers[found], first_of_text)
     fields = {
@@ -256,6 +271,7 @@ def find_notices(texts: pa.Array, model: LicenseModel, min_probability: float) -
         "family": pa.array(model.families).take(best[found]),
         "probability": probability[found],
         "similarity": similarity,
+        "confirmed": similarity >= np.maximum(best_of_all, min_similarity),
     }
     return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
 
@@ -274,17 +290,13 @@ def scan_licenses(
     paragraph has one family at most, the earlier one in a tie, and none if no family reaches
     ``min_probability``. Null and empty texts give an empty list, and long ones are scanned whole.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @F.arrow_udf(NOTICES)
+    @F.arrow_udf(f"array<struct<{NOTICE}>>")
     def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
-            yield find_notices(texts, LicenseModel(*shared.value), min_probability)
+            yield find_notices(texts, model, min_probability, min_similarity)
 
-    confirmed = F.transform(
-        "notices", lambda found: found.withField("confirmed", found["similarity"] >= min_similarity)
-    )
-    return docs.withColumn("notices", notices("text")).withColumn("notices", confirmed)
+    return docs.withColumn("notices", notices("text"))
 
 
 def document_licenses(
