@@ -127,14 +127,17 @@ def fit_toxicity(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text").dropna()
-    sample = (
+    labelled = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
+        .checkpoint()
     )
+    # A first cut by hash keeps what all tasks together send for the sample near twice its size.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    drawn = labelled.where(lot * labelled.count() < 2 * max_examples)
+    sample = drawn.orderBy(lot, "doc_id").limit(max_examples)
 
     @F.arrow_udf(TERM_COUNTS)
     def all_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
