@@ -43,7 +43,7 @@ BITMAP_BITS = 1 << 27
 
 
 def item_segments(items: DataFrame, n_words: int) -> DataFrame:
-    """Per ``item_id``, its segments: a ``segment`` key, the hashed ``words`` and their ``seeds``."""
+    """Per ``item_id``, its segments: a ``segment`` key, hashed ``words`` and their ``seeds``."""
 
     @F.arrow_udf("words array<long>, ngrams array<long>")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -155,7 +155,7 @@ def seeded_passages(docs: DataFrame, seeds: DataFrame, n_words: int) -> DataFram
 
 
 def smith_waterman(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
-    """For each pair, the score of its best local alignment and that alignment's span in the passage.
+    """For each pair, the score of its best local alignment, and where in the passage that lies.
 
     All pairs advance together, one item word at a time. Within a row, a gap of any length is a
     running maximum. A cell holds its score in the high bits and the place where its alignment

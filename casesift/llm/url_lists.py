@@ -136,6 +136,6 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def filter_crawl(spark: SparkSession, captures_path: str, list_path: str) -> DataFrame:
-    """Keep the captures of a crawl that a dated URL list did not block at the time of their fetch."""
+    """Keep the captures of a crawl that a dated URL list did not block when they were fetched."""
     judged = judge_captures(spark.read.parquet(captures_path), spark.read.parquet(list_path))
     return judged.where(~F.col("blocked")).drop("blocked")

@@ -32,7 +32,8 @@ sequences = st.lists(st.integers(1, 4), min_size=1, max_size=25).map(np.array)
 def test_batched_alignment_equals_the_plain_table(pairs):
     found = decontamination.smith_waterman(*zip(*pairs))
     for (item, passage), (score, begin, end) in zip(pairs, found.T):
-        assert score == best_local_score(item, passage) == best_local_score(item, passage[begin:end])
+        assert score == best_local_score(item, passage)
+        assert score == best_local_score(item, passage[begin:end])
 
 
 def find(spark, docs, items):
@@ -50,9 +51,9 @@ def test_planted_copies_are_found_and_nothing_else(spark):
     def words(n):
         return [f"w{rng.randrange(10**6)}" for _ in range(n)]
 
-    instruction = "which of the following is".split()
+    instruction, too_short = "which of the following is".split(), "too short to tell".split()
     item, long_item, much_leaked = instruction + words(35), words(700), words(15)
-    items = [(1, item), (1, item), (2, long_item), (3, much_leaked), (4, ["too", "short", "to", "tell"])]
+    items = [(1, item), (1, item), (2, long_item), (3, much_leaked), (4, too_short)]
     items += [(10 + number, instruction + words(20)) for number in range(20)]
 
     reworded = ["other" if place % 4 == 3 else word for place, word in enumerate(item)]
@@ -67,7 +68,7 @@ def test_planted_copies_are_found_and_nothing_else(spark):
         (7, words(30) + long_item[400:430]),
         (None, item),
         (8, item[:14] + words(40)),
-        (9, rng.sample(item, len(item)) + ["too", "short", "to", "tell"]),
+        (9, rng.sample(item, len(item)) + too_short),
     ]
     docs += [(100 + number, instruction + words(5) + much_leaked) for number in range(300)]
     docs += docs[:1] * 3
@@ -90,13 +91,11 @@ def test_an_empty_side_gives_no_rows(spark, n_docs, n_items):
 
 
 def test_job_finds_exactly_the_verbatim_items_of_the_sample(spark, sample_dir):
-    docs, items = (
-        {row[key]: f" {' '.join(re.findall(r'[^\W_]+', row['text'].casefold()))} " for row in rows}
-        for key, rows in [
-            ("doc_id", read_rows(sample_dir, "documents")),
-            ("item_id", read_rows(sample_dir, "benchmark")),
-        ]
-    )
+    def spaced(row):
+        return re.sub(r"[\W_]+", " ", f" {row['text'].lower()} ")
+
+    docs = {row["doc_id"]: spaced(row) for row in read_rows(sample_dir, "documents")}
+    items = {row["item_id"]: spaced(row) for row in read_rows(sample_dir, "benchmark")}
     expected = {(d, i) for d, text in docs.items() for i, item in items.items() if item in text}
     found = decontamination.contaminated_documents(spark, sample_dir).collect()
     assert expected and {row[:2] for row in found if row.similarity == 1} == expected

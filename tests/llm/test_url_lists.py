@@ -37,8 +37,9 @@ def test_equals_replaying_the_list(spark):
         for moment in moments
     ]
     edges = moments + [entry[3] for entry in entries if entry[3] is not None]
+    subdomains, paths = ["", "b.", "c.b.", "ab."], ["/", "/x/", "/xy/", "/x/y/z/"]
     captures = [
-        (f"{rng.choice(['', 'b.', 'c.b.', 'ab.'])}a.example{rng.choice(['/', '/x/', '/xy/', '/x/y/z/'])}", edge + step)
+        (f"{rng.choice(subdomains)}a.example{rng.choice(paths)}", edge + step)
         for edge in edges
         for step in (-1, 0, 1)
     ]

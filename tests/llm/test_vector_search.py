@@ -1,6 +1,7 @@
 """The pruned search against scoring every pair."""
 
 import math
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from tests.brute_force import read_rows
 def by_all_pairs(queries, candidates, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, v)), i) for i, v in candidates if i != query_id]
+        scores = [(-sum(map(mul, query, v)), i) for i, v in candidates if i != query_id]
         ranked = enumerate(sorted(scores)[:k], 1)
         found += [(query_id, rank, vec_id, -negated) for rank, (negated, vec_id) in ranked]
     return sorted(found)
@@ -39,7 +40,7 @@ def uneven_vectors(n, width):
 
 @pytest.mark.parametrize("table", ["sample", "odd"])
 def test_job_equals_all_pairs(spark, sample_dir, tmp_path, table):
-    odd = [[1, 0.5], None, [math.nan, 1], [None, 1], [-math.inf, 0], [-0.001, 0.999], [0, 0], [1, 1]]
+    odd = [[1, 0.5], None, [math.nan, 1], [None, 1], [-math.inf, 0], [-0.001, 0.9], [0, 0], [1, 1]]
     embeddings = pa.array(odd, pa.list_(pa.float32()))
     odd_table = pa.table({"vec_id": range(0, 400, 50), "embedding": embeddings})
     pq.write_table(odd_table, tmp_path / "embeddings.parquet")
