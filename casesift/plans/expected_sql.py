@@ -596,7 +596,8 @@ SAVED_REPORT_ALIGNMENT = rf"""
 WITH {DICTIONARY},
 entries AS (
     SELECT run_id, line_no, unnest(regexp_extract(
-        line_text, '^\(u?''([a-z]+)'', ([^ ]+), ([0-9]{{1,9}})\)$', ['word', 'weight', 'digits']
+        line_text, '^\(u?''([a-z]+)'', *([^ ]+) *, *([0-9]{{1,9}}) *\)$',
+        ['word', 'weight', 'digits']
     ))
     FROM report_lines WHERE line_no BETWEEN 2 AND 6
 )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.operators.features import MAX_BROADCAST_WORDS
-from casesift.sources.storage import latest_version, list_versions, new_version_path
+from casesift.sources.storage import latest_version, list_versions, new_version_path, path_exists
 
 MODEL_SCHEMA = "word string, pos int, weight double"
 
@@ -21,9 +21,11 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     A repeated word or position would be counted twice, and a NaN weight would flag every document
     that holds its word, because Spark orders NaN above all numbers.
 
-    The model comes back marked for broadcast if its counted size allows. A larger one is left to
-    a shuffle join, whose hot words adaptive execution splits.
+    Every job broadcasts its model, so one of more than ``MAX_BROADCAST_WORDS`` words is refused
+    too. ``path`` is a model table, or a registry, which stands for the model that it has in use.
     """
+    if path_exists(spark, f"{path}/in_use") and (name := name_in_use(spark, path)):
+        path = registered_models(spark, path)[name]
     model = spark.read.schema(MODEL_SCHEMA).parquet(path)
     n_rows, n_words, n_positions, n_finite = model.agg(
         F.count("*"),
@@ -35,7 +37,9 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"the model has missing or repeated words or positions: {path}")
     if n_finite < n_rows:
         raise ValueError(f"the model has weights that are not finite: {path}")
-    return F.broadcast(model) if n_rows <= MAX_BROADCAST_WORDS else model
+    if n_rows > MAX_BROADCAST_WORDS:
+        raise ValueError(f"the model has more than {MAX_BROADCAST_WORDS} words; prune it: {path}")
+    return F.broadcast(model)
 
 
 def weight_vector(model: DataFrame) -> np.ndarray:

@@ -12,6 +12,8 @@ Lines 7 and 9 are empty. The size of a report depends on the dictionary and not
 each one is a single file that is written and read whole.
 """
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,6 +26,8 @@ from casesift.sources.models import weight_vector
 
 TOP_WORDS = 5
 
+RUN_FOLDER = r"/run_id=(-?[0-9]{1,19})/[^/]*$"
+
 # The fixed wording of the training report.
 TOP_WORDS_CAPTION = "Words that point most strongly to a case:"
 COST_CAPTION = "Final Cost:"
@@ -38,8 +42,8 @@ COUNT_CAPTIONS = {
     "tn": "Number of True Negatives",
 }
 
-# Reports saved under Python 2 spell a word as u'word'.
-TOP_WORD_LINE = rf"\A\(u?'([a-z]+)', ({DECIMAL}), ([0-9]{{1,9}})\)\z"
+# Reports saved under Python 2 spell a word as u'word'. Spaces around a number mean nothing.
+TOP_WORD_LINE = rf"\A\(u?'([a-z]+)', *({DECIMAL}) *, *([0-9]{{1,9}}) *\)\z"
 COST_LINE = rf"\A\('{COST_CAPTION}', ({DECIMAL})\)\z"
 
 
@@ -48,10 +52,20 @@ def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` is a folder of ``run_id=<number>`` folders, or the file or folder of a single run,
     which is then run 0. Reading a file whole keeps its line order without a shuffle, and many
-    files are still spread over many tasks.
+    files are still spread over many tasks. Two files of one run are refused, as their lines would
+    be mixed up.
     """
-    run_folder = F.regexp_extract("_metadata.file_path", r"/run_id=(-?[0-9]+)/[^/]*\z", 1)
-    return spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
+    texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    file_of_run = {}
+    for file in texts.inputFiles():
+        run_id = int(folder[1]) if (folder := re.search(RUN_FOLDER, file)) else 0
+        if file_of_run.setdefault(run_id, file) != file:
+            raise ValueError(
+                f"{file_of_run[run_id]} and {file} would both be run {run_id}; name a single file, "
+                "or give each file a folder of its own, as in run_id=1/ and run_id=2/"
+            )
+    run_folder = F.regexp_extract("_metadata.file_path", RUN_FOLDER, 1)
+    return texts.select(
         F.zeroifnull(run_folder.try_cast("long")).alias("run_id"),
         F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n").alias("lines"),
     )

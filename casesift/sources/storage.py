@@ -53,13 +53,18 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder, on any file system that Spark can read."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
 def refuse_existing(spark: SparkSession, *folders: str) -> None:
     """Fail now, and not after hours of work, if an output folder is already taken."""
     if len(set(folders)) < len(folders):
         raise ValueError(f"each output needs a folder of its own: {folders}")
     for folder in folders:
-        file_system, path = _hadoop_path(spark, folder)
-        if file_system.exists(path):
+        if path_exists(spark, folder):
             raise FileExistsError(f"the output folder already exists: {folder}")
 
 
@@ -127,9 +132,9 @@ def upsert(changes: DataFrame, table: str, number: int, key: str, recency: Seque
     """Merge ``changes`` into a table as version ``number``: new keys enter, newer rows win.
 
     Rewriting a large table for every small batch would cost far more than the batch itself. A
-    merge therefore stores only the batch's newest row per key, and the table is the
-    ``newest_rows`` of its ``current_paths``. Every few batches a merge writes a full version again,
-    so that reads stay short. The order, size and repetition of batches make no difference.
+    merge therefore stores only the batch's newest row per key, and ``read_upserted`` puts the
+    versions together. Every few batches a merge writes a full version again, so that reads stay
+    short. The order, size and repetition of batches make no difference.
     """
     spark = changes.sparkSession
     paths = current_paths(spark, table, before=number)
@@ -137,7 +142,24 @@ def upsert(changes: DataFrame, table: str, number: int, key: str, recency: Seque
     if len(paths) >= MAX_VERSIONS_PER_READ:
         changes = spark.read.schema(changes.schema).parquet(*paths).unionByName(changes)
         tag = "full"
-    newest_rows(changes, key, recency).write.parquet(new_version_path(table, number, tag))
+    # The key column carries the rule for choosing among its rows, so that no reader has to know it.
+    newest = newest_rows(changes, key, recency).withMetadata(key, {"recency": list(recency)})
+    newest.write.parquet(new_version_path(table, number, tag))
+
+
+def read_upserted(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
+    """The current row for each key of an upserted table.
+
+    A table that has no version yet is empty if its ``schema`` is given, and else an error.
+    """
+    paths = current_paths(spark, table)
+    if not paths and schema is None:
+        raise LookupError(f"there is no complete version of the table {table}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    stored = spark.read.parquet(*paths)
+    (key,) = (field for field in stored.schema if "recency" in field.metadata)
+    return newest_rows(stored, key.name, key.metadata["recency"])
 
 
 def _hadoop_path(spark: SparkSession, location: str):

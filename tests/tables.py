@@ -128,6 +128,7 @@ def report_rows(rng):
         2: [*head, "", coefficients()],
         3: ["caption", "('the', 0.5, 0) ", "('the', nan, 0)", "('the', 1, 0123456789)"],
         4: [*head, coefficients(), "[1.0]"],
+        9: ["caption", "('car',0.5 , 12 )", "('and',  1  ,2)", "( 'the', 1, 0)", "('the' , 1, 0)"],
         5: [*head, coefficients()[:-1]],
         6: [*head, coefficients(19_999)],
         7: [*head, coefficients(last="nan")],
