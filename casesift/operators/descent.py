@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casesift.operators.features import DICTIONARY_SIZE, make_dictionary, presence_features
+from casesift.operators.kernels import SparseBatch
 from casesift.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
@@ -130,6 +131,23 @@ def training_set(documents: DataFrame, dictionary_size: int = DICTIONARY_SIZE) -
     return TrainingSet(dictionary, examples, dictionary.count(), examples.count())
 
 
+def pack_examples(examples: DataFrame) -> DataFrame:
+    """Turn each Arrow batch of the training columns into one binary ``block``, ready for caching.
+
+    A pass over cached rows converts every index to Arrow again; one over blocks only copies bytes.
+    """
+
+    def pack(batches):
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"block": [sink.getvalue().to_pybytes()]})
+
+    columns = [c for c in ("label", "indices", "values", "importance") if c in examples.columns]
+    return examples.select(columns).mapInArrow(pack, "block binary")
+
+
 def sum_over_examples(
     examples: DataFrame, summarize: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
@@ -137,10 +155,15 @@ def sum_over_examples(
 
     Spark has no aggregate for vectors, and exploding every feature into a row of its own makes a
     pass several times slower. Each task here emits a single vector instead. When there are many
-    tasks these are added up in a tree, so the driver's load does not grow with the corpus.
+    tasks these are added up in a tree, so the driver's load does not grow with the corpus. The
+    examples may have been through ``pack_examples``.
     """
+    is_packed = examples.columns == ["block"]
 
     def sum_partition(batches):
+        if is_packed:
+            blocks = (block.as_buffer() for batch in batches for block in batch["block"])
+            batches = (pa.ipc.open_stream(block).read_next_batch() for block in blocks)
         total = np.zeros(shape)
         for batch in batches:
             total += summarize(batch)
@@ -167,23 +190,18 @@ def loss_and_gradient(
 ) -> dict[int, tuple[float, np.ndarray]]:
     """The summed log loss and its gradient at each run's weights, from one pass over the data."""
     n_words = len(next(iter(weights.values())))
-    is_weighted = "importance" in examples.columns
 
     def summarize(batch):
-        labels = batch["label"].to_numpy()
-        lengths = batch["indices"].value_lengths().to_numpy()
-        indices = batch["indices"].flatten().to_numpy().astype(np.intp)
-        starts = np.cumsum(lengths) - lengths
-        if is_weighted:
+        matrix = SparseBatch(batch, n_words)
+        if is_weighted := "importance" in batch.column_names:
             importance = batch["importance"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
         sums = np.empty((len(weights), 1 + n_words))
         for row, (run_no, vector) in zip(sums, weights.items()):
             factors = importance[:, run_no] if is_weighted else 1.0
-            margins = np.add.reduceat(vector[indices], starts)
-            residuals = np.exp(-np.logaddexp(0, -margins)) - labels
-            row[0] = np.sum(factors * (np.logaddexp(0, margins) - labels * margins))
-            row[1:] = np.bincount(indices, np.repeat(factors * residuals, lengths), n_words)
+            losses, probabilities = matrix.losses_and_probabilities(vector)
+            row[0] = np.sum(factors * losses)
+            row[1:] = matrix.word_sums(factors * (probabilities - matrix.labels))
         return sums
 
     sums = sum_over_examples(examples, summarize, (len(weights), 1 + n_words))
@@ -201,9 +219,7 @@ def descend(
     ``examples`` has ``label`` and a non-empty ``indices``. An optional array ``importance`` holds
     one factor per run for the example's loss; a factor of 0 leaves it out of that run.
     """
-    examples = examples.select(
-        *[name for name in ("label", "indices", "importance") if name in examples.columns]
-    ).persist()
+    examples = pack_examples(examples).persist()
     try:
         while active := {
             run_no: run.weights

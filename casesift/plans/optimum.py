@@ -3,10 +3,13 @@
 What limits training on a large corpus is the number of passes over it. Word features make that
 number high for plain descent, since the cost curves thousands of times more sharply along a common
 word than along a rare one. ``minimize`` measures this curvature along with the gradient and divides
-it out, and so typically needs a few dozen passes.
+it out, and so typically needs a few dozen passes. A corpus full of copies can need many more. There
+is no limit on them: the jobs save their weights in ``progress_dir`` as they go, and one that is
+started again with the same folder goes on from there.
 """
 
 import logging
+import math
 from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -19,7 +22,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casesift.functions.logistic import predict, sigmoid
-from casesift.operators.descent import PENALTY, sum_over_examples, training_set
+from casesift.operators.descent import (
+    PENALTY,
+    loss_and_gradient,
+    pack_examples,
+    sum_over_examples,
+    training_set,
+)
 from casesift.operators.features import (
     DICTIONARY_SIZE,
     encode_words,
@@ -28,17 +37,28 @@ from casesift.operators.features import (
     parse_corpus,
     presence_features,
 )
+from casesift.operators.kernels import SparseBatch
 from casesift.operators.scoring import margins_by_run, score_features
-from casesift.sources.models import name_weights
-from casesift.sources.storage import ensure_checkpoint_dir, refuse_existing, scratch_folder
+from casesift.sources.models import name_weights, weight_vector
+from casesift.sources.storage import (
+    ensure_checkpoint_dir,
+    latest_version,
+    new_version_path,
+    refuse_existing,
+    scratch_folder,
+)
 
 log = logging.getLogger(__name__)
 
 # Training stops once the cost is provably within this share of the minimum.
-COST_TOLERANCE = 1e-4
+COST_TOLERANCE = 0.001
+TERM_FREQUENCY_TOLERANCE = 0.01
 
-MAX_PASSES = 1_000
 REMEMBERED_STEPS = 30
+SAVE_EVERY = 20
+
+# So many passes in a row without a lower cost or a shorter gradient mean that rounding has won.
+STALLED_PASSES = 200
 
 # Term frequencies are about a hundredth of presence. Their weights must be a hundred times larger,
 # so the penalty on squared weights is ten thousand times smaller.
@@ -47,6 +67,11 @@ TERM_FREQUENCY_PENALTY = 0.001
 # The penalty on absolute weights, per training document.
 SPARSITY = 0.001
 
+# The share of that penalty by which the slope at a sparse model may miss its optimal value, and the
+# ever stricter tolerances with which MLlib is asked to get there.
+SPARSE_SLACK = 0.1
+SPARSE_TOLERANCES = (1e-7, 1e-10, 1e-13)
+
 
 def dot(left: np.ndarray, right: np.ndarray) -> float:
     """A dot product without BLAS, whose threads stall on a machine that Spark keeps busy."""
@@ -79,28 +104,17 @@ class Point(NamedTuple):
 def measure(examples: DataFrame, candidates: Sequence[np.ndarray], penalty: float) -> list[Point]:
     """Evaluate several weight vectors in one pass. Features are 1 unless there are ``values``."""
     n_words = len(candidates[0])
-    has_values = "values" in examples.columns
 
     def summarize(batch):
-        labels = batch["label"].to_numpy()
-        lengths = batch["indices"].value_lengths().to_numpy()
-        indices = batch["indices"].flatten().to_numpy().astype(np.intp)
-        values = batch["values"].flatten().to_numpy() if has_values else 1.0
-        starts = np.cumsum(lengths) - lengths
-
-        sums = []
+        matrix, sums = SparseBatch(batch, n_words), []
         for weights in candidates:
-            margins = np.add.reduceat(weights[indices] * values, starts)
-            probabilities = np.exp(-np.logaddexp(0, -margins))
-            curvatures = probabilities * (1 - probabilities)
-            loss = np.sum(np.logaddexp(0, margins) - labels * margins)
-            residuals = np.repeat(probabilities - labels, lengths)
-            gradient = np.bincount(indices, residuals * values, n_words)
+            losses, probabilities = matrix.losses_and_probabilities(weights)
+            gradient = matrix.word_sums(probabilities - matrix.labels)
             # The first and second moments of each feature, weighted by the examples' curvature.
-            weighted = np.repeat(curvatures, lengths) * values
-            first = np.bincount(indices, weighted, n_words)
-            second = np.bincount(indices, weighted * values, n_words) if has_values else first
-            sums.append(np.concatenate([[loss, curvatures.sum()], gradient, first, second]))
+            curvatures = probabilities * (1 - probabilities)
+            first = matrix.word_sums(curvatures)
+            second = first if matrix.values is None else matrix.word_sums(curvatures, power=2)
+            sums.append(np.concatenate([[losses.sum(), curvatures.sum()], gradient, first, second]))
         return np.array(sums)
 
     points = []
@@ -125,30 +139,50 @@ def measure(examples: DataFrame, candidates: Sequence[np.ndarray], penalty: floa
     return points
 
 
-def is_near_minimum(point: Point) -> bool:
-    return point.max_excess <= COST_TOLERANCE * point.cost
+def cost_within(tolerance: float) -> Callable[[Point], bool]:
+    """A stopping rule: the cost provably exceeds the minimum by at most this share of it."""
+    return lambda point: point.max_excess <= tolerance * (point.cost - point.max_excess)
+
+
+def probabilities_within(max_error: float, most_words: int) -> Callable[[Point], bool]:
+    """A stopping rule: no document's probability is further than this from that at the optimum.
+
+    The weights are within |gradient| / (2 * penalty) of the optimum, a margin over k words within
+    sqrt(k) times that, and a probability moves at most a quarter as fast as its margin.
+    """
+    max_gradient = 8 * PENALTY * max_error / math.sqrt(max(most_words, 1))
+    return lambda point: dot(point.gradient, point.gradient) <= max_gradient**2
 
 
 def minimize(
     examples: DataFrame,
     n_words: int,
+    is_done: Callable[[Point], bool],
     penalty: float = PENALTY,
-    is_done: Callable[[Point], bool] = is_near_minimum,
-    max_passes: int = MAX_PASSES,
+    progress_dir: str | None = None,
+    max_passes: float = math.inf,
     step_lengths: Sequence[float] = (1.0,),
 ) -> tuple[Point, int]:
-    """Minimize the penalized cost from zero by preconditioned L-BFGS; return the point and passes.
+    """Minimize the penalized cost by preconditioned L-BFGS; return the point and the passes made.
 
-    Each pass tries all of ``step_lengths`` along the current direction and takes the best. More
-    lengths cost more arithmetic per pass but waste fewer passes.
+    It starts from the weights last saved in ``progress_dir``, or else from zero. Each pass tries
+    all of ``step_lengths`` along the current direction and takes the best. More lengths cost more
+    arithmetic per pass but waste fewer passes.
     """
-    examples = examples.select(
-        *[name for name in ("label", "indices", "values") if name in examples.columns]
-    ).persist()
+    spark = examples.sparkSession
+    progress_dir = progress_dir or scratch_folder(spark, "training-progress")
+    log.info("progress is saved in %s", progress_dir)
+    start, passes = np.zeros(n_words), 1
+    if saved := latest_version(spark, progress_dir):
+        start, passes = np.array(spark.read.parquet(saved.path).first().weights), saved.number + 1
+        if len(start) != n_words:
+            raise ValueError(f"the progress in {progress_dir} belongs to another dictionary")
+
+    examples = pack_examples(examples).persist()
     try:
-        (point,) = measure(examples, [np.zeros(n_words)], penalty)
-        passes, scale = 1, 1.0
-        memory = deque(maxlen=REMEMBERED_STEPS)
+        (point,) = measure(examples, [start], penalty)
+        memory, scale = deque(maxlen=REMEMBERED_STEPS), 1.0
+        records, last_record = np.array([point.cost, point.max_excess]), passes
         while not is_done(point) and passes < max_passes:
             direction = search_direction(point, memory)
             candidates = [point.weights + scale * length * direction for length in step_lengths]
@@ -165,10 +199,19 @@ def minimize(
                 point, scale = best, 1.0
             else:
                 scale *= min(step_lengths) / (4 * max(step_lengths))
+
+            if passes % SAVE_EVERY == 0:
+                progress = spark.createDataFrame(pa.table({"weights": [point.weights]}))
+                progress.write.parquet(new_version_path(progress_dir, passes))
+            if np.less([point.cost, point.max_excess], records).any():
+                records, last_record = np.minimum([point.cost, point.max_excess], records), passes
+            elif passes - last_record >= STALLED_PASSES:
+                raise ArithmeticError(
+                    "rounding keeps training from getting closer to the minimum; go on from "
+                    f"{progress_dir} with a wider tolerance"
+                )
     finally:
         examples.unpersist()
-    if passes == MAX_PASSES and not is_done(point):
-        raise ArithmeticError(f"training did not reach the minimum in {MAX_PASSES} passes")
     return point, passes
 
 
@@ -189,21 +232,49 @@ def search_direction(point: Point, memory: Sequence[tuple[np.ndarray, np.ndarray
 
 
 def train_to_optimum(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    progress_dir: str | None = None,
+    tolerance: float = COST_TOLERANCE,
 ) -> DataFrame:
-    """Train the usual word-presence model to within 0.01% of its lowest cost, and save it."""
+    """Train the usual word-presence model to within 0.1% of its lowest cost, and save it."""
     output_dir = output_dir or scratch_folder(spark, "optimal-model")
     refuse_existing(spark, output_dir)
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     dictionary, examples, n_words, n_docs = training_set(documents)
 
-    optimum, _ = minimize(examples, n_words)
+    optimum, _ = minimize(examples, n_words, cost_within(tolerance), progress_dir=progress_dir)
     name_weights(dictionary, optimum.weights).write.parquet(output_dir)
     return spark.read.parquet(output_dir).withColumns(
         {"n_docs": F.lit(n_docs).cast("long"), "cost": F.lit(optimum.cost)}
     )
 
 
+def train_from_features(
+    spark: SparkSession,
+    features_dir: str,
+    output_dir: str,
+    progress_dir: str | None = None,
+    max_error: float = 0.01,
+) -> DataFrame:
+    """Train on what ``build_feature_table`` stored, without the corpus, and save the model.
+
+    No document, of this corpus or another, then gets a probability that is more than ``max_error``
+    from that of the optimum. The model also records ``n_train``, the documents it was trained on.
+    """
+    refuse_existing(spark, output_dir)
+    dictionary = spark.read.parquet(f"{features_dir}/dictionary")
+    examples = spark.read.parquet(f"{features_dir}/features")
+    n_words = dictionary.count()
+
+    is_done = probabilities_within(max_error, n_words)
+    optimum, _ = minimize(examples, n_words, is_done, progress_dir=progress_dir)
+    model = name_weights(dictionary, optimum.weights)
+    model.withColumn("n_train", F.lit(examples.count()).cast("long")).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def train_in_few_passes(spark: SparkSession, data_dir: str, max_passes: int = 10) -> DataFrame:
     """Get most of the way to the lowest cost on a corpus that can be read only a few times.
 
@@ -225,7 +296,12 @@ def train_in_few_passes(spark: SparkSession, data_dir: str, max_passes: int = 10
     )
 
 
-def train_on_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_on_term_frequency(
+    spark: SparkSession,
+    data_dir: str,
+    progress_dir: str | None = None,
+    tolerance: float = TERM_FREQUENCY_TOLERANCE,
+) -> DataFrame:
     """Train on each word's share of a document's dictionary tokens instead of its presence."""
     ensure_checkpoint_dir(spark)
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
@@ -247,14 +323,20 @@ def train_on_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
 
-    optimum, _ = minimize(examples, dictionary.count(), TERM_FREQUENCY_PENALTY)
+    optimum, _ = minimize(
+        examples, dictionary.count(), cost_within(tolerance), TERM_FREQUENCY_PENALTY, progress_dir
+    )
     return name_weights(dictionary, optimum.weights).withColumns(
         {"n_docs": F.lit(examples.count()).cast("long"), "cost": F.lit(optimum.cost)}
     )
 
 
 def train_from_label_table(
-    spark: SparkSession, data_dir: str, label_column: str = "quality", max_error: float = 0.01
+    spark: SparkSession,
+    data_dir: str,
+    label_column: str = "quality",
+    max_error: float = 0.01,
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Train on the rows of ``documents`` that ``labels`` marks 0 or 1, and score all rows.
 
@@ -274,14 +356,12 @@ def train_from_label_table(
         .checkpoint()
     )
 
-    # The weights are within |gradient| / (2 * penalty) of the optimum, a margin over k words within
-    # sqrt(k) times that, and a probability moves at most a quarter as fast as its margin.
     most_words = features.agg(F.max(F.size("indices"))).first()[0] or 1
-    max_gradient = 8 * PENALTY * max_error / np.sqrt(most_words)
     optimum, _ = minimize(
         features.where(F.col("label").isNotNull()),
         dictionary.count(),
-        is_done=lambda point: dot(point.gradient, point.gradient) <= max_gradient**2,
+        probabilities_within(max_error, most_words),
+        progress_dir=progress_dir,
     )
 
     model = name_weights(dictionary, optimum.weights)
@@ -289,7 +369,11 @@ def train_from_label_table(
 
 
 def train_without_dictionary(
-    spark: SparkSession, data_dir: str, n_positions: int = DICTIONARY_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    n_positions: int = DICTIONARY_SIZE,
+    progress_dir: str | None = None,
+    tolerance: float = COST_TOLERANCE,
 ) -> DataFrame:
     """Train and score with positions hashed from each word's spelling.
 
@@ -305,7 +389,9 @@ def train_without_dictionary(
         for table in ("train_lines", "test_lines")
     )
 
-    optimum, _ = minimize(train.checkpoint(), n_positions)
+    optimum, _ = minimize(
+        train.checkpoint(), n_positions, cost_within(tolerance), progress_dir=progress_dir
+    )
     return margins_by_run(test, [optimum.weights]).select(
         "doc_id",
         "label",
@@ -314,13 +400,21 @@ def train_without_dictionary(
     )
 
 
+def is_sparse_optimum(examples: DataFrame, weights: np.ndarray, penalty: float) -> bool:
+    """Whether the penalty balances the loss's slope at used words, and outweighs it elsewhere."""
+    _, gradient = loss_and_gradient(examples.select("label", "indices"), {0: weights})[0]
+    misses = np.abs(gradient + penalty * np.sign(weights)) - penalty * (weights == 0)
+    return bool(np.all(misses <= SPARSE_SLACK * penalty))
+
+
 def train_sparse_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, sparsity: float = SPARSITY
 ) -> DataFrame:
     """Learn a short, readable list of words by penalizing absolute instead of squared weights.
 
-    MLlib's OWL-QN does the fitting. The result lists every dictionary word; the saved model holds
-    only those with a weight, renumbered from 0.
+    MLlib's OWL-QN does the fitting, and its weights are saved only once their gradient shows them
+    to be optimal. The result lists every dictionary word; the saved model holds only those with a
+    weight, renumbered from 0.
     """
     output_dir = output_dir or scratch_folder(spark, "sparse-model")
     refuse_existing(spark, output_dir)
@@ -330,7 +424,7 @@ def train_sparse_model(
     examples = (
         encode_words(documents, F.broadcast(dictionary))
         .groupBy("doc_id", "label")
-        .agg(F.collect_set("word").alias("words"))
+        .agg(F.collect_set("word").alias("words"), F.collect_set("pos").alias("indices"))
         .drop("doc_id")
         .checkpoint()
     )
@@ -345,22 +439,28 @@ def train_sparse_model(
     if words := vectorizer.vocabulary:
         # MLlib ignores a feature that never varies, such as a word in every document. An empty
         # example of each class makes them all vary, and without an intercept it moves no weight.
-        blanks = spark.createDataFrame([(0, []), (1, [])], examples.schema).coalesce(1)
-        vectors = vectorizer.transform(examples.unionByName(blanks)).drop("words").checkpoint()
+        blanks = spark.createDataFrame([(0, [], []), (1, [], [])], examples.schema).coalesce(1)
+        vectors = vectorizer.transform(examples.unionByName(blanks))
+        vectors = vectors.select("label", "features").checkpoint()
         regression = LogisticRegression(
             regParam=sparsity * n_docs / (n_docs + 2),
             elasticNetParam=1.0,
             fitIntercept=False,
             standardization=False,
-            maxIter=MAX_PASSES,
-            tol=1e-7,
-        ).fit(vectors)
-        fitted = pa.table({"word": words, "weight": regression.coefficients.toArray()})
-        model = (
-            dictionary.join(F.broadcast(spark.createDataFrame(fitted)), "word", "left")
-            .select("pos", "word", "weight")
-            .fillna({"weight": 0.0})
+            maxIter=2**31 - 1,
         )
+        for tolerance in SPARSE_TOLERANCES:
+            coefficients = regression.setTol(tolerance).fit(vectors).coefficients
+            fitted = pa.table({"word": words, "weight": coefficients.toArray()})
+            model = (
+                dictionary.join(F.broadcast(spark.createDataFrame(fitted)), "word", "left")
+                .select("pos", "word", "weight")
+                .fillna({"weight": 0.0})
+            )
+            if is_sparse_optimum(examples, weight_vector(model), sparsity * n_docs):
+                break
+        else:
+            raise ArithmeticError("the sparse model did not reach its optimum; nothing was saved")
 
     (
         model.where(F.col("weight") != 0)

@@ -3,11 +3,13 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
 from casesift.plans import evaluation, optimum
 from casesift.sources.models import load_model
+from casesift.sources.storage import latest_version
 from tests import brute_force, tables
 from tests.brute_force import Example, by_position, cost_and_gradient, matrix, sigmoid
 
@@ -38,16 +40,58 @@ def assert_is_sparse_optimum(x, y, weights):
     assert np.all(np.abs(gradient + limit * np.sign(weights))[weights != 0] <= 0.1 * limit)
 
 
-def test_training_reaches_the_lowest_cost(spark, corpus_dir, problem, tmp_path):
+@pytest.mark.parametrize("tolerance", [optimum.COST_TOLERANCE, 1e-4])
+def test_training_reaches_the_lowest_cost(spark, corpus_dir, problem, tmp_path, tolerance):
     words, x, y, best = problem
-    model = by_position(optimum.train_to_optimum(spark, corpus_dir, f"{tmp_path}/model"))
+    trained = optimum.train_to_optimum(spark, corpus_dir, f"{tmp_path}/model", tolerance=tolerance)
+    model = by_position(trained)
     cost, _ = cost_and_gradient(x, y, model["weight"].to_numpy())
-    assert cost <= 1.0001 * cost_and_gradient(x, y, best)[0]
+    assert cost <= (1 + tolerance) * cost_and_gradient(x, y, best)[0]
     assert_allclose(model["cost"], cost)
     assert set(model["n_docs"]) == {len(y)}
     assert by_position(load_model(spark, f"{tmp_path}/model"))["word"].tolist() == words
 
 
+@pytest.fixture
+def copied_corpus(spark, odd_dir, monkeypatch):
+    """Make every pass see a corpus a million times over, by scaling the sums of one copy."""
+    documents = brute_force.documents(odd_dir, "train_lines")
+    x, y = matrix(documents, brute_force.dictionary(documents))
+    batch = pa.record_batch({"label": y, "indices": [np.flatnonzero(row) for row in x]})
+    monkeypatch.setattr(optimum, "sum_over_examples", lambda _, add_up, shape: 1e6 * add_up(batch))
+    return spark.createDataFrame([], "label int, indices array<int>"), x, y
+
+
+def test_huge_corpus_is_trained_to_the_end_across_a_stop(spark, copied_corpus, tmp_path):
+    examples, x, y = copied_corpus
+    arguments = (examples, x.shape[1], optimum.cost_within(0.001), 10, str(tmp_path))
+    stopped, _ = optimum.minimize(*arguments, max_passes=optimum.SAVE_EVERY)
+    assert not optimum.cost_within(0.001)(stopped)
+    resumed, _ = optimum.minimize(*arguments, max_passes=0)
+    assert resumed.cost == stopped.cost
+
+    finished, _ = optimum.minimize(*arguments)
+    cost, gradient = cost_and_gradient(x, y, finished.weights, penalty=1e-5)
+    assert gradient @ gradient / 4e-5 <= 0.001 * cost
+    with pytest.raises(ValueError, match="another dictionary"):
+        optimum.minimize(examples, 3, *arguments[2:])
+
+
+def test_unreachable_tolerance_keeps_the_work(spark, copied_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(optimum, "SAVE_EVERY", optimum.STALLED_PASSES)
+    examples, x, _ = copied_corpus
+    with pytest.raises(ArithmeticError, match="wider tolerance"):
+        optimum.minimize(examples, x.shape[1], lambda point: False, 1e7, str(tmp_path))
+    assert latest_version(spark, str(tmp_path))
+
+
+def test_sparse_model_is_not_saved_short_of_its_optimum(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(optimum, "SPARSE_TOLERANCES", (0.5,))
+    with pytest.raises(ArithmeticError, match="nothing was saved"):
+        optimum.train_sparse_model(spark, odd_dir, f"{tmp_path}/model")
+    assert not (tmp_path / "model").exists()
+
+
 def test_few_passes_cover_nine_tenths_of_the_way(spark, corpus_dir, problem):
     _, x, y, best = problem
     lowest, _ = cost_and_gradient(x, y, best)
