@@ -25,7 +25,7 @@ from casesift.plans import (
     vocabulary,
 )
 from casesift.sources.models import publish_model, put_in_use
-from casesift.sources.storage import refuse_existing
+from casesift.sources.storage import read_upserted, refuse_existing
 from casesift.streaming import learning, monitoring, scoring
 
 # Streams remember every message id, so by default their state is kept on disk and not on the heap.
@@ -57,7 +57,7 @@ JOBS = [
     if inspect.isfunction(function)
     and function.__module__ == module.__name__
     and next(iter(inspect.signature(function).parameters)) == "spark"
-] + [publish_model, put_in_use]
+] + [publish_model, put_in_use, read_upserted]
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -96,6 +96,8 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(option, nargs="+", type=type(default[0]), help=hint)
             elif default is not None:
                 command.add_argument(option, type=type(default), help=hint)
+            elif parameter.annotation == str | None:
+                command.add_argument(option)
     return parser
 
 

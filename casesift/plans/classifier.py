@@ -2,7 +2,8 @@
 
 ``report_word_positions``, ``train_classifier`` and ``evaluate_classifier`` are three separate jobs
 that talk to each other through text reports. ``train_then_evaluate`` does all of it in one
-restartable job and keeps its results as tables.
+restartable job and keeps its results as tables. ``ingest_train_score`` chains the jobs that work on
+tables, from landing files to stored predictions.
 """
 
 import logging
@@ -20,6 +21,7 @@ from casesift.functions.logistic import (
     f1_score,
     quality_measures,
 )
+from casesift.functions.text import CASE_PREFIX
 from casesift.operators.descent import (
     FULL_RUN_ITERATIONS,
     FULL_RUN_RATE,
@@ -38,6 +40,11 @@ from casesift.operators.features import (
     presence_features,
 )
 from casesift.operators.scoring import score_features, score_texts
+from casesift.plans.corpus import ingest_corpus
+from casesift.plans.evaluation import evaluate_predictions
+from casesift.plans.optimum import train_from_features
+from casesift.plans.predictions import score_corpus
+from casesift.plans.vocabulary import build_feature_table
 from casesift.sources.models import load_model, name_weights
 from casesift.sources.reports import (
     parse_coefficients,
@@ -263,3 +270,23 @@ def train_then_evaluate(
         )
         .where(F.col("iterations") > 0)
     )
+
+
+def ingest_train_score(
+    spark: SparkSession, landing_dir: str, output_dir: str, case_prefix: str = CASE_PREFIX
+) -> DataFrame:
+    """Go from the text files of a ``train`` and a ``test`` corpus to stored predictions.
+
+    The files are laid out as ``ingest_corpus`` expects. Each step is a job that also runs alone,
+    and reads the earlier steps' folders under ``output_dir`` where they lie.
+    """
+    steps = ("ingested", "features", "progress", "model", "predictions", "evaluation")
+    ingested, features, progress, model, scored, evaluation = (f"{output_dir}/{s}" for s in steps)
+    refuse_existing(spark, features, progress, model, scored, evaluation)
+
+    ingest_corpus(spark, landing_dir, ingested, case_prefix=case_prefix)
+    build_feature_table(spark, ingested, features)
+    (n_train,) = train_from_features(spark, features, model, progress).agg(F.max("n_train")).first()
+    predictions = score_corpus(spark, ingested, scored, model_path=model)
+    evaluate_predictions(spark, scored, evaluation)
+    return predictions.drop("margin").withColumn("n_train", F.lit(n_train).cast("long"))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casesift.functions.text import WORD, document_fields, line_status
+from casesift.functions.text import CASE_PREFIX, WORD, document_fields, line_status
 from casesift.operators.features import encode_words, explode_words, make_dictionary, parse_corpus
+from casesift.operators.lookups import distinct_messages
+from casesift.sources.storage import path_exists
 
 LANDING_SCHEMA = "value string, corpus string, source_name string"
 LINES_SCHEMA = (
@@ -14,7 +16,11 @@ LINES_SCHEMA = (
 
 
 def ingest_corpus(
-    spark: SparkSession, landing_dir: str, output_dir: str, strict: bool = False
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    strict: bool = False,
+    case_prefix: str = CASE_PREFIX,
 ) -> DataFrame:
     """Load corpus files into a table and account for every line.
 
@@ -33,7 +39,7 @@ def ingest_corpus(
     if strict:
         failure = F.raise_error(F.concat(F.lit("malformed corpus line: "), line))
         status = F.when(status == "malformed", failure).otherwise(status)
-    is_parsed = F.col("status") == "parsed"
+    is_parsed, fields = F.col("status") == "parsed", document_fields(line, case_prefix)
     (
         spark.readStream.schema(LANDING_SCHEMA)
         # By default a file is ignored if it is a week older than the newest one.
@@ -43,7 +49,7 @@ def ingest_corpus(
         .select(
             "corpus",
             "source_name",
-            *[F.when(is_parsed, cut).alias(name) for name, cut in document_fields(line).items()],
+            *[F.when(is_parsed, cut).alias(name) for name, cut in fields.items()],
             F.when(~is_parsed, line).alias("line_text"),
             "status",
         )
@@ -69,6 +75,25 @@ def ingest_corpus(
     )
 
 
+def read_corpus(
+    spark: SparkSession, data_dir: str, corpus: str, case_prefix: str | None = None
+) -> DataFrame:
+    """Give the ``doc_id``, ``label`` and ``text`` of each parsed line of the named corpus.
+
+    ``data_dir`` either holds ``<corpus>_lines.parquet`` or is an output folder of
+    ``ingest_corpus``. With ``case_prefix``, the cases are the documents whose id starts with that.
+    """
+    raw_table, ingested_table = f"{data_dir}/{corpus}_lines.parquet", f"{data_dir}/lines"
+    if path_exists(spark, ingested_table) and not path_exists(spark, raw_table):
+        lines = spark.read.schema(LINES_SCHEMA).parquet(ingested_table)
+        texts = lines.where((F.col("status") == "parsed") & (F.col("corpus") == corpus))
+    else:
+        texts = parse_corpus(spark.read.parquet(raw_table))
+    if case_prefix is not None:
+        texts = texts.withColumn("label", F.col("doc_id").startswith(case_prefix).cast("int"))
+    return texts.select("doc_id", "label", "text")
+
+
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the training lines that are meant as documents, and say which of them can be parsed."""
     return (
@@ -105,7 +130,7 @@ def corpus_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare class balance, document length and vocabulary across training, test and feed."""
     train = spark.read.parquet(f"{data_dir}/train_lines.parquet")
     test = spark.read.parquet(f"{data_dir}/test_lines.parquet")
-    feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet").dropDuplicates(["message_id"])
+    feed = distinct_messages(spark.read.parquet(f"{data_dir}/feed_lines.parquet"))
     texts = parse_corpus(
         train.select(F.lit("train").alias("corpus"), "line_text")
         .unionByName(test.select(F.lit("test").alias("corpus"), "line_text"))

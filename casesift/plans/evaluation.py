@@ -20,6 +20,7 @@ from casesift.functions.logistic import (
 from casesift.operators.features import encode_words, parse_corpus
 from casesift.operators.ordering import running_totals
 from casesift.operators.scoring import score_features, score_texts
+from casesift.plans.corpus import read_corpus
 from casesift.sources.models import load_model
 from casesift.sources.storage import ensure_checkpoint_dir
 
@@ -31,16 +32,29 @@ BOOTSTRAP_DRAWS = 20_000
 MAX_NEWTON_STEPS = 200
 
 
+def evaluate_predictions(spark: SparkSession, predictions_dir: str, output_dir: str) -> DataFrame:
+    """Store the confusion counts, precision, recall and F1 of what ``score_corpus`` wrote."""
+    counts = spark.read.parquet(predictions_dir).agg(*confusion_counts(F.col("prediction")))
+    counts.withColumns(quality_measures()).write.parquet(output_dir)
+    return spark.read.parquet(output_dir)
+
+
 def evaluate_live_model(
-    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = THRESHOLD,
+    model_path: str | None = None,
+    corpus: str = "test",
+    case_prefix: str | None = None,
 ) -> DataFrame:
     """Evaluate the live model with and without the documents that hold none of its words.
 
     Such documents are normally ``dropped``. If ``kept`` they have margin 0, that is probability
-    one half, and are all flagged, so the two rows show what dropping them hides.
+    one half, and are all flagged, so the two rows show what dropping them hides. Another model or
+    corpus is chosen as for ``score_corpus``.
     """
-    model = load_model(spark, f"{data_dir}/live_model.parquet")
-    documents = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
+    model = load_model(spark, model_path or f"{data_dir}/live_model.parquet")
+    documents = read_corpus(spark, data_dir, corpus, case_prefix)
     scores = score_texts(documents, model, keep_empty=True)
 
     # A null margin gives a null prediction, which none of the four counts includes.

@@ -13,14 +13,17 @@ from casesift.functions.logistic import (
 )
 from casesift.functions.text import utc_day
 from casesift.operators.features import parse_corpus, presence_features
+from casesift.operators.lookups import unseen_deliveries
 from casesift.operators.ordering import running_totals
 from casesift.operators.scoring import score_texts
+from casesift.plans.corpus import read_corpus
 from casesift.sources.models import load_model
 from casesift.sources.storage import (
-    current_paths,
     ensure_checkpoint_dir,
     latest_version,
-    newest_rows,
+    list_versions,
+    new_version_path,
+    read_upserted,
     scratch_folder,
     upsert,
 )
@@ -35,11 +38,18 @@ def score_corpus(
     data_dir: str,
     output_dir: str | None = None,
     threshold: float = THRESHOLD,
+    model_path: str | None = None,
+    corpus: str = "test",
+    case_prefix: str | None = None,
 ) -> DataFrame:
-    """Classify every test document that holds a model word, and store the predictions."""
+    """Classify every document of a corpus that holds a model word, and store the predictions.
+
+    ``data_dir`` may be an output folder of ``ingest_corpus``. ``model_path`` is a saved model or a
+    registry; the default is the live model of ``data_dir``.
+    """
     output_dir = output_dir or scratch_folder(spark, "predictions")
-    model = load_model(spark, f"{data_dir}/live_model.parquet")
-    documents = parse_corpus(spark.read.parquet(f"{data_dir}/test_lines.parquet"))
+    model = load_model(spark, model_path or f"{data_dir}/live_model.parquet")
+    documents = read_corpus(spark, data_dir, corpus, case_prefix)
     predictions = score_texts(documents, model, threshold=threshold)
     predictions.write.parquet(output_dir)
     return spark.read.schema(predictions.schema).parquet(output_dir)
@@ -52,7 +62,8 @@ def upsert_predictions(
 
     The table starts from the test corpus, and the feed is merged in one day of arrival at a time.
     A revision replaces the whole text, so one without a model word clears the prediction. Merging
-    a day again changes nothing, which is why a stopped job can simply be run once more.
+    a day again changes nothing, which is why a stopped job can simply be run once more. A finished
+    run records its messages in ``<output_dir>/merged``, and later runs score only the others.
     """
     table = output_dir or scratch_folder(spark, "current-predictions")
     model = load_model(spark, f"{data_dir}/live_model.parquet")
@@ -69,11 +80,11 @@ def upsert_predictions(
     if not latest_version(spark, table):
         upsert(initial, table, 0, "doc_id", RECENCY)
 
-    # The feed is scored once and laid out by day, so that each merge reads only its own day.
+    # Arrivals are scored once and laid out by day, so that each merge reads only its own day.
     arrivals_dir = scratch_folder(spark, "scored-arrivals")
-    messages = parse_corpus(spark.read.parquet(f"{data_dir}/feed_lines.parquet")).withColumn(
-        "day", utc_day(F.col("received_at"))
-    )
+    merged = [version.path for version in list_versions(spark, f"{table}/merged")]
+    unseen = unseen_deliveries(spark.read.parquet(f"{data_dir}/feed_lines.parquet"), merged)
+    messages = parse_corpus(unseen).withColumn("day", utc_day(F.col("received_at")))
     scored = score_texts(messages, model, [*keys, "day"], keep_empty=True).select(*columns, "day")
     scored.hint("rebalance", "day").write.partitionBy("day").parquet(arrivals_dir)
     arrivals = spark.read.schema(scored.schema).parquet(arrivals_dir)
@@ -81,9 +92,10 @@ def upsert_predictions(
     days = sorted(arrivals.select("day").distinct().collect())
     for number, (day,) in enumerate(days, start=latest_version(spark, table).number + 1):
         upsert(arrivals.where(F.col("day") == day).drop("day"), table, number, "doc_id", RECENCY)
-
-    stored = spark.read.schema(initial.schema).parquet(*current_paths(spark, table))
-    return newest_rows(stored, "doc_id", RECENCY)
+    if days:
+        ids = unseen.select("message_id").distinct()
+        ids.write.parquet(new_version_path(f"{table}/merged", len(merged), "batch"))
+    return read_upserted(spark, table)
 
 
 def borderline_messages(spark: SparkSession, data_dir: str, per_day: int = 10) -> DataFrame:

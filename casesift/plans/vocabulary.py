@@ -15,8 +15,12 @@ from casesift.operators.features import (
     presence_features,
     rank_words,
 )
+from casesift.operators.lookups import distinct_messages, unseen_deliveries
+from casesift.plans.corpus import read_corpus
 from casesift.sources.models import load_model
 from casesift.sources.storage import (
+    MAX_VERSIONS_PER_READ,
+    current_paths,
     ensure_checkpoint_dir,
     latest_version,
     list_versions,
@@ -128,10 +132,16 @@ def build_feature_table(
     data_dir: str,
     output_dir: str | None = None,
     dictionary_size: int = DICTIONARY_SIZE,
+    corpus: str = "train",
+    case_prefix: str | None = None,
 ) -> DataFrame:
-    """Store labeled word-presence ``features``, and the ``dictionary`` that they refer to."""
+    """Store labeled word-presence ``features``, and the ``dictionary`` that they refer to.
+
+    ``data_dir`` may be an output folder of ``ingest_corpus``, and ``train_from_features`` takes up
+    the result.
+    """
     output_dir = output_dir or scratch_folder(spark, "features")
-    documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
+    documents = read_corpus(spark, data_dir, corpus, case_prefix)
 
     make_dictionary(documents, dictionary_size).write.parquet(f"{output_dir}/dictionary")
     dictionary = spark.read.parquet(f"{output_dir}/dictionary")
@@ -145,70 +155,61 @@ def build_feature_table(
     )
 
 
-def add_word_counts(counts: DataFrame, table: str, batch_name: str) -> None:
-    """Add a batch of word counts to a versioned table of totals, unless it is already in there.
-
-    The batch's name is the tag of the version that includes it. Totals and the record of what
-    they include thus appear together or not at all, and a batch repeated after a stop counts once.
-    """
-    spark = counts.sparkSession
-    versions = list_versions(spark, table)
-    if any(version.tag == batch_name for version in versions):
-        return
-    number = 0
-    if versions:
-        number = versions[-1].number + 1
-        counts = counts.unionByName(spark.read.schema(COUNTS_SCHEMA).parquet(versions[-1].path))
-    totals = counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
-    totals.write.parquet(new_version_path(table, number, batch_name))
-
-
 def refresh_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the feed to the stored word counts week by week, and show how the dictionary moves.
 
     ``<output_dir>/counts`` keeps the count of every word, in the dictionary or not, so a word can
-    climb into it without the corpus being read again. A batch is named after its last arrival, and
-    a later run takes up only what was received after that. ``<output_dir>/dictionary`` gains a
-    version for the new dictionary and keeps that of the corpus.
+    climb into it without the corpus being read again. A batch adds a version with just its own
+    counts, and every few batches one with the totals. ``<output_dir>/messages`` records which
+    messages each batch counted, so a later run takes up all others, whatever their stamps.
+    ``<output_dir>/dictionary`` gains a version for the new dictionary and keeps that of the corpus.
     """
     output_dir = output_dir or scratch_folder(spark, "dictionary-refresh")
     ensure_checkpoint_dir(spark)
-    count_table, dictionary_table = f"{output_dir}/counts", f"{output_dir}/dictionary"
-
-    documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
-    corpus_counts = explode_words(documents).groupBy("word").agg(F.count("*").alias("occurrences"))
-    add_word_counts(corpus_counts, count_table, "corpus")
-
+    count_table, message_table = f"{output_dir}/counts", f"{output_dir}/messages"
+    dictionary_table = f"{output_dir}/dictionary"
+    total = F.sum("occurrences").alias("occurrences")
+
+    if not latest_version(spark, count_table):
+        documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
+        counts = explode_words(documents).groupBy("word").agg(F.count("*").alias("occurrences"))
+        counts.write.parquet(new_version_path(count_table))
+    number = latest_version(spark, count_table).number
+
+    # A batch's ids are written before its counts, and mean nothing until the counts are complete.
+    counted = [ids.path for ids in list_versions(spark, message_table) if ids.number <= number]
     feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet")
-    last_batch = latest_version(spark, count_table).tag
-    if last_batch != "corpus":
-        counted_until = F.timestamp_micros(F.lit(int(last_batch.removeprefix("until-"))))
-        feed = feed.where(F.col("received_at") > counted_until)
-    messages = parse_corpus(feed.dropDuplicates(["message_id"])).withColumn(
-        "week", F.trunc(utc_day(F.col("received_at")), "week")
+    arrivals = unseen_deliveries(feed, counted).select(
+        "message_id", "line_text", F.trunc(utc_day(F.col("received_at")), "week").alias("week")
     )
+    weekly_ids = arrivals.select("week", "message_id").distinct().checkpoint()
     weekly_counts = (
-        explode_words(messages)
+        explode_words(parse_corpus(distinct_messages(arrivals)))
         .groupBy("week", "word")
-        .agg(F.count("*").alias("occurrences"), F.max("received_at").alias("last_received"))
+        .agg(F.count("*").alias("occurrences"))
         .checkpoint()
     )
-    weeks = weekly_counts.groupBy("week").agg(F.unix_micros(F.max("last_received")))
-    for week, until in sorted(weeks.collect()):
-        batch = weekly_counts.where(F.col("week") == week).select("word", "occurrences")
-        add_word_counts(batch, count_table, f"until-{until}")
+    for (week,) in sorted(weekly_ids.select("week").distinct().collect()):
+        number += 1
+        ids = weekly_ids.where(F.col("week") == week).drop("week")
+        ids.write.parquet(new_version_path(message_table, number, "batch"))
+        counts, tag = weekly_counts.where(F.col("week") == week).drop("week"), "changes"
+        if len(paths := current_paths(spark, count_table)) >= MAX_VERSIONS_PER_READ:
+            stored = spark.read.schema(COUNTS_SCHEMA).parquet(*paths)
+            counts, tag = stored.unionByName(counts).groupBy("word").agg(total), "full"
+        counts.write.parquet(new_version_path(count_table, number, tag))
 
-    versions = list_versions(spark, count_table)
     sides = {}
-    for age, version in (("old", versions[0]), ("new", versions[-1])):
-        counts = spark.read.schema(COUNTS_SCHEMA).parquet(version.path)
-        saved = {entry.number: entry.path for entry in list_versions(spark, dictionary_table)}
-        if version.number not in saved:
-            saved[version.number] = new_version_path(dictionary_table, version.number, version.tag)
-            rank_words(counts).write.parquet(saved[version.number])
-        dictionary = spark.read.schema("word string, pos int").parquet(saved[version.number])
+    saved = {entry.number: entry.path for entry in list_versions(spark, dictionary_table)}
+    for age, last in (("old", 0), ("new", number)):
+        paths = current_paths(spark, count_table, before=last + 1)
+        counts = spark.read.schema(COUNTS_SCHEMA).parquet(*paths).groupBy("word").agg(total)
+        if last not in saved:
+            saved[last] = new_version_path(dictionary_table, last)
+            rank_words(counts).write.parquet(saved[last])
+        dictionary = spark.read.schema("word string, pos int").parquet(saved[last])
         sides[age] = counts.join(F.broadcast(dictionary), "word", "left").select(
             "word", F.col("occurrences").alias(f"{age}_count"), F.col("pos").alias(f"{age}_pos")
         )
@@ -307,7 +308,7 @@ def dictionary_coverage_curve(
 def frequent_unknown_words(spark: SparkSession, data_dir: str, count: int = 1_000) -> DataFrame:
     """Find the most frequent words in the feed that the live model does not know."""
     model = load_model(spark, f"{data_dir}/live_model.parquet")
-    feed = spark.read.parquet(f"{data_dir}/feed_lines.parquet").dropDuplicates(["message_id"])
+    feed = distinct_messages(spark.read.parquet(f"{data_dir}/feed_lines.parquet"))
     unknown = (
         encode_words(parse_corpus(feed), model, keep_unknown=True)
         .where(F.col("word").isNotNull() & F.col("pos").isNull())

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from casesift.plans import expected_sql, predictions, vocabulary
+from casesift.plans import expected_sql, predictions, saved_runs, training, vocabulary
 from casesift.sources import models, storage
 from casesift.sources.storage import (
     ensure_checkpoint_dir,
@@ -16,6 +16,7 @@ from casesift.sources.storage import (
     new_version_path,
     scratch_folder,
 )
+from casesift.streaming import learning, scoring
 from tests import tables
 from tests.brute_force import assert_matches_sql
 
@@ -78,7 +79,7 @@ def test_upserts_ignore_order_and_repeats_across_full_versions(spark, tmp_path,
         storage.upsert(changes, str(tmp_path), number, "key", ["age"])
 
     paths = storage.current_paths(spark, str(tmp_path))
-    current = storage.newest_rows(spark.read.parquet(*paths), "key", ["age"])
+    current = storage.read_upserted(spark, str(tmp_path))
     assert len(paths) == 2
     assert sorted(current.collect()) == [("a", 5, "new"), ("b", None, "first"), ("c", None, "only")]
 
@@ -113,6 +114,38 @@ def test_refresh_counts_every_message_once_however_often_it_runs(spark, odd_dir,
     assert len(list_versions(spark, f"{output_dir}/dictionary")) == 3
 
 
+@pytest.mark.parametrize("job", [vocabulary.refresh_dictionary, predictions.upsert_predictions])
+def test_later_run_takes_up_new_messages_whatever_their_stamps(spark, tmp_path, job):
+    def message(message_id, text, hours):
+        stamp = tables.FEED_START + timedelta(hours=hours)
+        return message_id, None, stamp, stamp, tables.line(message_id, text)
+
+    contents = tables.odd_tables() | {"feed_lines": [message(1, "first car", 5)]}
+    job(spark, tables.write_tables(tmp_path, contents), f"{tmp_path}/output")
+    contents["feed_lines"] += [message(2, "sametime", 5), message(3, "earlier court", 4)]
+    contents["feed_lines"] += contents["feed_lines"][:2]
+    result = job(spark, tables.write_tables(tmp_path, contents), f"{tmp_path}/output")
+    assert_matches_sql(result, getattr(expected_sql, job.__name__.upper()), tmp_path)
+
+    before = sorted(tmp_path.glob("output/**/_SUCCESS"))
+    job(spark, str(tmp_path), f"{tmp_path}/output")
+    assert sorted(tmp_path.glob("output/**/_SUCCESS")) == before
+
+
+def test_refresh_stopped_after_its_ids_loses_nothing(spark, odd_dir, tmp_path, monkeypatch):
+    def stop_at_second_week(table, number=0, tag="full"):
+        if table.endswith("counts") and number == 2:
+            raise ConnectionError("made-up outage")
+        return new_version_path(table, number, tag)
+
+    monkeypatch.setattr(vocabulary, "MAX_VERSIONS_PER_READ", 2)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(vocabulary, "new_version_path", stop_at_second_week)
+        vocabulary.refresh_dictionary(spark, odd_dir, str(tmp_path))
+    result = vocabulary.refresh_dictionary(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(result, expected_sql.REFRESH_DICTIONARY, odd_dir)
+
+
 @pytest.mark.parametrize(
     ("second_row", "complaint"),
     [
@@ -130,13 +163,20 @@ def test_damaged_model_is_refused(spark, tmp_path, second_row, complaint):
         predictions.score_corpus(spark, data_dir)
 
 
-def test_model_too_large_to_broadcast_still_scores(spark, odd_dir, settings, monkeypatch, capsys):
+@pytest.mark.parametrize(
+    "job",
+    [
+        predictions.score_corpus,
+        saved_runs.export_model_report,
+        training.warm_start_training,
+        scoring.stream_classify_messages,
+        learning.stream_online_training,
+    ],
+)
+def test_model_too_large_to_broadcast_is_refused_by_every_job(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(models, "MAX_BROADCAST_WORDS", 10)
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    result = predictions.borderline_messages(spark, odd_dir)
-    result.explain()
-    assert "Broadcast" not in capsys.readouterr().out
-    assert_matches_sql(result, expected_sql.BORDERLINE_MESSAGES, odd_dir)
+    with pytest.raises(ValueError, match="more than 10 words"):
+        job(spark, odd_dir)
 
 
 def test_registry_switches_and_rolls_back(spark, odd_dir, tmp_path):
