@@ -25,6 +25,7 @@ from casesift.operators.features import (
     presence_features,
     rank_words,
 )
+from casesift.operators.lookups import split_by_key
 from casesift.operators.scoring import margins_by_run, score_features
 from casesift.sources.models import load_model, name_weights, weight_vector
 from casesift.sources.storage import ensure_checkpoint_dir, refuse_existing, scratch_folder
@@ -150,16 +151,27 @@ def cross_validation(
     texts = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     folds = range(n_folds)
 
-    # Joining on the id alone would send all lines of a much-edited document to one task.
-    salted = texts.withColumn("salt", F.pmod(F.xxhash64("line_id"), F.lit(DOCUMENT_SALTS)))
+    # Most lines are a document's only one, and their own number gives their fold. Just the others
+    # are joined with it, salted so that those of a much-edited document do not meet in one task.
+    # All lines with one salt have the same fold of their own.
+    salted = texts.withColumn("salt", F.pmod("line_id", F.lit(n_folds * DOCUMENT_SALTS)))
+    own_fold = F.col("salt") % n_folds
     first_line = F.min("line_id").over(Window.partitionBy("doc_id"))
-    document_folds = (
+    moved = (
         salted.groupBy("doc_id", "salt")
         .agg(F.min("line_id").alias("line_id"))
         .select("doc_id", "salt", F.pmod(first_line, F.lit(n_folds)).alias("fold"))
+        .where(F.col("fold") != own_fold)
+        .checkpoint()
+    )
+    in_place, maybe_moved = split_by_key(salted, moved.drop("fold"))
+    placed = (
+        maybe_moved.join(moved, ["doc_id", "salt"], "left")
+        .unionByName(in_place, allowMissingColumns=True)
+        .select(F.coalesce("fold", own_fold).alias("fold"), "text")
     )
     counts_outside = (
-        explode_words(salted.join(document_folds, ["doc_id", "salt"]))
+        explode_words(placed)
         .groupBy("word")
         .agg(F.array(*[F.count_if(F.col("fold") != fold) for fold in folds]).alias("counts"))
         .checkpoint()

@@ -1,6 +1,5 @@
 """Estimates with stated error bounds, for corpora whose exact figures cost too much."""
 
-import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -9,20 +8,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casesift.operators.features import DICTIONARY_SIZE, explode_words, parse_corpus, rank_words
+from casesift.operators.kernels import split_words
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import load_model
 from casesift.sources.storage import scratch_folder
 
 # Lossy counting may miss one occurrence of a word per this many tokens.
 TOKENS_PER_MISS = 1_000_000
-BATCHES_PER_PRUNING = 200
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# A count-min row overshoots by more than 1/100,000 of all tokens with a probability below 0.1,
-# so the least of four rows does so for fewer than one word in ten thousand.
-SKETCH_ROWS = 4
+# A count-min row overshoots by more than 1/100,000 of all tokens with a probability below 0.096,
+# so the lesser of two rows does so for under 1% of words on any corpus, and for far fewer on text.
+SKETCH_ROWS = 2
 SKETCH_WIDTH = 2**20
 
 MARGIN_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -47,12 +46,12 @@ def approx_dictionary(
         tracked = pa.schema({"word": pa.string(), "n": pa.int64(), "missed": pa.int64()})
         tracked = tracked.empty_table()
         n_tokens = 0
-        while chunk := list(itertools.islice(batches, BATCHES_PER_PRUNING)):
-            words = pa.Table.from_batches(chunk)
-            fresh = words.group_by("word", use_threads=False).aggregate([([], "count_all")])
-            missed = np.full(fresh.num_rows, n_tokens // tokens_per_miss)
-            fresh = pa.table([fresh["word"], fresh["count_all"], missed], schema=tracked.schema)
-            n_tokens += words.num_rows
+        for batch in batches:
+            words, _ = split_words(batch["text"])
+            counted = words.value_counts()
+            missed = np.full(len(counted), n_tokens // tokens_per_miss)
+            fresh = pa.table([*counted.flatten(), missed], schema=tracked.schema)
+            n_tokens += len(words)
 
             merged = (
                 pa.concat_tables([tracked, fresh])
@@ -71,7 +70,7 @@ def approx_dictionary(
 
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     estimates = (
-        explode_words(documents.select("text"))
+        documents.select("text")
         .mapInArrow(count_frequent_words, "word string, n bigint")
         .groupBy("word")
         .agg(F.sum("n").alias("occurrences"))
@@ -134,8 +133,9 @@ def approx_requested_word_counts(
     """Estimate how often each requested word occurs, from a count-min sketch of the corpus.
 
     The sketch (Cormode and Muthukrishnan, 2005) is stored as a table of at most ``SKETCH_ROWS``
-    times ``width`` cells, however large the corpus. A word adds its count to one cell of each
-    row, and its estimate is the least of these cells, which can only err upwards.
+    times ``width`` cells, however large the corpus. A token adds one to a cell of each row, and a
+    word's estimate is the least of its cells, which can only err upwards. Tokens are hashed before
+    anything is counted, so no task holds or sends more than the sketch, and no word is shuffled.
     """
     output_dir = output_dir or scratch_folder(spark, "word-sketch")
     cells = F.array(
@@ -148,11 +148,9 @@ def approx_requested_word_counts(
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     (
         explode_words(documents)
-        .groupBy("word")
-        .agg(F.count("*").alias("occurrences"))
-        .select(F.explode(cells).alias("cell"), "occurrences")
+        .select(F.explode(cells).alias("cell"))
         .groupBy("cell")
-        .agg(F.sum("occurrences").alias("occurrences"))
+        .agg(F.count("*").alias("occurrences"))
         .write.parquet(output_dir)
     )
 

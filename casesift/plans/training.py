@@ -17,11 +17,13 @@ from casesift.operators.descent import (
     training_set,
 )
 from casesift.operators.features import (
+    DOCUMENT,
     DOCUMENT_SALTS,
     make_dictionary,
     parse_corpus,
     presence_features,
 )
+from casesift.operators.lookups import distinct_messages, split_by_key
 from casesift.operators.scoring import score_texts
 from casesift.sources.models import (
     load_model,
@@ -208,25 +210,30 @@ def train_candidate(train: DataFrame, feed: DataFrame, test: DataFrame) -> DataF
     """Train a model with a new dictionary on the raw lines of corpus and feed together.
 
     The feed also revises test documents. Every id of the test corpus is left out, or the
-    candidate would be judged on documents that it has seen.
+    candidate would be judged on documents that it has seen. Only the few lines that may have such
+    an id are shuffled as text; all others are counted and encoded where they are read.
     """
-    corpus_lines = train.select(F.col("line_id").alias("row_id"), "line_text")
-    feed_lines = feed.select(F.col("message_id").alias("row_id"), "line_text").distinct()
+    ensure_checkpoint_dir(train.sparkSession)
+    corpus_lines = train.select("line_id", "line_text")
+    feed_lines = distinct_messages(feed.select("message_id", "line_text"))
     # Joining on the id alone would send all lines of a much-edited document to one task.
-    pool = parse_corpus(corpus_lines.unionByName(feed_lines)).withColumn(
-        "salt", F.pmod(F.xxhash64("row_id"), F.lit(DOCUMENT_SALTS))
+    pool = parse_corpus(corpus_lines.union(feed_lines)).withColumn(
+        "salt", F.pmod(F.xxhash64("line_id"), F.lit(DOCUMENT_SALTS))
     )
     test_ids = parse_corpus(test).select("doc_id").distinct()
-    held_out = pool.select("doc_id", "salt").distinct().join(test_ids, "doc_id", "left_semi")
-
-    ensure_checkpoint_dir(train.sparkSession)
-    documents = (
-        pool.join(held_out, ["doc_id", "salt"], "left_anti")
-        .select("doc_id", "label", "text")
+    pool_keys = pool.select(*DOCUMENT, "salt").distinct()
+    held_out = pool_keys.join(test_ids, "doc_id", "left_semi").checkpoint()
+
+    clear, suspect = split_by_key(pool, held_out)
+    kept = clear.unionByName(suspect.join(held_out, ["doc_id", "salt"], "left_anti"))
+    dictionary = make_dictionary(kept).checkpoint()
+    examples = (
+        presence_features(pool, F.broadcast(dictionary))
+        .join(held_out, list(DOCUMENT), "left_anti")
+        .drop("doc_id")
         .checkpoint()
     )
-    dictionary, examples, n_words, n_docs = training_set(documents)
-    run = Run(np.zeros(n_words), n_docs)
+    run = Run(np.zeros(dictionary.count()), examples.count())
     descend(examples, [run])
     return name_weights(dictionary, run.weights)
 

@@ -26,11 +26,8 @@ def test_small_corpus_gives_the_exact_dictionary(spark, data_dir):
 
 
 @pytest.mark.parametrize("size", [20, 3_000])
-def test_lossy_counting_keeps_its_bound_when_it_prunes(
-    spark, sample_dir, settings, monkeypatch, size
-):
-    monkeypatch.setattr(sketches, "BATCHES_PER_PRUNING", 2)
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
+def test_lossy_counting_keeps_its_bound_when_it_prunes(spark, sample_dir, settings, size):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     counts = true_counts(sample_dir)
     error = math.ceil(counts.total() / 100)
 
