@@ -8,9 +8,15 @@ as the table version with that batch's number. A batch that is replayed after a
 same version again from the same inputs, so nothing is lost or counted twice.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from casesift.operators.kernels import split_words
+
 FEED_SCHEMA = (
     "message_id bigint, source_name string, published_at timestamp, received_at timestamp, "
     "line_text string"
@@ -29,6 +35,10 @@ FEED_OPTIONS = {
 # The default trigger. Pass {"processingTime": "1 minute"} to keep a job running instead.
 UNTIL_CAUGHT_UP = {"availableNow": True}
 
+# What a message's text can be reduced to: the ascending positions of its model words, their summed
+# weights (null without any), its tokens, and those of its tokens that the model knows.
+FIGURES = {"indices": "array<int>", "margin": "double", "n_tokens": "bigint", "n_known": "bigint"}
+
 
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Keep each message of a stream once, however late or however often it is delivered again.
@@ -47,3 +57,39 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
 
     thinned = deliveries.mapInArrow(drop_nearby_copies, deliveries.schema)
     return thinned.dropDuplicates(["message_id"])
+
+
+def first_encoded_deliveries(
+    deliveries: DataFrame, model: DataFrame, figures: Sequence[str]
+) -> DataFrame:
+    """Like ``first_deliveries``, but with ``text`` replaced by some ``FIGURES`` before the shuffle.
+
+    A stream cannot group words back into messages ahead of its ``dropDuplicates``, so this is done
+    within each Arrow batch. The model comes from ``load_model``, which has checked its size.
+    """
+    entries = model.toArrow().sort_by("pos")
+    model_words, n_words = entries["word"].combine_chunks(), max(len(entries), 1)
+    positions, weights = entries["pos"].to_numpy(), entries["weight"].to_numpy()
+
+    def encode(batches):
+        for batch in batches:
+            _, first_rows = np.unique(batch["message_id"].to_numpy(), return_index=True)
+            batch = batch.take(first_rows)
+            words, rows = split_words(batch["text"])
+            places = pc.index_in(words, value_set=model_words).fill_null(-1).to_numpy()
+            known = np.sort((rows * n_words + places)[places >= 0])
+            holders, places = np.divmod(known[np.diff(known, prepend=-1) > 0], n_words)
+            offsets = np.searchsorted(holders, np.arange(len(batch) + 1))
+            margins = np.bincount(holders, weights[places], len(batch))
+            found = {
+                "indices": pa.ListArray.from_arrays(offsets, positions[places]),
+                "margin": pa.array(margins, pa.float64(), mask=np.diff(offsets) == 0),
+                "n_tokens": np.bincount(rows, minlength=len(batch)),
+                "n_known": np.bincount(known // n_words, minlength=len(batch)),
+            }
+            others = {name: batch[name] for name in batch.column_names if name != "text"}
+            yield pa.record_batch(others | {name: found[name] for name in figures})
+
+    columns = deliveries.drop("text").dtypes + [(name, FIGURES[name]) for name in figures]
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns)
+    return deliveries.mapInArrow(encode, schema).dropDuplicates(["message_id"])

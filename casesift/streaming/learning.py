@@ -2,6 +2,7 @@
 
 import logging
 import threading
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Executor, ThreadPoolExecutor
 from datetime import date
@@ -10,14 +11,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casesift.functions.logistic import band_shares, confusion_counts, f1_score, stability_index
+from casesift.functions.logistic import COUNTS, N_BANDS, confusion_counts, probability_band
 from casesift.functions.text import utc_day
 from casesift.operators.descent import sum_over_examples
-from casesift.operators.features import DOCUMENT, encode_words, parse_corpus, presence_features
+from casesift.operators.features import DOCUMENT, encode_words, parse_corpus
+from casesift.operators.kernels import SparseBatch
 from casesift.operators.scoring import score_features
 from casesift.plans.training import train_candidate
 from casesift.sources.models import (
@@ -29,61 +31,72 @@ from casesift.sources.models import (
     registered_models,
     weight_vector,
 )
-from casesift.sources.storage import latest_version, list_versions, new_version_path, scratch_folder
+from casesift.sources.storage import (
+    latest_version,
+    list_versions,
+    new_version_path,
+    scratch_folder,
+    versions_newest_first,
+)
 from casesift.streaming.feed import (
     FEED_FILES,
     FEED_OPTIONS,
     FEED_SCHEMA,
     UNTIL_CAUGHT_UP,
     first_deliveries,
+    first_encoded_deliveries,
 )
 
 log = logging.getLogger(__name__)
 
-# A batch has drifted if its scores have a stability index above the first figure, which is the
+# The feed has drifted if its scores have a stability index above the first figure, which is the
 # customary bound, or its share of unknown words exceeds the test corpus's by the second.
 MAX_SCORE_DRIFT = 0.25
 MAX_UNKNOWN_RISE = 0.02
 
-# Fewer scored messages than this say too little to retrain or to roll back on.
+# Evidence is gathered from batch to batch until it covers this many scored messages.
 MIN_MESSAGES = 50
 
 DECISION_SCHEMA = (
-    "batch_id bigint, model string, n_scored bigint, f1 double, score_drift double, "
-    "unknown_share double, action string, rival string, next_model string"
+    "batch_id bigint, model string, n_scored bigint, n_judged bigint, f1 double, "
+    "score_drift double, unknown_share double, action string, rival string, next_model string, "
+    "error string"
 )
+CARRIED_SCHEMA = "evidence map<string, bigint>, n_needed bigint, retrained_in bigint"
 
 
 class Decision(NamedTuple):
-    """One row of the adaptive stream's log: how a batch went, and what was done about it.
+    """One row of the adaptive stream's log: how the model fares, and what was done about it.
 
-    ``rival`` is the candidate that is being trained or, during a probation, the model to fall
-    back on.
+    ``n_scored`` counts the batch. The three measures cover the ``n_judged`` messages since the last
+    verdict, whose counts are handed on as ``evidence`` until they reach ``n_needed``. ``rival`` is
+    the candidate that has been in training since batch ``retrained_in`` or, during a probation, the
+    model to fall back on.
     """
 
-    batch_id: int
-    model: str
-    n_scored: int
-    f1: float
-    score_drift: float
-    unknown_share: float
-    action: str
-    rival: str | None
-    next_model: str
+    batch_id: int = -1
+    model: str | None = None
+    n_scored: int = 0
+    n_judged: int = 0
+    f1: float = 0.0
+    score_drift: float = 0.0
+    unknown_share: float = 0.0
+    action: str = "keep"
+    rival: str | None = None
+    next_model: str | None = None
+    error: str | None = None
+    evidence: Mapping[str, int] | None = None
+    n_needed: int = MIN_MESSAGES
+    retrained_in: int | None = None
 
 
 def residuals_and_holders(examples: DataFrame, weights: np.ndarray) -> np.ndarray:
     """For each word, the sum of ``probability - label`` over its examples, and their number."""
 
     def summarize(batch):
-        lengths = batch["indices"].value_lengths().to_numpy()
-        indices = batch["indices"].flatten().to_numpy()
-        margins = np.add.reduceat(weights[indices], np.cumsum(lengths) - lengths)
-        residuals = np.exp(-np.logaddexp(0, -margins)) - batch["label"].to_numpy()
-        return [
-            np.bincount(indices, np.repeat(residuals, lengths), len(weights)),
-            np.bincount(indices, minlength=len(weights)),
-        ]
+        matrix = SparseBatch(batch, len(weights))
+        residuals = matrix.losses_and_probabilities(weights)[1] - matrix.labels
+        return [matrix.word_sums(residuals), matrix.word_sums(np.ones_like(residuals))]
 
     return sum_over_examples(examples.select("label", "indices"), summarize, (2, len(weights)))
 
@@ -98,30 +111,40 @@ def stream_online_training(
 
     ``<output_dir>/models`` gains a model after each day, tagged with that day. A day may span
     several batches, so the model also stores the weights at the start of its day and the day's
-    sums so far; a later batch adds to the sums and redoes the step. Days are expected in order.
-    A message of a day that is already closed counts towards the current one.
+    sums so far; a later batch adds to the sums and redoes the step. If a message comes for a day
+    that is already closed, the later days are redone too, from ``<output_dir>/examples``. So the
+    order in which files arrive never changes the result.
     """
     output_dir = output_dir or scratch_folder(spark, "online-training")
-    table = f"{output_dir}/models"
+    model_table, example_table = f"{output_dir}/models", f"{output_dir}/examples"
     live = load_model(spark, f"{data_dir}/live_model.parquet")
     untrained = name_weights(live, weight_vector(live)).withColumn(
         "n_examples", F.lit(0).cast("long")
     )
 
     def learn(messages: DataFrame, batch_id: int) -> None:
-        stored, open_day = untrained, None
-        if previous := latest_version(spark, table, before=batch_id):
-            stored = spark.read.parquet(previous.path)
-            open_day = date.fromisoformat(previous.tag)
-            messages = messages.withColumn("day", F.greatest("day", F.lit(open_day)))
+        # The examples are laid out by day, so that each step skips the files of the other days.
+        path = new_version_path(example_table, batch_id, "batch")
+        by_day = messages.withColumn("of_day", F.col("day")).hint("rebalance", "day")
+        by_day.write.partitionBy("of_day").parquet(path)
+        reader = spark.read.schema(messages.schema).option("recursiveFileLookup", True)
+        examples = reader.parquet(path)
+        (first_day,) = examples.agg(F.min("day")).first()
+        if first_day is None:
+            return
+
+        # Go back to the last model that the batch does not overturn; normally that is the latest.
+        stored, open_day, is_late = untrained, None, False
+        for saved in versions_newest_first(spark, model_table, before=batch_id):
+            if date.fromisoformat(saved.tag) <= first_day:
+                stored, open_day = spark.read.parquet(saved.path), date.fromisoformat(saved.tag)
+                break
+            is_late = True
+        if is_late:
+            earlier = [past.path for past in versions_newest_first(spark, example_table, batch_id)]
+            examples = examples.union(reader.parquet(*earlier).where(F.col("day") > first_day))
         model = stored.toArrow().sort_by("pos").to_pandas()
 
-        # The examples are laid out by day, so that each step of a backlog reads only its own day.
-        examples_dir = scratch_folder(spark, "daily-examples")
-        features = presence_features(messages, live, ["message_id", "label", "day"])
-        features.hint("rebalance", "day").write.partitionBy("day").parquet(examples_dir)
-        examples = spark.read.schema(features.schema).parquet(examples_dir)
-
         for day, n_examples in sorted(examples.groupBy("day").count().collect()):
             if day != open_day:
                 model = model.assign(day_start=model["weight"], day_residual=0.0, day_examples=0)
@@ -133,10 +156,10 @@ def stream_online_training(
             model["day_examples"] += n_examples
             model["weight"] = model["day_start"] - model["day_residual"] / model["day_examples"]
             spark.createDataFrame(pa.Table.from_pandas(model)).coalesce(1).write.parquet(
-                new_version_path(table, batch_id, day.isoformat())
+                new_version_path(model_table, batch_id, day.isoformat())
             )
 
-    # A batch takes all files that have arrived: a cap on its size could put later days first.
+    # A batch takes all files that have arrived: a cap could put later days first, to be redone.
     deliveries = (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFileAge", FEED_OPTIONS["maxFileAge"])
@@ -144,7 +167,8 @@ def stream_online_training(
         .select("message_id", utc_day(F.col("received_at")).alias("day"), "line_text")
     )
     (
-        parse_corpus(first_deliveries(deliveries))
+        first_encoded_deliveries(parse_corpus(deliveries).drop("doc_id"), live, ["indices"])
+        .where(F.size("indices") > 0)
         .writeStream.foreachBatch(learn)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
@@ -152,7 +176,7 @@ def stream_online_training(
         .awaitTermination()
     )
 
-    latest = latest_version(spark, table)
+    latest = latest_version(spark, model_table)
     trained = spark.read.parquet(latest.path) if latest else untrained
     return trained.select("pos", "word", "weight", "n_examples")
 
@@ -171,14 +195,32 @@ def score_with_coverage(texts: DataFrame, model: DataFrame, keys: Sequence[str])
     return score_features(features, model)
 
 
-def profile_scores(scores: DataFrame) -> DataFrame:
-    """One row on how a model fares: its F1, the spread of its scores and the words it lacks."""
+def tally_scores(scores: DataFrame) -> DataFrame:
+    """One row on how a model fares. It holds only counts, so the rows of batches can be added."""
+    band = probability_band(F.col("probability"))
     return scores.agg(
         F.count("margin").alias("n_scored"),
         *confusion_counts(F.col("prediction")),
-        band_shares(F.col("probability")).alias("shares"),
-        F.zeroifnull(1 - F.try_divide(F.sum("n_known"), F.sum("n_tokens"))).alias("unknown_share"),
-    ).withColumn("f1", F.zeroifnull(f1_score()))
+        *[F.count_if(band == number).alias(f"band_{number}") for number in range(N_BANDS)],
+        F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"),
+        F.zeroifnull(F.sum(F.col("n_tokens") - F.col("n_known"))).alias("n_unknown"),
+    )
+
+
+def f1_of(counts: Counter, prefix: str = "") -> float:
+    tp, fp, fn = (counts[prefix + name] for name in ("tp", "fp", "fn"))
+    return 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+
+
+def unknown_share_of(counts: Counter) -> float:
+    return counts["n_unknown"] / max(counts["n_tokens"], 1)
+
+
+def score_drift_of(counts: Counter, baseline: Counter) -> float:
+    """The population stability index of the scores, with half a count added to every band."""
+    bands = [[side[f"band_{number}"] for number in range(N_BANDS)] for side in (counts, baseline)]
+    now, then = (row / row.sum() for row in np.add(bands, 0.5))
+    return float(np.sum((now - then) * np.log(now / then)))
 
 
 def start_adaptive_scoring(
@@ -196,22 +238,25 @@ def start_adaptive_scoring(
     ``<output_dir>/predictions``. It then leads to one action, logged in ``<output_dir>/decisions``:
 
     ``retrain``
-        The batch has drifted from the test corpus. A candidate is trained from the training
-        corpus and the feed so far, on a ``background`` thread, while the stream goes on.
-    ``promote`` or ``reject``
-        A candidate is ready, and goes into use if its F1 on the test corpus is higher.
+        The feed has drifted from the test corpus. A candidate is trained from the training corpus
+        and the feed so far, on a ``background`` thread, while the stream goes on.
+    ``promote``, ``reject`` or ``fail``
+        A candidate is ready, and goes into use if its F1 on the test corpus is higher. If its
+        training broke off instead, the row holds the ``error``.
     ``confirm`` or ``roll back``
-        A promoted model has met a batch that it was not trained on. It stays unless the model it
-        replaced has a higher F1 there. A batch too small to tell extends the ``probation``.
+        A promoted model has met enough messages that it was not trained on. It stays unless the
+        model it replaced has a higher F1 on them. Until then it is on ``probation``.
     ``keep``
-        Nothing calls for a change.
+        Nothing calls for a change yet.
 
-    Decisions rest only on stored tables, so the job can be restarted. A retraining that a stop cuts
-    short is begun again by the next batch that has drifted.
+    Verdicts rest on counts that add up over batches, so small batches delay none of them. After a
+    retraining that came to nothing, the next one needs twice as many drifted messages. All of this
+    is stored with the decisions, so the job can be restarted.
     """
     prediction_table = f"{output_dir}/predictions"
     decision_table = f"{output_dir}/decisions"
     baseline_table = f"{output_dir}/baselines"
+    failure_table = f"{output_dir}/failures"
     if name_in_use(spark, registry) is None:
         raise LookupError(f"no model is in use in {registry}")
     train = spark.read.parquet(f"{data_dir}/train_lines.parquet")
@@ -225,83 +270,107 @@ def start_adaptive_scoring(
         return load_model(spark, registered_models(spark, registry)[name])
 
     @cache
-    def baseline_of(name: str) -> Row:
-        """A model's profile on the test corpus, measured once and then kept."""
+    def baseline_of(name: str) -> Counter:
+        """A model's counts on the test corpus, measured once and then kept."""
         paths = {version.tag: version.path for version in list_versions(spark, baseline_table)}
         if name not in paths:
             scores = score_with_coverage(parse_corpus(test), model_named(name), DOCUMENT)
             paths[name] = new_version_path(baseline_table, len(paths), name)
-            profile_scores(scores).write.parquet(paths[name])
-        return spark.read.parquet(paths[name]).first()
+            tally_scores(scores).write.parquet(paths[name])
+        return Counter(spark.read.parquet(paths[name]).first().asDict())
 
-    def retrain(name: str, received_until: int) -> None:
+    def retrain(name: str, batch_id: int) -> None:
         # Under fair scheduling, a pool of its own keeps the training from holding up the stream.
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
         try:
             feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-            feed_so_far = feed.where(F.unix_micros("received_at") <= received_until)
-            register_model(train_candidate(train, feed_so_far, test), registry, name)
+            register_model(train_candidate(train, feed, test), registry, name)
             baseline_of(name)
-        except Exception:
+        except Exception as error:
             log.exception("retraining failed; the model in use stays")
+            failure = spark.range(1, numPartitions=1).select(F.lit(repr(error)).alias("error"))
+            failure.write.parquet(new_version_path(failure_table, batch_id, name))
         finally:
             is_retraining.clear()
 
-    def score_batch(messages: DataFrame, batch_id: int) -> Decision:
-        """Store a batch's predictions and measure them, for a decision that is still open."""
+    def score_batch(messages: DataFrame, batch_id: int, last: Decision) -> Decision:
+        """Store a batch's predictions and add them to the evidence, for a decision still open."""
         name = name_in_use(spark, registry)
         path = new_version_path(prediction_table, batch_id, "batch")
         scores = score_with_coverage(messages, model_named(name), keys)
         scores.withColumn("model", F.lit(name)).write.parquet(path)
 
-        drift = stability_index(F.col("shares"), baseline_of(name).shares)
-        profile = profile_scores(spark.read.schema(scores.schema).parquet(path))
-        figures = profile.select("n_scored", "f1", drift, "unknown_share").first()
-        return Decision(batch_id, name, *figures, action="keep", rival=None, next_model=name)
-
-    def judge_probation(now: Decision, messages: DataFrame, fallback: str) -> Decision:
-        if now.n_scored < MIN_MESSAGES:
-            return now._replace(action="probation", rival=fallback)
-        fallback_scores = score_with_coverage(messages, model_named(fallback), keys)
-        if profile_scores(fallback_scores).first().f1 > now.f1:
-            return now._replace(action="roll back", next_model=fallback)
-        return now._replace(action="confirm")
-
-    def respond_to_drift(now: Decision, messages: DataFrame, candidate: str | None) -> Decision:
-        baseline = baseline_of(now.model)
-        if is_retraining.is_set():
-            return now._replace(rival=candidate)
-        if any(version.tag == candidate for version in list_versions(spark, baseline_table)):
-            if baseline_of(candidate).f1 > baseline.f1:
-                return now._replace(action="promote", rival=now.model, next_model=candidate)
-            return now._replace(action="reject")
-
-        has_drifted = (
-            now.score_drift > MAX_SCORE_DRIFT
-            or now.unknown_share > baseline.unknown_share + MAX_UNKNOWN_RISE
+        counts = tally_scores(spark.read.schema(scores.schema).parquet(path)).first()
+        evidence = Counter(counts.asDict()) + Counter(last.evidence if last.model == name else {})
+        return last._replace(
+            batch_id=batch_id,
+            model=name,
+            n_scored=counts.n_scored,
+            n_judged=evidence["n_scored"],
+            f1=f1_of(evidence),
+            score_drift=score_drift_of(evidence, baseline_of(name)),
+            unknown_share=unknown_share_of(evidence),
+            action="keep",
+            next_model=name,
+            error=None,
+            evidence=evidence,
         )
-        if not has_drifted or now.n_scored < MIN_MESSAGES:
+
+    def judge_probation(now: Decision, messages: DataFrame) -> Decision:
+        counts = tally_scores(score_with_coverage(messages, model_named(now.rival), keys)).first()
+        evidence = now.evidence + Counter({f"rival_{name}": counts[name] for name in COUNTS})
+        if now.n_judged < MIN_MESSAGES:
+            return now._replace(action="probation", evidence=evidence)
+        if f1_of(evidence, "rival_") > now.f1:
+            return now._replace(action="roll back", next_model=now.rival, rival=None, evidence=None)
+        return now._replace(action="confirm", rival=None, evidence=None, n_needed=MIN_MESSAGES)
+
+    def judge_candidate(now: Decision) -> Decision:
+        if is_retraining.is_set():
+            return now
+        if all(version.tag != now.rival for version in list_versions(spark, baseline_table)):
+            error, failure = "the job was stopped", latest_version(spark, failure_table)
+            if failure and failure.number == now.retrained_in:
+                error = spark.read.parquet(failure.path).first().error
+            return now._replace(action="fail", rival=None, error=error)
+        if f1_of(baseline_of(now.rival)) > f1_of(baseline_of(now.model)):
+            return now._replace(action="promote", rival=now.model, next_model=now.rival)
+        return now._replace(action="reject", rival=None)
+
+    def judge_drift(now: Decision) -> Decision:
+        if now.n_judged < now.n_needed:
             return now
+        max_unknown_share = unknown_share_of(baseline_of(now.model)) + MAX_UNKNOWN_RISE
+        if now.score_drift <= MAX_SCORE_DRIFT and now.unknown_share <= max_unknown_share:
+            return now._replace(evidence=None, n_needed=MIN_MESSAGES)
         candidate = f"retrained-{len(registered_models(spark, registry))}"
-        (received_until,) = messages.agg(F.unix_micros(F.max("received_at"))).first()
         is_retraining.set()
-        background.submit(retrain, candidate, received_until)
-        return now._replace(action="retrain", rival=candidate)
+        background.submit(retrain, candidate, now.batch_id)
+        return now._replace(
+            action="retrain",
+            rival=candidate,
+            evidence=None,
+            n_needed=2 * now.n_judged,
+            retrained_in=now.batch_id,
+        )
 
     def handle_batch(messages: DataFrame, batch_id: int) -> None:
         # The batch is always read through, even on a replay, as that is what commits its state.
         messages.persist().count()
-        logged = latest_version(spark, decision_table)
-        decision = last = spark.read.parquet(logged.path).first() if logged else None
-
-        if last is None or last.batch_id < batch_id:
-            now = score_batch(messages, batch_id)
-            if last and last.action in ("promote", "probation"):
-                decision = judge_probation(now, messages, last.rival)
+        last = Decision()
+        if logged := latest_version(spark, decision_table):
+            last = Decision(**spark.read.parquet(logged.path).first().asDict())
+
+        decision = last
+        if last.batch_id < batch_id:
+            now = score_batch(messages, batch_id, last)
+            if last.action in ("promote", "probation"):
+                decision = judge_probation(now, messages)
             else:
-                decision = respond_to_drift(now, messages, last.rival if last else None)
-            entry = spark.createDataFrame([decision], DECISION_SCHEMA).repartition(1)
-            entry.write.parquet(new_version_path(decision_table, batch_id, "batch"))
+                decision = judge_candidate(now) if now.rival else judge_drift(now)
+            row = decision._replace(evidence=dict(decision.evidence or {}))
+            entry = spark.createDataFrame([row], f"{DECISION_SCHEMA}, {CARRIED_SCHEMA}")
+            entry.coalesce(1).write.parquet(new_version_path(decision_table, batch_id, "batch"))
 
         # The switch follows the log entry, so that a replay completes it and never decides twice.
         if decision.next_model not in (decision.model, name_in_use(spark, registry)):

@@ -1,7 +1,8 @@
 """Watch the feed as it arrives: its health, its words, and how the live model fares on it.
 
-None of these jobs uses a watermark, so a message counts however late it is. After every batch each
-one writes its small result whole, as a new table version that can be read while the stream runs.
+None of these jobs uses a watermark, so a message counts however late it is. Every batch adds a
+table version that can be read while the stream runs. Hours and windows, of which there are ever
+more, are upserted, so a batch writes only those that it has changed.
 """
 
 from collections.abc import Mapping
@@ -10,24 +11,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.functions.logistic import COUNTS, confusion_counts, f1_score
+from casesift.functions.logistic import COUNTS, confusion_counts, f1_score, predict
 from casesift.functions.text import line_status, utc_day
-from casesift.operators.features import (
-    DICTIONARY_SIZE,
-    encode_words,
-    explode_words,
-    parse_corpus,
-    rank_words,
-)
-from casesift.operators.scoring import score_texts
+from casesift.operators.features import DICTIONARY_SIZE, explode_words, parse_corpus, rank_words
 from casesift.sources.models import load_model
-from casesift.sources.storage import latest_version, new_version_path, scratch_folder
+from casesift.sources.storage import (
+    latest_version,
+    new_version_path,
+    read_upserted,
+    scratch_folder,
+    upsert,
+)
 from casesift.streaming.feed import (
     FEED_FILES,
     FEED_OPTIONS,
     FEED_SCHEMA,
     UNTIL_CAUGHT_UP,
     first_deliveries,
+    first_encoded_deliveries,
 )
 
 LATE_AFTER = timedelta(hours=1)
@@ -55,7 +56,7 @@ def stream_ingest_health(
     table = f"{output_dir}/hours"
 
     def publish(hours: DataFrame, batch_id: int) -> None:
-        hours.repartition(1).write.parquet(new_version_path(table, batch_id))
+        upsert(hours, table, batch_id, "hour_start", ["n_deliveries"])
 
     feed = spark.readStream.schema(FEED_SCHEMA).options(**FEED_OPTIONS)
     deliveries = feed.parquet(f"{data_dir}/{FEED_FILES}").select(
@@ -76,7 +77,7 @@ def stream_ingest_health(
             F.count_if(F.col("received_at") > F.col("published_at") + LATE_AFTER).alias("n_late"),
             F.count_if(is_message & F.col("published_at").isNull()).alias("n_undated"),
         )
-        .writeStream.outputMode("complete")
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
@@ -84,9 +85,7 @@ def stream_ingest_health(
         .awaitTermination()
     )
 
-    if latest := latest_version(spark, table):
-        return spark.read.schema(HEALTH_SCHEMA).parquet(latest.path)
-    return spark.createDataFrame([], HEALTH_SCHEMA)
+    return read_upserted(spark, table, HEALTH_SCHEMA)
 
 
 def stream_dictionary(
@@ -147,11 +146,7 @@ def stream_daily_confusion(
     model = load_model(spark, f"{data_dir}/live_model.parquet")
 
     def add_batch(messages: DataFrame, batch_id: int) -> None:
-        counts = (
-            score_texts(messages, model, ["message_id", "label", "published_day"])
-            .groupBy("published_day")
-            .agg(*confusion_counts(F.col("prediction")))
-        )
+        counts = messages.groupBy("published_day").agg(*confusion_counts(predict(F.col("margin"))))
         if previous := latest_version(spark, table, before=batch_id):
             stored = spark.read.schema(CONFUSION_SCHEMA).parquet(previous.path)
             counts = counts.unionByName(stored.drop("f1"))
@@ -169,7 +164,8 @@ def stream_daily_confusion(
         .select("message_id", utc_day(F.col("published_at")).alias("published_day"), "line_text")
     )
     (
-        parse_corpus(first_deliveries(deliveries))
+        first_encoded_deliveries(parse_corpus(deliveries).drop("doc_id"), model, ["margin"])
+        .where(F.col("margin").isNotNull())
         .writeStream.foreachBatch(add_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
@@ -190,20 +186,15 @@ def stream_unknown_word_rate(
 ) -> DataFrame:
     """Track the share of arriving words that the live model lacks, in ``windows``.
 
-    Windows last a day of publication time and start every six hours. Words are counted once, into
-    six-hour panes, and only the few panes are then spread over the windows that overlap them.
+    Windows last a day of publication time and start every six hours. A message's words are counted
+    where it is read, and only the two counts are spread over the windows that hold it.
     """
     output_dir = output_dir or scratch_folder(spark, "unknown-word-rate")
     table = f"{output_dir}/windows"
     model = load_model(spark, f"{data_dir}/live_model.parquet")
 
-    def publish(panes: DataFrame, batch_id: int) -> None:
-        (
-            panes.groupBy(F.window("pane_start", "24 hours", "6 hours").start.alias("window_start"))
-            .agg(*[F.sum(name).alias(name) for name in ("n_messages", "n_tokens", "n_unknown")])
-            .withColumn("unknown_share", F.try_divide("n_unknown", "n_tokens"))
-            .write.parquet(new_version_path(table, batch_id))
-        )
+    def publish(windows: DataFrame, batch_id: int) -> None:
+        upsert(windows, table, batch_id, "window_start", ["n_messages"])
 
     feed = spark.readStream.schema(FEED_SCHEMA).options(**FEED_OPTIONS)
     deliveries = (
@@ -211,15 +202,17 @@ def stream_unknown_word_rate(
         .where(F.col("published_at").isNotNull())
         .select("message_id", "published_at", "line_text")
     )
+    texts = parse_corpus(deliveries).drop("doc_id", "label")
     (
-        encode_words(parse_corpus(first_deliveries(deliveries)), model, keep_unknown=True)
-        .groupBy(F.window("published_at", "6 hours").start.alias("pane_start"))
+        first_encoded_deliveries(texts, model, ["n_tokens", "n_known"])
+        .groupBy(F.window("published_at", "24 hours", "6 hours").start.alias("window_start"))
         .agg(
-            F.count_if(F.col("word").isNull()).alias("n_messages"),
-            F.count("word").alias("n_tokens"),
-            (F.count("word") - F.count("pos")).alias("n_unknown"),
+            F.count("*").alias("n_messages"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum(F.col("n_tokens") - F.col("n_known")).alias("n_unknown"),
         )
-        .writeStream.outputMode("complete")
+        .withColumn("unknown_share", F.try_divide("n_unknown", "n_tokens"))
+        .writeStream.outputMode("update")
         .foreachBatch(publish)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
@@ -227,6 +220,4 @@ def stream_unknown_word_rate(
         .awaitTermination()
     )
 
-    if latest := latest_version(spark, table):
-        return spark.read.schema(UNKNOWN_RATE_SCHEMA).parquet(latest.path)
-    return spark.createDataFrame([], UNKNOWN_RATE_SCHEMA)
+    return read_upserted(spark, table, UNKNOWN_RATE_SCHEMA)

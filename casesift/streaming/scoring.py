@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casesift.functions.logistic import predict, sigmoid
 from casesift.functions.text import document_fields, line_status
-from casesift.operators.features import encode_words, parse_corpus
+from casesift.operators.features import parse_corpus
 from casesift.operators.scoring import score_features, score_texts
 from casesift.sources.models import load_model, name_in_use, registered_models
 from casesift.sources.storage import (
-    current_paths,
     latest_version,
     list_versions,
     new_version_path,
-    newest_rows,
+    read_upserted,
     scratch_folder,
     upsert,
 )
@@ -25,6 +25,7 @@ from casesift.streaming.feed import (
     FEED_SCHEMA,
     UNTIL_CAUGHT_UP,
     first_deliveries,
+    first_encoded_deliveries,
 )
 
 SCORES = "margin double, probability double, prediction int"
@@ -47,33 +48,34 @@ def stream_classify_messages(
     output_dir = output_dir or scratch_folder(spark, "classified-messages")
     prediction_table, quarantine_table = f"{output_dir}/predictions", f"{output_dir}/quarantine"
     model = load_model(spark, f"{data_dir}/live_model.parquet")
-    is_parsed = F.col("status") == "parsed"
+    is_parsed, margin = F.col("status") == "parsed", F.col("margin")
 
     def classify(messages: DataFrame, batch_id: int) -> None:
-        keys = ["message_id", "doc_id", "published_at", "status"]
-        scores = score_texts(messages, model, keys, keep_empty=True).persist()
+        messages.persist()
         (
-            scores.where(F.col("n_features") > 0)
-            .drop("status", "n_features")
+            messages.where(margin.isNotNull())
+            .withColumns({"probability": sigmoid(margin), "prediction": predict(margin)})
+            .drop("status")
             .write.parquet(new_version_path(prediction_table, batch_id, "batch"))
         )
         reason = F.when(is_parsed, "no model word").otherwise(F.col("status"))
         (
-            scores.where(F.col("n_features") == 0)
+            messages.where(margin.isNull())
             .select("message_id", "doc_id", "published_at", reason.alias("reason"))
             .write.parquet(new_version_path(quarantine_table, batch_id, "batch"))
         )
-        scores.unpersist()
+        messages.unpersist()
 
     feed = spark.readStream.schema(FEED_SCHEMA).options(**FEED_OPTIONS)
     deliveries = feed.parquet(f"{data_dir}/{FEED_FILES}")
     fields = document_fields(F.col("line_text"))
-    (
-        first_deliveries(deliveries.select("message_id", "published_at", "line_text"))
-        .withColumn("status", line_status(F.col("line_text")))
+    texts = (
+        deliveries.withColumn("status", line_status(F.col("line_text")))
         .withColumns({name: F.when(is_parsed, fields[name]) for name in ("doc_id", "text")})
-        .drop("line_text")
-        .fillna({"text": ""})
+        .select("message_id", "doc_id", "published_at", "status", "text")
+    )
+    (
+        first_encoded_deliveries(texts, model, ["margin"])
         .writeStream.foreachBatch(classify)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(**trigger)
@@ -93,25 +95,33 @@ def stream_document_scores(
 ) -> DataFrame:
     """Keep each document's score current while further messages merge into it.
 
-    The stream's state is each document's set of model positions, which cannot outgrow the model,
-    so a restart has to use the same model. Only the documents that a batch touches are scored
-    again and upserted into ``<output_dir>/scores``.
+    The stream's state is each document's set of model positions, which cannot outgrow the model.
+    Only the documents that a batch touches are scored again and upserted into
+    ``<output_dir>/scores``. State and scores mean nothing under another model, so the first run
+    keeps a copy of it in ``<output_dir>/model``, and a restart with any other is refused.
     """
     output_dir = output_dir or scratch_folder(spark, "document-scores")
     table = f"{output_dir}/scores"
     model = load_model(spark, f"{data_dir}/live_model.parquet")
+    if first_run := latest_version(spark, f"{output_dir}/model"):
+        original = load_model(spark, first_run.path)
+        if not model.exceptAll(original).union(original.exceptAll(model)).isEmpty():
+            raise ValueError(f"{output_dir} was begun with another model; choose a new folder")
+    else:
+        model.write.parquet(new_version_path(f"{output_dir}/model"))
 
     def rescore(changed_documents: DataFrame, batch_id: int) -> None:
         upsert(score_features(changed_documents, model), table, batch_id, "doc_id", ["n_messages"])
 
     feed = spark.readStream.schema(FEED_SCHEMA).options(**FEED_OPTIONS)
     deliveries = feed.parquet(f"{data_dir}/{FEED_FILES}")
-    messages = parse_corpus(first_deliveries(deliveries.select("message_id", "line_text")))
+    texts = parse_corpus(deliveries).select("message_id", "doc_id", "text")
     (
-        encode_words(messages, model, keep_unknown=True)
+        first_encoded_deliveries(texts, model, ["indices"])
+        .select("doc_id", F.posexplode_outer("indices").alias("place", "pos"))
         .groupBy("doc_id")
         .agg(
-            F.count_if(F.col("word").isNull()).alias("n_messages"),
+            F.count_if(F.zeroifnull("place") == 0).alias("n_messages"),
             F.sort_array(F.collect_set("pos")).alias("indices"),
         )
         .writeStream.outputMode("update")
@@ -122,9 +132,7 @@ def stream_document_scores(
         .awaitTermination()
     )
 
-    paths = current_paths(spark, table)
-    stored = spark.read.schema(DOCUMENT_SCORES_SCHEMA).parquet(*paths)
-    return newest_rows(stored, "doc_id", ["n_messages"]).where(F.col("n_features") > 0)
+    return read_upserted(spark, table, DOCUMENT_SCORES_SCHEMA).where(F.col("n_features") > 0)
 
 
 def start_registry_scoring(

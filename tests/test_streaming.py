@@ -141,6 +141,32 @@ def test_online_training_survives_days_split_over_batches(spark, feed, stop_befo
     assert load_model(spark, saves[0].path).count() == len(weights)
 
 
+def test_online_training_redoes_the_days_after_a_late_message(spark, feed, stop_before_commit):
+    def run():
+        return learning.stream_online_training(spark, feed.data_dir, feed.output_dir)
+
+    in_order = sorted(feed.rows, key=lambda row: row[3])
+    feed.deliver(in_order[150::2])
+    run()
+    feed.deliver(in_order[:150:2])
+    stop_before_commit(run)
+    feed.deliver(in_order[101::2])
+    model = by_position(run())
+
+    weights, n_examples = daily_steps(feed.data_dir)
+    assert_allclose(model["weight"], weights, atol=1e-10)
+    assert model["n_examples"].tolist() == n_examples.tolist()
+
+
+def test_document_scores_refuse_a_restart_with_another_model(spark, tmp_path):
+    feed = Feed(tmp_path, {"live_model": [("court", 0, 4.0), ("car", 1, -4.0)]})
+    feed.deliver(messages(0, [("1", "court")]))
+    scoring.stream_document_scores(spark, feed.data_dir, feed.output_dir)
+    tables.write_tables(feed.data_dir, {"live_model": [("car", 0, -4.0), ("court", 1, 4.0)]})
+    with pytest.raises(ValueError, match="another model"):
+        scoring.stream_document_scores(spark, feed.data_dir, feed.output_dir)
+
+
 def messages(first_id, texts_by_id, day=0):
     received = tables.FEED_START + timedelta(days=day)
     return [
@@ -189,41 +215,92 @@ def texts(prefix, count, case_text, other_text):
     ]
 
 
-@pytest.mark.parametrize(
-    ("last_texts", "last_action", "last_model"),
-    [
-        (("tribunal", "car"), "confirm", "retrained-1"),
-        (("court", "tribunal"), "roll back", "live"),
-    ],
-)
-def test_drift_leads_to_retraining_and_a_probation(
-    spark, tmp_path, stop_before_commit, last_texts, last_action, last_model
-):
-    old, new = ("court", "car"), ("tribunal", "car")
+OLD, NEW = ("court", "car"), ("tribunal", "car")
+
+
+def drifting_feed(spark, folder, n_new_test_documents=10):
+    """A feed whose live model knows only the old word for a case."""
     corpora = {
-        "train_lines": texts("t", 60, *old),
-        "test_lines": texts("u", 90, *old) + texts("v", 10, *new),
+        "train_lines": texts("t", 200, *OLD),
+        "test_lines": texts("u", 90, *OLD) + texts("v", n_new_test_documents, *NEW),
     }
     contents = {
         name: [(n, None, tables.line(*document)) for n, document in enumerate(documents)]
         for name, documents in corpora.items()
     }
     live = [("the", 0, -2.0), ("court", 1, 4.0), ("car", 2, -1.0), ("and", 3, 0.0)]
-    feed = Feed(tmp_path, contents | {"live_model": live})
+    feed = Feed(folder, contents | {"live_model": live})
     publish_model(spark, f"{feed.data_dir}/live_model.parquet", feed.registry, "live")
+    return feed
+
+
+def catch_up(spark, feed):
+    arguments = (spark, feed.path, feed.data_dir, feed.registry, feed.output_dir)
+    with ThreadPoolExecutor(max_workers=1) as background:
+        learning.start_adaptive_scoring(*arguments, background=background).awaitTermination()
+
+
+def decisions_on(spark, feed, batches):
+    """Deliver the batches one by one to a running stream, and let each retraining finish."""
+    arguments = (spark, feed.path, feed.data_dir, feed.registry, feed.output_dir, KEEP_RUNNING)
+    Path(feed.path).mkdir(exist_ok=True)
+    with ThreadPoolExecutor(max_workers=1) as background:
+        stream = learning.start_adaptive_scoring(*arguments, background)
+        try:
+            for documents in batches:
+                feed.deliver(messages(100 * feed.files, documents))
+                stream.processAllAvailable()
+                background.submit(lambda: None).result()
+        finally:
+            stream.stop()
+    return feed.read(spark, "decisions").orderBy("batch_id").collect()
+
+
+def test_evidence_of_small_batches_adds_up_across_restarts(spark, tmp_path):
+    feed = drifting_feed(spark, tmp_path)
+    batches = [texts(f"b{number}-", 10, *NEW) for number in range(11)]
+    decisions_on(spark, feed, batches[:3])
+    decisions = decisions_on(spark, feed, batches[3:])
+    actions = ["keep"] * 4 + ["retrain", "promote"] + ["probation"] * 4 + ["confirm"]
+    assert [row.action for row in decisions] == actions
+    assert [row.n_judged for row in decisions] == [10, 20, 30, 40, 50, 10, 10, 20, 30, 40, 50]
+
+
+def test_failure_and_rejection_are_logged_and_slow_the_next_attempt(spark, tmp_path, monkeypatch):
+    def break_off(*corpora):
+        raise ConnectionError("made-up outage")
+
+    # The live model makes no mistake on this test corpus, so no candidate can beat it.
+    feed = drifting_feed(spark, tmp_path, n_new_test_documents=0)
+    batches = [texts(f"b{n}-", size, *NEW) for n, size in enumerate([50, 30, 30, 40, 60, 60])]
+    with monkeypatch.context() as patch:
+        patch.setattr(learning, "train_candidate", break_off)
+        decisions_on(spark, feed, batches[:1])
+    decisions = decisions_on(spark, feed, batches[1:])
+    actions = ["retrain", "fail", "keep", "retrain", "reject", "keep"]
+    assert [row.action for row in decisions] == actions
+    assert "made-up outage" in decisions[1].error
+    assert name_in_use(spark, feed.registry) == "live"
 
-    def catch_up():
-        arguments = (spark, feed.path, feed.data_dir, feed.registry, feed.output_dir)
-        with ThreadPoolExecutor(max_workers=1) as background:
-            learning.start_adaptive_scoring(*arguments, background=background).awaitTermination()
 
-    days = [texts("a", 54, *old) + texts("z", 6, *new), texts("b", 60, *new), texts("c", 60, *new)]
-    days += [texts("d", 4, *new), texts("e", 60, *last_texts)]
+@pytest.mark.parametrize(
+    ("last_texts", "last_action", "last_model"),
+    [
+        (("tribunal", "car"), "confirm", "retrained-1"),
+        (("court", "tribunal"), "roll back", "live"),
+    ],
+)
+def test_drift_leads_to_retraining_and_a_probation(
+    spark, tmp_path, stop_before_commit, last_texts, last_action, last_model
+):
+    feed = drifting_feed(spark, tmp_path)
+    days = [texts("a", 54, *OLD) + texts("z", 6, *NEW), texts("b", 60, *NEW), texts("c", 60, *NEW)]
+    days += [texts("d", 4, *NEW), texts("e", 60, *last_texts)]
     for day, documents in enumerate(days):
         feed.deliver(messages(100 * day, documents, day))
         if day == 2:
-            stop_before_commit(catch_up)
-        catch_up()
+            stop_before_commit(lambda: catch_up(spark, feed))
+        catch_up(spark, feed)
 
     decisions = feed.read(spark, "decisions").orderBy("batch_id").collect()
     assert [(row.model, row.action) for row in decisions] == [
