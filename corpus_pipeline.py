@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from casesift.llm.boilerplate import remove_boilerplate
 from casesift.llm.decontamination import find_contamination
 from casesift.llm.near_duplicates import near_duplicate_classes
-from casesift.llm.tokens import decode_ids, encode_texts
+from casesift.llm.tokens import encode_texts
 from casesift.llm.toxicity import HELD_OUT_FOLD, N_FOLDS, fit_toxicity, score_toxicity
+from casesift.operators.lookups import split_by_key
 from casesift.sources.storage import refuse_existing, scratch_folder
 
 
@@ -66,28 +67,28 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         F.isnull("doc_id").alias("no_id"), "doc_id", F.unhex(F.md5("text")).alias("checksum")
     )
     classes = near_duplicate_classes(docs.select(identity.alias("doc_id"), "text"))
-    copies = classes.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return (
-        docs.select(identity.alias("doc_id"), F.struct("*").alias("doc"))
-        .dropDuplicates(["doc_id"])
-        .join(copies, "doc_id", "left_anti")
-        .select("doc.*")
-    )
+    is_copy = (F.col("doc_id") != F.col("component_id")).alias("is_copy")
+    fates = classes.groupBy("doc_id", is_copy).count()
+    affected = fates.where(F.col("is_copy") | (F.col("count") > 1)).checkpoint()
+
+    # Only the texts that may have to go are shuffled.
+    rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("doc"))
+    clear, suspect = split_by_key(rows, affected.select("doc_id"))
+    copies = affected.where(F.col("is_copy"))
+    spared = suspect.dropDuplicates(["doc_id"]).join(copies, "doc_id", "left_anti")
+    return clear.unionByName(spared).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a verbatim or edited copy of a benchmark item.
 
-    Each row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    A row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text")).alias("doc_id")
-    found = find_contamination(docs.select(identity, "text"), items).select("doc_id")
-    return (
-        docs.select(identity, F.struct("*").alias("doc"))
-        .join(found, "doc_id", "left_anti")
-        .select("doc.*")
-    )
+    found = find_contamination(docs.select(identity, "text"), items).select("doc_id").checkpoint()
+    clear, suspect = split_by_key(docs.select(identity, F.struct("*").alias("doc")), found)
+    return clear.unionByName(suspect.join(found, "doc_id", "left_anti")).select("doc.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,10 +98,10 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     texts have no tokens. An input column with one of the three new names is replaced.
     """
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
-    others = docs.drop("text", "token_ids", "n_tokens", "round_trip").columns
-    packed = docs.select(F.struct(*others).alias("doc"), "text")
+    others = F.struct("*").dropFields("text", "token_ids", "n_tokens", "round_trip")
+    packed = docs.select(others.alias("doc"), "text")
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return decode_ids(encode_texts(packed, ranks), ranks).select(
+    return encode_texts(packed, ranks, round_trip=True).select(
         "doc.*",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
