@@ -1,14 +1,12 @@
 """Byte-pair encoding with a published vocabulary: token counts, token ids, and back to bytes.
 
 All three operators map rows where they are read and shuffle nothing. The vocabulary file is read
-on the driver and broadcast; its size is fixed and checked. Each task remembers a bounded number of
-words that it has already merged.
+on the driver and broadcast; its size is fixed and checked.
 """
 
 import base64
 import json
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -23,17 +21,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casesift.llm.words import in_slices
+from casesift.llm.words import cut_bytes, in_slices, text_bytes
 
 # The pattern whose matches the byte-level vocabularies encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes with which a white-space character can begin in UTF-8.
+BEGINS_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0xE3])
+
 CONTEXT_TOKENS = 2048
 MAX_VOCABULARY = 1_000_000
+NO_MERGE = MAX_VOCABULARY
+
+# What bounds a task's memory: the words whose count it remembers, and the bytes it encodes at once.
 CACHED_WORDS = 1 << 18
+ENCODED_AT_ONCE = 4 << 20
 
 # The leaves of the encoding tree and of the decoding tree.
-LEAF_BYTES = 4
+LEAF_BYTES = 8
 LEAF_TOKENS = 512
 
 # Options of a tokenizer file that change the count and are not implemented.
@@ -153,113 +158,195 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-def encode_flat(data: bytes, pair_ranks: dict[tuple, int]) -> Tokens:
-    """Encode a leaf or a window in one piece, starting from its single bytes."""
-    symbols = [data[place : place + 1] for place in range(len(data))]
-    merge_pairs(symbols, pair_ranks)
-    return tuple(filter(None, symbols))
-
-
 class TreeEncoder:
-    """Encodes bytes by halves. Encodings form a monoid under ``join``, with () as its identity."""
+    """Encodes many words at once, each by a binary tree over its bytes.
 
-    def __init__(self, pair_ranks: dict[tuple, int]):
-        self.encode_window = lru_cache(CACHED_WORDS // 2)(lambda d: encode_flat(d, pair_ranks))
-
-    def encode(self, data: bytes) -> Tokens:
-        if len(data) <= LEAF_BYTES:
-            return self.encode_window(data)
-        # Tokens for runs of one byte double in length, so a seam at a power of two seldom moves.
-        seam = 1 << ((len(data) - 1).bit_length() - 1)
-        return self.join(self.encode(data[:seam]), self.encode(data[seam:]))
+    Encodings form a monoid: that of two neighbouring stretches is the ``join`` of theirs. So the
+    leaves are encoded on their own, and then halves are joined level by level up to whole words.
+    The state is one array, ``tokens``, with a token's id at its first byte and -1 at the others.
+    """
 
-    def join(self, left: Tokens, right: Tokens) -> Tokens:
-        """The encoding of two neighbouring stretches of bytes, from the encoding of each.
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.spellings, self.ids = pa.array(ranks.keys()), pa.array(ranks.values())
+        self.pair_ranks = {
+            (token[:cut], token[cut:]): rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        keyed = [(ranks[a] << 32 | ranks[b], rank) for (a, b), rank in self.pair_ranks.items()]
+        self.pair_keys, self.merged_ids = np.array([*sorted(keyed), (1 << 62, NO_MERGE)]).T.copy()
+        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each word. A word that is itself a token stands for that token."""
+        data, offsets = text_bytes(words)
+        lengths = np.diff(offsets)
+        # The extra place marks the end of the last token.
+        tokens = np.zeros(len(data) + 1, np.int64)
+        in_word = ranges(np.zeros_like(lengths), lengths)
+        leaves = np.flatnonzero(in_word % LEAF_BYTES == 0)
+        in_word, word_ends = in_word[leaves], offsets[np.searchsorted(offsets, leaves, "right")]
+        self.encode_windows(data, tokens, leaves, np.minimum(leaves + LEAF_BYTES, word_ends))
+
+        half = LEAF_BYTES
+        while half < lengths.max(initial=0):
+            is_seam = in_word % (2 * half) == half
+            seams = leaves[is_seam]
+            ends = np.minimum(seams + half, word_ends[is_seam])
+            self.join(data, tokens, seams - half, seams, ends)
+            half *= 2
+
+        whole = self.ids.take(pc.index_in(words, self.spellings)).fill_null(-1).to_numpy()
+        tokens[:-1][np.repeat(whole >= 0, lengths)] = -1
+        tokens[offsets[:-1][whole >= 0]] = whole[whole >= 0]
+        starts = np.flatnonzero(tokens[:-1] >= 0)
+        return pa.ListArray.from_arrays(np.searchsorted(starts, offsets), np.int32(tokens[starts]))
+
+    def join(self, data, tokens, begins, seams, ends) -> None:
+        """Join the halves on either side of each seam, by re-encoding a window that grows.
 
         A sequence of tokens is the encoding of its bytes exactly if each two neighbours are the
         encoding of theirs: the first merge across a boundary would also happen with those two
-        alone. So once a window around the seam begins and ends with the tokens it had before, all
-        pairs inside and outside it are known to hold, and no token further out can change.
+        alone. So once a window begins and ends with the tokens it had before, every pair inside
+        and outside it is known to hold, and no token further out can change.
         """
-        n_left = n_right = 1
-        while left and right:
-            window = self.encode_window(b"".join(left[-n_left:] + right[:n_right]))
-            left_holds = n_left >= len(left) or window[0] == left[-n_left]
-            right_holds = n_right >= len(right) or window[-1] == right[n_right - 1]
-            if left_holds and right_holds:
-                return left[:-n_left] + window + right[n_right:]
-            n_left *= 1 if left_holds else 2
-            n_right *= 1 if right_holds else 2
-        return left + right
+        reach = np.ones_like(seams)
+        while len(seams):
+            bounds = np.flatnonzero(tokens >= 0)
+            first = bounds[np.searchsorted(bounds, np.maximum(seams - reach, begins), "right") - 1]
+            after = np.searchsorted(bounds, np.minimum(seams + reach, ends))
+            last, stop = bounds[after - 1], bounds[after]
+            first_token, last_token = tokens[first], tokens[last]
+            self.encode_windows(data, tokens, first, stop)
+            moved = (first > begins) & (tokens[first] != first_token)
+            moved |= (stop < ends) & (tokens[last] != last_token)
+            begins, seams, ends, reach = (a[moved] for a in (begins, seams, ends, stop - first))
+
+    def encode_windows(self, data, tokens, starts, stops) -> None:
+        """Encode stretches of bytes from scratch. In each step, each one merges its lowest pair."""
+        places, lengths = ranges(starts, stops), stops - starts
+        # The steps take quadratic time, so the huge windows of a run of one letter use the heap.
+        if np.square(lengths).sum() > 256 * lengths.sum():
+            for start, stop in zip(starts, stops):
+                symbols = [bytes([byte]) for byte in data[start:stop].tolist()]
+                merge_pairs(symbols, self.pair_ranks)
+                tokens[start:stop] = [self.ranks.get(symbol, -1) for symbol in symbols]
+            return
+
+        tokens[places] = self.byte_ids[data[places]]
+        # The rank of each symbol's pair with the next one; -1 where it has to be looked up.
+        ranks = np.full(len(places), -1)
+        while len(places):
+            ends = np.cumsum(lengths)
+            ranks[ends - 1] = NO_MERGE
+            stale = np.flatnonzero(ranks < 0)
+            keys = tokens[places[stale]] << 32 | tokens[places[stale + 1]]
+            found = np.searchsorted(self.pair_keys, keys)
+            ranks[stale] = np.where(self.pair_keys[found] == keys, self.merged_ids[found], NO_MERGE)
+
+            lowest = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), ends - lengths)
+            merges = lowest >> 32 < NO_MERGE
+            left = lowest[merges] & 0xFFFFFFFF
+            tokens[places[left]], tokens[places[left + 1]] = ranks[left], -1
+            ranks[left] = ranks[left - 1] = -1
+            goes_on = np.repeat(merges, lengths)
+            goes_on[left + 1] = False
+            places, ranks, lengths = places[goes_on], ranks[goes_on], lengths[merges] - 1
+
+
+def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its stop, in one array."""
+    lengths = stops - starts
+    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+
+def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into chunks at the space before each word, where a match is sure to begin.
+
+    Also returns the offsets of the texts among the chunks.
+    """
+    data, offsets = text_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[: max(len(data) - 1, 0)] = (data[:-1] == ord(" ")) & ~BEGINS_SPACE[data[1:]]
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
+
+
+def encode_batch(texts: pa.Array, encoder: TreeEncoder) -> pa.ListArray:
+    """The token ids of each text.
+
+    No token spans two matches of ``SPLIT_PATTERN``, so from matches upwards the tree joins by plain
+    concatenation. Only distinct chunks are matched, and only distinct matches are encoded.
+    """
+    chunks, offsets = cut_before_words(texts)
+    chunks = chunks.dictionary_encode()
+    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
+    matches = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct), pa.list_(pa.string()))
+    words = matches.flatten().dictionary_encode()
+    ids = encoder.encode(words.dictionary).take(words.indices)
+    ids = pa.ListArray.from_arrays(ids.offsets.take(matches.offsets), ids.values)
+    ids = ids.take(chunks.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(offsets), ids.values)
+
+
+def decode_batch(lists: pa.ListArray, ranks: dict[bytes, int]) -> pa.BinaryArray:
+    """The bytes of each list of ids, concatenated up a tree; null if an id is not in ``ranks``."""
+    # The place after the last id stays None and stands for every unknown id.
+    unknown = max(ranks.values()) + 1
+    spellings = np.full(unknown + 1, None)
+    spellings[list(ranks.values())] = np.array(list(ranks), object)
+
+    def decode(ids: np.ndarray) -> bytes | None:
+        if len(ids) <= LEAF_TOKENS:
+            leaf = spellings[ids].tolist()
+            return b"".join(leaf) if all(leaf) else None
+        left, right = decode(ids[: len(ids) // 2]), decode(ids[len(ids) // 2 :])
+        return left + right if left and right else None
+
+    all_ids = lists.flatten().fill_null(unknown).to_numpy().clip(-1, unknown)
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    texts = [decode(all_ids[begin:end]) for begin, end in pairwise([0, *ends])]
+    return pa.array(texts, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
 
 def encode_texts(
-    docs: DataFrame, ranks_path: str, column: str = "text", pattern: str = SPLIT_PATTERN
+    docs: DataFrame, ranks_path: str, column: str = "text", round_trip: bool = False
 ) -> DataFrame:
     """Add ``token_ids``: the byte-level BPE encoding of each text, without special tokens.
 
-    No token spans two matches of ``pattern``, so there the tree joins by plain concatenation. A
-    match that is itself a token stands for that token, and any other is reduced by halves. Null
-    and empty texts give an empty list, and a text or word of any length is encoded whole.
+    With ``round_trip`` the same task also decodes the ids again, into ``decoded``. Null and empty
+    texts give an empty list, and a text or word of any length is encoded whole.
     """
-    ranks = read_ranks(ranks_path)
-    pair_ranks = {
-        (token[:cut], token[cut:]): rank
-        for token, rank in ranks.items()
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    }
-    vocabulary = docs.sparkSession.sparkContext.broadcast((ranks, pair_ranks))
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        id_of, merges = vocabulary.value
-        encoder, split = TreeEncoder(merges), regex.compile(pattern).findall
-
-        @lru_cache(CACHED_WORDS)
-        def packed_ids(match: str) -> bytes:
-            data = match.encode()
-            tokens = (data,) if data in id_of else encoder.encode(data)
-            return array("i", [id_of[token] for token in tokens]).tobytes()
+    encoder = TreeEncoder(read_ranks(ranks_path))
 
-        for texts in in_slices(batches):
-            packed = [b"".join(map(packed_ids, split(text or ""))) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            yield pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_slices(batches, ENCODED_AT_ONCE):
+            ids = encode_batch(texts, encoder)
+            back = decode_batch(ids, encoder.ranks) if round_trip else pa.nulls(len(ids), "binary")
+            yield pa.StructArray.from_arrays([ids, back], ["token_ids", "decoded"])
 
-    return docs.withColumn("token_ids", token_ids(column))
+    encoded = encode(column)
+    names = ["token_ids", "decoded"] if round_trip else ["token_ids"]
+    return docs.withColumns({name: encoded[name] for name in names})
 
 
 def decode_ids(docs: DataFrame, ranks_path: str, column: str = "token_ids") -> DataFrame:
-    """Add ``decoded``: the bytes that a list of token ids stands for, concatenated up a tree.
+    """Add ``decoded``: the bytes that a list of token ids stands for.
 
     The result is binary, since a part of an encoding need not be valid UTF-8. It is empty for an
     empty list, and null for a list that is null or holds a null or an id outside the vocabulary.
     """
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    # The place after the last id stays None and stands for every unknown id.
-    by_id = np.array([tokens.get(rank) for rank in range(max(tokens) + 2)], object)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(by_id)
-
-    def decode(ids: np.ndarray) -> bytes | None:
-        if len(ids) <= LEAF_TOKENS:
-            leaf = vocabulary.value[ids].tolist()
-            return b"".join(leaf) if all(leaf) else None
-        left, right = decode(ids[: len(ids) // 2]), decode(ids[len(ids) // 2 :])
-        return left + right if left and right else None
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     @F.arrow_udf("binary")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(vocabulary.value) - 1
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                lists = batch.slice(start, 256)
-                ids = lists.flatten().fill_null(unknown).to_numpy().clip(-1, unknown)
-                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-                texts = [decode(ids[begin:end]) for begin, end in pairwise([0, *ends])]
-                yield pc.if_else(lists.is_valid(), pa.array(texts, pa.binary()), None)
+    def decode(lists: pa.Array) -> pa.Array:
+        return decode_batch(lists, ranks.value)
 
-    return docs.withColumn("decoded", decoded(column))
+    return docs.withColumn("decoded", decode(column))
 
 
 def document_token_counts(
@@ -287,9 +374,8 @@ def document_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    encoded = encode_texts(docs, path).select("doc_id", "token_ids")
     spelt_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
-    return decode_ids(encoded, path).select(
+    return encode_texts(docs, path, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelt_ids, 256).alias("ids_sha256"),

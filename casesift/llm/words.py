@@ -5,7 +5,7 @@ one array of bytes, and words are found and hashed by NumPy operations on the wh
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple, TypeVar
 
 import numpy as np
@@ -49,15 +49,15 @@ class Hashes(NamedTuple):
         return Hashes(self.values[places], np.searchsorted(places, self.offsets))
 
 
-def in_slices(batches: Iterable[Batch]) -> Iterator[Batch]:
+def in_slices(batches: Iterable[Batch], n_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
     """Cut arrays of texts, or batches with a column ``text``, into slices of bounded size.
 
-    No text is cut, so a slice exceeds ``SLICE_BYTES`` by at most the length of one text.
+    No text is cut, so a slice exceeds ``n_bytes`` by at most the length of one text.
     """
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
 

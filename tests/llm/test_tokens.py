@@ -4,15 +4,17 @@ import hashlib
 import json
 import os
 import random
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
-import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from casesift.llm import tokens
+from tests.brute_force import read_rows
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = f"{FOLDER}/byte_bpe_50k.tiktoken"
@@ -63,14 +65,12 @@ def test_ids_equal_the_library_and_decode_to_the_text(odd_docs, name):
     library = library_encoding(path)
     rows = tokens.decode_ids(tokens.encode_texts(odd_docs, path), path).collect()
     assert [row.text for row in rows] == ODD_TEXTS
-    assert [row.token_ids == library.encode_ordinary(row.text or "") for row in rows] == [
-        True
-    ] * len(rows)
+    assert all(row.token_ids == library.encode_ordinary(row.text or "") for row in rows)
     assert all(row.decoded == (row.text or "").encode() for row in rows)
 
 
 def test_jobs_equal_the_libraries_on_the_sample(spark, sample_dir):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()}
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
     counter, encoder = Tokenizer.from_file(f"{FOLDER}/word_bpe_49k.json"), library_encoding(RANKS)
     counts, round_trips = [], []
     for doc_id, text in texts.items():
@@ -90,10 +90,12 @@ def test_bad_ids_decode_to_null(spark):
     assert decoded == [None, b"", None, None, None, None, b"ab", b"\xc3"]
 
 
-def test_empty_table(spark):
-    docs = spark.createDataFrame([], "text string").coalesce(1)
+@pytest.mark.parametrize("texts", [[], [None, ""]], ids=["no rows", "no bytes"])
+def test_nothing_to_encode(spark, texts):
+    docs = spark.createDataFrame([(text,) for text in texts], "text string").coalesce(1)
     counted = tokens.count_tokens(docs, f"{FOLDER}/word_bpe_49k.json")
-    assert tokens.decode_ids(tokens.encode_texts(counted, RANKS), RANKS).collect() == []
+    rows = tokens.decode_ids(tokens.encode_texts(counted, RANKS), RANKS).collect()
+    assert rows == [(text, 0, [], b"") for text in texts]
 
 
 def test_tokenizer_with_other_options_is_refused(spark, tmp_path):
@@ -104,27 +106,22 @@ def test_tokenizer_with_other_options_is_refused(spark, tmp_path):
         tokens.count_tokens(spark.createDataFrame([], "text string"), str(tmp_path / "other.json"))
 
 
-def merge_by_rescanning(data, ranks):
-    parts = regex.findall(b".", data)
-    while pairs := [
-        (ranks[a + b], place) for place, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks
-    ]:
-        place = min(pairs)[1]
+def merge_by_rescanning(word, ranks):
+    parts = [word] if word in ranks else [bytes([byte]) for byte in word]
+    while hits := [(ranks[a + b], i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        place = min(hits)[1]
         parts[place : place + 2] = [parts[place] + parts[place + 1]]
-    return tuple(parts)
+    return [ranks[part] for part in parts]
 
 
-words = st.text("ab", max_size=40).map(str.encode)
-vocabularies = st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True)
+runs = st.builds(lambda head, unit, n: head + unit * n, *[st.text("ab")] * 2, st.integers(0, 40))
+vocabularies = st.lists(st.text("ab", min_size=2, max_size=6).map(str.encode), unique=True)
 
 
-@given(vocabularies, words, words, words)
-@settings(max_examples=500, deadline=None)
-def test_join_is_associative_and_equals_plain_merging_for_any_ranks(vocabulary, x, y, z):
-    ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    pairs = {(t[:cut], t[cut:]): rank for t, rank in ranks.items() for cut in range(1, len(t))}
-    tree = tokens.TreeEncoder(pairs)
-    a, b, c = map(tree.encode, (x, y, z))
-    expected = merge_by_rescanning(x + y + z, ranks)
-    assert tree.join(tree.join(a, b), c) == tree.join(a, tree.join(b, c)) == expected
-    assert tree.encode(x + y + z) == expected
+@given(vocabularies, st.lists(runs, max_size=4))
+@settings(max_examples=300, deadline=None)
+def test_tree_equals_plain_merging_for_any_ranks(vocabulary, words):
+    single_bytes = [bytes([byte]) for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(single_bytes + vocabulary)}
+    encoded = tokens.TreeEncoder(ranks).encode(pa.array(words, pa.string()))
+    assert encoded.to_pylist() == [merge_by_rescanning(word.encode(), ranks) for word in words]

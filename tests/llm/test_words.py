@@ -54,9 +54,9 @@ def test_words_stems_and_ngrams(texts, n):
     assert distinct.lengths.tolist() == list(map(len, expected))
 
 
-def test_slices_are_bounded_and_keep_every_text_whole(monkeypatch):
-    monkeypatch.setattr(words, "SLICE_BYTES", 10)
+def test_slices_are_bounded_and_keep_every_text_whole():
     texts = ["abcd", None, "abcd", "x" * 50, "", *["abcd"] * 9]
-    slices = [part.to_pylist() for part in words.in_slices([pa.array(texts), pa.array([], "str")])]
+    batches = [pa.array(texts), pa.array([], pa.string())]
+    slices = [part.to_pylist() for part in words.in_slices(batches, 10)]
     assert sum(slices, []) == texts
     assert all(sum(len(text or "") for text in part[1:]) < 10 for part in slices)
