@@ -6,7 +6,8 @@ A job's required parameters are positional, and its plain keyword parameters bec
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -49,21 +50,26 @@ JOB_MODULES = (
     learning,
 )
 
-# A job is a function of one of these modules whose first parameter is the Spark session.
-JOBS = [
-    function
-    for module in JOB_MODULES
-    for function in vars(module).values()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-] + [publish_model, put_in_use, read_upserted]
 
+def jobs_in(modules: Sequence[ModuleType]) -> list[Callable]:
+    """A job is a function of one of the modules whose first parameter is the Spark session."""
+    return [
+        function
+        for module in modules
+        for function in vars(module).values()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    ]
 
-def build_parser() -> argparse.ArgumentParser:
+
+JOBS = [*jobs_in(JOB_MODULES), publish_model, put_in_use, read_upserted]
+
+
+def build_parser(jobs: Sequence[Callable] = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="casesift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in JOBS:
+    for job in jobs:
         description = inspect.getdoc(job)
         command = commands.add_parser(
             job.__name__,
@@ -101,8 +107,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable] = JOBS) -> None:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, result_dir = arguments.pop("job"), arguments.pop("result_dir", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("casesift").setLevel(logging.INFO)
