@@ -39,6 +39,19 @@ SLACK = 1e-9
 
 NO_SCORE = np.iinfo(np.int64).min
 
+# What ``nearest_embeddings`` returns, stated for DuckDB by brute force.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER by_score)::INTEGER AS rank, vec_id, score
+FROM scores WINDOW by_score AS (PARTITION BY query_id ORDER BY score DESC, vec_id) QUALIFY rank <= 5
+"""
+
 
 def as_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     """One row per vector; short ones are padded with zeros."""
@@ -140,20 +153,13 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
     )
     queries = queries.groupBy("id").agg(F.min(vector).alias("vector"))
 
-    largest = F.greatest(F.array_max(vector).cast("double"), -F.array_min(vector).cast("double"))
-    n_queries, n_candidates, width, magnitude = (
-        queries.withColumn("is_query", F.lit(True))
-        .union(candidates.withColumn("is_query", F.lit(False)))
-        .agg(
-            F.count_if("is_query"),
-            F.count_if(~F.col("is_query")),
-            F.greatest(F.max(F.size(vector)), F.lit(1)),
-            F.greatest(F.max(largest), F.lit(0.0)),
-        )
-        .first()
-    )
-    if width > MAX_DIMENSIONS or width * magnitude**2 >= 2**62:
-        raise ValueError(f"cannot score {width} dimensions with components up to {magnitude:g}")
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    extent = [F.count("*"), F.zeroifnull(F.max(F.size(vector))), F.zeroifnull(F.max(length))]
+    n_queries, query_width, longest_query = queries.agg(*extent).first()
+    n_candidates, candidate_width, longest = candidates.agg(*extent).first()
+    width = max(query_width, candidate_width, 1)
+    if width > MAX_DIMENSIONS or longest_query * longest * (1 + SLACK) >= 2**63:
+        raise ValueError(f"cannot score {width} dimensions at lengths up to {longest:g}")
     rotation = spark.sparkContext.broadcast(singular_directions(candidates, width))
 
     n_query_blocks = max(math.ceil(n_queries * width / BLOCK_VALUES), 1)

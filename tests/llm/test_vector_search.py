@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.llm import vector_search
-from tests.brute_force import read_rows
+from tests.brute_force import assert_matches_sql, read_rows
 
 
 def by_all_pairs(queries, candidates, k):
@@ -55,6 +55,7 @@ def test_job_equals_all_pairs(spark, sample_dir, tmp_path, table):
     assert [kind for _, kind in result.dtypes] == ["bigint", "int", "bigint", "bigint"]
     queries = [row for row in vectors if row[0] % 50 == 0]
     assert sorted(result.collect()) == by_all_pairs(queries, vectors, 5)
+    assert_matches_sql(result, vector_search.NEAREST_EMBEDDINGS_SQL, folder)
 
 
 def test_many_blocks_and_a_vector_in_a_third_of_the_rows(spark, monkeypatch):
