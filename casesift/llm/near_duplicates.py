@@ -36,11 +36,13 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 
 # Shingles are counted in shards of about this many occurrences.
-SHARD_SHINGLES = 2 << 20
+SHARD_SHINGLES = 1_700_000
 
-# A shingle seen this often would overload its shard. The most frequent of them are broadcast.
+# A shingle seen this often counts as hot. A huge corpus raises the bar, so that few shingles reach
+# the task that picks the hottest for broadcast.
 HOT_OCCURRENCES = 1_000
 MAX_HOT_SHINGLES = 1 << 19
+HOT_SALTS = 1_024
 
 # A shared shingle is renamed to a token that sorts by frequency: its top byte holds the binary
 # logarithm of the number of sets that have it, and the rest its shard and its place in the shard.
@@ -109,12 +111,30 @@ def describe_sets(docs: DataFrame, n_words: int) -> DataFrame:
     return docs.select("doc_id", describe("text").alias("set")).select("doc_id", "set.*")
 
 
+def pack_by_shard(shards: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """One row per shard, with arrays of values and their sets' keys: far cheaper than rows."""
+    order = pc.sort_indices(shards).to_numpy()
+    numbers, counts = np.unique(np.int32(shards), return_counts=True)
+    offsets = np.append(0, np.cumsum(counts))
+    lists = [pa.ListArray.from_arrays(offsets, array[order]) for array in (owners, values)]
+    return pa.record_batch([numbers, *lists], ["shard", "owners", "values"])
+
+
+def distinct_pairs(owners: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a set's key and a value once, in ascending order."""
+    order = np.lexsort((values, owners))
+    owners, values = owners[order], values[order]
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (owners[1:] != owners[:-1]) | (values[1:] != values[:-1])
+    return owners[is_first], values[is_first]
+
+
 def shared_tokens(docs: DataFrame, described: DataFrame, n_words: int) -> DataFrame:
     """Second pass: per ``set_key``, the ``tokens`` of its shingles that are not its own, in order.
 
-    Occurrences travel to the shard of their shingle in arrays, which costs a fraction of a row
-    each. Those of hot shingles need no counting. They pass through shards with negative numbers,
-    chosen by set and input partition, so neither a shingle nor a set of copies can fill a task.
+    Occurrences travel to the shard of their shingle, and the shared ones on to the shard of their
+    set. Those of hot shingles need no counting. They pass through extra shards, chosen by set and
+    salted by input partition, so neither a shingle nor a set of copies can fill a task.
     """
     spark = docs.sparkSession
     total = described.agg(F.sum("size")).first()[0] or 0
@@ -124,7 +144,7 @@ def shared_tokens(docs: DataFrame, described: DataFrame, n_words: int) -> DataFr
         described.select(F.explode("repeats").alias("shingle", "n"))
         .groupBy("shingle")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= HOT_OCCURRENCES)
+        .where(F.col("n") >= max(HOT_OCCURRENCES, total // (64 * MAX_HOT_SHINGLES)))
         .orderBy(F.desc("n"), "shingle")
         .limit(MAX_HOT_SHINGLES)
         .toArrow()
@@ -132,44 +152,49 @@ def shared_tokens(docs: DataFrame, described: DataFrame, n_words: int) -> DataFr
     hot = spark.sparkContext.broadcast(hottest_first["shingle"].to_numpy()[::-1].copy())
 
     def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = TaskContext.get().partitionId()
+        salt, sent = TaskContext.get().partitionId() % HOT_SALTS, np.zeros(0, np.int64)
         for batch in in_slices(batches):
             keys, shingles = shingle_sets(batch["text"], n_words)
+            # A task sends each set once.
+            is_new = look_up(keys, np.append(sent, keys)) == len(sent) + np.arange(len(keys))
+            sent, shingles = np.append(sent, keys[is_new]), shingles.where(is_new[shingles.rows])
             owners, values = keys[shingles.rows], shingles.values
             is_hot = look_up(values, hot.value) >= 0
-            shards = np.where(is_hot, -1 - (owners + salt) % n_shards, values % n_shards)
-            order = pc.sort_indices(shards).to_numpy()
-            numbers, counts = np.unique(shards, return_counts=True)
-            offsets = np.append(0, np.cumsum(counts))
-            lists = [pa.ListArray.from_arrays(offsets, array[order]) for array in (owners, values)]
-            yield pa.record_batch([numbers, *lists], ["shard", "owners", "shingles"])
+            shards = np.where(is_hot, owners + salt, values) % n_shards + is_hot * n_shards
+            yield pack_by_shard(shards, owners, values)
 
     def rename_shared(key: tuple, shard: pa.Table) -> pa.Table:
-        owners, values = (pc.list_flatten(shard[c]).to_numpy() for c in ("owners", "shingles"))
+        owners, values = (pc.list_flatten(shard[c]).to_numpy() for c in ("owners", "values"))
         number, in_order = key[0].as_py(), np.sort(values)
         repeated = np.unique(in_order[1:][in_order[1:] == in_order[:-1]])
-        places = look_up(values, hot.value if number < 0 else repeated)
-        pairs = pa.table({"owner": owners, "place": places}).filter(places >= 0)
-        pairs = pairs.group_by(pairs.column_names, use_threads=False).aggregate([]).sort_by("owner")
-        owners, places = (column.to_numpy().astype(np.int64) for column in pairs.columns)
-        if number < 0:
-            tokens = HOT_LEVEL << LEVEL_SHIFT | places
-        else:
+        places = look_up(values, repeated if number < n_shards else hot.value)
+        owners, places = distinct_pairs(owners[places >= 0], np.int64(places[places >= 0]))
+        if number < n_shards:
             levels = np.log2(np.bincount(places)[places]).astype(np.int64)
             tokens = levels << LEVEL_SHIFT | number << SHARD_SHIFT | places
             owners, tokens = owners[levels > 0], tokens[levels > 0]
+        else:
+            tokens = HOT_LEVEL << LEVEL_SHIFT | places
+        return pa.table(pack_by_shard(owners % n_shards, owners, tokens))
+
+    def assemble_sets(shard: pa.Table) -> pa.Table:
+        owners, tokens = (pc.list_flatten(shard[c]).to_numpy() for c in ("owners", "values"))
+        owners, tokens = distinct_pairs(owners, tokens)
         keys, counts = np.unique(owners, return_counts=True)
         lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)), tokens)
         return pa.table({"set_key": keys, "tokens": lists})
 
-    all_tokens = F.array_distinct(F.flatten(F.collect_set("tokens")))
+    # Hashing the numbers of the shards would give some tasks several of them and others none.
+    packed = "shard int, owners array<long>, values array<long>"
     return (
         docs.select("text")
-        .mapInArrow(deal_out, "shard long, owners array<long>, shingles array<long>")
+        .mapInArrow(deal_out, packed)
+        .repartitionById(2 * n_shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(rename_shared, packed)
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(rename_shared, "set_key long, tokens array<long>")
-        .groupBy("set_key")
-        .agg(F.sort_array(all_tokens).alias("tokens"))
+        .applyInArrow(assemble_sets, "set_key long, tokens array<long>")
     )
 
 
