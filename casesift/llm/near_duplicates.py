@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.llm.words import Hashes, count_distinct, hash_ngrams, hash_words, in_slices, look_up
-from casesift.sources.storage import ensure_checkpoint_dir
+from casesift.sources.storage import ensure_checkpoint_dir, scratch_folder
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
@@ -394,9 +394,13 @@ def merge_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
     is left between two different labels. Labels are hashes, so even a long chain loses a steady
     share of its links in every round.
     """
+    spark = links.sparkSession
     ordered = [F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")]
     while True:
-        links = links.where(F.col("high") != F.col("low")).select(ordered).distinct().checkpoint()
+        # A checkpoint would hand on its size estimate, which the joins would cube in every round.
+        path = scratch_folder(spark, "links")
+        links.where(F.col("high") != F.col("low")).select(ordered).distinct().write.parquet(path)
+        links = spark.read.schema("high long, low long").parquet(path)
         if links.isEmpty():
             return rows
         moves = links.groupBy("high").agg(F.min("low")).checkpoint()

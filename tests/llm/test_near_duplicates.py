@@ -106,3 +106,10 @@ def test_large_class_without_an_original_is_joined_before_all_tiles_run(spark, m
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_nothing_to_join(spark, rows):
     assert_equals_all_pairs(spark, rows)
+
+
+def test_long_chain_contracts_to_one_label(spark):
+    steps = spark.range(5_000, numPartitions=2)
+    links = steps.select(F.xxhash64("id").alias("high"), F.xxhash64(F.col("id") + 1).alias("low"))
+    merged = near_duplicates.merge_labels(steps.select(F.xxhash64("id").alias("label")), links)
+    assert [row["count"] for row in merged.groupBy("label").count().collect()] == [5_000]
