@@ -349,8 +349,8 @@ def verify_cell_pairs(
 ) -> DataFrame:
     """Cut the paired cells into blocks and give the links between labels, as ``high`` and ``low``.
 
-    Without ``all_tiles``, each block of the larger cell meets just one block of the other, in the
-    pattern of a shallow tree. That is linear work, and enough to connect a large class.
+    Without ``all_tiles``, each block of the larger cell meets just one block of the other, and
+    those of one cell meet in a shallow tree. That is linear work, yet connects most of a class.
     """
     a, b = F.col("a"), F.col("b")
     tiles = pairs.withColumn("i", F.explode(F.sequence(F.lit(0), a["blocks"] - 1)))
@@ -358,7 +358,8 @@ def verify_cell_pairs(
         last = F.when(a == b, F.col("i")).otherwise(b["blocks"] - 1)
         tiles = tiles.withColumn("j", F.explode(F.sequence(F.lit(0), last)))
     else:
-        tiles = tiles.withColumn("j", F.floor(F.col("i") / 16) % b["blocks"])
+        partner = F.when(a == b, F.floor(F.col("i") / 16)).otherwise(F.col("i") % b["blocks"])
+        tiles = tiles.withColumn("j", partner)
     tiles = tiles.select(F.xxhash64("a.cell", "i").alias("x"), F.xxhash64("b.cell", "j").alias("y"))
 
     cells = pairs.select(F.inline(F.array(a, b))).distinct()
