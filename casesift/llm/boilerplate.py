@@ -9,6 +9,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casesift.operators.lookups import split_by_key
 from casesift.sources.storage import ensure_checkpoint_dir
 
 MIN_SITES = 5
@@ -44,9 +45,9 @@ FROM documents LEFT JOIN stripped USING (doc_id)
 def widespread_lines(
     occurrences: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """The lines on at least ``min_sites`` sites, from rows of ``line_hash``, ``site``, ``doc_id``.
+    """Keep the rows of ``line_hash``, ``site`` and ``doc_id`` whose line is on enough sites.
 
-    Returns ``line_hash``, ``n_sites``, whether that number ``is_exact``, and ``first_doc_id``.
+    Adds the line's ``n_sites``, whether that number ``is_exact``, and its ``first_doc_id``.
     Each task sends one HyperLogLog sketch per line, so a line on every page of the web costs no
     more than a rare one. Only lines too close to the threshold to call are counted exactly, and
     each of those has about ``min_sites`` sites.
@@ -67,15 +68,21 @@ def widespread_lines(
         .withColumn("is_exact", n_sites <= min_sites + doubt)
         .checkpoint()
     )
+    suspects = split_by_key(occurrences, estimates.select("line_hash"))[1].checkpoint()
+    near_threshold = estimates.where(F.col("is_exact"))
     recounted = (
-        occurrences.select("line_hash", "site")
+        split_by_key(suspects, near_threshold.select("line_hash"))[1]
+        .select("line_hash", "site")
         .distinct()
-        .join(estimates.where(F.col("is_exact")), "line_hash")
+        .join(near_threshold, "line_hash")
         .groupBy("line_hash", "first_doc_id", "is_exact")
         .agg(F.count("site").alias("n_sites"))
         .where(n_sites >= min_sites)
     )
-    return estimates.where(~F.col("is_exact")).unionByName(recounted)
+    # The checkpoint hides how the lines were grouped. Only then can adaptive execution split the
+    # partition of a line that is on a large share of all pages.
+    widespread = estimates.where(~F.col("is_exact")).unionByName(recounted).checkpoint()
+    return suspects.join(widespread, "line_hash")
 
 
 def remove_boilerplate(
@@ -114,10 +121,7 @@ def remove_boilerplate(
         .where(content != "")
         .select("row_key", "doc_id", "site", "line_no", F.unhex(F.md5(content)).alias("line_hash"))
     )
-    # Both joins have a checkpoint on their right. That hides how it was grouped, and only then
-    # can adaptive execution split the partition of a line, or a row, that is repeated very often.
-    boilerplate = widespread_lines(occurrences, min_sites, sketch_bits).checkpoint()
-    found = occurrences.join(boilerplate, "line_hash")
+    found = widespread_lines(occurrences, min_sites, sketch_bits)
     if keep_first:
         found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
     cuts = found.groupBy("row_key").agg(F.collect_set("line_no").alias("cuts")).checkpoint()
@@ -130,8 +134,11 @@ def remove_boilerplate(
         .withField("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
         .withField("n_removed", F.coalesce(F.array_size("cuts"), F.lit(0)))
     )
+    # Only the texts that may lose a line are shuffled to meet their cuts.
+    untouched, touched = split_by_key(rows, cuts.select("row_key"))
     return (
-        rows.join(cuts, "row_key", "left")
+        touched.join(cuts, "row_key", "left")
+        .unionByName(untouched, allowMissingColumns=True)
         # As a generator's output the text is split once, and not again for each line that is kept.
         .withColumn("lines", F.explode(F.array(F.split(doc["text"], "\n"))))
         .select(cleaned.alias("doc"))

@@ -53,7 +53,8 @@ def test_exact_counts_settle_what_a_coarse_sketch_cannot(spark):
     occurrences = lines.select(
         "line_hash", F.explode(F.sequence(F.lit(1), "line_hash")).alias("doc_id")
     ).withColumn("site", F.xxhash64("line_hash", "doc_id"))
-    found = boilerplate.widespread_lines(occurrences, min_sites=400, sketch_bits=8).collect()
+    widespread = boilerplate.widespread_lines(occurrences, min_sites=400, sketch_bits=8)
+    found = widespread.select("line_hash", "n_sites", "is_exact").distinct().collect()
     assert sorted(row.line_hash for row in found) == list(range(400, 1000))
     assert all(row.n_sites == row.line_hash for row in found if row.is_exact)
     assert any(row.n_sites != row.line_hash for row in found if not row.is_exact)
