@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from casesift.sources.storage import ensure_checkpoint_dir
 
-# At most four million cells of 64 bits. With a hundred million keys, seven rows in ten still pass.
-BITMAP_BITS = 1 << 28
+# At most a million cells of 64 bits. With 25 million keys, seven rows in ten still pass. Far beyond
+# that the bitmap fills up, and all rows go through the exact join, as they would without it.
+BITMAP_BITS = 1 << 26
 
 
 def split_by_key(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
