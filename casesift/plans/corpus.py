@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from casesift.functions.text import CASE_PREFIX, WORD, document_fields, line_status
 from casesift.operators.features import encode_words, explode_words, make_dictionary, parse_corpus
-from casesift.operators.lookups import distinct_messages
-from casesift.sources.storage import path_exists
+from casesift.operators.lookups import distinct_messages, split_by_key
+from casesift.sources.storage import ensure_checkpoint_dir, path_exists
 
 LANDING_SCHEMA = "value string, corpus string, source_name string"
 LINES_SCHEMA = (
@@ -187,14 +187,17 @@ def merged_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Comparing the features of the merged document with those of its widest line shows whether the
     lines are harmless repeats or different texts that collide on an id.
     """
+    ensure_checkpoint_dir(spark)
     texts = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     repeated_ids = (
         texts.groupBy("doc_id", "label")
         .agg(F.count("*").alias("n_lines"), F.count_distinct("source_name").alias("n_sources"))
         .where(F.col("n_lines") > 1)
+        .checkpoint()
     )
+    _, maybe_repeated = split_by_key(texts, repeated_ids.select("doc_id"))
     widths = (
-        encode_words(texts, F.broadcast(make_dictionary(texts)))
+        encode_words(maybe_repeated, F.broadcast(make_dictionary(texts)))
         .groupBy("doc_id", "line_id")
         .agg(F.collect_set("pos").alias("indices"))
         .select("doc_id", F.size("indices").alias("line_features"), "indices")
