@@ -5,8 +5,6 @@ from pyspark.sql import SparkSession
 
 from tests import tables
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,10 +17,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        # The tests run thousands of tiny queries, whose time goes into compiling and loading code.
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         # Far from UTC and off the full hour, so that a job that used local days would fail.
         .config("spark.sql.session.timeZone", "Australia/Adelaide")
         .getOrCreate()
