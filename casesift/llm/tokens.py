@@ -33,8 +33,8 @@ CONTEXT_TOKENS = 2048
 MAX_VOCABULARY = 1_000_000
 NO_MERGE = MAX_VOCABULARY
 
-# What bounds a task's memory: the words whose count it remembers, and the bytes it encodes at once.
-CACHED_WORDS = 1 << 18
+# What bounds a worker's memory: the words whose count it remembers, and the bytes encoded at once.
+CACHED_WORDS = 600_000
 ENCODED_AT_ONCE = 4 << 20
 
 # The leaves of the encoding tree and of the decoding tree.
@@ -51,8 +51,6 @@ MODEL_OPTIONS = (
 )
 ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
-Tokens = tuple[bytes, ...]
-
 
 def merge_pairs(symbols: list, pair_ranks: dict[tuple, int]) -> int:
     """Merge neighbours, lowest rank first and leftmost on ties, and return the number of merges.
@@ -103,7 +101,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, column: str = "text") ->
         raise ValueError(f"{tokenizer_path} has more than {MAX_VOCABULARY} merges")
 
     merges = [tuple(pair.split(" ") if isinstance(pair, str) else pair) for pair in model["merges"]]
-    ranks = docs.sparkSession.sparkContext.broadcast({p: rank for rank, p in enumerate(merges)})
+    context = docs.sparkSession.sparkContext
+    ranks = context.broadcast({pair: rank for rank, pair in enumerate(merges)})
+    # A worker keeps a broadcast value from task to task, and with it the cache that it puts here.
+    worker_state = context.broadcast({})
     word_end = model.get("end_of_word_suffix") or ""
     alphabet = {symbol for symbol in model["vocab"] if len(symbol.removesuffix(word_end)) == 1}
     specials = sorted((token["content"] for token in added), key=len, reverse=True)
@@ -132,7 +133,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, column: str = "text") ->
                     total += count_word(word)
             return total
 
-        count_chunk = lru_cache(CACHED_WORDS)(count_text)
+        count_chunk = worker_state.value.setdefault("cache", lru_cache(CACHED_WORDS)(count_text))
         for texts in in_slices(batch.fill_null("") for batch in batches):
             if not drops_spaces:
                 yield pa.array(map(count_text, texts.to_pylist()), pa.int64())
