@@ -40,32 +40,40 @@ def fit_dictionaries(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> d
     """One dictionary for each ``lang``, from excerpts of at most ``max_examples`` of its texts.
 
     The examples are chosen by a hash of their excerpt, and copies count once. Rows without a
-    language or without a letter give none. Languages with more rows come first.
+    language or without a letter give none. Languages with more texts come first.
     """
     start = F.regexp_instr("text", F.lit(LETTER))
     excerpts = examples.where(F.col("lang").isNotNull() & (start > 0)).select(
         "lang", F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt")
     )
-    # Spark applies this limit in every task before the shuffle, so a dominant language is no load.
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
-    sample = excerpts.withColumn("place", F.row_number().over(by_hash))
-    in_order = F.sort_array(F.collect_set(F.struct(F.xxhash64("excerpt"), "excerpt")))
+    sizes = (
+        excerpts.groupBy("lang")
+        .agg(F.approx_count_distinct("excerpt").alias("n_texts"))
+        .orderBy(F.desc("n_texts"), "lang")
+        .take(MAX_LANGUAGES + 1)
+    )
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
+    if not sizes:
+        return {}
+
+    # A first cut by hash leaves even a dominant language just a few times the examples it needs.
+    n_texts = F.create_map([F.lit(value) for row in sizes for value in row])[F.col("lang")]
+    lot = F.pmod(F.xxhash64("excerpt"), F.lit(2**40)) / 2**40
+    by_lot = Window.partitionBy("lang").orderBy(lot, "excerpt")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "excerpt")))
     languages = (
-        sample.where(F.col("place") <= max_examples)
+        excerpts.where(lot * n_texts < 3 * max_examples)
+        .distinct()
+        .withColumn("place", F.row_number().over(by_lot))
+        .where(F.col("place") <= max_examples)
         .groupBy("lang")
         .agg(F.array_join(in_order["excerpt"], " ").substr(1, DICTIONARY_BYTES).alias("content"))
-        .join(examples.groupBy("lang").count(), "lang")
-        .orderBy(F.desc("count"), "lang")
-        .limit(MAX_LANGUAGES + 1)
         .toArrow()
     )
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"the examples name more than {MAX_LANGUAGES} languages")
-    contents = plain_text(languages["content"].combine_chunks()).to_pylist()
-    return {
-        lang: content.encode()[:DICTIONARY_BYTES]
-        for lang, content in zip(languages["lang"].to_pylist(), contents)
-    }
+    plain = plain_text(languages["content"].combine_chunks()).cast(pa.binary())
+    contents = dict(zip(languages["lang"].to_pylist(), plain.to_pylist()))
+    return {lang: contents[lang][:DICTIONARY_BYTES] for lang, _ in sizes if lang in contents}
 
 
 def make_compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

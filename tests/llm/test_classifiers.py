@@ -102,13 +102,13 @@ def test_language_on_odd_rows(spark):
     examples = [("en", english)] * 3 + [("de", german), ("de", None), ("fr", "42"), (None, "hola")]
     examples = spark.createDataFrame(examples, "lang string, text string").coalesce(1)
     dictionaries = language.fit_dictionaries(examples.withColumn("excerpt", F.lit(1)))
-    assert dictionaries == {"en": english.encode(), "de": german.encode()}
+    assert list(dictionaries.items()) == [("de", german.encode()), ("en", english.encode())]
 
     cases = [
         (None, "und", "und"),
         ("", "und", "und"),
         ("12 + 34 😀", "und", "und"),
-        ("語", "en", "und"),
+        ("語", "de", "und"),
         ("THE CHILDREN ARE PLAYING", "en", "en"),
         ("THE CHILDREN ARE PLAYING", "en", "en"),
         (f"{english} " * 1_000 + f"{german} " * 60_000, "de", "de"),
@@ -118,6 +118,8 @@ def test_language_on_odd_rows(spark):
     assert [(row.text, row.best_lang, row.language) for row in found] == cases
     assert [row.margin > 0 for row in found] == [accepted != "und" for _, _, accepted in cases]
 
+    tie = language.identify_language(docs, dict(reversed(dictionaries.items()))).collect()[3]
+    assert (tie.best_lang, tie.margin) == ("en", 0)
     alone = language.identify_language(docs, {"en": b"a"}).collect()
     assert [(row.language, row.margin) for row in alone] == [("und", 0)] * 3 + [("en", 1)] * 4
     assert language.fit_dictionaries(examples.limit(0)) == {}
