@@ -10,6 +10,8 @@ as itself. It then touches at most two cells of that length, and since the inter
 overlap, a cell holds at most 18. A capture looks up one cell for each period that its host uses.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ URL_PARTS = (
 )
 MAX_HOST_LENGTH = 253
 
+HOUR, MONTH = 3_600, 30 * 86_400
+
 # Periods grow by this many bits. That of the last level outlasts every timestamp.
 LEVEL_BITS, OPEN_LEVEL = 4, 12
 
@@ -35,6 +39,24 @@ def host_and_path(url: Column) -> dict[str, Column]:
     }
 
 
+def with_successor(changes: DataFrame, periods: Sequence[int] = (HOUR, MONTH)) -> DataFrame:
+    """Add ``replaced_at``: the next ``valid_from`` with the same ``host`` and ``path``.
+
+    It is sought within the hour, then among the hours of the month and then among the months, so
+    that not even a rule that changes every second needs its whole history in one task.
+    """
+    if not periods:
+        history = Window.partitionBy("host", "path").orderBy("valid_from")
+        return changes.withColumn("replaced_at", F.lead("valid_from").over(history))
+    slot, keys = F.floor(F.col("valid_from") / periods[0]), ["host", "path", "slot"]
+    slotted = changes.withColumn("slot", slot)
+    firsts = slotted.groupBy(keys).agg(F.min("valid_from").alias("valid_from"))
+    later = with_successor(firsts, periods[1:]).withColumn("slot", slot).drop("valid_from")
+    next_in_slot = F.lead("valid_from").over(Window.partitionBy(keys).orderBy("valid_from"))
+    joined = slotted.join(later, keys)
+    return joined.withColumn("replaced_at", F.coalesce(next_in_slot, "replaced_at"))
+
+
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn a list's history into ``host``, ``path``, ``action``, ``valid_from`` and ``valid_to``.
 
@@ -53,21 +75,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .where(F.col("action").isin("allow", "block", "remove"))
         .groupBy("host", "path", "valid_from")
         .agg(F.max(F.struct("action", F.isnull(expiry), expiry.alias("expiry"))).alias("entry"))
-        .withColumn("hour", F.floor(F.col("valid_from") / 3600))
-    )
-    # The next entry is sought within the hour and then among the hours, so that not even a rule
-    # that changes every second needs its whole history in one task.
-    by_hour = Window.partitionBy("host", "path").orderBy("hour")
-    hours = (
-        changes.groupBy("host", "path", "hour")
-        .agg(F.min("valid_from").alias("first"))
-        .select("host", "path", "hour", F.lead("first").over(by_hour).alias("later"))
     )
-    in_hour = Window.partitionBy("host", "path", "hour").orderBy("valid_from")
-    replaced = F.coalesce(F.lead("valid_from").over(in_hour), "later")
     return (
-        changes.join(hours, ["host", "path", "hour"])
-        .withColumn("valid_to", F.least(replaced, "entry.expiry"))
+        with_successor(changes)
+        .withColumn("valid_to", F.least("replaced_at", "entry.expiry"))
         .select("host", "path", "entry.action", "valid_from", "valid_to")
         .where(F.col("action") != "remove")
         .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
