@@ -1,8 +1,8 @@
-"""Find licence notices in documents, paragraph by paragraph.
+"""Find license notices in documents, paragraph by paragraph.
 
-A multinomial logistic regression over the presence of word n-grams names a paragraph's licence
+A multinomial logistic regression over the presence of word n-grams names a paragraph's license
 family, or calls it ``unknown``. Its probabilities are calibrated on examples that it was not fitted
-to. Since a classifier also reacts to mere talk about a licence, each prediction is then compared
+to. Since a classifier also reacts to mere talk about a license, each prediction is then compared
 with the standard wordings of its family, and is ``confirmed`` only if it contains most of one and
 no other family's wording fits better.
 
@@ -23,7 +23,7 @@ from casesift.llm.words import hash_ngrams, hash_words, in_slices, look_up, plai
 
 UNKNOWN = "unknown"
 
-# The usual ways to grant or withhold a licence: short notices and the licences' opening sentences.
+# The usual ways to grant or withhold a license: short notices and the licenses' opening sentences.
 TEMPLATES = {
     "AGPL": [
         "Licensed under the GNU Affero General Public License, version 3.",
@@ -249,7 +249,7 @@ def fit_classifier(background: list[str], templates: Mapping[str, Sequence[str]]
 def find_notices(
     texts: pa.Array, model: LicenseModel, min_probability: float, min_similarity: float
 ) -> pa.ListArray:
-    """For each text, a ``NOTICE`` for every paragraph that is classified as a licence."""
+    """For each text, a ``NOTICE`` for every paragraph that is classified as a license."""
     paragraphs = pc.split_pattern(texts.fill_null(""), "\n")
     first_of_text = paragraphs.offsets.to_numpy()
     rows, columns = present_ngrams(paragraphs.flatten(), model.ngrams)
@@ -282,7 +282,7 @@ def scan_licenses(
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Add ``notices``: one entry for each paragraph of ``text`` that is classified as a licence.
+    """Add ``notices``: one entry for each paragraph of ``text`` that is classified as a license.
 
     Paragraphs end at a line feed and count from 0. An entry has the ``paragraph``, the ``family``,
     its ``probability``, the ``similarity`` (the largest share of the n-grams of one of that
@@ -302,7 +302,7 @@ def scan_licenses(
 def document_licenses(
     spark: SparkSession, data_dir: str, min_probability: float = MIN_PROBABILITY
 ) -> DataFrame:
-    """List every document's licence notices; one without any gets a single ``unknown`` row."""
+    """List every document's license notices; one without any gets a single ``unknown`` row."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return (
         scan_licenses(docs, fit_licenses(docs), min_probability)

@@ -219,7 +219,7 @@ def follow_pivots(sets: DataFrame, percent: int) -> DataFrame:
     Each token nominates the most central of the groups that have it in their prefix: the one with
     the fewest own shingles and the least rare of the others, which among edited copies is the
     original. A group takes the best nominee that passes the filters, or else its own leader. The
-    best of all is its ``neighbourhood``, which later keeps similar sets together.
+    best of all is its ``neighborhood``, which later keeps similar sets together.
     """
     groups = sets.groupBy("group_key", "size", "n_shared", "prefix").agg(
         F.min("set_key").alias("leader")
@@ -243,7 +243,7 @@ def follow_pivots(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("group_key")
         .agg(
             F.coalesce(F.max(F.when(passes, nominee))["leader"], F.min("leader")).alias("pivot"),
-            F.max(nominee)["leader"].alias("neighbourhood"),
+            F.max(nominee)["leader"].alias("neighborhood"),
         )
         .checkpoint()
     )
@@ -259,7 +259,7 @@ def follow_pivots(sets: DataFrame, percent: int) -> DataFrame:
         sets.join(pivots, "group_key")
         .join(pivot_sets, "pivot")
         .withColumn("label", F.when(linked, F.col("pivot")).otherwise(F.col("set_key")))
-        .select("set_key", "size", "n_shared", "prefix", "neighbourhood", "label")
+        .select("set_key", "size", "n_shared", "prefix", "neighborhood", "label")
     )
 
 
@@ -391,7 +391,7 @@ def verify_cell_pairs(
 def merge_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Give the same ``label`` to all rows whose labels are connected by ``links``.
 
-    In each round every label moves to its lowest neighbour, and the links move along, until none
+    In each round every label moves to its lowest neighbor, and the links move along, until none
     is left between two different labels. Labels are hashes, so even a long chain loses a steady
     share of its links in every round.
     """
@@ -448,11 +448,11 @@ def near_duplicate_classes(
     )
     members = follow_pivots(sets, percent).checkpoint()
 
-    # A cell holds the sets that follow one label, or those of one neighbourhood that follow none.
+    # A cell holds the sets that follow one label, or those of one neighborhood that follow none.
     # Sets with too many own shingles ever to be the smaller side of a link are kept apart.
     follows = label != F.col("set_key")
     can_be_smaller = (100 + percent) * F.col("n_shared") >= 2 * percent * size
-    anchor = F.when(follows, label).otherwise(F.col("neighbourhood"))
+    anchor = F.when(follows, label).otherwise(F.col("neighborhood"))
     all_tiles, tiles_before = False, math.inf
     while not all_tiles:
         members = members.withColumn("cell", F.xxhash64(anchor, follows, can_be_smaller))
@@ -470,11 +470,11 @@ def near_duplicate_classes(
         members = merge_labels(members, links.union(chained))
         members = (members.select("set_key", "label") if all_tiles else members).checkpoint()
 
-    labelled = described.join(members, "set_key", "left").select(
+    labeled = described.join(members, "set_key", "left").select(
         "doc_id", "size", F.coalesce("label", "set_key").alias("label")
     )
-    firsts = labelled.groupBy("label").agg(F.min("doc_id").alias("first")).checkpoint()
-    return labelled.join(firsts, "label").select(
+    firsts = labeled.groupBy("label").agg(F.min("doc_id").alias("first")).checkpoint()
+    return labeled.join(firsts, "label").select(
         "doc_id",
         size.alias("n_shingles"),
         F.when(size > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"),

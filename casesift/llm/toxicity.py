@@ -7,7 +7,7 @@ vector, and adds the dot product of the vectors of every two terms in the text:
     margin = sum_i w_i x_i + sum_(i<j) (v_i . v_j) x_i x_j
 
 The last sum is half of ``|sum_i v_i x_i|^2 - sum_i |v_i x_i|^2``, so a text costs time in
-proportion to its terms and not to their pairs. The model is fitted on a bounded sample of labelled
+proportion to its terms and not to their pairs. The model is fitted on a bounded sample of labeled
 texts. Scoring maps every whole text where it is read.
 """
 
@@ -121,13 +121,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which has ``doc_id`` and a 0/1 column ``toxic``.
 
-    It learns from at most ``max_examples`` labelled documents, chosen by a hash of their id, so the
+    It learns from at most ``max_examples`` labeled documents, chosen by a hash of their id, so the
     same input gives the same model. Rows with a null id, label or text are ignored. An id with both
     labels counts as toxic, and copies of a text count once. Without examples, all scores are 0.1.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", "text").dropna()
-    labelled = (
+    labeled = (
         labels.dropna(subset=["doc_id", "toxic"])
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
@@ -136,7 +136,7 @@ def fit_toxicity(
     )
     # A first cut by hash keeps what all tasks together send for the sample near twice its size.
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    drawn = labelled.where(lot * labelled.count() < 2 * max_examples)
+    drawn = labeled.where(lot * labeled.count() < 2 * max_examples)
     sample = drawn.orderBy(lot, "doc_id").limit(max_examples)
 
     @F.arrow_udf(TERM_COUNTS)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-NEIGHBOURS = 5
+NEIGHBORS = 5
 QUERY_EVERY = 50
 QUANTIZATION_STEPS = 256
 
@@ -132,7 +132,7 @@ def search_block(queries: Rotated, candidates: Rotated, k: int) -> tuple[pa.Tabl
     return pa.table(found).filter(scores.ravel() != NO_SCORE), n_scored
 
 
-def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """For each query its ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both inputs have an integer ``vec_id`` and an integer array ``vector``; other columns are
@@ -193,7 +193,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
 
 
 def nearest_embeddings(
-    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, query_every: int = QUERY_EVERY
+    spark: SparkSession, data_dir: str, k: int = NEIGHBORS, query_every: int = QUERY_EVERY
 ) -> DataFrame:
     """Find the best inner products among all embeddings for each one whose id is a multiple of 50.
 

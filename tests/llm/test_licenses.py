@@ -1,4 +1,4 @@
-"""The licence scan on notices that it was not trained on, and on odd rows."""
+"""The license scan on notices that it was not trained on, and on odd rows."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casesift.llm import licenses
 from tests.brute_force import read_rows
 
-# Made up for the test: notices in other words than the templates, and talk about licences.
+# Made up for the test: notices in other words than the templates, and talk about licenses.
 UNSEEN = [
     ("This project is distributed under the MIT license; see LICENSE.txt.", "MIT"),
     ("# Copyright 2031 Example Ltd. Available under the Apache License, version 2.0", "Apache"),

@@ -75,7 +75,7 @@ def test_odd_rows_chains_and_pairs_at_the_threshold(spark, monkeypatch):
         (13, " ".join(long_text)),
         (14, " ".join(edited(rng, long_text, 2_000))),
     ]
-    # Windows that slide over one text are linked only with their neighbours.
+    # Windows that slide over one text are linked only with their neighbors.
     texts = [[f"c{number}" for number in range(start, start + 32)] for start in range(0, 120, 4)]
     for family in range(8):
         original = [f"f{family}-{rng.randrange(60)}" for _ in range(rng.randrange(20, 120))]
