@@ -33,9 +33,8 @@ CONTEXT_TOKENS = 2048
 MAX_VOCABULARY = 1_000_000
 NO_MERGE = MAX_VOCABULARY
 
-# What bounds a worker's memory: the words whose count it remembers, and the bytes encoded at once.
+# How many words a worker remembers the count of. This bounds its memory.
 CACHED_WORDS = 600_000
-ENCODED_AT_ONCE = 4 << 20
 
 # The leaves of the encoding tree and of the decoding tree.
 LEAF_BYTES = 8
@@ -53,7 +52,7 @@ ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
 
 
 def merge_pairs(symbols: list, pair_ranks: dict[tuple, int]) -> int:
-    """Merge neighbours, lowest rank first and leftmost on ties, and return the number of merges.
+    """Merge neighbors, lowest rank first and leftmost on ties, and return the number of merges.
 
     The symbols form a doubly linked list and the mergeable pairs wait in a heap, so a word of n
     symbols takes O(n log n). A merge grows the left symbol in place and leaves None for the right
@@ -86,7 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, column: str = "text") ->
     """Add ``n_tokens``: how many tokens a BPE tokenizer in ``tokenizers`` format makes of a text.
 
     The file's own normalizer and pre-tokenizer cut the words. A word counts its initial symbols
-    less its merges, so no token id is ever looked up or stored. A special token that is spelt out
+    less its merges, so no token id is ever looked up or stored. A special token that is spelled out
     in a text counts as one, and none is added. Null and empty texts count 0, and a text of any
     length is counted whole.
     """
@@ -162,7 +161,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class TreeEncoder:
     """Encodes many words at once, each by a binary tree over its bytes.
 
-    Encodings form a monoid: that of two neighbouring stretches is the ``join`` of theirs. So the
+    Encodings form a monoid: that of two neighboring stretches is the ``join`` of theirs. So the
     leaves are encoded on their own, and then halves are joined level by level up to whole words.
     The state is one array, ``tokens``, with a token's id at its first byte and -1 at the others.
     """
@@ -208,7 +207,7 @@ class TreeEncoder:
     def join(self, data, tokens, begins, seams, ends) -> None:
         """Join the halves on either side of each seam, by re-encoding a window that grows.
 
-        A sequence of tokens is the encoding of its bytes exactly if each two neighbours are the
+        A sequence of tokens is the encoding of its bytes exactly if each two neighbors are the
         encoding of theirs: the first merge across a boundary would also happen with those two
         alone. So once a window begins and ends with the tokens it had before, every pair inside
         and outside it is known to hold, and no token further out can change.
@@ -325,7 +324,7 @@ def encode_texts(
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in in_slices(batches, ENCODED_AT_ONCE):
+        for texts in in_slices(batches):
             ids = encode_batch(texts, encoder)
             back = decode_batch(ids, encoder.ranks) if round_trip else pa.nulls(len(ids), "binary")
             yield pa.StructArray.from_arrays([ids, back], ["token_ids", "decoded"])
@@ -375,10 +374,10 @@ def document_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str
     """
     path = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    spelt_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
+    spelled_ids = F.concat_ws(" ", F.col("token_ids").cast("array<string>"))
     return encode_texts(docs, path, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(spelt_ids, 256).alias("ids_sha256"),
+        F.sha2(spelled_ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

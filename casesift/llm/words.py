@@ -60,6 +60,8 @@ def in_slices(batches: Iterable[Batch], n_bytes: int = SLICE_BYTES) -> Iterator[
         starts = np.flatnonzero(np.diff(ends // n_bytes, prepend=-1))
         for start, stop in pairwise([*starts, len(batch)]):
             yield batch.slice(start, stop - start)
+            # Arrow keeps freed memory to itself, where NumPy cannot use it for the next slice.
+            pa.default_memory_pool().release_unused()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
