@@ -317,8 +317,10 @@ def overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
     return counts
 
 
-def tile_links(left: pa.StructArray, right: pa.StructArray, percent: int) -> set[tuple[int, int]]:
-    """Links that connect the labels of two blocks as all their links would: one per set at most."""
+def verify_tile(
+    left: pa.StructArray, right: pa.StructArray, percent: int
+) -> tuple[pa.StructArray, pa.StructArray, np.ndarray]:
+    """The sets of two blocks that have a candidate of another label, and which pairs are linked."""
     groups, group_of = [], []
     for block in (left, right):
         _, first, inverse = np.unique(block.field("group_key"), True, True)
@@ -327,12 +329,19 @@ def tile_links(left: pa.StructArray, right: pa.StructArray, percent: int) -> set
     candidates = (overlaps(*groups) > 0)[np.ix_(*group_of)]
     candidates &= np.not_equal.outer(left.field("label"), right.field("label"))
     if not candidates.any():
-        return set()
+        return left[:0], right[:0], candidates[:0, :0]
 
     left, right = left.filter(candidates.any(axis=1)), right.filter(candidates.any(axis=0))
     shared = overlaps(left.field("tokens"), right.field("tokens"))
     sizes = np.add.outer(left.field("size"), right.field("size"))
-    linked = (100 + percent) * shared >= percent * sizes
+    return left, right, (100 + percent) * shared >= percent * sizes
+
+
+def tile_links(left: pa.StructArray, right: pa.StructArray, percent: int) -> set[tuple[int, int]]:
+    """Links that connect the labels of two blocks as all their links would: one per set at most."""
+    left, right, linked = verify_tile(left, right, percent)
+    if not linked.any():
+        return set()
 
     labels = np.concatenate([left.field("label"), right.field("label")])
     lowest, before, none = labels.copy(), None, labels.max()
@@ -344,10 +353,10 @@ def tile_links(left: pa.StructArray, right: pa.StructArray, percent: int) -> set
     return set(zip(labels[lowest < labels].tolist(), lowest[lowest < labels].tolist()))
 
 
-def verify_cell_pairs(
-    sets: DataFrame, members: DataFrame, pairs: DataFrame, percent: int, all_tiles: bool
+def expand_cell_pairs(
+    sets: DataFrame, members: DataFrame, pairs: DataFrame, all_tiles: bool
 ) -> DataFrame:
-    """Cut the paired cells into blocks and give the links between labels, as ``high`` and ``low``.
+    """Cut the paired cells into blocks of sets, and give each tile as ``left`` and ``right``.
 
     Without ``all_tiles``, each block of the larger cell meets just one block of the other, and
     those of one cell meet in a shallow tree. That is linear work, yet connects most of a class.
@@ -363,14 +372,26 @@ def verify_cell_pairs(
     tiles = tiles.select(F.xxhash64("a.cell", "i").alias("x"), F.xxhash64("b.cell", "j").alias("y"))
 
     cells = pairs.select(F.inline(F.array(a, b))).distinct()
+    member = F.struct("label", *sets.drop("set_key", "n_shared").columns)
     blocks = (
         members.join(cells, "cell")
         .select("set_key", "label", F.xxhash64("cell", F.pmod("set_key", "blocks")).alias("block"))
         .join(sets, "set_key")
         .groupBy("block")
-        .agg(F.collect_list(F.struct("label", "group_key", "size", "prefix", "tokens")))
+        .agg(F.collect_list(member))
         .checkpoint()
     )
+    return (
+        tiles.join(blocks.toDF("x", "left"), "x")
+        .join(blocks.toDF("y", "right"), "y")
+        .select("left", "right")
+    )
+
+
+def verify_cell_pairs(
+    sets: DataFrame, members: DataFrame, pairs: DataFrame, percent: int, all_tiles: bool
+) -> DataFrame:
+    """The links between labels that the tiles of the paired cells hold, as ``high`` and ``low``."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -380,11 +401,37 @@ def verify_cell_pairs(
             high, low = np.array(list(links), np.int64).reshape(-1, 2).T
             yield pa.record_batch({"high": high, "low": low})
 
+    tiles = expand_cell_pairs(sets, members, pairs, all_tiles)
+    return tiles.mapInArrow(verify, "high long, low long")
+
+
+def count_links(rows: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Per ``set_key`` of ``rows``, in ``n_links``, how many other rows such a row is linked with.
+
+    Equal sets are counted and never compared. The others meet in exactly one tile, which reports
+    one sum per set and not the pairs.
+    """
+    copies = rows.groupBy("set_key").agg(F.count("*").alias("n_rows"))
+    members = members.withColumn("label", F.col("set_key"))
+    pairs = open_cell_pairs(members, percent).checkpoint()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, other in zip(batch["left"], batch["right"]):
+                left, right, linked = verify_tile(one.values, other.values, percent)
+                # A block that faces itself has each pair twice, and each set beside itself.
+                if one.equals(other):
+                    linked = np.triu(linked, 1)
+                for own, partners, links in ((left, right, linked), (right, left, linked.T)):
+                    sums = links @ partners.field("n_rows").to_numpy()
+                    yield pa.record_batch({"set_key": own.field("label"), "n_links": sums})
+
     return (
-        tiles.join(blocks.toDF("x", "left"), "x")
-        .join(blocks.toDF("y", "right"), "y")
-        .select("left", "right")
-        .mapInArrow(verify, "high long, low long")
+        expand_cell_pairs(sets.join(copies, "set_key"), members, pairs, all_tiles=True)
+        .mapInArrow(count, "set_key long, n_links long")
+        .unionByName(copies.select("set_key", (F.col("n_rows") - 1).alias("n_links")))
+        .groupBy("set_key")
+        .agg(F.sum("n_links").alias("n_links"))
     )
 
 
@@ -413,7 +460,10 @@ def merge_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_duplicate_classes(
-    docs: DataFrame, percent: int = MIN_PERCENT, n_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    percent: int = MIN_PERCENT,
+    n_words: int = SHINGLE_WORDS,
+    with_links: bool = False,
 ) -> DataFrame:
     """For each row of ``docs``: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -422,6 +472,9 @@ def near_duplicate_classes(
     linked if their intersection is at least ``percent`` of their union, and ``component_id`` is the
     smallest id that links lead to. Ids may be of any orderable type; other columns are ignored.
 
+    ``with_links`` adds ``n_links``, the exact number of other rows that a row is linked with. No
+    pair of groups can be skipped for that, so a large family of near copies takes quadratic work.
+
     A text that is null or has no word has no shingles and is linked with nothing. Texts of any
     length count whole. Every row is a document of its own, even if it repeats an id, and a null
     id is the ``component_id`` only of a class that has no other.
@@ -453,9 +506,11 @@ def near_duplicate_classes(
     follows = label != F.col("set_key")
     can_be_smaller = (100 + percent) * F.col("n_shared") >= 2 * percent * size
     anchor = F.when(follows, label).otherwise(F.col("neighborhood"))
+    cell = F.xxhash64(anchor, follows, can_be_smaller)
+    unmerged = members.withColumn("cell", cell)
     all_tiles, tiles_before = False, math.inf
     while not all_tiles:
-        members = members.withColumn("cell", F.xxhash64(anchor, follows, can_be_smaller))
+        members = members.withColumn("cell", cell)
         pairs = open_cell_pairs(members, percent).checkpoint()
         n_blocks, n_tiles = pairs.agg(
             F.sum("a.blocks"), F.sum(F.col("a.blocks") * F.col("b.blocks"))
@@ -470,19 +525,27 @@ def near_duplicate_classes(
         members = merge_labels(members, links.union(chained))
         members = (members.select("set_key", "label") if all_tiles else members).checkpoint()
 
-    labeled = described.join(members, "set_key", "left").select(
-        "doc_id", "size", F.coalesce("label", "set_key").alias("label")
-    )
+    if with_links:
+        counts = count_links(described.where(size > 0), sets, unmerged, percent)
+        members = counts.join(members, "set_key", "left").checkpoint()
+    labeled = described.join(members, "set_key", "left")
+    labeled = labeled.withColumn("label", F.coalesce("label", "set_key"))
     firsts = labeled.groupBy("label").agg(F.min("doc_id").alias("first")).checkpoint()
     return labeled.join(firsts, "label").select(
         "doc_id",
         size.alias("n_shingles"),
         F.when(size > 0, F.col("first")).otherwise(F.col("doc_id")).alias("component_id"),
+        *([F.zeroifnull("n_links").alias("n_links")] if with_links else []),
     )
 
 
 def near_duplicate_documents(
-    spark: SparkSession, data_dir: str, percent: int = MIN_PERCENT
+    spark: SparkSession, data_dir: str, percent: int = MIN_PERCENT, with_links: bool = False
 ) -> DataFrame:
-    """Give each document the smallest id in its class of near duplicates."""
-    return near_duplicate_classes(spark.read.parquet(f"{data_dir}/documents.parquet"), percent)
+    """Give each document the smallest id in its class of near duplicates.
+
+    ``with_links`` also counts each document's direct partners, which tells a tight family of copies
+    from a long chain whose ends have nothing in common.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return near_duplicate_classes(docs, percent, with_links=with_links)

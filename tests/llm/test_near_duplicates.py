@@ -13,22 +13,27 @@ from tests.brute_force import assert_matches_sql
 SCHEMA = "doc_id long, text string, size string, label string, component_id string"
 
 
-def classes_by_all_pairs(rows, percent=75, n_words=5):
+def classes_by_all_pairs(rows, percent=75, n_words=5, with_links=False):
     sets = []
     for _, text in rows:
         words = re.findall(rb"\S+", (text or "").encode().lower())
         starts = range(max(len(words) - n_words + 1, 1) if words else 0)
         sets.append({tuple(words[start : start + n_words]) for start in starts})
-    classes = [{row} for row in range(len(rows))]
+    classes, n_links = [{row} for row in range(len(rows))], [0] * len(rows)
     for (i, x), (j, y) in combinations(enumerate(sets), 2):
-        if x and j not in classes[i] and 100 * len(x & y) >= percent * len(x | y):
+        if not x or 100 * len(x & y) < percent * len(x | y):
+            continue
+        n_links[i] += 1
+        n_links[j] += 1
+        if j not in classes[i]:
             merged = classes[i] | classes[j]
             for row in merged:
                 classes[row] = merged
-    return [
+    expected = [
         (doc_id, len(own), min({rows[row][0] for row in members} - {None}, default=None))
         for (doc_id, _), own, members in zip(rows, sets, classes)
     ]
+    return [(*row, n) for row, n in zip(expected, n_links)] if with_links else expected
 
 
 def assert_equals_all_pairs(spark, rows, **options):
@@ -103,11 +108,29 @@ def test_large_class_without_an_original_is_joined_before_all_tiles_run(spark, m
     assert rounds[-1][1] < rounds[0][1] / 4
 
 
+def test_links_are_counted_once_across_tiles_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 12)
+    monkeypatch.setattr(near_duplicates, "HOT_OCCURRENCES", 60)
+    rng = random.Random(7)
+    texts = [[f"c{number}" for number in range(start, start + 32)] for start in range(0, 40, 4)]
+    for family, n_members in enumerate((150, 40, 5)):
+        original = [f"f{family}-{number}" for number in range(90)]
+        texts += [edited(rng, original, rng.randrange(4)) for _ in range(n_members)]
+    texts += rng.choices(texts, k=80)
+    rows = [(100 + number, " ".join(words)) for number, words in enumerate(texts)]
+    rows += [(1, None), (2, ""), (3, ""), (4, "alone"), (5, "twin"), (5, "twin"), (None, "Twin")]
+    assert_equals_all_pairs(spark, rows, with_links=True)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_nothing_to_join(spark, rows):
     assert_equals_all_pairs(spark, rows)
 
 
+def test_no_links_to_count(spark):
+    assert_equals_all_pairs(spark, [], with_links=True)
+
+
 def test_long_chain_contracts_to_one_label(spark):
     steps = spark.range(5_000, numPartitions=2)
     links = steps.select(F.xxhash64("id").alias("high"), F.xxhash64(F.col("id") + 1).alias("low"))
