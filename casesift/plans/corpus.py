@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casesift.functions.text import CASE_PREFIX, WORD, document_fields, line_status
+from casesift.functions.text import CASE_PREFIX, WORD, WORD_GAP, document_fields, line_status
 from casesift.operators.features import encode_words, explode_words, make_dictionary, parse_corpus
 from casesift.operators.lookups import distinct_messages, split_by_key
 from casesift.sources.storage import ensure_checkpoint_dir, path_exists
@@ -137,20 +137,30 @@ def corpus_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .unionByName(feed.select(F.lit("feed").alias("corpus"), "line_text"))
     )
 
-    # The exact median comes from a histogram of document lengths. It stays small: documents with
-    # T tokens in all have fewer than sqrt(2T) + 1 different lengths.
-    lengths = (
-        texts.groupBy("corpus", "label", "doc_id")
+    # One pass tallies both words and documents. With a space at either end, a text's first and last
+    # pieces are empty, and the place of the last one tells how many words the line has.
+    pieces = F.split(F.concat(F.lit(" "), "text", F.lit(" ")), WORD_GAP)
+    ends_line = F.col("piece") == ""
+    tallies = (
+        texts.select("corpus", "label", "doc_id", F.posexplode(pieces).alias("place", "piece"))
+        .where(F.col("place") > 0)
+        .groupBy("corpus", "label", F.lower("piece"), F.when(ends_line, F.col("doc_id")))
         .agg(
-            F.count("*").alias("n_lines"),
-            F.sum(F.regexp_count("text", F.lit(WORD))).alias("length"),
+            F.count_if(ends_line).alias("n_lines"),
+            F.sum(F.when(ends_line, F.col("place") - 1)).alias("length"),
         )
-        .groupBy("corpus", "label", "length")
-        .agg(F.count("*").alias("n_documents"), F.sum("n_lines").alias("n_lines"))
+    )
+
+    # The exact median comes from a histogram of document lengths. It stays small: documents with
+    # T tokens in all have fewer than sqrt(2T) + 1 different lengths. Words have a null length.
+    lengths = tallies.groupBy("corpus", "label", "length").agg(
+        F.count("length").alias("n_documents"),
+        F.sum("n_lines").alias("n_lines"),
+        F.count_if(F.isnull("length")).alias("n_words"),
     )
     whole_class = Window.partitionBy("corpus", "label")
     documents_so_far = F.sum("n_documents").over(whole_class.orderBy("length"))
-    sizes = (
+    return (
         lengths.withColumn(
             "is_upper_half", 2 * documents_so_far >= F.sum("n_documents").over(whole_class)
         )
@@ -159,27 +169,12 @@ def corpus_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_documents").alias("n_documents"),
             F.sum("n_lines").alias("n_lines"),
             F.sum(F.col("length") * F.col("n_documents")).alias("n_tokens"),
+            F.sum("n_words").alias("n_words"),
             F.min(F.when(F.col("is_upper_half"), F.col("length"))).alias("median_tokens"),
             F.max("length").alias("max_tokens"),
         )
     )
 
-    vocabularies = (
-        explode_words(texts)
-        .groupBy("corpus", "label")
-        .agg(F.count_distinct("word").alias("n_words"))
-    )
-    return sizes.join(vocabularies, ["corpus", "label"], "left").select(
-        "corpus",
-        "label",
-        "n_documents",
-        "n_lines",
-        "n_tokens",
-        F.zeroifnull("n_words").alias("n_words"),
-        "median_tokens",
-        "max_tokens",
-    )
-
 
 def merged_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids on several lines, which training merges into one example.
