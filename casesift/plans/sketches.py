@@ -1,8 +1,10 @@
 """Estimates with stated error bounds, for corpora whose exact figures cost too much."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ HLL_PRECISION = 14
 # so the lesser of two rows does so for under 1% of words on any corpus, and for far fewer on text.
 SKETCH_ROWS = 2
 SKETCH_WIDTH = 2**20
+BLOCK_CELLS = 1_024
 
 MARGIN_PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 PERCENTILE_ACCURACY = 10_000
@@ -134,23 +137,46 @@ def approx_requested_word_counts(
 
     The sketch (Cormode and Muthukrishnan, 2005) is stored as a table of at most ``SKETCH_ROWS``
     times ``width`` cells, however large the corpus. A token adds one to a cell of each row, and a
-    word's estimate is the least of its cells, which can only err upwards. Tokens are hashed before
-    anything is counted, so no task holds or sends more than the sketch, and no word is shuffled.
+    word's estimate is the least of its cells, which can only err upwards. Each task fills a sketch
+    of its own and sends it as packed blocks, so no word of the corpus is shuffled.
     """
     output_dir = output_dir or scratch_folder(spark, "word-sketch")
-    cells = F.array(
-        *[
-            row * width + F.pmod(F.xxhash64(F.lit(row), "word"), F.lit(width))
+    n_blocks = math.ceil(SKETCH_ROWS * width / BLOCK_CELLS)
+
+    def cells_of(words: pa.Array) -> np.ndarray:
+        """A word's cell in each row of the sketch, by SipHash with the row's number as its key."""
+        spellings = words.to_numpy(zero_copy_only=False)
+        hashes = [
+            pd.util.hash_array(spellings, hash_key=f"{row:016d}", categorize=False)
             for row in range(SKETCH_ROWS)
         ]
-    )
+        return np.int64(np.column_stack(hashes) % width) + width * np.arange(SKETCH_ROWS)
+
+    def fill_sketch(batches):
+        counts = np.zeros(n_blocks * BLOCK_CELLS, np.int64)
+        for batch in batches:
+            words, repeats = split_words(batch["text"])[0].value_counts().flatten()
+            np.add.at(counts, cells_of(words).ravel(), np.repeat(repeats, SKETCH_ROWS))
+        blocks = pa.ListArray.from_arrays(np.arange(n_blocks + 1) * BLOCK_CELLS, counts)
+        packed = pa.record_batch({"block": np.arange(n_blocks), "counts": blocks})
+        yield packed.filter(counts.reshape(n_blocks, -1).any(axis=1))
+
+    @F.arrow_udf("array<bigint>")
+    def cells(words: pa.Array) -> pa.Array:
+        offsets = np.arange(len(words) + 1) * SKETCH_ROWS
+        return pa.ListArray.from_arrays(offsets, cells_of(words).ravel())
 
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
     (
-        explode_words(documents)
-        .select(F.explode(cells).alias("cell"))
-        .groupBy("cell")
-        .agg(F.count("*").alias("occurrences"))
+        documents.select("text")
+        .mapInArrow(fill_sketch, "block bigint, counts array<bigint>")
+        # Blocks are unpacked only after the shuffle, where a row per cell would cost far more.
+        .repartition("block")
+        .select("block", F.posexplode("counts").alias("place", "n"))
+        .where(F.col("n") > 0)
+        .groupBy("block", "place")
+        .agg(F.sum("n").alias("occurrences"))
+        .select((F.col("block") * BLOCK_CELLS + F.col("place")).alias("cell"), "occurrences")
         .write.parquet(output_dir)
     )
 
@@ -160,7 +186,7 @@ def approx_requested_word_counts(
         requests.where(F.col("word").isNotNull())
         .groupBy("word")
         .agg(F.count_distinct("request_id").alias("n_requests"))
-        .withColumn("cell", F.explode(cells))
+        .withColumn("cell", F.explode(cells("word")))
         .join(sketch, "cell", "left")
         .groupBy("word", "n_requests")
         .agg(F.min(F.zeroifnull("occurrences")).alias("estimate"))
