@@ -1,12 +1,13 @@
 """Find benchmark items in training documents, also where they were reworded or edited.
 
 Aligning every document with every item is out of the question, so the search works like those for
-related genes. A rare word n-gram that a passage shares with an item is a *seed*, and only a seeded
-pair is aligned, word by word, with the Smith-Waterman algorithm.
+related genes. A word n-gram that a passage shares with an item is a *seed*, and only a seeded pair
+is aligned, word by word, with the Smith-Waterman algorithm.
 
-The corpus is read twice: once to count the items' n-grams in it, and once to cut out the passages
-around rare ones. Both passes test n-grams against a bitmap of fixed size, so only passages with a
-likely seed ever leave their task. The items themselves are joined, and may be any number.
+A seed counts however frequent it is, since a much-copied item makes its own n-grams frequent. It is
+passed over only in places where too few of the words around it are the item's for any alignment to
+count. The corpus is read once and tested against two bitmaps of fixed size, so only passages that
+may hold a copy ever leave their task. The items themselves are joined, and may be any number.
 """
 
 from collections.abc import Iterator
@@ -17,14 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casesift.llm.words import hash_ngrams, hash_words, in_slices, plain_text
+from casesift.llm.words import Hashes, hash_ngrams, hash_words, in_slices, plain_text
 from casesift.sources.storage import ensure_checkpoint_dir
 
 SEED_WORDS = 3
 
-# An n-gram is rare if the corpus has it at most once in this many words, or just a few times.
-RARE_ONCE_IN, RARE_COUNT = 20_000_000, 3
-
 # Alignment scores for a word that is the same, replaced, and inserted or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -38,7 +36,11 @@ SURE_WORDS, MIN_WORDS = 20, 8
 SEGMENT_WORDS = 128
 STRIDE_WORDS, CONTEXT_WORDS = 256, 192
 
-# The bitmap of seeds takes 16 MB. It stays selective up to some ten million seeds.
+# No alignment is longer than a segment plus all the insertions that its matches can pay for.
+REACH_WORDS = SEGMENT_WORDS + SEGMENT_WORDS * MATCH // -GAP
+
+# A bitmap takes 16 MB. It stays selective up to some ten million keys. Beyond that, more passages
+# are aligned in vain, but none is lost.
 BITMAP_BITS = 1 << 27
 
 
@@ -69,72 +71,63 @@ def item_segments(items: DataFrame, n_words: int) -> DataFrame:
     )
 
 
-def seed_bitmap(seeds: DataFrame) -> Broadcast:
-    """Broadcast a bitmap with one bit set for each ``seed``."""
-    bit = F.pmod("seed", F.lit(BITMAP_BITS)).cast("int")
+def key_bitmap(keys: DataFrame) -> Broadcast:
+    """Broadcast a bitmap with one bit set for each ``key``."""
+    bit = F.pmod("key", F.lit(BITMAP_BITS)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    filled = seeds.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
+    filled = keys.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
     bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
     bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    return seeds.sparkSession.sparkContext.broadcast(bitmap)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def may_be_seed(ngrams: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    bits = ngrams & (BITMAP_BITS - 1)
+def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bits = keys & (BITMAP_BITS - 1)
     return (bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool)
 
 
-def rare_seeds(docs: DataFrame, segments: DataFrame, n_words: int) -> DataFrame:
-    """The pairs of ``segment`` and ``seed`` that are worth following.
+def score_bounds(
+    words: Hashes, places: np.ndarray, seeds: np.ndarray, n_words: int, companions: np.ndarray
+) -> np.ndarray:
+    """For the seed at each place in ``words``, a score that no alignment through it can exceed.
 
-    An n-gram says little if many items share it, as they do an instruction, or if the corpus is
-    full of it. But the n-grams of an item that has leaked a million times are frequent as well. So
-    a segment keeps its most specific n-grams in any case, and gives up at most the commonest third
-    of them. A copy that preserves more than that third is found however often it occurs.
+    The bitmap ``companions`` has ``seed ^ word`` for every seed and word of the same segment. The
+    seed is extended both ways as if each such word matched, whatever their order. Any other word
+    costs a mismatch or a gap.
     """
-    seeds = segments.select("segment", F.explode("seeds").alias("seed"))
-    bitmap = seed_bitmap(seeds)
-
-    def count_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            ngrams = hash_ngrams(hash_words(plain_text(batch["text"])), n_words).values
-            found, counts = np.unique(ngrams[may_be_seed(ngrams, bitmap.value)], return_counts=True)
-            yield pa.record_batch({"seed": found, "n": counts})
-            # The null seed counts all n-grams.
-            yield pa.record_batch({"seed": pa.nulls(1, pa.int64()), "n": [len(ngrams)]})
-
-    counts = (
-        docs.select("text")
-        .mapInArrow(count_seeds, "seed long, n long")
-        .unionByName(seeds, allowMissingColumns=True)
-        .groupBy("seed")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("segment").alias("n_segments"))
-        .checkpoint()
-    )
-    total = counts.where(F.col("seed").isNull()).agg(F.sum("n")).first()[0] or 0
-
-    segment = Window.partitionBy("segment")
-    is_rare = F.col("n") <= max(total // RARE_ONCE_IN, RARE_COUNT)
-    return (
-        seeds.join(counts, "seed")
-        .withColumn("fewest", F.min("n_segments").over(segment))
-        .where(F.col("n_segments") <= F.col("fewest") + RARE_COUNT)
-        .withColumn("commonness", F.percent_rank().over(segment.orderBy("n", "seed")))
-        .where((F.col("n") > 0) & (is_rare | (F.col("commonness") <= 2 / 3)))
-        .select("segment", "seed")
-    )
-
-
-def seeded_passages(docs: DataFrame, seeds: DataFrame, n_words: int) -> DataFrame:
-    """The passages that may hold a seed: ``doc_id``, ``start``, ``passage_words`` and ``seeds``."""
-    bitmap = seed_bitmap(seeds)
+    rows = np.searchsorted(words.offsets, places, side="right") - 1
+    distances = np.arange(REACH_WORDS)
+    bounds = np.full(len(places), MATCH * n_words)
+    for first in range(0, len(places), 128):
+        part = slice(first, first + 128)
+        begin, end = words.offsets[rows[part], None], words.offsets[rows[part] + 1, None]
+        for steps in (-1 - distances, n_words + distances):
+            around = places[part, None] + steps
+            keys = seeds[part, None] ^ words.values.take(around, mode="clip")
+            may_match = in_bitmap(keys, companions) & (around >= begin) & (around < end)
+            gains = np.where(may_match, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
+            bounds[part] += gains.max(axis=1, initial=0)
+    return bounds
+
+
+def seeded_passages(docs: DataFrame, segments: DataFrame, n_words: int) -> DataFrame:
+    """The passages that may hold a copy: ``doc_id``, ``start``, ``passage_words`` and ``seeds``."""
+    seeds = segments.select(F.explode("seeds").alias("seed"), "words")
+    pairs = seeds.select("seed", F.explode("words").alias("word"))
+    known = key_bitmap(seeds.select(F.col("seed").alias("key")))
+    companions = key_bitmap(pairs.select(F.col("seed").bitwiseXOR(F.col("word")).alias("key")))
 
     def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             words = hash_words(plain_text(batch["text"]))
             ngrams = hash_ngrams(words, n_words)
-            hits = np.flatnonzero(may_be_seed(ngrams.values, bitmap.value))
+            hits = np.flatnonzero(in_bitmap(ngrams.values, known.value))
             rows = np.searchsorted(ngrams.offsets, hits, side="right") - 1
+            places = words.offsets[rows] + hits - ngrams.offsets[rows]
+            bounds = score_bounds(words, places, ngrams.values[hits], n_words, companions.value)
+            may_count = bounds >= MATCH * MIN_WORDS
+            hits, rows = hits[may_count], rows[may_count]
+
             strides = (hits - ngrams.offsets[rows]) // STRIDE_WORDS * STRIDE_WORDS
             _, firsts = np.unique(words.offsets[rows] + strides, return_index=True)
             rows, strides = rows[firsts], strides[firsts]
@@ -202,8 +195,15 @@ def find_contamination(
     ensure_checkpoint_dir(docs.sparkSession)
     of_items = item_segments(items, n_words).checkpoint()
     segments = of_items.drop("item_id").distinct()
-    seeds = rare_seeds(docs, segments, n_words).checkpoint()
-    passages = seeded_passages(docs, seeds, n_words)
+    seeds = (
+        segments.select("segment", F.explode("seeds").alias("seed"))
+        .withColumn("n_segments", F.count("*").over(Window.partitionBy("seed")))
+        .withColumn("fewest", F.min("n_segments").over(Window.partitionBy("segment")))
+        .where(F.col("n_segments") <= F.col("fewest") + 3)
+        .select("segment", "seed")
+        .checkpoint()
+    )
+    passages = seeded_passages(docs, segments, n_words)
     passages = passages.withColumn("passage", F.xxhash64("passage_words")).checkpoint()
 
     @F.arrow_udf("score int, begin int, end int")

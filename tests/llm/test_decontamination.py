@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import numpy as np
 import pytest
@@ -84,6 +85,34 @@ def test_planted_copies_are_found_and_nothing_else(spark):
     assert (found[7, 2].score, found[7, 2].first_word) == (60, 30)
 
 
+def test_edited_copies_and_excerpts_are_found_however_often_they_occur(spark):
+    # Made up for the test: numbered words, and copies that were edited or cut on purpose.
+    docs, items, expected = [], [], {}
+    for item_id, (is_excerpt, n_docs) in enumerate(product([False, True], [4, 1_000])):
+        item = [f"i{item_id}w{place}" for place in range(60)]
+        reworded = ["other" if place % 4 == 3 else word for place, word in enumerate(item)]
+        copy = item[20:40] if is_excerpt else reworded
+        score = best_local_score(item, copy)
+        items.append((item_id, " ".join(item)))
+        for doc_id in range(len(docs), len(docs) + n_docs):
+            docs.append((doc_id, " ".join([f"d{doc_id}", *copy])))
+            expected[doc_id, item_id] = score
+
+    found = find(spark, docs, items)
+    assert len(found) == len(expected)
+    assert {pair: row.score for pair, row in found.items()} == expected
+
+
+def test_one_seed_far_from_the_rest_of_a_copy_is_enough(spark):
+    # Made up for the test: after three intact words, insertions cancel the next 70 matches.
+    item = [f"w{place}" for place in range(110)]
+    copy = item[:3]
+    for place, word in enumerate(item[3:]):
+        copy += ["other"] * (2 if place < 70 else 1) + [word]
+    found = find(spark, [(1, " ".join(copy))], [(1, " ".join(item))])
+    assert found[1, 1].score == best_local_score(item, copy)
+
+
 @pytest.mark.parametrize("n_docs, n_items", [(0, 1), (1, 0)])
 def test_an_empty_side_gives_no_rows(spark, n_docs, n_items):
     rows = [(1, "one two three four five six seven eight nine")]
