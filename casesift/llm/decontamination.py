@@ -4,10 +4,12 @@ Aligning every document with every item is out of the question, so the search wo
 related genes. A word n-gram that a passage shares with an item is a *seed*, and only a seeded pair
 is aligned, word by word, with the Smith-Waterman algorithm.
 
-A seed counts however frequent it is, since a much-copied item makes its own n-grams frequent. It is
-passed over only in places where too few of the words around it are the item's for any alignment to
-count. The corpus is read once and tested against two bitmaps of fixed size, so only passages that
-may hold a copy ever leave their task. The items themselves are joined, and may be any number.
+A seed counts however many documents or items have it: a much-copied item makes its own n-grams
+frequent, and many questions may be asked about one text. A seed is passed over only in places where
+too few of the words around it are the item's for any alignment to count.
+
+The corpus is read once and tested against two bitmaps of fixed size, so only passages that may hold
+a copy ever leave their task. The items themselves are joined, and may be any number.
 """
 
 from collections.abc import Iterator
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.llm.words import Hashes, hash_ngrams, hash_words, in_slices, plain_text
@@ -195,17 +197,15 @@ def find_contamination(
     ensure_checkpoint_dir(docs.sparkSession)
     of_items = item_segments(items, n_words).checkpoint()
     segments = of_items.drop("item_id").distinct()
-    seeds = (
-        segments.select("segment", F.explode("seeds").alias("seed"))
-        .withColumn("n_segments", F.count("*").over(Window.partitionBy("seed")))
-        .withColumn("fewest", F.min("n_segments").over(Window.partitionBy("segment")))
-        .where(F.col("n_segments") <= F.col("fewest") + 3)
-        .select("segment", "seed")
-        .checkpoint()
-    )
     passages = seeded_passages(docs, segments, n_words)
     passages = passages.withColumn("passage", F.xxhash64("passage_words")).checkpoint()
 
+    # Seeds that the very same segments hold form one stretch. A passage then meets those segments
+    # once for the whole stretch, and not once for each of its seeds.
+    seeds = segments.select("segment", F.explode("seeds").alias("seed"))
+    stretches = seeds.groupBy("seed").agg(F.bit_xor("segment").alias("stretch")).checkpoint()
+    holders = seeds.join(stretches, "seed").select("stretch", "segment").distinct().checkpoint()
+
     @F.arrow_udf("score int, begin int, end int")
     def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for both in batches:
@@ -217,15 +217,21 @@ def find_contamination(
     seeded = (
         passages.select("passage", F.explode("seeds").alias("seed"))
         .distinct()
-        .join(seeds, "seed")
+        .join(stretches, "seed")
+        .select("passage", "stretch")
+        .distinct()
+        .join(holders, "stretch")
         .select("passage", "segment")
         .distinct()
     )
     score, full_score = F.col("best.score"), MATCH * F.size("words")
     needed = F.least(min_similarity * full_score, F.lit(MATCH * SURE_WORDS))
+    # A word that the passage lacks cannot match, which rules out many pairs without aligning them.
+    attainable = full_score - MATCH * F.size(F.array_except("words", "passage_words"))
     copies = (
         seeded.join(segments.drop("seeds"), "segment")
         .join(passages.select("passage", "passage_words").distinct(), "passage")
+        .where(attainable >= needed)
         # Declared non-deterministic only so that Spark does not align again for the filter.
         .withColumn("best", align.asNondeterministic()("words", "passage_words"))
         .where((score >= needed) & (score >= MATCH * MIN_WORDS))

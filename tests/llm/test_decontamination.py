@@ -113,6 +113,38 @@ def test_one_seed_far_from_the_rest_of_a_copy_is_enough(spark):
     assert found[1, 1].score == best_local_score(item, copy)
 
 
+@pytest.mark.parametrize("n_items", [5, 50])
+def test_a_reading_passage_is_found_for_every_item_that_shares_it(spark, n_items):
+    # Made up for the test: one reading passage, followed by a different question in each item.
+    reading = [f"w{place}" for place in range(80)]
+    items = [reading + [f"q{number}w{place}" for place in range(9)] for number in range(n_items)]
+    reworded = ["other" if place % 2 else word for place, word in enumerate(items[1][80:])]
+    docs = [reading, reading + reworded, items[2], reading[30:50], reading[30:49]]
+    tables = [list(enumerate(map(" ".join, texts))) for texts in (docs, items)]
+
+    found = find(spark, *tables)
+    assert len(found) == 4 * n_items
+    for doc_id, item_id in product(range(4), range(n_items)):
+        assert found[doc_id, item_id].score == best_local_score(items[item_id], docs[doc_id])
+
+
+def test_result_equals_aligning_every_pair_with_a_common_instruction(spark):
+    # Made up for the test: heavily edited copies, often with no seed outside the instruction.
+    rng, instruction = random.Random(5), "which of the following is".split()
+    questions = [[f"w{rng.randrange(60)}" for _ in range(rng.randrange(4, 40))] for _ in range(20)]
+    edited = [[w if rng.random() < 0.6 else "other" for w in words] for words in questions * 10]
+    docs, items = ([instruction + words for words in texts] for texts in (edited, questions))
+    expected = {
+        (doc_id, item_id): score
+        for (doc_id, doc), (item_id, item) in product(enumerate(docs), enumerate(items))
+        if (score := best_local_score(item, doc)) >= max(min(len(item), 40), 16)
+    }
+
+    found = find(spark, *[list(enumerate(map(" ".join, texts))) for texts in (docs, items)])
+    assert len(found) == len(expected) > 0
+    assert {pair: row.score for pair, row in found.items()} == expected
+
+
 @pytest.mark.parametrize("n_docs, n_items", [(0, 1), (1, 0)])
 def test_an_empty_side_gives_no_rows(spark, n_docs, n_items):
     rows = [(1, "one two three four five six seven eight nine")]
