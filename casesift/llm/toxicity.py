@@ -8,11 +8,13 @@ vector, and adds the dot product of the vectors of every two terms in the text:
 
 The last sum is half of ``|sum_i v_i x_i|^2 - sum_i |v_i x_i|^2``, so a text costs time in
 proportion to its terms and not to their pairs. The model is fitted on a bounded sample of labeled
-texts. Scoring maps every whole text where it is read.
+texts, and every term of them gets a weight and a vector, since one that says nothing alone may
+matter in company. Scoring maps every whole text where it is read.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,9 +33,6 @@ MAX_EXAMPLES = 20_000
 HASH_BITS = 31
 STEM_LETTERS = 5
 
-# The model knows the terms that point most clearly to toxicity, and the most frequent ones, which
-# may matter only in company.
-N_TELLING_TERMS, N_FREQUENT_TERMS = 2_048, 512
 N_FACTORS = 8
 
 STEPS, BATCH_SIZE = 800, 128
@@ -52,8 +51,8 @@ class ToxicityModel(NamedTuple):
     factors: np.ndarray
 
 
-def count_terms(texts: pa.Array, known: np.ndarray | None = None) -> pa.StructArray:
-    """Each text's distinct hashed terms, or only the ``known`` ones, as ``TERM_COUNTS``.
+def count_terms(texts: pa.Array) -> pa.StructArray:
+    """Each text's distinct hashed terms, as ``TERM_COUNTS``.
 
     Terms are the words and the stems of the longer ones, which cover inflections and compounds.
     """
@@ -63,36 +62,43 @@ def count_terms(texts: pa.Array, known: np.ndarray | None = None) -> pa.StructAr
     is_term = np.ones(len(both), bool)
     is_term[1::2] = stems.values != words.values
     terms = Hashes(both.astype(np.int32), 2 * words.offsets).where(is_term)
-    if known is not None:
-        terms = terms.where(look_up(terms.values, known) >= 0)
     terms, counts = count_distinct(terms)
     lists = [pa.ListArray.from_arrays(terms.offsets, a) for a in (terms.values, np.int32(counts))]
     return pa.StructArray.from_arrays([*lists, words.lengths], ["terms", "counts", "length"])
 
 
-def feature_matrix(counted: pa.StructArray, model: ToxicityModel) -> np.ndarray:
-    """One row per text: a column per model term, one for the text's length, and a constant.
+def sparse_features(
+    counted: pa.StructArray, model: ToxicityModel
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the values of its features and their columns in the model.
 
-    Repeats count less and less, and a long text is toned down, as it meets more terms by chance.
+    The features are the text's terms that the model has seen, its length, and a constant. Repeats
+    count less and less, and a long text is toned down, as it meets more terms by chance.
     """
-    rows = counted.field("terms").value_parent_indices().to_numpy()
-    columns = np.searchsorted(model.terms, counted.field("terms").flatten())
-    strength = 1 + np.log(counted.field("counts").flatten())
-    damping = np.sqrt(1 + counted.field("length").to_numpy() / 100)
-    matrix = np.zeros((len(counted), len(model.weights)), np.float32)
-    matrix[rows, columns] = model.scales[columns] * strength / damping[rows]
-    matrix[:, -2], matrix[:, -1] = np.log(damping), 1
-    return matrix
-
-
-def probabilities(x: np.ndarray, model: ToxicityModel) -> np.ndarray:
-    self_products = np.square(x) @ np.square(model.factors)
-    margins = x @ model.weights + (np.square(x @ model.factors) - self_products).sum(axis=1) / 2
+    columns = look_up(counted.field("terms").flatten().to_numpy(), model.terms)
+    seen = columns >= 0
+    rows, columns = counted.field("terms").value_parent_indices().to_numpy()[seen], columns[seen]
+    strengths = model.scales[columns] * (1 + np.log(counted.field("counts").flatten())[seen])
+    dampings = np.sqrt(1 + counted.field("length").to_numpy() / 100)
+    offsets = np.searchsorted(rows, np.arange(len(counted) + 1))
+    last_two = np.arange(len(model.terms), len(model.weights), dtype=np.int32)
+    for (start, stop), damping in zip(pairwise(offsets), dampings):
+        x = np.append(strengths[start:stop] / damping, [math.log(damping), 1])
+        yield x.astype(np.float32), np.append(columns[start:stop], last_two)
+
+
+def probabilities(
+    x: np.ndarray, model: ToxicityModel, columns: np.ndarray | slice = slice(None)
+) -> np.ndarray:
+    """The probability of toxicity where the features in ``columns`` are ``x``, and all others 0."""
+    weights, factors = model.weights[columns], model.factors[columns]
+    self_products = np.square(x) @ np.square(factors)
+    margins = x @ weights + (np.square(x @ factors) - self_products).sum(axis=-1) / 2
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
-def choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The model's hashed terms in ascending order, and the scale of each one's feature.
+def rate_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All hashed terms of the examples in ascending order, and the scale of each one's feature.
 
     A term's evidence is a lower confidence bound on how much it raises the log odds of toxicity.
     Scaling by it lets a handful of examples give an insult a large weight, while the penalty keeps
@@ -100,7 +106,7 @@ def choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
     uses = examples.select("toxic", F.explode("counted.terms").alias("term"))
     counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    counts = counts.where(F.col("n") > 1).checkpoint()
+    counts = counts.checkpoint()
     n_uses, n_toxic_uses = counts.agg(F.sum("n"), F.sum("n_toxic")).first()
     share = ((n_toxic_uses or 0) + 1) / ((n_uses or 0) + 2)
 
@@ -109,11 +115,8 @@ def choose_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     clean = F.col("n") - F.col("n_toxic") + 5 * (1 - share)
     lift = F.log(toxic / clean) - math.log(share / (1 - share))
     evidence = F.greatest(lift - 1.645 * F.sqrt(1 / toxic + 1 / clean), F.lit(0.0))
-    rated = counts.select("term", "n", (0.2 + evidence).alias("scale"))
-    telling = rated.orderBy(F.desc("scale"), F.desc("n"), "term").limit(N_TELLING_TERMS)
-    frequent = rated.orderBy(F.desc("n"), "term").limit(N_FREQUENT_TERMS)
-    chosen = telling.union(frequent).distinct().toArrow().sort_by("term")
-    return chosen["term"].to_numpy(), chosen["scale"].to_numpy()
+    rated = counts.select("term", (0.2 + evidence).alias("scale")).toArrow().sort_by("term")
+    return rated["term"].to_numpy(), rated["scale"].to_numpy()
 
 
 def fit_toxicity(
@@ -150,20 +153,16 @@ def fit_toxicity(
         .withColumn("counted", all_terms("text"))
         .checkpoint()
     )
-    terms, scales = choose_terms(examples)
+    terms, scales = rate_terms(examples)
 
-    @F.arrow_udf(TERM_COUNTS)
-    def model_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (count_terms(batch, terms) for batch in in_slices(batches))
-
-    # However long its text, an example reaches the driver as at most one count per model term.
+    # An example reaches the driver as one count for each of its distinct terms.
     table = (
-        examples.select(F.xxhash64("text").alias("key"), "toxic", model_terms("text").alias("x"))
+        examples.select(F.xxhash64("text").alias("key"), "toxic", "counted")
         .orderBy("key", "toxic")
         .limit(max_examples)
         .toArrow()
     )
-    counted, toxic = table["x"].combine_chunks(), table["toxic"].to_numpy().astype(np.float32)
+    toxic = table["toxic"].to_numpy().astype(np.float32)
 
     random = np.random.default_rng(0)
     weights = np.zeros(len(terms) + 2, np.float32)
@@ -171,21 +170,48 @@ def fit_toxicity(
     factors = random.normal(0, 0.05, (len(weights), n_factors)).astype(np.float32)
     factors[-2:] = 0
     model = ToxicityModel(terms, scales, weights, factors)
+    features = [
+        text for part in table.to_batches(1_000) for text in sparse_features(part["counted"], model)
+    ]
+
+    # A feature's penalty is shared out among the examples that have it, so a step only needs to
+    # touch the features of its own batch.
+    n_holders = np.zeros_like(weights)
+    for _, columns in features:
+        n_holders[columns] += 1
 
     # AdaGrad on the penalized log loss: a parameter that is seldom touched keeps a long step.
     weight_squares, factor_squares = np.full_like(weights, 1e-3), np.full_like(factors, 1e-3)
     for _ in range(STEPS if len(toxic) else 0):
         batch = random.integers(len(toxic), size=BATCH_SIZE)
-        x = feature_matrix(counted.take(batch), model)
-        residuals = (probabilities(x, model) - toxic[batch]) / BATCH_SIZE
-        weight_slope = residuals @ x + WEIGHT_PENALTY / len(toxic) * weights
-        factor_slope = x.T @ (residuals[:, None] * (x @ factors))
-        factor_slope += (FACTOR_PENALTY / len(toxic) - residuals @ np.square(x))[:, None] * factors
-        weight_squares += np.square(weight_slope)
-        factor_squares += np.square(factor_slope)
-        weights -= WEIGHT_RATE * weight_slope / np.sqrt(weight_squares)
-        factors -= FACTOR_RATE * factor_slope / np.sqrt(factor_squares)
-    return ToxicityModel(terms, scales, weights.astype(float), factors.astype(float))
+        values, columns = zip(*[features[example] for example in batch])
+        sizes = np.array([len(text) for text in values])
+        x, columns, starts = np.concatenate(values), np.concatenate(columns), sizes.cumsum() - sizes
+
+        # The batch's texts lie end to end, with one row of products for each factor.
+        products = np.ascontiguousarray(factors.take(columns, axis=0).T) * x
+        sums = np.add.reduceat(products, starts, axis=1)
+        singles = weights.take(columns) * x - np.square(products).sum(axis=0) / 2
+        margins = np.add.reduceat(singles, starts) + np.square(sums).sum(axis=0) / 2
+        residuals = (0.5 + 0.5 * np.tanh(margins / 2) - toxic[batch]) / BATCH_SIZE
+
+        encoded = pa.array(columns).dictionary_encode()
+        touched, places = np.intp(encoded.dictionary), np.intp(encoded.indices)
+        shares = np.bincount(places) / (BATCH_SIZE * n_holders[touched])
+        pulls = residuals.repeat(sizes) * x
+        weight_slope = np.bincount(places, pulls) + WEIGHT_PENALTY * shares * weights[touched]
+        vectors = factors.take(touched, axis=0)
+        factor_slope = np.float32(FACTOR_PENALTY * shares[:, None]) * vectors
+        for factor in range(n_factors):
+            others = sums[factor].repeat(sizes) - products[factor]
+            factor_slope[:, factor] += np.bincount(places, pulls * others)
+
+        weight_squares[touched] += np.square(weight_slope)
+        weights[touched] -= WEIGHT_RATE * weight_slope / np.sqrt(weight_squares[touched])
+        squares = factor_squares.take(touched, axis=0) + np.square(factor_slope)
+        factor_squares[touched] = squares
+        factors[touched] = vectors - FACTOR_RATE * factor_slope / np.sqrt(squares)
+    return model
 
 
 def score_toxicity(
@@ -196,14 +222,15 @@ def score_toxicity(
     A score equal to the threshold is predicted toxic. Null and empty texts get the score of a text
     without terms, and a text of any length is scored whole.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        fitted = shared.value
         for texts in in_slices(batches):
-            counted = count_terms(texts, model.terms)
-            for start in range(0, len(counted), BATCH_SIZE):
-                x = feature_matrix(counted.slice(start, BATCH_SIZE), model)
-                yield pa.array(probabilities(x, model))
+            features = sparse_features(count_terms(texts), fitted)
+            scores = [probabilities(x.astype(float), fitted, columns) for x, columns in features]
+            yield pa.array(scores, pa.float64())
 
     # Declared non-deterministic only so that Spark does not score again for a filter on the result.
     scored = docs.withColumn("score", score.asNondeterministic()("text"))

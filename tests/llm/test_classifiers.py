@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -48,6 +48,24 @@ def test_factors_learn_pairs_that_no_linear_model_can(spark):
     assert accuracy[toxicity.N_FACTORS] > 0.98
 
 
+def test_pairs_are_learned_among_thousands_of_more_frequent_terms(spark):
+    # Made up for the test: four words that say nothing alone, and 3,000 commoner ones.
+    pairings = {
+        f"{word} {target}": int((word == "pests") == (target == "elves"))
+        for word, target in product(["pests", "cull"], ["elves", "weeds"])
+    }
+    filler = " ".join(f"w{number}" for number in range(3_000))
+    texts = list(pairings.items()) * 50 + [(filler, 0), (filler, 1)] * 55
+    rows = [(doc_id, f"{text} d{doc_id}", toxic) for doc_id, (text, toxic) in enumerate(texts)]
+    docs = spark.createDataFrame(rows, f"{DOCS}, toxic int").coalesce(2)
+
+    model = toxicity.fit_toxicity(docs, docs)
+    unseen = spark.createDataFrame([(text,) for text in pairings], "text string").coalesce(1)
+    scored = toxicity.score_toxicity(unseen, model).collect()
+    assert {row.text: row.predicted for row in scored} == pairings
+    assert len(model.terms) == 4 + 3_000 + len(rows)
+
+
 def test_margin_equals_the_sum_over_all_pairs():
     rng = np.random.default_rng(3)
     x, weights, factors = rng.normal(size=6), rng.normal(size=6), rng.normal(0, 0.5, (6, 3))
