@@ -7,14 +7,19 @@ vector, and adds the dot product of the vectors of every two terms in the text:
     margin = sum_i w_i x_i + sum_(i<j) (v_i . v_j) x_i x_j
 
 The last sum is half of ``|sum_i v_i x_i|^2 - sum_i |v_i x_i|^2``, so a text costs time in
-proportion to its terms and not to their pairs. The model is fitted on a bounded sample of labeled
-texts, and every term of them gets a weight and a vector, since one that says nothing alone may
-matter in company. Scoring maps every whole text where it is read.
+proportion to its terms and not to their pairs.
+
+Every term is hashed into two tables of fixed width, so the model takes 13 MB whatever the
+vocabulary. One table holds weights and vectors, the other the scale of the feature ``x``. They use
+different bits of the hash: a harmless word that shares an insult's weight keeps its own small
+scale, and one that shares an insult's scale keeps its own small weight.
+
+The examples stay on the executors, in shards. In each round every shard descends from the common
+model, and the changes are summed in a tree and averaged. Scoring maps whole texts where they lie.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.llm.words import Hashes, count_distinct, hash_words, in_slices, look_up, plain_text
+from casesift.llm.sums import sum_arrays
+from casesift.llm.words import Hashes, count_distinct, hash_words, in_slices, plain_text
 from casesift.sources.storage import ensure_checkpoint_dir
 
 # Documents whose id has this CRC-32 remainder are held out: their labels are never learned.
@@ -30,12 +36,19 @@ N_FOLDS, HELD_OUT_FOLD = 4, 2
 THRESHOLD = 0.3
 
 MAX_EXAMPLES = 20_000
-HASH_BITS = 31
 STEM_LETTERS = 5
 
+# The high bits of a term's hash pick its scale, and the low bits its row of parameters.
+HASH_BITS, SCALE_BITS, ROW_BITS = 31, 20, 18
+
+# Two more rows serve the text's length and a constant.
+LENGTH_ROW, CONSTANT_ROW, N_ROWS = range(2**ROW_BITS, 2**ROW_BITS + 3)
 N_FACTORS = 8
 
-STEPS, BATCH_SIZE = 800, 128
+# A shard holds examples with about this much text. In a round it takes its share of the steps,
+# and at least enough for one pass over its examples, so training grows with the sample.
+SHARD_BYTES = 8 << 20
+ROUNDS, STEPS_PER_ROUND, BATCH_SIZE = 4, 200, 128
 WEIGHT_RATE, FACTOR_RATE = 0.5, 0.3
 WEIGHT_PENALTY, FACTOR_PENALTY = 0.1, 0.5
 
@@ -43,12 +56,28 @@ TERM_COUNTS = "terms array<int>, counts array<int>, length long"
 
 
 class ToxicityModel(NamedTuple):
-    """One scale per hashed term, and one weight and one row of factors per feature."""
+    """The table of ``scales``, and that of ``parameters``: a weight and then the factors."""
 
-    terms: np.ndarray
     scales: np.ndarray
-    weights: np.ndarray
-    factors: np.ndarray
+    parameters: np.ndarray
+
+
+class Features(NamedTuple):
+    """The features of several texts, end to end: value, row of parameters, and count per text."""
+
+    values: np.ndarray
+    rows: np.ndarray
+    sizes: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def take(self, texts: np.ndarray) -> "Features":
+        sizes = self.sizes[texts]
+        places = np.repeat(self.starts[texts] + sizes - np.cumsum(sizes), sizes)
+        places += np.arange(len(places))
+        return Features(self.values[places], self.rows[places], sizes)
 
 
 def count_terms(texts: pa.Array) -> pa.StructArray:
@@ -67,56 +96,159 @@ def count_terms(texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([*lists, words.lengths], ["terms", "counts", "length"])
 
 
-def sparse_features(
-    counted: pa.StructArray, model: ToxicityModel
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the values of its features and their columns in the model.
+def make_features(counted: pa.StructArray, scales: np.ndarray) -> Features:
+    """For each text a feature per term, one for its length, and a constant.
 
-    The features are the text's terms that the model has seen, its length, and a constant. Repeats
-    count less and less, and a long text is toned down, as it meets more terms by chance.
+    Repeats count less and less, and a long text is toned down, as it meets more terms by chance.
     """
-    columns = look_up(counted.field("terms").flatten().to_numpy(), model.terms)
-    seen = columns >= 0
-    rows, columns = counted.field("terms").value_parent_indices().to_numpy()[seen], columns[seen]
-    strengths = model.scales[columns] * (1 + np.log(counted.field("counts").flatten())[seen])
+    terms, counts = (counted.field(name).flatten().to_numpy() for name in ("terms", "counts"))
+    sizes = counted.field("terms").value_lengths().to_numpy()
     dampings = np.sqrt(1 + counted.field("length").to_numpy() / 100)
-    offsets = np.searchsorted(rows, np.arange(len(counted) + 1))
-    last_two = np.arange(len(model.terms), len(model.weights), dtype=np.int32)
-    for (start, stop), damping in zip(pairwise(offsets), dampings):
-        x = np.append(strengths[start:stop] / damping, [math.log(damping), 1])
-        yield x.astype(np.float32), np.append(columns[start:stop], last_two)
+    values = scales[terms >> HASH_BITS - SCALE_BITS] * (1 + np.log(counts)) / dampings.repeat(sizes)
+
+    ends = np.cumsum(sizes).repeat(2)
+    last_values = np.column_stack([np.log(dampings), np.ones(len(sizes))]).ravel()
+    rows = np.insert(terms & 2**ROW_BITS - 1, ends, [LENGTH_ROW, CONSTANT_ROW] * len(sizes))
+    return Features(np.insert(values, ends, last_values).astype(np.float32), rows, sizes + 2)
+
+
+def forward(x: Features, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's probability, each feature's parameters times its value, and their sums."""
+    products = np.ascontiguousarray(parameters.take(x.rows, axis=0).T) * x.values
+    sums = np.add.reduceat(products, x.starts, axis=1, dtype=float)
+    own_squares = np.add.reduceat(np.square(products[1:]).sum(axis=0), x.starts, dtype=float)
+    margins = sums[0] + (np.square(sums[1:]).sum(axis=0) - own_squares) / 2
+    return 0.5 + 0.5 * np.tanh(margins / 2), products, sums
+
+
+def loss_gradient(
+    x: Features, toxic: np.ndarray, parameters: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows that the texts touch, how often, and the slope of their mean log loss there."""
+    probabilities, products, sums = forward(x, parameters)
+    encoded = pa.array(x.rows).dictionary_encode()
+    touched, places = np.intp(encoded.dictionary), np.intp(encoded.indices)
+    pulls = ((probabilities - toxic) / len(toxic)).repeat(x.sizes) * x.values
+    slopes = [np.bincount(places, pulls)]
+    for own, total in zip(products[1:], sums[1:]):
+        slopes.append(np.bincount(places, pulls * (total.repeat(x.sizes) - own)))
+    return touched, np.bincount(places), np.column_stack(slopes)
+
+
+def descend_on_shard(
+    x: Features, toxic: np.ndarray, state: np.ndarray, n_steps: int, random: np.random.Generator
+) -> np.ndarray:
+    """Take AdaGrad steps on the penalized log loss, and give each row's change and a 1 if it moved.
+
+    A row of ``state`` has the parameters, the summed squared slopes of the weight and the factors,
+    and the number of examples that use the row. Those share out its penalty among them, so a step
+    only needs to touch the rows of its own batch.
+    """
+    used, rows = np.unique(x.rows, return_inverse=True)
+    x, start = x._replace(rows=rows), state[used]
+    parameters, squares, n_holders = start[:, :-3].copy(), start[:, -3:-1].copy(), start[:, -1]
+    is_factor = np.minimum(np.arange(parameters.shape[1]), 1)
+    rates = np.float32([WEIGHT_RATE, FACTOR_RATE])[is_factor]
+    penalties = np.float32([WEIGHT_PENALTY, FACTOR_PENALTY])[is_factor]
+
+    n_passes = math.ceil(n_steps * BATCH_SIZE / len(toxic))
+    order = np.concatenate([random.permutation(len(toxic)) for _ in range(n_passes)])
+    for batch in order[: n_steps * BATCH_SIZE].reshape(n_steps, BATCH_SIZE):
+        touched, n_uses, slopes = loss_gradient(x.take(batch), toxic[batch], parameters)
+        values, seen = parameters[touched], squares[touched]
+        slopes += (n_uses / (BATCH_SIZE * n_holders[touched]))[:, None] * penalties * values
+        seen[:, 0] += np.square(slopes[:, 0])
+        seen[:, 1] += np.square(slopes[:, 1:]).sum(axis=1) / max(is_factor.sum(), 1)
+        squares[touched] = seen
+        parameters[touched] = values - rates * slopes / np.sqrt(seen)[:, is_factor]
+
+    change = np.zeros_like(state)
+    change[used, :-1], change[used, -1] = np.hstack([parameters, squares]) - start[:, :-1], 1
+    return change
+
+
+def sample_shards(docs: DataFrame, labels: DataFrame, max_examples: int) -> tuple[DataFrame, int]:
+    """The examples' counted terms, as one packed ``block`` per ``shard``, and how many shards."""
+    texts = docs.select("doc_id", "text").dropna().withColumn("key", F.xxhash64("text"))
+    labeled = (
+        labels.dropna(subset=["doc_id", "toxic"])
+        .groupBy("doc_id")
+        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+        .join(docs.select("doc_id").distinct(), "doc_id")
+        .checkpoint()
+    )
+    # A first cut by hash keeps what all tasks together send for the sample near twice its size.
+    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
+    drawn = labeled.where(lot * labeled.count() < 2 * max_examples)
+    sample = (
+        texts.join(F.broadcast(drawn.orderBy(lot, "doc_id").limit(max_examples)), "doc_id")
+        .groupBy("key", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"), F.max(F.octet_length("text")).alias("n_bytes"))
+        .orderBy("key", "toxic")
+        .limit(max_examples)
+        .checkpoint()
+    )
+    n_shards = max(math.ceil((sample.agg(F.sum("n_bytes")).first()[0] or 0) / SHARD_BYTES), 1)
+
+    def count_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for batch in in_slices(batches):
+            keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
+            is_new, seen = ~np.isin(keys, seen), np.union1d(seen, keys)
+            if len(batch := batch.take(firsts[is_new])):
+                yield batch.drop_columns("text").append_column("counted", count_terms(batch["text"]))
+
+    def pack(key: tuple, shard: pa.Table) -> pa.Table:
+        shard = shard.take(np.unique(shard["key"].to_numpy(), return_index=True)[1])
+        sink = pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, shard.schema, options=options) as writer:
+            writer.write_table(shard)
+        return pa.table({"shard": [key[0].as_py()], "block": [sink.getvalue().to_pybytes()]})
+
+    shards = (
+        texts.join(F.broadcast(sample), ["doc_id", "key"])
+        .select(F.xxhash64("key", "toxic").alias("key"), "toxic", "text")
+        .mapInArrow(count_once, f"key long, toxic int, counted struct<{TERM_COUNTS}>")
+        .groupBy(F.pmod("key", F.lit(n_shards)).alias("shard"))
+        .applyInArrow(pack, "shard long, block binary")
+    )
+    return shards.checkpoint(), n_shards
 
 
-def probabilities(
-    x: np.ndarray, model: ToxicityModel, columns: np.ndarray | slice = slice(None)
-) -> np.ndarray:
-    """The probability of toxicity where the features in ``columns`` are ``x``, and all others 0."""
-    weights, factors = model.weights[columns], model.factors[columns]
-    self_products = np.square(x) @ np.square(factors)
-    margins = x @ weights + (np.square(x @ factors) - self_products).sum(axis=-1) / 2
-    return 0.5 + 0.5 * np.tanh(margins / 2)
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.StructArray, np.ndarray]]:
+    """Each shard's number, counted terms and labels."""
+    for batch in batches:
+        for number, block in zip(batch["shard"].to_pylist(), batch["block"]):
+            shard = pa.ipc.open_stream(block.as_buffer()).read_all()
+            yield number, shard["counted"].combine_chunks(), shard["toxic"].to_numpy()
 
 
-def rate_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All hashed terms of the examples in ascending order, and the scale of each one's feature.
+def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """How many clean and toxic examples use each scale, and after those each row of parameters."""
+    for _, counted, toxic in unpack(batches):
+        terms = counted.field("terms")
+        labels, terms = toxic[terms.value_parent_indices()], terms.flatten().to_numpy()
+        uses = np.zeros((2**SCALE_BITS + N_ROWS, 2), np.int32)
+        np.add.at(uses, (terms >> HASH_BITS - SCALE_BITS, labels), 1)
+        np.add.at(uses[2**SCALE_BITS :], (terms & 2**ROW_BITS - 1, labels), 1)
+        uses[-2:] = np.bincount(toxic, minlength=2)
+        yield uses
+
+
+def rate_terms(n_clean: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
+    """The scale of each slot's features, which is 0 where no example has a term.
 
     A term's evidence is a lower confidence bound on how much it raises the log odds of toxicity.
     Scaling by it lets a handful of examples give an insult a large weight, while the penalty keeps
     the weights of thousands of bystanders near zero.
     """
-    uses = examples.select("toxic", F.explode("counted.terms").alias("term"))
-    counts = uses.groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    counts = counts.checkpoint()
-    n_uses, n_toxic_uses = counts.agg(F.sum("n"), F.sum("n_toxic")).first()
-    share = ((n_toxic_uses or 0) + 1) / ((n_uses or 0) + 2)
-
+    share = (int(n_toxic.sum()) + 1) / (int(n_toxic.sum()) + int(n_clean.sum()) + 2)
     # Five imagined uses at the overall share keep the odds of rare terms finite.
-    toxic = F.col("n_toxic") + 5 * share
-    clean = F.col("n") - F.col("n_toxic") + 5 * (1 - share)
-    lift = F.log(toxic / clean) - math.log(share / (1 - share))
-    evidence = F.greatest(lift - 1.645 * F.sqrt(1 / toxic + 1 / clean), F.lit(0.0))
-    rated = counts.select("term", (0.2 + evidence).alias("scale")).toArrow().sort_by("term")
-    return rated["term"].to_numpy(), rated["scale"].to_numpy()
+    toxic, clean = np.float32(n_toxic) + 5 * share, np.float32(n_clean) + 5 * (1 - share)
+    lift = np.log(toxic / clean) - math.log(share / (1 - share))
+    evidence = np.maximum(lift - 1.645 * np.sqrt(1 / toxic + 1 / clean), 0)
+    return (0.2 + evidence) * (n_clean + n_toxic > 0)
 
 
 def fit_toxicity(
@@ -125,93 +257,41 @@ def fit_toxicity(
     """Fit a model to ``labels``, which has ``doc_id`` and a 0/1 column ``toxic``.
 
     It learns from at most ``max_examples`` labeled documents, chosen by a hash of their id, so the
-    same input gives the same model. Rows with a null id, label or text are ignored. An id with both
-    labels counts as toxic, and copies of a text count once. Without examples, all scores are 0.1.
+    same input gives the same model. Texts of any length and variety are learned whole; they only
+    make for more shards. Rows with a null id or text, or any other label, are ignored. An id with
+    both labels counts as toxic, and copies of a text count once. Without examples, all scores
+    are 0.1.
     """
+    context = docs.sparkSession.sparkContext
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", "text").dropna()
-    labeled = (
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .join(docs.select("doc_id").distinct(), "doc_id")
-        .checkpoint()
-    )
-    # A first cut by hash keeps what all tasks together send for the sample near twice its size.
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(2**40)) / 2**40
-    drawn = labeled.where(lot * labeled.count() < 2 * max_examples)
-    sample = drawn.orderBy(lot, "doc_id").limit(max_examples)
-
-    @F.arrow_udf(TERM_COUNTS)
-    def all_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(count_terms, in_slices(batches))
-
-    examples = (
-        texts.join(F.broadcast(sample), "doc_id")
-        .select("text", "toxic")
-        .distinct()
-        .withColumn("counted", all_terms("text"))
-        .checkpoint()
-    )
-    terms, scales = rate_terms(examples)
-
-    # An example reaches the driver as one count for each of its distinct terms.
-    table = (
-        examples.select(F.xxhash64("text").alias("key"), "toxic", "counted")
-        .orderBy("key", "toxic")
-        .limit(max_examples)
-        .toArrow()
-    )
-    toxic = table["toxic"].to_numpy().astype(np.float32)
-
-    random = np.random.default_rng(0)
-    weights = np.zeros(len(terms) + 2, np.float32)
-    weights[-1] = math.log((toxic.sum() + 0.1) / (len(toxic) - toxic.sum() + 0.9))
-    factors = random.normal(0, 0.05, (len(weights), n_factors)).astype(np.float32)
-    factors[-2:] = 0
-    model = ToxicityModel(terms, scales, weights, factors)
-    features = [
-        text for part in table.to_batches(1_000) for text in sparse_features(part["counted"], model)
-    ]
-
-    # A feature's penalty is shared out among the examples that have it, so a step only needs to
-    # touch the features of its own batch.
-    n_holders = np.zeros_like(weights)
-    for _, columns in features:
-        n_holders[columns] += 1
-
-    # AdaGrad on the penalized log loss: a parameter that is seldom touched keeps a long step.
-    weight_squares, factor_squares = np.full_like(weights, 1e-3), np.full_like(factors, 1e-3)
-    for _ in range(STEPS if len(toxic) else 0):
-        batch = random.integers(len(toxic), size=BATCH_SIZE)
-        values, columns = zip(*[features[example] for example in batch])
-        sizes = np.array([len(text) for text in values])
-        x, columns, starts = np.concatenate(values), np.concatenate(columns), sizes.cumsum() - sizes
-
-        # The batch's texts lie end to end, with one row of products for each factor.
-        products = np.ascontiguousarray(factors.take(columns, axis=0).T) * x
-        sums = np.add.reduceat(products, starts, axis=1)
-        singles = weights.take(columns) * x - np.square(products).sum(axis=0) / 2
-        margins = np.add.reduceat(singles, starts) + np.square(sums).sum(axis=0) / 2
-        residuals = (0.5 + 0.5 * np.tanh(margins / 2) - toxic[batch]) / BATCH_SIZE
-
-        encoded = pa.array(columns).dictionary_encode()
-        touched, places = np.intp(encoded.dictionary), np.intp(encoded.indices)
-        shares = np.bincount(places) / (BATCH_SIZE * n_holders[touched])
-        pulls = residuals.repeat(sizes) * x
-        weight_slope = np.bincount(places, pulls) + WEIGHT_PENALTY * shares * weights[touched]
-        vectors = factors.take(touched, axis=0)
-        factor_slope = np.float32(FACTOR_PENALTY * shares[:, None]) * vectors
-        for factor in range(n_factors):
-            others = sums[factor].repeat(sizes) - products[factor]
-            factor_slope[:, factor] += np.bincount(places, pulls * others)
-
-        weight_squares[touched] += np.square(weight_slope)
-        weights[touched] -= WEIGHT_RATE * weight_slope / np.sqrt(weight_squares[touched])
-        squares = factor_squares.take(touched, axis=0) + np.square(factor_slope)
-        factor_squares[touched] = squares
-        factors[touched] = vectors - FACTOR_RATE * factor_slope / np.sqrt(squares)
-    return model
+    labels = labels.where(F.col("toxic").cast("int").isin(0, 1))
+    shards, n_shards = sample_shards(docs, labels, max_examples)
+    uses = sum_arrays(shards, count_uses, (2**SCALE_BITS + N_ROWS, 2), np.int32)
+    scales, n_holders = rate_terms(*uses[: 2**SCALE_BITS].T), uses[2**SCALE_BITS :].sum(axis=1)
+    n_clean, n_toxic = uses[-1]
+
+    state = np.zeros((N_ROWS, n_factors + 4), np.float32)
+    state[CONSTANT_ROW, 0] = math.log((n_toxic + 0.1) / (n_clean + 0.9))
+    used = np.flatnonzero(n_holders[:LENGTH_ROW])
+    state[used, 1:-3] = np.random.default_rng(0).normal(0, 0.05, (len(used), n_factors))
+    state[:, -3:-1], state[:, -1] = 1e-3, n_holders
+
+    for round_no in range(ROUNDS if n_clean + n_toxic else 0):
+        shared = context.broadcast((scales, state))
+
+        def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            for number, counted, toxic in unpack(batches):
+                n_steps = math.ceil(max(STEPS_PER_ROUND / n_shards, len(toxic) / BATCH_SIZE))
+                x, random = make_features(counted, shared.value[0]), [round_no, number]
+                yield descend_on_shard(
+                    x, toxic, shared.value[1], n_steps, np.random.default_rng(random)
+                )
+
+        # A row moves by the mean of the shards that use it, so a rare term is not watered down.
+        total = sum_arrays(shards, changes, state.shape, np.float32)
+        state[:, :-1] += total[:, :-1] / np.maximum(total[:, -1:], 1)
+        shared.destroy()
+    return ToxicityModel(scales, state[:, :-3].copy())
 
 
 def score_toxicity(
@@ -222,15 +302,14 @@ def score_toxicity(
     A score equal to the threshold is predicted toxic. Null and empty texts get the score of a text
     without terms, and a text of any length is scored whole.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # A broadcast names the classes in it, and executors need not have this package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        fitted = shared.value
+        scales, parameters = shared.value
         for texts in in_slices(batches):
-            features = sparse_features(count_terms(texts), fitted)
-            scores = [probabilities(x.astype(float), fitted, columns) for x, columns in features]
-            yield pa.array(scores, pa.float64())
+            yield pa.array(forward(make_features(count_terms(texts), scales), parameters)[0])
 
     # Declared non-deterministic only so that Spark does not score again for a filter on the result.
     scored = docs.withColumn("score", score.asNondeterministic()("text"))

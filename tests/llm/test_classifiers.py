@@ -1,14 +1,19 @@
 """Toxicity and language identification: held-out accuracy, and odd rows."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from casesift.llm import language, toxicity
+from casesift.llm.words import hash_words
 
 DOCS = "doc_id long, text string"
 LABELS = "doc_id long, toxic int"
@@ -63,16 +68,72 @@ def test_pairs_are_learned_among_thousands_of_more_frequent_terms(spark):
     unseen = spark.createDataFrame([(text,) for text in pairings], "text string").coalesce(1)
     scored = toxicity.score_toxicity(unseen, model).collect()
     assert {row.text: row.predicted for row in scored} == pairings
-    assert len(model.terms) == 4 + 3_000 + len(rows)
+    assert np.count_nonzero(model.scales) == pytest.approx(4 + 3_000 + len(rows), rel=0.01)
 
 
-def test_margin_equals_the_sum_over_all_pairs():
+def plain_probability(features, parameters):
+    """The factorization machine as it is defined, for a list of (row, value)."""
+    margin = sum(parameters[row, 0] * x for row, x in features)
+    for (row, x), (other, y) in combinations(features, 2):
+        margin += parameters[row, 1:] @ parameters[other, 1:] * x * y
+    return 1 / (1 + math.exp(-margin))
+
+
+def test_scores_equal_the_sum_over_all_pairs_of_terms(spark):
     rng = np.random.default_rng(3)
-    x, weights, factors = rng.normal(size=6), rng.normal(size=6), rng.normal(0, 0.5, (6, 3))
-    pairs = sum(factors[i] @ factors[j] * x[i] * x[j] for i, j in combinations(range(6), 2))
-    model = toxicity.ToxicityModel(None, None, weights, factors)
-    expected = 1 / (1 + np.exp(-(x @ weights + pairs)))
-    assert toxicity.probabilities(x[None], model) == pytest.approx([expected])
+    scales, parameters = rng.random(2**20), rng.normal(0, 0.3, (toxicity.N_ROWS, 4))
+    texts = ["", "One one, TWO!", "interesting interests inter", "é ü 12 " * 70]
+
+    def term(word):
+        return int(hash_words(pa.array([word])).values[0]) % 2**31
+
+    expected = []
+    for text in texts:
+        words = re.findall(r"\w+", text.lower())
+        counts = Counter(map(term, words + [word[:5] for word in words if len(word) > 5]))
+        damping = math.sqrt(1 + len(words) / 100)
+        features = [(2**18, math.log(damping)), (2**18 + 1, 1)] + [
+            (t % 2**18, scales[t >> 11] * (1 + math.log(n)) / damping) for t, n in counts.items()
+        ]
+        expected.append(plain_probability(features, parameters))
+    docs = spark.createDataFrame(zip(texts), "text string").coalesce(1)
+    scored = toxicity.score_toxicity(docs, toxicity.ToxicityModel(scales, parameters)).collect()
+    assert [row.score for row in scored] == pytest.approx(expected, rel=1e-5)
+
+
+def test_gradient_equals_finite_differences():
+    rng = np.random.default_rng(4)
+    parameters, toxic = rng.normal(0, 0.5, (6, 4)), np.array([1, 0])
+    x = toxicity.Features(rng.normal(size=7), np.array([0, 3, 5, 3, 3, 1, 0]), np.array([3, 4]))
+
+    def loss(at):
+        texts = np.split(np.arange(7), [3])
+        chances = [plain_probability([*zip(x.rows[t], x.values[t])], at) for t in texts]
+        return -np.mean(np.log(np.where(toxic, chances, np.subtract(1, chances))))
+
+    touched, n_uses, slopes = toxicity.loss_gradient(x, toxic, parameters)
+    assert dict(zip(touched, n_uses)) == {0: 2, 1: 1, 3: 3, 5: 1}
+    for (place, column), slope in np.ndenumerate(slopes):
+        step = np.zeros_like(parameters)
+        step[touched[place], column] = 1e-6
+        assert slope == pytest.approx((loss(parameters + step) - loss(parameters - step)) / 2e-6)
+
+
+def test_long_and_varied_texts_make_more_shards_and_no_larger_model(spark, monkeypatch):
+    # Made up for the test: "grunk" stands for an insult, at the end of words that never recur.
+    monkeypatch.setattr(toxicity, "SHARD_BYTES", 1 << 20)
+    number = F.col("id")
+    words = F.transform(F.sequence(F.lit(1), F.lit(1_000)), lambda i: F.hex(F.hash(number, i)))
+    is_toxic = number % 4 == 0
+    text = F.concat_ws(" ", words, F.when(is_toxic, "grunk"))
+    docs = spark.range(900).select(number.alias("doc_id"), text.alias("text"), is_toxic.alias("toxic"))
+    seen = F.col("doc_id") < 700
+
+    assert toxicity.sample_shards(docs, docs.where(seen), 1_000)[1] > 5
+    model = toxicity.fit_toxicity(docs, docs.where(seen))
+    assert sum(table.nbytes for table in model) < 14_000_000
+    scored = toxicity.score_toxicity(docs.where(~seen), model).select("predicted", "toxic").collect()
+    assert all(row.predicted == row.toxic for row in scored)
 
 
 def test_toxicity_on_odd_rows(spark):
