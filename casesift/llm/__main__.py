@@ -7,13 +7,16 @@ from casesift.llm import (
     language,
     licenses,
     near_duplicates,
+    repeats,
     tokens,
     toxicity,
     url_lists,
+    vector_codes,
     vector_search,
+    whitening,
 )
 
 FILTERS = (toxicity, language, licenses, url_lists, boilerplate, near_duplicates, decontamination)
 
 if __name__ == "__main__":
-    main(jobs=jobs_in([*FILTERS, tokens, vector_search]))
+    main(jobs=jobs_in([*FILTERS, repeats, tokens, vector_search, whitening, vector_codes]))
