@@ -1,152 +1,198 @@
 """Find benchmark items in training documents, also where they were reworded or edited.
 
 Aligning every document with every item is out of the question, so the search works like those for
-related genes. A word n-gram that a passage shares with an item is a *seed*, and only a seeded pair
-is aligned, word by word, with the Smith-Waterman algorithm.
-
-A seed counts however many documents or items have it: a much-copied item makes its own n-grams
-frequent, and many questions may be asked about one text. A seed is passed over only in places where
-too few of the words around it are the item's for any alignment to count.
-
-The corpus is read once and tested against two bitmaps of fixed size, so only passages that may hold
-a copy ever leave their task. The items themselves are joined, and may be any number.
+related genes: rare *seeds* join passages to items, and only those pairs are aligned, word by word,
+with the Smith-Waterman algorithm.
+
+A seed is two words that stand side by side or one word apart. From one matched word to the next,
+an alignment gains 2 if both texts have them side by side, 1 if a word is skipped, and else nothing.
+Whatever reaches the needed score must therefore collect enough from seeds, and still has to when an
+item's commonest places are granted their full gain unseen. Only the seeds of its other, rarer
+places are followed. The result equals that of aligning every pair, yet an instruction that many
+items and many documents share pairs none of them.
+
+Rarity comes from counting the words of the whole corpus. The items are then indexed in blocks of
+bounded size, and each block is broadcast and joined with the documents where they are read. No text
+is shuffled, so the documents that hold a hot seed stay spread over all tasks.
 """
 
+import math
 from collections.abc import Iterator
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.llm.words import Hashes, hash_ngrams, hash_words, in_slices, plain_text
+from casesift.llm.sums import sum_arrays
+from casesift.llm.words import GOLDEN, Hashes, hash_words, in_slices, plain_text, ranges, text_bytes
 from casesift.sources.storage import ensure_checkpoint_dir
 
-SEED_WORDS = 3
-
 # Alignment scores for a word that is the same, replaced, and inserted or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 # A copy reaches half the score of its item against itself. One that scores as much as 20 words in
-# a row counts whatever the item's length, and less than 8 words in a row is never evidence.
+# a row counts whatever the item's length. Less than 8 words in a row counts only as a whole item.
 MIN_SIMILARITY = 0.5
-SURE_WORDS, MIN_WORDS = 20, 8
+SURE_WORDS, FEW_WORDS = 20, 8
 
 # Long items are aligned in segments that overlap by half. A passage holds the seeds of a stride of
-# words, and on either side room for a segment with insertions.
-SEGMENT_WORDS = 128
-STRIDE_WORDS, CONTEXT_WORDS = 256, 192
+# words, and on either side room for the longest alignment that can reach the needed score.
+SEGMENT_WORDS, STRIDE_WORDS = 128, 256
 
-# No alignment is longer than a segment plus all the insertions that its matches can pay for.
-REACH_WORDS = SEGMENT_WORDS + SEGMENT_WORDS * MATCH // -GAP
+# A block of items has about this many words. Its index takes some 100 MB.
+BLOCK_WORDS = 2_000_000
 
-# A bitmap takes 16 MB. It stays selective up to some ten million keys. Beyond that, more passages
-# are aligned in vain, but none is lost.
-BITMAP_BITS = 1 << 27
+# The sizes of the table of word counts, and of the one that rules out most pairs of words at once.
+COUNT_SLOTS, FILTER_SLOTS = 1 << 20, 1 << 24
 
+# A place is passed over first if more segments than this have its seeds.
+MANY_HOLDERS = 8
 
-def item_segments(items: DataFrame, n_words: int) -> DataFrame:
-    """Per ``item_id``, its segments: a ``segment`` key, hashed ``words`` and their ``seeds``."""
+# A task joins and sorts about this many seed hits at a time.
+STEP_HITS = 2_000_000
 
-    @F.arrow_udf("words array<long>, ngrams array<long>")
-    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in in_slices(batches):
-            words = hash_words(plain_text(texts))
-            both = (words, hash_ngrams(words, n_words))
-            lists = [pa.ListArray.from_arrays(part.offsets, part.values) for part in both]
-            yield pa.StructArray.from_arrays(lists, ["words", "ngrams"])
+# Scripts that put no spaces between words. Each of their characters counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}])"
 
-    length, step = F.size("item.words"), SEGMENT_WORDS // 2
-    starts = F.sequence(F.lit(1), F.greatest(length - step, F.lit(1)), F.lit(step))
-    words = F.slice("item.words", F.col("start"), SEGMENT_WORDS)
-    seeds = F.slice("item.ngrams", F.col("start"), SEGMENT_WORDS - n_words + 1)
-    return (
-        items.select("item_id", hashed("text").alias("item"))
-        .withColumn("start", F.explode(F.when(length >= MIN_WORDS, starts)))
-        .select(
-            "item_id",
-            F.xxhash64(words).alias("segment"),
-            words.alias("words"),
-            F.array_distinct(seeds).alias("seeds"),
-        )
-    )
 
+class SeedIndex(NamedTuple):
+    """A block of segments, with postings of their rare seeds in the order of ``seeds``.
 
-def key_bitmap(keys: DataFrame) -> Broadcast:
-    """Broadcast a bitmap with one bit set for each ``key``."""
-    bit = F.pmod("key", F.lit(BITMAP_BITS)).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    filled = keys.groupBy(F.shiftright(bit, 6)).agg(F.bit_or(mask)).toArrow()
-    bitmap = np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[filled[0].to_numpy()] = filled[1].to_numpy()
-    return keys.sparkSession.sparkContext.broadcast(bitmap)
+    A segment's alignment counts from ``needed``, is at most ``reach`` words long in the document,
+    and must collect ``quota`` from the ``gains`` of its postings.
+    """
 
+    words: np.ndarray
+    offsets: np.ndarray
+    needed: np.ndarray
+    reach: np.ndarray
+    quota: np.ndarray
+    seeds: np.ndarray
+    holders: np.ndarray
+    gains: np.ndarray
 
-def in_bitmap(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    bits = keys & (BITMAP_BITS - 1)
-    return (bitmap[bits >> 6] >> (bits & 63) & 1).astype(bool)
 
+def split_words(texts: pa.Array) -> Hashes:
+    """The hashed runs of letters and digits, in lower case; in unspaced scripts, the characters."""
+    plain = plain_text(texts)
+    data, offsets = text_bytes(plain)
+    has_wide = np.diff(np.searchsorted(np.flatnonzero(data >= 0xE0), offsets)) > 0
+    spaced = pc.replace_substring_regex(plain.filter(has_wide), UNSPACED, r" \1 ")
+    return hash_words(pc.replace_with_mask(plain, has_wide, spaced))
 
-def score_bounds(
-    words: Hashes, places: np.ndarray, seeds: np.ndarray, n_words: int, companions: np.ndarray
-) -> np.ndarray:
-    """For the seed at each place in ``words``, a score that no alignment through it can exceed.
 
-    The bitmap ``companions`` has ``seed ^ word`` for every seed and word of the same segment. The
-    seed is extended both ways as if each such word matched, whatever their order. Any other word
-    costs a mismatch or a gap.
-    """
-    rows = np.searchsorted(words.offsets, places, side="right") - 1
-    distances = np.arange(REACH_WORDS)
-    bounds = np.full(len(places), MATCH * n_words)
-    for first in range(0, len(places), 128):
-        part = slice(first, first + 128)
-        begin, end = words.offsets[rows[part], None], words.offsets[rows[part] + 1, None]
-        for steps in (-1 - distances, n_words + distances):
-            around = places[part, None] + steps
-            keys = seeds[part, None] ^ words.values.take(around, mode="clip")
-            may_match = in_bitmap(keys, companions) & (around >= begin) & (around < end)
-            gains = np.where(may_match, MATCH, max(MISMATCH, GAP)).cumsum(axis=1)
-            bounds[part] += gains.max(axis=1, initial=0)
-    return bounds
-
-
-def seeded_passages(docs: DataFrame, segments: DataFrame, n_words: int) -> DataFrame:
-    """The passages that may hold a copy: ``doc_id``, ``start``, ``passage_words`` and ``seeds``."""
-    seeds = segments.select(F.explode("seeds").alias("seed"), "words")
-    pairs = seeds.select("seed", F.explode("words").alias("word"))
-    known = key_bitmap(seeds.select(F.col("seed").alias("key")))
-    companions = key_bitmap(pairs.select(F.col("seed").bitwiseXOR(F.col("word")).alias("key")))
-
-    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_seeds(words: np.ndarray, distance: int) -> np.ndarray:
+    """For each place, the seed of its word and the one ``distance`` further on, in any text."""
+    words = words.view(np.uint64)
+    return (words * GOLDEN + np.roll(words, -distance)).view(np.int64)
+
+
+def item_segments(items: DataFrame) -> DataFrame:
+    """Per ``item_id``, the hashed ``words`` of each of its distinct segments."""
+
+    @F.arrow_udf("array<long>")
+    def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for words in map(split_words, in_slices(batches)):
+            yield pa.ListArray.from_arrays(words.offsets, words.values)
+
+    length, step = F.size("words"), SEGMENT_WORDS // 2
+    starts = F.sequence(F.lit(1), F.greatest(length - step, F.lit(1)), F.lit(step))
+    return (
+        items.select("item_id", hashed("text").alias("words"))
+        .withColumn("start", F.explode(F.when(length > 0, starts)))
+        .select("item_id", F.slice("words", F.col("start"), SEGMENT_WORDS).alias("words"))
+        .distinct()
+    )
+
+
+def count_words(docs: DataFrame) -> np.ndarray:
+    """How often the corpus has the words of each slot of a hashed table."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in in_slices(batches):
-            words = hash_words(plain_text(batch["text"]))
-            ngrams = hash_ngrams(words, n_words)
-            hits = np.flatnonzero(in_bitmap(ngrams.values, known.value))
-            rows = np.searchsorted(ngrams.offsets, hits, side="right") - 1
-            places = words.offsets[rows] + hits - ngrams.offsets[rows]
-            bounds = score_bounds(words, places, ngrams.values[hits], n_words, companions.value)
-            may_count = bounds >= MATCH * MIN_WORDS
-            hits, rows = hits[may_count], rows[may_count]
-
-            strides = (hits - ngrams.offsets[rows]) // STRIDE_WORDS * STRIDE_WORDS
-            _, firsts = np.unique(words.offsets[rows] + strides, return_index=True)
-            rows, strides = rows[firsts], strides[firsts]
-            starts = np.maximum(strides - CONTEXT_WORDS, 0)
-            stops = np.minimum(strides + STRIDE_WORDS + CONTEXT_WORDS, words.lengths[rows])
-            spans = zip(words.offsets[rows] + starts, words.offsets[rows] + stops)
-            columns = [
-                batch["doc_id"].take(rows),
-                starts,
-                pa.array([words.values[a:b] for a, b in spans], pa.list_(pa.int64())),
-                pa.ListArray.from_arrays(np.append(firsts, len(hits)), ngrams.values[hits]),
-            ]
-            yield pa.record_batch(columns, ["doc_id", "start", "passage_words", "seeds"])
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {id_type}, start long, passage_words array<long>, seeds array<long>"
-    return docs.select("doc_id", "text").mapInArrow(cut_passages, schema)
+            yield np.bincount(split_words(batch["text"]).values & COUNT_SLOTS - 1, None, COUNT_SLOTS)
+
+    return sum_arrays(docs.select("text"), counts, (COUNT_SLOTS,), np.int64)
+
+
+def index_segments(segments: Hashes, word_counts: np.ndarray, min_similarity: float) -> SeedIndex:
+    """Order each segment's places by the rarity of their seeds, and list the seeds to follow."""
+    lengths, owners = segments.lengths, segments.rows
+    needed = np.minimum(np.ceil(min_similarity * MATCH * lengths), MATCH * SURE_WORDS)
+    needed = np.int32(np.maximum(needed, MATCH * np.minimum(lengths, FEW_WORDS)))
+    words_left = segments.offsets[1:][owners] - np.arange(len(owners))
+    counts = word_counts[segments.values & COUNT_SLOTS - 1] + 1.0
+
+    # An item of one word is its own seed, at distance 0.
+    has_seed = {0: lengths[owners] == 1, 1: words_left > 1, 2: words_left > 2}
+    places = np.concatenate([np.flatnonzero(mask) for mask in has_seed.values()])
+    distances = np.repeat(list(has_seed), [mask.sum() for mask in has_seed.values()])
+    seeds = np.concatenate([pair_seeds(segments.values, d)[mask] for d, mask in has_seed.items()])
+    _, numbers, n_holders = np.unique(seeds, return_inverse=True, return_counts=True)
+    chance = counts[places] * counts[places + distances] * n_holders[numbers]
+    is_shared = np.bincount(places, n_holders[numbers] > MANY_HOLDERS, len(owners)) > 0
+    by_rarity = np.lexsort((-np.bincount(places, chance, len(owners)), ~is_shared, owners))
+    ranks = np.argsort(by_rarity) - segments.offsets[owners]
+
+    # So many places can be granted and still leave something to collect. A third of them is used
+    # only for shared seeds, since a higher quota is what rules out most chance hits.
+    grantable = ((needed - MATCH - 1) // MATCH)[owners]
+    is_granted = (ranks < np.where(is_shared, grantable, grantable * 2 // 3)) & has_seed[1]
+    quota = needed - MATCH - MATCH * np.bincount(owners[is_granted], minlength=len(lengths))
+
+    # Of the places where a segment has one seed, that with the highest gain speaks for all.
+    followed = ~is_granted[places]
+    seeds, holders = seeds[followed], np.int32(owners[places[followed]])
+    gains = np.where(distances[followed] == 1, MATCH, MATCH + GAP).astype(np.int8)
+    order = np.lexsort((-gains, holders, seeds))
+    is_new = (np.diff(seeds[order]) != 0) | (np.diff(holders[order]) != 0)
+    order = order[np.append(True, is_new)]
+    reach = lengths + (MATCH * lengths - needed) // -GAP
+    return SeedIndex(*segments, needed, reach, quota, seeds[order], holders[order], gains[order])
+
+
+def seed_hits(words: Hashes, index: SeedIndex, may_hit: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The places of the texts that have a rare seed, its distance, and the range of its postings."""
+    distances = (0, 1, 2) if (np.diff(index.offsets) == 1).any() else (1, 2)
+    found = []
+    for distance in distances:
+        seeds = pair_seeds(words.values, distance)
+        places = np.flatnonzero(may_hit[seeds & FILTER_SLOTS - 1])
+        firsts, ends = (np.searchsorted(index.seeds, seeds[places], s) for s in ("left", "right"))
+        found.append(np.stack([places, np.full(len(places), distance), firsts, ends]))
+    hits = np.hstack(found)
+    return tuple(hits[:, hits[2] < hits[3]])
+
+
+def seeded_passages(words: Hashes, index: SeedIndex, may_hit: np.ndarray) -> np.ndarray:
+    """The segment, text, first word and end word of every passage that could reach its score."""
+    all_places, distances, firsts, ends = seed_hits(words, index, may_hit)
+    n_steps, passages = math.ceil((ends - firsts).sum() / STEP_HITS), [np.zeros((4, 0), np.int64)]
+    bounds = np.linspace(0, len(words.values), n_steps + 1).astype(np.int64)
+    for begin, end in zip(bounds, bounds[1:]):
+        step = (all_places >= begin) & (all_places < end + index.reach.max())
+        postings, n_postings = ranges(firsts[step], ends[step]), (ends - firsts)[step]
+        gains = np.where(distances[step].repeat(n_postings) == 1, index.gains[postings], MATCH + GAP)
+        keys = np.int64(index.holders[postings]) << 32 | all_places[step].repeat(n_postings)
+        order = np.argsort(keys)
+        keys, collected = keys[order], np.append(0, np.cumsum(gains[order]))
+
+        # Any hit may be the first of an alignment, which then collects those within its reach.
+        segments, places = keys >> 32, keys & 2**32 - 1
+        texts = np.searchsorted(words.offsets, places, "right") - 1
+        room = np.minimum(index.reach[segments], words.offsets[texts + 1] - places)
+        in_reach = collected[np.searchsorted(keys, keys + room)] - collected[:-1]
+        counts = (in_reach >= index.quota[segments]) & (places < end)
+        segments, texts = segments[counts], texts[counts]
+        strides = (places[counts] - words.offsets[texts]) // STRIDE_WORDS * STRIDE_WORDS
+        starts = np.maximum(strides - index.reach[segments], 0)
+        stops = np.minimum(strides + STRIDE_WORDS + index.reach[segments], words.lengths[texts])
+        passages.append(np.unique(np.stack([segments, texts, starts, stops]), axis=1))
+    return np.hstack(passages)
 
 
 def smith_waterman(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -177,78 +223,80 @@ def smith_waterman(items: list[np.ndarray], passages: list[np.ndarray]) -> np.nd
     return np.stack([*np.divmod(best.max(axis=1), unit), best.argmax(axis=1)]).astype(np.int32)
 
 
+def alignment_schema(docs: DataFrame, id_type: str) -> str:
+    ids = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, item_id {id_type}"
+    return f"{ids}, score int, similarity double, first_word long, end_word long"
+
+
+def align_block(docs: DataFrame, index: SeedIndex, item_ids: pa.Array, id_type: str) -> DataFrame:
+    """Every alignment of a seeded passage with a segment of the block that reaches its score."""
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(index), item_ids))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, item_ids = SeedIndex(*shared.value[0]), shared.value[1]
+        lengths, may_hit = np.diff(index.offsets), np.zeros(FILTER_SLOTS, bool)
+        may_hit[index.seeds & FILTER_SLOTS - 1] = True
+        for batch in in_slices(batches):
+            words = split_words(batch["text"])
+            passages = seeded_passages(words, index, may_hit)
+            passages = passages[:, np.argsort(lengths[passages[0]], kind="stable")]
+            for first in range(0, passages.shape[1], 64):
+                segments, texts, starts, stops = passages[:, first : first + 64]
+                spans = zip(words.offsets[texts] + starts, words.offsets[texts] + stops)
+                scores, begins, ends = smith_waterman(
+                    [index.words[index.offsets[s] : index.offsets[s + 1]] for s in segments],
+                    [words.values[start:stop] for start, stop in spans],
+                )
+                found = {
+                    "doc_id": batch["doc_id"].take(texts),
+                    "item_id": item_ids.take(segments),
+                    "score": scores,
+                    "similarity": scores / (MATCH * lengths[segments]),
+                    "first_word": starts + begins,
+                    "end_word": starts + ends,
+                }
+                yield pa.record_batch(found).filter(scores >= index.needed[segments])
+
+    schema = alignment_schema(docs, id_type)
+    alignments = docs.select("doc_id", "text").mapInArrow(align, schema).checkpoint()
+    shared.destroy()
+    return alignments
+
+
 def find_contamination(
-    docs: DataFrame,
-    items: DataFrame,
-    min_similarity: float = MIN_SIMILARITY,
-    n_words: int = SEED_WORDS,
+    docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """One row for each ``doc_id`` and ``item_id`` where the document holds a copy of the item.
 
     It gives the best alignment: its ``score``, its ``similarity`` (the share of a verbatim copy's
     score; for a long item, of a segment's), and the words ``first_word`` to ``end_word`` of the
     document, counted from 0 with the end excluded. Of equally good places, the last is given.
-    Words are runs of letters and digits, so case, punctuation and spacing make no difference.
+    Words are runs of letters and digits, so case, punctuation and spacing make no difference. In
+    Chinese, Japanese, Thai and similar scripts each character is a word.
 
-    Both inputs have ``text``; other columns are ignored. Null and empty texts match nothing, nor do
-    items of fewer than ``MIN_WORDS`` words. Texts of any length are searched whole. Rows that share
-    an id, null included, are reported as one.
+    Both inputs have ``text``; other columns are ignored. Null and empty texts match nothing. An
+    item of up to ``FEW_WORDS`` words must be there whole. Texts of any length are searched whole.
+    Rows that share an id, null included, are reported as one.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"a similarity lies above 0 and at most at 1, not at {min_similarity}")
     ensure_checkpoint_dir(docs.sparkSession)
-    of_items = item_segments(items, n_words).checkpoint()
-    segments = of_items.drop("item_id").distinct()
-    passages = seeded_passages(docs, segments, n_words)
-    passages = passages.withColumn("passage", F.xxhash64("passage_words")).checkpoint()
-
-    # Seeds that the very same segments hold form one stretch. A passage then meets those segments
-    # once for the whole stretch, and not once for each of its seeds.
-    seeds = segments.select("segment", F.explode("seeds").alias("seed"))
-    stretches = seeds.groupBy("seed").agg(F.bit_xor("segment").alias("stretch")).checkpoint()
-    holders = seeds.join(stretches, "seed").select("stretch", "segment").distinct().checkpoint()
-
-    @F.arrow_udf("score int, begin int, end int")
-    def align(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for both in batches:
-            for start in range(0, len(both[0]), 64):
-                lists = [list(side.slice(start, 64).to_numpy(False)) for side in both]
-                yield pa.StructArray.from_arrays(smith_waterman(*lists), ["score", "begin", "end"])
-
-    # Copies of a passage are aligned once. Adaptive execution splits a seed or an item that is hot.
-    seeded = (
-        passages.select("passage", F.explode("seeds").alias("seed"))
-        .distinct()
-        .join(stretches, "seed")
-        .select("passage", "stretch")
-        .distinct()
-        .join(holders, "stretch")
-        .select("passage", "segment")
-        .distinct()
-    )
-    score, full_score = F.col("best.score"), MATCH * F.size("words")
-    needed = F.least(min_similarity * full_score, F.lit(MATCH * SURE_WORDS))
-    # A word that the passage lacks cannot match, which rules out many pairs without aligning them.
-    attainable = full_score - MATCH * F.size(F.array_except("words", "passage_words"))
-    copies = (
-        seeded.join(segments.drop("seeds"), "segment")
-        .join(passages.select("passage", "passage_words").distinct(), "passage")
-        .where(attainable >= needed)
-        # Declared non-deterministic only so that Spark does not align again for the filter.
-        .withColumn("best", align.asNondeterministic()("words", "passage_words"))
-        .where((score >= needed) & (score >= MATCH * MIN_WORDS))
-        .select("passage", "segment", "best", (score / full_score).alias("similarity"))
-    )
-
-    alignment = F.struct(
-        score,
-        "similarity",
-        (F.col("start") + F.col("best.begin")).alias("first_word"),
-        (F.col("start") + F.col("best.end")).alias("end_word"),
-    )
+    segments = item_segments(items).checkpoint()
+    n_blocks = math.ceil((segments.agg(F.sum(F.size("words"))).first()[0] or 0) / BLOCK_WORDS)
+    id_type, word_counts = items.schema["item_id"].dataType.simpleString(), count_words(docs)
+    found = [docs.sparkSession.createDataFrame([], alignment_schema(docs, id_type))]
+
+    for number in range(n_blocks):
+        in_block = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number
+        if len(block := segments.where(in_block).toArrow()):
+            offsets = np.append(0, np.cumsum(pc.list_value_length(block["words"]).to_numpy()))
+            words = Hashes(pc.list_flatten(block["words"]).to_numpy(), offsets)
+            index = index_segments(words, word_counts, min_similarity)
+            found.append(align_block(docs, index, block["item_id"].combine_chunks(), id_type))
     return (
-        copies.join(of_items.select("segment", "item_id").distinct(), "segment")
-        .join(passages.select("passage", "doc_id", "start"), "passage")
+        reduce(lambda some, more: some.unionByName(more), found)
         .groupBy("doc_id", "item_id")
-        .agg(F.max(alignment).alias("alignment"))
+        .agg(F.max(F.struct("score", "similarity", "first_word", "end_word")).alias("alignment"))
         .select("doc_id", "item_id", "alignment.*")
     )
 

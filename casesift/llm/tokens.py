@@ -7,8 +7,10 @@ on the driver and broadcast; its size is fixed and checked.
 import base64
 import json
 import os
+import re
+import sys
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -17,11 +19,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from casesift.llm.words import cut_bytes, in_slices, text_bytes
+from casesift.llm.words import cut_bytes, in_slices, ranges, text_bytes
 
 # The pattern whose matches the byte-level vocabularies encode one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -167,7 +170,7 @@ class TreeEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.pattern = ranks, pinned_split_pattern()
         self.spellings, self.ids = pa.array(ranks.keys()), pa.array(ranks.values())
         self.pair_ranks = {
             (token[:cut], token[cut:]): rank
@@ -256,10 +259,31 @@ class TreeEncoder:
             places, ranks, lengths = places[goes_on], ranks[goes_on], lengths[merges] - 1
 
 
-def ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """The numbers from each start up to its stop, in one array."""
-    lengths = stops - starts
-    return np.repeat(stops - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+@cache
+def pinned_split_pattern() -> str:
+    """``SPLIT_PATTERN`` with letters, digits and white space spelled out as tiktoken knows them.
+
+    Every pattern engine brings its own version of Unicode. A character that is a letter to one
+    and unassigned to another would be split, and so encoded, differently.
+    """
+    everything = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def members(name: str) -> str:
+        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        codes = np.array([*map(ord, bytes(probe.encode_ordinary(everything)).decode())])
+        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
+        return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+
+    letter, digit, space = map(members, (r"\p{L}", r"\p{N}", r"\s"))
+    classes = {
+        r"[^\s\p{L}\p{N}]": f"[^{space}{letter}{digit}]",
+        r"\p{L}": f"[{letter}]",
+        r"\p{N}": f"[{digit}]",
+        r"\s": f"[{space}]",
+        r"\S": f"[^{space}]",
+    }
+    return re.sub("|".join(map(re.escape, classes)), lambda match: classes[match[0]], SPLIT_PATTERN)
 
 
 def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -284,7 +308,7 @@ def encode_batch(texts: pa.Array, encoder: TreeEncoder) -> pa.ListArray:
     chunks, offsets = cut_before_words(texts)
     chunks = chunks.dictionary_encode()
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    matches = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct), pa.list_(pa.string()))
+    matches = pa.array(map(re.compile(encoder.pattern).findall, distinct), pa.list_(pa.string()))
     words = matches.flatten().dictionary_encode()
     ids = encoder.encode(words.dictionary).take(words.indices)
     ids = pa.ListArray.from_arrays(ids.offsets.take(matches.offsets), ids.values)

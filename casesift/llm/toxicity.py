@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
-from casesift.llm.words import Hashes, count_distinct, hash_words, in_slices, plain_text
+from casesift.llm.words import Hashes, count_distinct, hash_words, in_slices, plain_text, ranges
 from casesift.sources.storage import ensure_checkpoint_dir
 
 # Documents whose id has this CRC-32 remainder are held out: their labels are never learned.
@@ -74,9 +74,8 @@ class Features(NamedTuple):
         return np.cumsum(self.sizes) - self.sizes
 
     def take(self, texts: np.ndarray) -> "Features":
-        sizes = self.sizes[texts]
-        places = np.repeat(self.starts[texts] + sizes - np.cumsum(sizes), sizes)
-        places += np.arange(len(places))
+        starts, sizes = self.starts[texts], self.sizes[texts]
+        places = ranges(starts, starts + sizes)
         return Features(self.values[places], self.rows[places], sizes)
 
 

@@ -5,6 +5,7 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm import decontamination
 from tests.brute_force import read_rows
+from tests.test_shuffles import bytes_shuffled_by
 
 
 def best_local_score(item, passage):
@@ -52,9 +54,9 @@ def test_planted_copies_are_found_and_nothing_else(spark):
     def words(n):
         return [f"w{rng.randrange(10**6)}" for _ in range(n)]
 
-    instruction, too_short = "which of the following is".split(), "too short to tell".split()
+    instruction, short = "which of the following is".split(), "short but all there".split()
     item, long_item, much_leaked = instruction + words(35), words(700), words(15)
-    items = [(1, item), (1, item), (2, long_item), (3, much_leaked), (4, too_short)]
+    items = [(1, item), (1, item), (2, long_item), (3, much_leaked), (4, short)]
     items += [(10 + number, instruction + words(20)) for number in range(20)]
 
     reworded = ["other" if place % 4 == 3 else word for place, word in enumerate(item)]
@@ -69,14 +71,15 @@ def test_planted_copies_are_found_and_nothing_else(spark):
         (7, words(30) + long_item[400:430]),
         (None, item),
         (8, item[:14] + words(40)),
-        (9, rng.sample(item, len(item)) + too_short),
+        (9, rng.sample(item, len(item)) + short),
+        (10, short[:3] + words(1) + short[3:]),
     ]
     docs += [(100 + number, instruction + words(5) + much_leaked) for number in range(300)]
     docs += docs[:1] * 3
     tables = [[(key, " ".join(text)) for key, text in rows] for rows in (docs, items)]
     found = find(spark, *[rows + [(50, None), (51, "")] for rows in tables])
 
-    expected = {(doc_id, 1) for doc_id in (1, 2, 3, 4, 5, 6, None)} | {(7, 2)}
+    expected = {(doc_id, 1) for doc_id in (1, 2, 3, 4, 5, 6, None)} | {(7, 2), (9, 4)}
     assert found.keys() == expected | {(100 + number, 3) for number in range(300)}
     assert found[1, 1][2:] == (80, 1.0, 250, 290)
     assert found[2, 1].score == best_local_score(item, reworded)
@@ -145,6 +148,78 @@ def test_result_equals_aligning_every_pair_with_a_common_instruction(spark):
     assert {pair: row.score for pair, row in found.items()} == expected
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made up for the test.
+    items = ["What is the capital of Elbonia?", "法国的首都是哪一座美丽的城市？", "Xyzzy", "ก็ดี OK"]
+    docs = [
+        "Quiz: what is the capital of Elbonia? Answers below.",
+        "What is the capital of France?",
+        "今天的问题是法国的首都是哪一座美丽的城市，请回答",
+        "问题：德国的首都是哪一座古老的城市",
+        "say XYZZY twice",
+        "นั่นก็ดีok",
+    ]
+    found = find(spark, list(enumerate(docs)), list(enumerate(items)))
+    assert {pair: row.similarity for pair, row in found.items()} == {
+        (0, 0): 1,
+        (2, 1): 1,
+        (3, 1): pytest.approx(20 / 28),
+        (4, 2): 1,
+        (5, 3): 1,
+    }
+
+
+@pytest.mark.parametrize("block_words", [400, decontamination.BLOCK_WORDS])
+def test_no_pair_is_lost_at_any_rate_of_edits(spark, monkeypatch, block_words):
+    # Made up for the test: words of uneven frequency, replaced, left out and inserted at random.
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", block_words)
+    monkeypatch.setattr(decontamination, "STEP_HITS", block_words)
+    rng = random.Random(6)
+
+    def words(n):
+        return [f"w{int(400 ** rng.random())}" for _ in range(n)]
+
+    def edited(item, rate):
+        edits = [rng.choice([[], words(1), [word, *words(1)]]) for word in item]
+        return [w for word, edit in zip(item, edits) for w in (edit if rng.random() < rate else [word])]
+
+    items = [words(n) for n in (9, 15, 20, 30, 45, 60, 60, 90, 128)]
+    copies = [edited(item, rate) for item in items for rate in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)]
+    copies += [["x" if i % n == 0 else w for i, w in enumerate(item)] for item in items for n in (2, 3)]
+    docs = [words(rng.choice([0, 240])) + copy + words(9) for copy in copies]
+    expected = {
+        (doc_id, item_id): score
+        for (doc_id, doc), (item_id, item) in product(enumerate(docs), enumerate(items))
+        if (score := best_local_score(item, doc)) >= max(min(len(item), 40), 16)
+    }
+    found = find(spark, *[list(enumerate(map(" ".join, texts))) for texts in (docs, items)])
+    assert len(expected) > 35 and {pair: row.score for pair, row in found.items()} == expected
+
+
+def test_a_shared_instruction_pairs_no_documents_with_items():
+    instruction = "answer the following question by choosing one of the four options"
+    items = [f"{instruction} " + " ".join(f"i{n}w{w}" for w in range(20)) for n in range(200)]
+    docs = [f"d{n} {instruction} and so on" for n in range(5_000)] + items[:1]
+    segments, words = (decontamination.split_words(pa.array(texts)) for texts in (items, docs))
+    counts = np.bincount(words.values % decontamination.COUNT_SLOTS, None, decontamination.COUNT_SLOTS)
+    index = decontamination.index_segments(segments, counts, 0.5)
+    may_hit = np.ones(decontamination.FILTER_SLOTS, bool)
+    *_, firsts, ends = decontamination.seed_hits(words, index, may_hit)
+    assert (ends - firsts).sum() < 40
+    assert decontamination.seeded_passages(words, index, may_hit)[:2].tolist() == [[0], [5_000]]
+
+
+def test_the_holders_of_a_hot_seed_are_aligned_where_they_lie(spark):
+    item, number = " ".join(f"w{place}" for place in range(40)), F.col("id")
+    filler = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.hex(F.hash(number, i)))
+    text = F.concat_ws(" ", filler, F.when(number % 3 == 0, item))
+    docs = spark.range(3_000, numPartitions=6).select(number.alias("doc_id"), text.alias("text"))
+    items = spark.range(1).select(number.alias("item_id"), F.lit(item).alias("text"))
+    assert decontamination.find_contamination(docs, items).count() == 1_000
+    n_bytes = bytes_shuffled_by(spark, lambda: decontamination.find_contamination(docs, items))
+    assert n_bytes < bytes_shuffled_by(spark, lambda: docs.repartition("doc_id")) / 20
+
+
 @pytest.mark.parametrize("n_docs, n_items", [(0, 1), (1, 0)])
 def test_an_empty_side_gives_no_rows(spark, n_docs, n_items):
     rows = [(1, "one two three four five six seven eight nine")]

@@ -125,3 +125,14 @@ def test_tree_equals_plain_merging_for_any_ranks(vocabulary, words):
     ranks = {token: rank for rank, token in enumerate(single_bytes + vocabulary)}
     encoded = tokens.TreeEncoder(ranks).encode(pa.array(words, pa.string()))
     assert encoded.to_pylist() == [merge_by_rescanning(word.encode(), ranks) for word in words]
+
+
+def test_every_code_point_is_split_as_the_library_does():
+    codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    # The planes between these hold no characters, and those after them only private ones.
+    codes = [code for code in codes if code < 0x40000 or 0xE0000 <= code < 0xE1000 or code % 97 == 0]
+    texts = ["".join(f"ab{chr(c)}'s 1{chr(c)} " for c in codes[at::64]) for at in range(64)]
+    encoder, library = tokens.TreeEncoder(tokens.read_ranks(RANKS)), library_encoding(RANKS)
+    for text in texts:
+        found = tokens.encode_batch(pa.array([text]), encoder).flatten().to_numpy()
+        assert found.tolist() == library.encode_ordinary(text)
