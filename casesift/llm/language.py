@@ -24,7 +24,10 @@ LETTER = r"\p{L}"
 # Together these bound what is collected and broadcast: 512 dictionaries of at most 128 kB.
 MAX_LANGUAGES = 512
 DICTIONARY_BYTES = 128 << 10
-MAX_EXAMPLES, EXCERPT_CHARACTERS = 400, 1_000
+
+# Texts are cut into snippets at line ends and after this many characters. A dictionary is filled
+# from at most so many of them.
+SNIPPET_CHARACTERS, MAX_SNIPPETS = 500, 2_000
 
 # A long text would soon serve as its own dictionary, so it is compressed block by block.
 BLOCK_BYTES = 1_024
@@ -36,20 +39,24 @@ PADDING = bytes(32)
 MIN_MARGIN = 0.02
 
 
-def fit_dictionaries(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> dict[str, bytes]:
-    """One dictionary for each ``lang``, from excerpts of at most ``max_examples`` of its texts.
+def fit_dictionaries(examples: DataFrame, max_snippets: int = MAX_SNIPPETS) -> dict[str, bytes]:
+    """One dictionary for each ``lang``, from a sample of at most ``max_snippets`` of its snippets.
 
-    The examples are chosen by a hash of their excerpt, and copies count once. Rows without a
-    language or without a letter give none. Languages with more texts come first.
+    Every text is cut into snippets from its first character to its last, however long it is. They
+    are drawn by their hash until the dictionary is full, and copies count once, so a header that
+    all texts share takes no more room than any other line. Rows without a language or without a
+    letter give none. Languages with more snippets come first.
     """
-    start = F.regexp_instr("text", F.lit(LETTER))
-    excerpts = examples.where(F.col("lang").isNotNull() & (start > 0)).select(
-        "lang", F.substring("text", start, EXCERPT_CHARACTERS).alias("excerpt")
+    pieces = F.regexp_extract_all("text", F.lit(rf"[^\n]{{1,{SNIPPET_CHARACTERS}}}"), 0)
+    snippets = (
+        examples.where(F.col("lang").isNotNull())
+        .select("lang", F.explode_outer(pieces).alias("snippet"))
+        .where(F.col("snippet").rlike(LETTER))
     )
     sizes = (
-        excerpts.groupBy("lang")
-        .agg(F.approx_count_distinct("excerpt").alias("n_texts"))
-        .orderBy(F.desc("n_texts"), "lang")
+        snippets.groupBy("lang")
+        .agg(F.approx_count_distinct("snippet").alias("n_snippets"))
+        .orderBy(F.desc("n_snippets"), "lang")
         .take(MAX_LANGUAGES + 1)
     )
     if len(sizes) > MAX_LANGUAGES:
@@ -57,23 +64,24 @@ def fit_dictionaries(examples: DataFrame, max_examples: int = MAX_EXAMPLES) -> d
     if not sizes:
         return {}
 
-    # A first cut by hash leaves even a dominant language just a few times the examples it needs.
-    n_texts = F.create_map([F.lit(value) for row in sizes for value in row])[F.col("lang")]
-    lot = F.pmod(F.xxhash64("excerpt"), F.lit(2**40)) / 2**40
-    by_lot = Window.partitionBy("lang").orderBy(lot, "excerpt")
-    in_order = F.sort_array(F.collect_list(F.struct("place", "excerpt")))
+    # A first cut by hash leaves even a dominant language just a few times the snippets it needs.
+    n_snippets = F.create_map([F.lit(value) for row in sizes for value in row])[F.col("lang")]
+    lot = F.pmod(F.xxhash64("snippet"), F.lit(2**40)) / 2**40
+    by_lot = Window.partitionBy("lang").orderBy(lot, "snippet")
+    n_bytes = F.sum(F.octet_length("snippet") + 1).over(by_lot)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "snippet")))
     languages = (
-        excerpts.where(lot * n_texts < 3 * max_examples)
+        snippets.where(lot * n_snippets < 3 * max_snippets + 30)
         .distinct()
-        .withColumn("place", F.row_number().over(by_lot))
-        .where(F.col("place") <= max_examples)
+        .withColumns({"place": F.row_number().over(by_lot), "n_bytes": n_bytes})
+        .where((F.col("place") <= max_snippets) & (F.col("n_bytes") <= DICTIONARY_BYTES))
         .groupBy("lang")
-        .agg(F.array_join(in_order["excerpt"], " ").substr(1, DICTIONARY_BYTES).alias("content"))
+        .agg(F.array_join(in_order["snippet"], " ").alias("content"))
         .toArrow()
     )
     plain = plain_text(languages["content"].combine_chunks()).cast(pa.binary())
     contents = dict(zip(languages["lang"].to_pylist(), plain.to_pylist()))
-    return {lang: contents[lang][:DICTIONARY_BYTES] for lang, _ in sizes if lang in contents}
+    return {lang: contents[lang] for lang, _ in sizes if lang in contents}
 
 
 def make_compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
@@ -128,16 +136,20 @@ def identify_language(
 
 
 def document_languages(
-    spark: SparkSession, data_dir: str, min_margin: float = MIN_MARGIN
+    spark: SparkSession,
+    data_dir: str,
+    min_margin: float = MIN_MARGIN,
+    max_snippets: int = MAX_SNIPPETS,
 ) -> DataFrame:
     """Learn the languages from three quarters of the documents, and identify that of each one.
 
     ``lang_pred`` is the best guess, and ``rejected`` says whether it is too close to rely on. The
     ``score`` grows with the margin from 0 towards 1, and is one half at the default limit.
+    ``max_snippets`` bounds the sample from which each language's dictionary is filled.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    dictionaries = fit_dictionaries(docs.where(~held_out))
+    dictionaries = fit_dictionaries(docs.where(~held_out), max_snippets)
     return identify_language(docs.select("doc_id", "text"), dictionaries, min_margin).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -10,6 +10,7 @@ from itertools import combinations, product
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from casesift.llm import language, toxicity
@@ -175,6 +176,32 @@ def test_language_on_held_out_documents(spark, sample_dir):
     assert unseen["rejected"].mean() < 0.05
 
 
+def test_language_is_learned_from_beyond_a_long_shared_header(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    unseen, header = F.col("doc_id") % 4 == 0, "All texts of this site begin like this. " * 25
+    headed = docs.where(~unseen).withColumn("text", F.concat(F.lit(header), "text"))
+    found = language.identify_language(docs.where(unseen), language.fit_dictionaries(headed))
+    assert found.agg(F.avg((F.col("best_lang") == F.col("lang")).cast("int"))).first()[0] > 0.98
+    few = language.fit_dictionaries(docs, max_snippets=3)
+    assert len(few) == 4 and all(0 < len(content) < 3_000 for content in few.values())
+
+
+def test_language_equals_compressing_in_plain_python(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").where(F.col("doc_id") % 10 == 0)
+    dictionaries = language.fit_dictionaries(docs, max_snippets=20)
+    compressors = {lang: language.make_compressor(text) for lang, text in dictionaries.items()}
+    for row in language.identify_language(docs.where("text RLIKE '[a-z]'"), dictionaries).collect():
+        plain, sizes = re.sub(r"[\W_]+", " ", row.text.lower()).lstrip().encode(), Counter()
+        for start, lang in product(range(0, len(plain), 1_024), dictionaries):
+            block = b" " + plain[start : start + 1_024] + bytes(32)
+            frame = compressors[lang].compress(block)
+            content = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+            assert zstandard.ZstdDecompressor(content).decompress(frame, 2_000) == block
+            sizes[lang] += len(frame)
+        best, second, *_ = sorted(sizes, key=sizes.get)
+        assert (row.best_lang, row.margin) == (best, 1 - sizes[best] / sizes[second])
+
+
 def test_language_on_odd_rows(spark):
     english = "the weather is fine and the children are playing in the garden"
     german = "das wetter ist schön und die kinder spielen draußen im garten"
