@@ -7,8 +7,12 @@ far as its bar. Two Cauchy-Schwarz bounds then spare most of the arithmetic:
 * after a rotation onto the candidates' singular vectors, the first coordinates carry most of a
   score, and the others add at most the product of the two remaining lengths.
 
-What survives is scored in integers, so rounding never decides a rank. Queries may grow with the
-data: both sides are cut into blocks, and each task searches one block for one block of queries.
+What survives is scored in integers, so rounding never decides a rank.
+
+The first bound also decides what is shuffled. Candidates are cut into blocks by length, and the
+blocks are searched in waves, the longest first. A query travels only to the blocks that can still
+reach its bar, and a block that no query needs is never sent anywhere. Queries may grow with the
+data: each task searches one block for a bounded share of them.
 """
 
 import math
@@ -16,10 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casesift.llm.sums import sum_arrays
+from casesift.llm.vectors import MAX_DIMENSIONS, as_matrix, is_finite, quantize
+from casesift.sources.storage import ensure_checkpoint_dir
+
 NEIGHBORS = 5
 QUERY_EVERY = 50
 QUANTIZATION_STEPS = 256
@@ -28,8 +35,8 @@ QUANTIZATION_STEPS = 256
 BLOCK_VALUES = 2 << 20
 STEP_CANDIDATES, STEP_QUERIES = 512, 1_024
 
-# The rotation is a square matrix that is collected and broadcast; this keeps it within 128 MB.
-MAX_DIMENSIONS = 4_096
+# Each wave has this many times the blocks of the one before it, up to a limit.
+WAVE_GROWTH, MAX_WAVE_BLOCKS = 8, 4_096
 
 # The partial sums cover the directions that hold this share of the candidates' energy.
 HEAD_ENERGY = 0.8
@@ -53,36 +60,16 @@ FROM scores WINDOW by_score AS (PARTITION BY query_id ORDER BY score DESC, vec_i
 """
 
 
-def as_matrix(vectors: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
-    """One row per vector; short ones are padded with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def singular_directions(candidates: DataFrame, width: int) -> tuple[np.ndarray, int]:
     """The right singular vectors of all candidates, strongest first, and how many form the head.
 
     They are those of the Gram matrix, to which each task contributes one partial sum.
     """
 
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((width, width))
-        for batch in batches:
-            matrix = as_matrix(batch["vector"], width).astype(float)
-            gram += matrix.T @ matrix
-        yield pa.record_batch({"cell": np.arange(gram.size), "value": gram.ravel()})
-
-    cells = (
-        candidates.select("vector")
-        .mapInArrow(partial_gram, "cell long, value double")
-        .groupBy("cell")
-        .agg(F.sum("value").alias("value"))
-        .toArrow()
-    )
-    gram = np.zeros((width, width))
-    gram.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
+    def partial_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (x.T @ x for x in (as_matrix(batch["vector"], width, float) for batch in batches))
+
+    gram = sum_arrays(candidates.select("vector"), partial_grams, (width, width))
     directions, energy, _ = np.linalg.svd(gram)
     return directions, int(np.searchsorted(np.cumsum(energy), HEAD_ENERGY * energy.sum())) + 1
 
@@ -96,6 +83,8 @@ class Rotated:
         order = np.lexsort((table["id"].to_numpy(), -lengths))
         self.ids, self.vectors = table["id"].to_numpy()[order], vectors[order]
         self.lengths = lengths[order]
+        has_bars = "bar" in table.column_names
+        self.bars = table["bar"].to_numpy()[order] if has_bars else np.full(len(order), NO_SCORE)
         head, tail = np.hsplit(self.vectors @ directions, [n_head])
         # The product of two such rows is the partial sum plus the bound on the rest plus the slack.
         extra = [np.linalg.norm(tail, axis=1), math.sqrt(SLACK) * self.lengths]
@@ -103,11 +92,11 @@ class Rotated:
 
 
 def search_block(queries: Rotated, candidates: Rotated, k: int) -> tuple[pa.Table, int]:
-    """Each query's best ``k`` candidates with another id, and how many pairs had to be scored."""
+    """Each query's best ``k`` with another id that reach its bar, and how many pairs were scored."""
     scores = np.full((len(queries.ids), k), NO_SCORE)
     ids, n_scored = np.zeros_like(scores), 0
     for start in range(0, len(candidates.ids), STEP_CANDIDATES):
-        bars = scores[:, -1]
+        bars = np.maximum(scores[:, -1], queries.bars)
         active = np.flatnonzero(queries.lengths * candidates.lengths[start] * (1 + SLACK) >= bars)
         if not len(active):
             break
@@ -132,6 +121,20 @@ def search_block(queries: Rotated, candidates: Rotated, k: int) -> tuple[pa.Tabl
     return pa.table(found).filter(scores.ravel() != NO_SCORE), n_scored
 
 
+def plan_wave(
+    queries: DataFrame, longest: dict[int, float], width: int
+) -> tuple[DataFrame, dict[int, int]]:
+    """Copy each query to the blocks whose ``longest`` vector could reach its ``bar``.
+
+    Also gives, for each block that is needed at all, into how many tiles its queries are dealt.
+    """
+    limits = F.arrays_zip(F.lit(list(longest)).alias("block"), F.lit([*longest.values()]).alias("top"))
+    in_reach = F.filter(limits, lambda b: F.col("length") * b["top"] * (1 + SLACK) >= F.col("bar"))
+    asked = queries.withColumn("block", F.explode(in_reach["block"]))
+    counts = asked.groupBy("block").count().collect()
+    return asked, {block: math.ceil(count * width / BLOCK_VALUES) for block, count in counts}
+
+
 def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBORS) -> DataFrame:
     """For each query its ``k`` best candidates: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -151,30 +154,29 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
         .where(~F.exists(vector, F.isnull))
         for side in (queries, candidates)
     )
+    ensure_checkpoint_dir(spark)
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     queries = queries.groupBy("id").agg(F.min(vector).alias("vector"))
+    queries = queries.withColumns({"length": length, "bar": F.lit(int(NO_SCORE))}).checkpoint()
+    candidates = candidates.withColumn("length", length)
 
-    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    extent = [F.count("*"), F.zeroifnull(F.max(F.size(vector))), F.zeroifnull(F.max(length))]
-    n_queries, query_width, longest_query = queries.agg(*extent).first()
+    extent = [F.count("*"), F.zeroifnull(F.max(F.size(vector))), F.zeroifnull(F.max("length"))]
+    _, query_width, longest_query = queries.agg(*extent).first()
     n_candidates, candidate_width, longest = candidates.agg(*extent).first()
     width = max(query_width, candidate_width, 1)
     if width > MAX_DIMENSIONS or longest_query * longest * (1 + SLACK) >= 2**63:
         raise ValueError(f"cannot score {width} dimensions at lengths up to {longest:g}")
-    rotation = spark.sparkContext.broadcast(singular_directions(candidates, width))
 
-    n_query_blocks = max(math.ceil(n_queries * width / BLOCK_VALUES), 1)
-    n_blocks = max(
-        math.ceil(n_candidates * width / BLOCK_VALUES),
-        math.ceil(spark.sparkContext.defaultParallelism / n_query_blocks),
-    )
-    # Candidates are dealt out in turn, which also spreads rows that are equal in every column.
-    dealt = (
-        candidates.repartition(n_blocks)
-        .withColumn("block", F.spark_partition_id())
-        .withColumn("query_block", F.explode(F.sequence(F.lit(0), F.lit(n_query_blocks - 1))))
+    # The last key spreads rows that are equal in every column, and the checkpoint pins the ranges.
+    n_blocks = max(math.ceil(n_candidates * width / BLOCK_VALUES), spark.sparkContext.defaultParallelism)
+    blocks = (
+        candidates.withColumn("copy", F.monotonically_increasing_id())
+        .repartitionByRange(n_blocks, F.desc("length"), "id", F.xxhash64(vector), "copy")
+        .select("id", "vector", "length", F.spark_partition_id().alias("block"))
+        .checkpoint()
     )
-    asked = queries.withColumn("query_block", F.pmod(F.hash("id"), F.lit(n_query_blocks)))
-    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    rotation = spark.sparkContext.broadcast(singular_directions(blocks, width))
+    tops = sorted(blocks.groupBy("block").agg(F.max("length")).collect())
 
     def search_tile(tile_queries: pa.Table, tile_candidates: pa.Table) -> pa.Table:
         block = Rotated(tile_candidates, *rotation.value)
@@ -182,14 +184,33 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
         steps = (Rotated(tile_queries.slice(at, STEP_QUERIES), *rotation.value) for at in starts)
         return pa.concat_tables(search_block(step, block, k)[0] for step in steps)
 
+    found_schema = "query_id long, vec_id long, score long"
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        asked.groupBy("query_block", "block")
-        .cogroup(dealt.groupBy("query_block", "block"))
-        .applyInArrow(search_tile, "query_id long, vec_id long, score long")
-        .select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    rank = F.row_number().over(by_score).alias("rank")
+    best = spark.createDataFrame([], found_schema).select("query_id", rank, "vec_id", "score")
+    n_searched = 0
+    while n_searched < len(tops):
+        wave = tops[n_searched:][: min(max(WAVE_GROWTH * n_searched, 1), MAX_WAVE_BLOCKS)]
+        n_searched += len(wave)
+        bars = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), "score")
+        barred = queries.join(bars, "id", "left").withColumn("bar", F.coalesce("score", "bar"))
+        asked, tiles = plan_wave(barred.drop("score"), dict(wave), width)
+        if not tiles:
+            # The blocks still to come are shorter, so no query needs those either.
+            break
+        n_tiles = F.map_from_arrays(F.lit(list(tiles)), F.lit([*tiles.values()]))[F.col("block")]
+        dealt = blocks.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        best = (
+            asked.withColumn("tile", F.pmod(F.hash("id"), n_tiles))
+            .groupBy("block", "tile")
+            .cogroup(dealt.groupBy("block", "tile"))
+            .applyInArrow(search_tile, found_schema)
+            .unionByName(best.drop("rank"))
+            .select("query_id", rank, "vec_id", "score")
+            .where(F.col("rank") <= k)
+            .checkpoint()
+        )
+    return best
 
 
 def nearest_embeddings(
@@ -200,10 +221,8 @@ def nearest_embeddings(
     Components are scaled by 256 and rounded down, so scores are exact integers. An embedding that
     is null or has a null or non-finite component takes no part.
     """
-    quantized = F.transform(
-        F.col("embedding").cast("array<double>"),
-        lambda x: F.when(F.abs(x) < math.inf, F.floor(QUANTIZATION_STEPS * x)),
-    )
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
-    vectors = embeddings.select("vec_id", quantized.alias("vector"))
+    vectors = embeddings.where(is_finite(F.col("embedding"))).select(
+        "vec_id", quantize(F.col("embedding"), QUANTIZATION_STEPS).alias("vector")
+    )
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)

@@ -67,6 +67,21 @@ def test_many_blocks_and_a_vector_in_a_third_of_the_rows(spark, monkeypatch):
     assert search(spark, rows[::5], rows, 4) == by_all_pairs(rows[::5], rows, 4)
 
 
+def test_most_tiles_are_never_shuffled_if_lengths_are_uneven(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BLOCK_VALUES", 400)
+    plan_wave, planned = vector_search.plan_wave, []
+
+    def recording(*arguments):
+        asked, tiles = plan_wave(*arguments)
+        planned.extend(tiles.values())
+        return asked, tiles
+
+    monkeypatch.setattr(vector_search, "plan_wave", recording)
+    rows = list(enumerate(uneven_vectors(2_000, 8).tolist()))
+    assert search(spark, rows[::10], rows, 5) == by_all_pairs(rows[::10], rows, 5)
+    assert sum(planned) < 0.2 * (2_000 * 8 / 400) * (200 * 8 / 400)
+
+
 def test_odd_rows(spark):
     big = 2**29
     usable = [(1, [1, 2]), (2, [0, 0]), (3, []), (4, [-1]), (5, [1, 2, 3]), (6, [big + 1, big])]
