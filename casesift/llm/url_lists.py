@@ -10,45 +10,106 @@ as itself. It then touches at most two cells of that length, and since the inter
 overlap, a cell holds at most 18. A capture looks up one cell for each period that its host uses.
 """
 
+import re
+import string
 from collections.abc import Sequence
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from casesift.operators.lookups import split_by_key
 from casesift.sources.storage import ensure_checkpoint_dir
 
-# An optional scheme, optional credentials, the host, an optional port, and the path.
+# An optional scheme, optional credentials, the host, an optional port, the path and the query.
 URL_PARTS = (
-    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?"
-    r"(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?"
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(/[^?#\s]*)?(?:\?([^#\s]*))?"
 )
+
+# Only a URL with an escape, a backslash, a dot segment or an unusual character has other spellings.
+NEEDS_RESPELLING = r"[%\\]|/\.|[^!-~]"
+
+# The characters whose escapes mean nothing but themselves (RFC 3986, section 2.3).
+UNRESERVED = f"{string.ascii_letters}{string.digits}-._~"
+
+# No longer name can be registered, so no rule has one.
 MAX_HOST_LENGTH = 253
 
+RULE = ("host", "path", "parameters")
+
 HOUR, MONTH = 3_600, 30 * 86_400
 
 # Periods grow by this many bits. That of the last level outlasts every timestamp.
 LEVEL_BITS, OPEN_LEVEL = 4, 12
 
 
-def host_and_path(url: Column) -> dict[str, Column]:
-    """The lower-case ``host`` of a URL or rule, null if it has none, and its ``path`` segments."""
-    host = F.btrim(F.lower(F.regexp_extract(url, URL_PARTS, 1)), F.lit("."))
-    return {
-        "host": F.when(F.length(host).between(1, MAX_HOST_LENGTH), host),
-        "path": F.array_remove(F.split(F.regexp_extract(url, URL_PARTS, 2), "/"), ""),
-    }
+def ascii_label(label: str) -> str:
+    """A host label in Punycode, or as it is if it has no such form."""
+    try:
+        return label.encode("idna").decode()
+    except UnicodeError:
+        return label
+
+
+def respell(url: str) -> str:
+    """The host, path and query of a URL in the one spelling that all its equivalents share."""
+
+    def plain_escape(match: re.Match) -> str:
+        character = chr(int(match[1], 16))
+        return character if character in UNRESERVED else match[0].upper()
+
+    def escaped(part: str) -> str:
+        return re.sub("%([0-9A-Fa-f]{2})", plain_escape, quote(part, safe=string.punctuation))
+
+    # Browsers drop tabs and line ends, and read a backslash before the query as a slash.
+    address, mark, query = re.sub(r"[\t\r\n]", "", url.strip()).partition("?")
+    url = f"{address.replace(chr(92), '/')}{mark}{query}".replace(" ", "%20")
+    host, path, query = re.match(URL_PARTS, url, re.ASCII).groups("")
+    host = ".".join(map(ascii_label, re.split("[.\u3002\uff0e\uff61]", unquote(host))))
+    segments = []
+    for segment in escaped(path).split("/"):
+        if segment == "..":
+            del segments[-1:]
+        elif segment != ".":
+            segments.append(segment)
+    return f"//{quote(host, safe='[]:')}/{'/'.join(segments)}?{escaped(query)}"
+
+
+def with_url_parts(rows: DataFrame, url: Column) -> DataFrame:
+    """Add a URL's or rule's ``host``, null if it has none, ``path`` segments and ``parameters``.
+
+    An overlong host keeps its end, which is all that a rule can match.
+    """
+
+    @F.arrow_udf("string")
+    def respelled(urls: pa.Array) -> pa.Array:
+        return pa.array([url and respell(url) for url in urls.to_pylist()], pa.string())
+
+    spelling = F.coalesce(respelled(F.when(url.rlike(NEEDS_RESPELLING), url)), url)
+    host, path, query = (F.regexp_extract(spelling, URL_PARTS, part) for part in (1, 2, 3))
+    host = F.right(F.btrim(F.lower(host), F.lit(".")), F.lit(MAX_HOST_LENGTH + 1))
+    parameters = F.array_sort(F.array_distinct(F.array_remove(F.split(query, "&"), "")))
+    return rows.withColumns(
+        {
+            "host": F.nullif(host, F.lit("")),
+            "path": F.array_remove(F.split(path, "/"), ""),
+            "parameters": parameters,
+        }
+    )
 
 
 def with_successor(changes: DataFrame, periods: Sequence[int] = (HOUR, MONTH)) -> DataFrame:
-    """Add ``replaced_at``: the next ``valid_from`` with the same ``host`` and ``path``.
+    """Add ``replaced_at``: the next ``valid_from`` of the same rule.
 
     It is sought within the hour, then among the hours of the month and then among the months, so
     that not even a rule that changes every second needs its whole history in one task.
     """
     if not periods:
-        history = Window.partitionBy("host", "path").orderBy("valid_from")
+        history = Window.partitionBy(*RULE).orderBy("valid_from")
         return changes.withColumn("replaced_at", F.lead("valid_from").over(history))
-    slot, keys = F.floor(F.col("valid_from") / periods[0]), ["host", "path", "slot"]
+    slot, keys = F.floor(F.col("valid_from") / periods[0]), [*RULE, "slot"]
     slotted = changes.withColumn("slot", slot)
     firsts = slotted.groupBy(keys).agg(F.min("valid_from").alias("valid_from"))
     later = with_successor(firsts, periods[1:]).withColumn("slot", slot).drop("valid_from")
@@ -58,28 +119,28 @@ def with_successor(changes: DataFrame, periods: Sequence[int] = (HOUR, MONTH)) -
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Turn a list's history into ``host``, ``path``, ``action``, ``valid_from`` and ``valid_to``.
-
-    An entry has a ``rule`` (a host, perhaps with a path), an ``action`` (``block``, ``allow`` or
-    ``remove``), ``listed_at`` and ``expires_at``. It holds from when it is listed until, and not
-    including, its expiry or the rule's next entry; ``valid_to`` is null if there is neither. Times
-    are whole seconds since 1970. Of a rule's entries in one second, ``remove`` wins over ``block``,
-    that over ``allow``, and then the later expiry. An entry without a host, a listing time or a
-    known action is ignored.
+    """Turn a list's history into the parts of a rule, ``action``, ``valid_from`` and ``valid_to``.
+
+    An entry has a ``rule`` (a host, perhaps with a path and a query), an ``action`` (``block``,
+    ``allow`` or ``remove``), ``listed_at`` and ``expires_at``. It holds from when it is listed
+    until, and not including, its expiry or the rule's next entry; ``valid_to`` is null if there is
+    neither. Times are whole seconds since 1970. Of a rule's entries in one second, ``remove`` wins
+    over ``block``, that over ``allow``, and then the later expiry. An entry without a possible
+    host, a listing time or a known action is ignored.
     """
     start = F.col("listed_at").cast("timestamp").cast("long")
     expiry = F.col("expires_at").cast("timestamp").cast("long")
     changes = (
-        entries.withColumns({**host_and_path(F.col("rule")), "valid_from": start})
-        .dropna(subset=["host", "valid_from"])
+        with_url_parts(entries.withColumns({"valid_from": start, "expiry": expiry}), F.col("rule"))
+        .where((F.length("host") <= MAX_HOST_LENGTH) & F.col("valid_from").isNotNull())
         .where(F.col("action").isin("allow", "block", "remove"))
-        .groupBy("host", "path", "valid_from")
-        .agg(F.max(F.struct("action", F.isnull(expiry), expiry.alias("expiry"))).alias("entry"))
+        .groupBy(*RULE, "valid_from")
+        .agg(F.max(F.struct("action", F.isnull("expiry"), "expiry")).alias("entry"))
     )
     return (
         with_successor(changes)
         .withColumn("valid_to", F.least("replaced_at", "entry.expiry"))
-        .select("host", "path", "entry.action", "valid_from", "valid_to")
+        .select(*RULE, "entry.action", "valid_from", "valid_to")
         .where(F.col("action") != "remove")
         .where(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     )
@@ -89,12 +150,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add ``blocked`` to each ``url`` and ``fetched_at``, with the deciding entry if there is one.
 
     That entry gives ``rule``, ``action``, ``valid_from`` and ``valid_to``. A rule covers its host
-    with all subdomains, and its path with everything below it. Of the rules in force, the one with
-    the longest host decides, and then the one with the longest path. Scheme, port, query and
-    fragment play no part. See ``validity_intervals`` for ``entries``.
-
-    Every capture comes back, also a repeated one. One without a host or a time, or facing an empty
-    list, matches no rule and is not blocked.
+    with all subdomains, and its path with everything below it. A rule with a query covers just its
+    own path, where a URL has all its parameters in any order. Of the rules in force, the longest
+    host decides, then the longest path, and then the most parameters. Scheme, port and fragment
+    play no part. Escapes, dot segments and international hosts are brought to one spelling first.
+    See ``validity_intervals`` for ``entries``.
+
+    Every capture comes back, also a repeated or overlong one. One without a host or a time, or
+    facing an empty list, matches no rule and is not blocked.
     """
     ensure_checkpoint_dir(captures.sparkSession)
     valid_from, valid_to, second = F.col("valid_from"), F.col("valid_to"), F.col("second")
@@ -104,11 +167,13 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     last_cell = F.coalesce(F.floor((valid_to - 1) / period), F.lit(0))
     intervals = (
         validity_intervals(entries)
-        .withColumn("level", level)
+        # A rule with a query is filed under its first parameter.
+        .withColumns({"level": level, "probe": F.coalesce(F.get("parameters", 0), F.lit(""))})
         .withColumn("cell", F.explode(F.sequence(F.floor(valid_from / period), last_cell)))
         .checkpoint()
     )
-    shapes = intervals.select("host", F.size("path").alias("depth"), "level").distinct()
+    depth, has_query = F.size("path").alias("depth"), (F.col("probe") != "").alias("has_query")
+    shapes = intervals.select("host", depth, has_query, "level").distinct()
 
     # The input's columns travel in a struct, where they cannot clash with the working columns.
     fetched = F.col("fetched_at").cast("timestamp").cast("long").alias("second")
@@ -117,23 +182,29 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size(F.split("host", r"\."))),
         lambda n_labels: F.call_function("substring_index", "host", F.lit("."), -n_labels),
     )
+    own_probes = F.when(F.size("path") == F.col("depth"), F.col("offered"))
+    probes = F.when(F.col("has_query"), own_probes).otherwise(F.array(F.lit("")))
+    query = F.nullif(F.array_join("parameters", "&"), F.lit(""))
     entry = F.struct(
         F.length("host"),
         F.size("path"),
-        F.concat_ws("/", "host", "path").alias("rule"),
+        F.size("parameters"),
+        F.concat_ws("?", F.concat_ws("/", "host", "path"), query).alias("rule"),
         "action",
         F.timestamp_seconds(valid_from).alias("valid_from"),
         F.timestamp_seconds(valid_to).alias("valid_to"),
     )
     # No join here inherits its partitioning, so adaptive execution can split a dominant host.
     verdicts = (
-        rows.select("fetch", "fetch.second")
-        .withColumns(host_and_path(F.col("fetch.url")))
+        with_url_parts(rows.select("fetch", "fetch.second"), F.col("fetch.url"))
+        .withColumnRenamed("parameters", "offered")
         .withColumn("host", F.explode(domains))
         .join(shapes, "host")
         .where(F.size("path") >= F.col("depth"))
+        .withColumn("probe", F.explode(probes))
         .withColumns({"path": F.slice("path", 1, F.col("depth")), "cell": F.floor(second / period)})
-        .join(intervals, ["host", "path", "level", "cell"])
+        .join(intervals, ["host", "path", "probe", "level", "cell"])
+        .where(F.size(F.array_except("parameters", "offered")) == 0)
         .where((valid_from <= second) & (valid_to.isNull() | (second < valid_to)))
         .groupBy("fetch")
         .agg(F.max(entry).alias("entry"))
@@ -143,7 +214,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     judged = F.col("capture").withField("blocked", F.col("entry.action").eqNullSafe("block"))
     for name in ("rule", "action", "valid_from", "valid_to"):
         judged = judged.withField(name, F.col("entry")[name])
-    return rows.join(verdicts, "fetch", "left").select(judged.alias("capture")).select("capture.*")
+    # Only the captures that a rule may apply to are shuffled to meet their verdicts.
+    unmatched, maybe_matched = split_by_key(rows, verdicts.select("fetch"))
+    return (
+        maybe_matched.join(verdicts, "fetch", "left")
+        .unionByName(unmatched, allowMissingColumns=True)
+        .select(judged.alias("capture"))
+        .select("capture.*")
+    )
 
 
 def filter_crawl(spark: SparkSession, captures_path: str, list_path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from casesift.llm import url_lists
+from tests.test_shuffles import bytes_shuffled_by
 
 
 def tables(spark, captures, entries):
@@ -85,6 +86,47 @@ def test_odd_urls_and_entries(spark):
     assert verdicts(spark, [case[:2] for case in cases], entries) == sorted(cases, key=repr)
 
 
+def test_other_spellings_and_rules_with_a_query(spark):
+    rules = ["a.example/x", "xn--bcher-kva.example", "münchen.example/é", "v.example/watch?v=1"]
+    entries = [(rule, "block", 10, None) for rule in rules]
+    entries += [("v.example/watch?v=1&ok=%31", "allow", 10, None), ("a" * 254, "block", 10, None)]
+    books, city = "xn--bcher-kva.example", "xn--mnchen-3ya.example/%C3%A9"
+    cases = {
+        "http://a.example/%78": (True, "a.example/x"),
+        "http://a.example/y/../x": (True, "a.example/x"),
+        "http://a.example/./y/%2e%2E/../x/z": (True, "a.example/x"),
+        "http:\\\\%41.example\\x": (True, "a.example/x"),
+        "http://a.exam\tple/x?q=a b": (True, "a.example/x"),
+        "http://" + "sub." * 100 + "a.example/x": (True, "a.example/x"),
+        "http://a.example/x/../y": (False, None),
+        "http://a.example/x%2Fy": (False, None),
+        "http://a.example/%2578": (False, None),
+        "http://BÜCHER.example/": (True, books),
+        "http://www.b%C3%BCcher。example/": (True, books),
+        "http://xn--mnchen-3ya.example/%c3%a9/1": (True, city),
+        "http://v.example/watch?v=1": (True, "v.example/watch?v=1"),
+        "http://v.example/watch?t=5&v=%31#end": (True, "v.example/watch?v=1"),
+        "http://v.example/watch?v=1&t=5&ok=1": (False, "v.example/watch?ok=1&v=1"),
+        "http://v.example/watch?v=12": (False, None),
+        "http://v.example/watch": (False, None),
+        "http://v.example/watch/later?v=1": (False, None),
+        "http://" + "a" * 300: (False, None),
+        "http://%ff..é%/%": (False, None),
+    }
+    found = verdicts(spark, [(url, 20) for url in cases], entries)
+    assert {url: tuple(verdict) for url, _, *verdict in found} == cases
+
+
+def test_pages_without_a_rule_are_not_shuffled(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    urls = [(f"http://h{number % 100}.example/{number}", 20) for number in range(1_000)]
+    captures, entries = tables(spark, urls, [("h7.example", "block", 10, None)])
+    page = F.transform(F.sequence(F.lit(1), F.lit(300)), lambda i: F.xxhash64("url", i))
+    pages = captures.withColumn("page", page)
+    judged = bytes_shuffled_by(spark, lambda: url_lists.judge_captures(pages, entries))
+    assert judged < 1_000 * 300 * 8 / 10
+
+
 def test_empty_sides(spark):
     assert verdicts(spark, [], [("a.example", "block", 0, None)]) == []
     assert verdicts(spark, [("a.example", 1)], []) == [("a.example", 1, False, None)]
