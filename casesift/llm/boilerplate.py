@@ -21,6 +21,10 @@ SKETCH_BITS = 12
 # An estimate within this many standard errors of the threshold is replaced by an exact count.
 DOUBT = 6
 
+# A text is a reprint if it loses the first share of itself, and with that the second share of one
+# document that keeps those lines.
+REPRINT_LOSS, ORIGINAL_SHARE = 0.75, 0.5
+
 # What ``strip_boilerplate`` returns, stated for DuckDB.
 STRIPPED_DOCUMENTS_SQL = f"""
 WITH lines AS (
@@ -85,6 +89,21 @@ def widespread_lines(
     return suspects.join(widespread, "line_hash")
 
 
+def cuts_by_holder(found: DataFrame) -> DataFrame:
+    """Per row the lines that another id has first, and the largest share of one such first holder."""
+    shared_bytes = F.aggregate("lines", F.lit(0), lambda total, line: total + line["n_bytes"])
+    return (
+        found.where(~F.col("doc_id.id").eqNullSafe(F.col("first_doc_id.id")))
+        .groupBy("row_key", "first_doc_id")
+        .agg(F.collect_set(F.struct("line_no", "n_bytes")).alias("lines"))
+        .groupBy("row_key")
+        .agg(
+            F.flatten(F.collect_list("lines.line_no")).alias("cuts"),
+            F.max(shared_bytes / F.col("first_doc_id.n_bytes")).alias("held_share"),
+        )
+    )
+
+
 def remove_boilerplate(
     docs: DataFrame,
     site_column: str = "source",
@@ -97,7 +116,10 @@ def remove_boilerplate(
     Adds ``n_lines``, the lines a text had, and ``n_removed``. Lines end at a line feed and are
     compared without the spaces, tabs and carriage returns around them; blank ones always stay.
     With ``keep_first``, a line also stays in the document with the smallest ``doc_id`` that has
-    it, so that an article which many sites reprint does not vanish from the corpus.
+    it, so that an article which many sites reprint does not vanish from the corpus. The added
+    ``is_reprint`` then marks what is left of its other copies: texts that lost three quarters of
+    their bytes, among them half or more of one document that keeps them. A short page under a long
+    cookie notice is no reprint, as long as the notice is the lesser part of its first holder.
 
     Every row comes back, also a repeated one or one with a null id. A null text stays null and has
     no lines, and a text of nothing but boilerplate becomes empty. A null site adds nothing to a
@@ -110,21 +132,29 @@ def remove_boilerplate(
     rows = rows.withColumn("row_key", F.unhex(F.md5(identity)))
 
     site = doc[site_column]
+    holder = doc["doc_id"]
+    if keep_first:
+        # A holder brings its size along, so that the first holder's is known with each line.
+        size = F.octet_length(doc["text"]).alias("n_bytes")
+        holder = F.when(holder.isNotNull(), F.struct(holder.alias("id"), size))
     content = F.btrim(F.col("line"), F.lit(" \t\r"))
     occurrences = (
         rows.select(
             "row_key",
-            doc["doc_id"].alias("doc_id"),
+            holder.alias("doc_id"),
             F.when(site.isNotNull(), F.xxhash64(site)).alias("site"),
             F.posexplode(F.split(doc["text"], "\n")).alias("line_no", "line"),
         )
         .where(content != "")
-        .select("row_key", "doc_id", "site", "line_no", F.unhex(F.md5(content)).alias("line_hash"))
+        .withColumn("line_hash", F.unhex(F.md5(content)))
+        .withColumns({"n_bytes": F.octet_length("line") + 1} if keep_first else {})
+        .drop("line")
     )
     found = widespread_lines(occurrences, min_sites, sketch_bits)
     if keep_first:
-        found = found.where(~F.col("doc_id").eqNullSafe(F.col("first_doc_id")))
-    cuts = found.groupBy("row_key").agg(F.collect_set("line_no").alias("cuts")).checkpoint()
+        cuts = cuts_by_holder(found).checkpoint()
+    else:
+        cuts = found.groupBy("row_key").agg(F.collect_set("line_no").alias("cuts")).checkpoint()
 
     lines = F.col("lines")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "cuts")
@@ -134,6 +164,10 @@ def remove_boilerplate(
         .withField("n_lines", F.coalesce(F.array_size(lines), F.lit(0)))
         .withField("n_removed", F.coalesce(F.array_size("cuts"), F.lit(0)))
     )
+    if keep_first:
+        is_stub = F.octet_length(stripped) <= (1 - REPRINT_LOSS) * F.octet_length(doc["text"])
+        is_reprint = F.when(F.col("held_share") >= ORIGINAL_SHARE, is_stub).otherwise(False)
+        cleaned = cleaned.withField("is_reprint", is_reprint)
     # Only the texts that may lose a line are shuffled to meet their cuts.
     untouched, touched = split_by_key(rows, cuts.select("row_key"))
     return (

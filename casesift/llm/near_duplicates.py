@@ -93,7 +93,8 @@ def describe_sets(docs: DataFrame, n_words: int) -> DataFrame:
     """First pass: each row's ``doc_id``, ``set_key`` and ``size``.
 
     The last row of each slice of texts also lists, in ``repeats``, the shingles that three or more
-    texts of the slice have. Every shingle that is frequent in the corpus shows up there.
+    texts of the slice have. A shingle that is spread more thinly is not seen as hot, and adds
+    fewer than three occurrences per slice to its shard.
     """
 
     @F.arrow_udf("set_key long, size long, repeats map<long, long>")

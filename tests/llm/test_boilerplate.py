@@ -1,5 +1,8 @@
 """Cross-site line removal against SQL, and on odd rows and hot lines."""
 
+import random
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,7 +37,8 @@ def test_odd_rows(spark, keep_first):
         cases[0] = (cases[0][0], cases[0][0][2], 0)
     docs = spark.createDataFrame([(*row, "mine", 9, "stale") for row, _, _ in cases], SCHEMA)
     result = boilerplate.remove_boilerplate(docs.coalesce(2), min_sites=3, keep_first=keep_first)
-    assert result.columns == [*docs.columns, "n_lines"]
+    assert result.columns == [*docs.columns, "n_lines", *["is_reprint"] * keep_first]
+    result = result.drop("is_reprint")
     expected = [
         (*row[:2], text, "mine", 9, n_removed, 0 if text is None else row[2].count("\n") + 1)
         for row, text, n_removed in cases
@@ -42,6 +46,22 @@ def test_odd_rows(spark, keep_first):
     assert sorted(map(tuple, result.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_equals_counting_sites_in_plain_python(spark):
+    rng, sites = random.Random(3), defaultdict(set)
+
+    def line():
+        return rng.choice(["", "", " "]) + rng.choice(["", f"line {int(300 ** rng.random())}"])
+
+    docs = [(n, rng.choice([*"abcdefg", None]), [line() for _ in range(9)]) for n in range(200)]
+    for _, site, lines in docs:
+        for content in filter(None, map(str.strip, lines)):
+            sites[content] |= {site} - {None}
+    kept = {n: "\n".join(x for x in lines if len(sites[x.strip()]) < 5) for n, _, lines in docs}
+    rows = [(n, site, "\n".join(lines)) for n, site, lines in docs]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string").coalesce(2)
+    assert {row.doc_id: row.text for row in boilerplate.remove_boilerplate(table).collect()} == kept
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA).coalesce(1)
     assert boilerplate.remove_boilerplate(docs).collect() == []

@@ -9,7 +9,7 @@ import corpus_pipeline
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
-CLASHING = ["doc", "score", "predicted", "n_removed", "component_id", "decoded", "cell"]
+CLASHING = ["doc", "score", "predicted", "n_removed", "component_id", "decoded", "is_reprint"]
 
 
 def run(spark, folder, docs, labels, items):
@@ -49,7 +49,7 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     docs += [(700, None, None, None), (701, "", "en", None), (None, prose(), None, "site0")]
     docs += [docs[1], (600, prose(200_000), "en", "site0")]
 
-    stages = run(spark, tmp_path, docs, labels, [(1, item), (2, None)])
+    stages = run(spark, tmp_path, docs, labels, [(1, item), (2, None), (3, "w7")])
     removals = [toxic, range(401, 406), [1, 501, None], [600, None], []]
     expected = [doc[0] for doc in docs]
     for rows, removed in zip(stages, removals):
@@ -65,6 +65,24 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path):
     assert {row.doc_id for row in stages[4] if row.n_tokens == 0} == {700, 701}
 
 
+def test_edited_reprints_leave_one_document_and_short_pages_stay(spark):
+    # Made up for the test: an article that eight sites edit and credit, and a long cookie notice.
+    article = [" ".join(f"p{line}w{word}" for word in range(30)) for line in range(10)]
+    notice = "This site uses cookies. " * 20
+    rows = [
+        (n, "\n".join([*article[:n], f"{article[n]} too", *article[n + 1 :], f"Credit: site {n}"]))
+        for n in range(8)
+    ]
+    rows += [(10, f"{'An essay. ' * 200}\n{notice}")]
+    rows += [(n, f"Short page {n}\n{notice}") for n in range(11, 18)]
+    rows += [(20, "\n".join([*article, "A long reply. " * 200]))]
+    docs = spark.createDataFrame([(n, text, "en", f"site{n}") for n, text in rows], DOCUMENTS)
+    docs = docs.withColumn("n_chars", F.length("text").cast("long")).coalesce(2)
+    kept = corpus_pipeline.drop_boilerplate(spark, docs, "").collect()
+    assert sorted(row.doc_id for row in kept) == [0, *range(10, 18), 20]
+    assert min(kept).text == rows[0][1]
+
+
 def test_empty_tables_pass_through_and_results_are_not_overwritten(spark, tmp_path):
     assert run(spark, tmp_path, [], [], []) == [[]] * len(STAGE_NAMES)
     with pytest.raises(FileExistsError):
