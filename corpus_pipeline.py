@@ -2,7 +2,8 @@
 
 Each stage is a function of the Spark session, the documents that the stage before it kept, and the
 data folder, which also holds ``labels.parquet`` and ``benchmark.parquet``. All but the last return
-the columns that they were given. An empty table passes through every stage.
+the columns that they were given, extra ones included, whatever their names. An empty table passes
+through every stage.
 
     spark-submit --py-files casesift.zip corpus_pipeline.py <data folder> <output folder>
 """
@@ -14,18 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.llm.boilerplate import remove_boilerplate
-from casesift.llm.decontamination import find_contamination
+from casesift.llm.decontamination import MATCH, find_contamination
 from casesift.llm.near_duplicates import near_duplicate_classes
 from casesift.llm.tokens import encode_texts
 from casesift.llm.toxicity import HELD_OUT_FOLD, N_FOLDS, fit_toxicity, score_toxicity
 from casesift.operators.lookups import split_by_key
 from casesift.sources.storage import refuse_existing, scratch_folder
 
+MIN_LEAKED_WORDS = 4
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the labels that are not held out, and drop what the model rejects.
 
-    Null and empty texts stay, since they say nothing. Repeated rows share one fate.
+    Null and empty texts stay, since they say nothing. Texts of any length are learned and scored
+    whole. Repeated rows share one fate, and a row with a null id is scored but not learned from.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     fold = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS
@@ -42,7 +46,12 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Remove the lines that many sources share, and bring ``n_chars`` up to date.
 
     Each such line stays in the first document that has it, so a widely reprinted article survives
-    once. A document that loses all its content goes. One that was null or blank before stays.
+    once. Its other copies could no longer be matched with it, so they go here: a document that
+    loses three quarters of its bytes, among them half or more of one document that keeps them. So
+    does one that loses all its content. One that was null or blank before stays.
+
+    Texts of any length are cleaned whole. Rows of one id keep or lose a line together, a repeated
+    row adds no source, and a row with a null id is never the first to have a line.
     """
     without_text = F.struct("*").withField("text", F.lit(""))
     packed = docs.select(without_text.alias("doc"), "doc_id", "source", "text")
@@ -51,7 +60,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     updated = F.col("doc").withField("text", F.col("text")).withField("n_chars", n_chars)
     return (
         remove_boilerplate(packed, keep_first=True)
-        .where(~changed | F.col("text").rlike(r"\S"))
+        .where(~changed | (F.col("text").rlike(r"\S") & ~F.col("is_reprint")))
         .select(updated.alias("doc"))
         .select("doc.*")
     )
@@ -61,7 +70,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep one document of each class of near duplicates: the one with the smallest id.
 
     A null id comes last, a tie goes to the smaller checksum of the text, and of rows with the same
-    id and text one stays. Texts without words are duplicates of nothing.
+    id and text one stays. Texts without words are duplicates of nothing, and texts of any
+    length are compared whole.
     """
     identity = F.struct(
         F.isnull("doc_id").alias("no_id"), "doc_id", F.unhex(F.md5("text")).alias("checksum")
@@ -82,11 +92,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every document that holds a verbatim or edited copy of a benchmark item.
 
-    A row is judged by its own text, even if its id is null or repeated. Null and empty texts stay.
+    A row is judged by its own text, even if its id is null or repeated. Null and empty texts stay,
+    and texts of any length are searched whole. An item of fewer than ``MIN_LEAKED_WORDS`` words is
+    an ordinary phrase, and no reason to drop a document.
     """
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     identity = F.concat_ws(":", F.col("doc_id").cast("string"), F.md5("text")).alias("doc_id")
-    found = find_contamination(docs.select(identity, "text"), items).select("doc_id").checkpoint()
+    found = find_contamination(docs.select(identity, "text"), items)
+    found = found.where(F.col("score") >= MATCH * MIN_LEAKED_WORDS).select("doc_id").checkpoint()
     clear, suspect = split_by_key(docs.select(identity, F.struct("*").alias("doc")), found)
     return clear.unionByName(suspect.join(found, "doc_id", "left_anti")).select("doc.*")
 
@@ -95,7 +108,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace ``text`` by ``token_ids`` and ``n_tokens``, with the ranks in ``$TOKENIZER_DIR``.
 
     ``round_trip`` confirms that the ids decode to the text. Every row stays, and null and empty
-    texts have no tokens. An input column with one of the three new names is replaced.
+    texts have no tokens, and texts of any length are encoded whole. An input column with one of
+    the three new names is replaced.
     """
     ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
     others = F.struct("*").dropFields("text", "token_ids", "n_tokens", "round_trip")
