@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Totals of at most this many bytes, and at most this many of them, meet in one place.
-FAN_IN_BYTES = 128 << 20
-MAX_FAN_IN = 64
+# A task adds up about this many totals, one after the other. The driver gets them all at once, so
+# it takes only as many as fit into these bytes, or else a single one.
+FAN_IN = 64
+DRIVER_BYTES = 4 << 20
 
 
 def sum_arrays(
@@ -41,9 +42,8 @@ def sum_arrays(
         return pack(add(unpack(part.as_py()) for batch in batches for part in batch["total"]))
 
     totals = rows.mapInArrow(lambda batches: pack(add(summarize(batches))), "total binary")
-    fan_in = min(max(FAN_IN_BYTES // max(n_bytes, 1), 2), MAX_FAN_IN)
     n_totals = rows.rdd.getNumPartitions()
-    while n_totals > fan_in:
-        n_totals = math.ceil(n_totals / fan_in)
+    while n_totals > 1 and (n_totals > FAN_IN or n_totals * n_bytes > DRIVER_BYTES):
+        n_totals = math.ceil(n_totals / FAN_IN)
         totals = totals.repartition(n_totals).mapInArrow(sum_totals, "total binary")
     return add(unpack(row.total) for row in totals.collect())

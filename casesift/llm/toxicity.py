@@ -9,7 +9,7 @@ vector, and adds the dot product of the vectors of every two terms in the text:
 The last sum is half of ``|sum_i v_i x_i|^2 - sum_i |v_i x_i|^2``, so a text costs time in
 proportion to its terms and not to their pairs.
 
-Every term is hashed into two tables of fixed width, so the model takes 13 MB whatever the
+Every term is hashed into two tables of fixed width, so the model takes 7 MB whatever the
 vocabulary. One table holds weights and vectors, the other the scale of the feature ``x``. They use
 different bits of the hash: a harmless word that shares an insult's weight keeps its own small
 scale, and one that shares an insult's scale keeps its own small weight.
@@ -39,7 +39,7 @@ MAX_EXAMPLES = 20_000
 STEM_LETTERS = 5
 
 # The high bits of a term's hash pick its scale, and the low bits its row of parameters.
-HASH_BITS, SCALE_BITS, ROW_BITS = 31, 20, 18
+HASH_BITS, SCALE_BITS, ROW_BITS = 31, 20, 17
 
 # Two more rows serve the text's length and a constant.
 LENGTH_ROW, CONSTANT_ROW, N_ROWS = range(2**ROW_BITS, 2**ROW_BITS + 3)
@@ -247,7 +247,7 @@ def rate_terms(n_clean: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
     toxic, clean = np.float32(n_toxic) + 5 * share, np.float32(n_clean) + 5 * (1 - share)
     lift = np.log(toxic / clean) - math.log(share / (1 - share))
     evidence = np.maximum(lift - 1.645 * np.sqrt(1 / toxic + 1 / clean), 0)
-    return (0.2 + evidence) * (n_clean + n_toxic > 0)
+    return np.float16((0.2 + evidence) * (n_clean + n_toxic > 0))
 
 
 def fit_toxicity(
@@ -272,7 +272,7 @@ def fit_toxicity(
     state = np.zeros((N_ROWS, n_factors + 4), np.float32)
     state[CONSTANT_ROW, 0] = math.log((n_toxic + 0.1) / (n_clean + 0.9))
     used = np.flatnonzero(n_holders[:LENGTH_ROW])
-    state[used, 1:-3] = np.random.default_rng(0).normal(0, 0.05, (len(used), n_factors))
+    state[used, 1:-3] = 0.05 * np.random.default_rng(0).standard_normal((len(used), n_factors), "f4")
     state[:, -3:-1], state[:, -1] = 1e-3, n_holders
 
     for round_no in range(ROUNDS if n_clean + n_toxic else 0):

@@ -93,8 +93,8 @@ def test_scores_equal_the_sum_over_all_pairs_of_terms(spark):
         words = re.findall(r"\w+", text.lower())
         counts = Counter(map(term, words + [word[:5] for word in words if len(word) > 5]))
         damping = math.sqrt(1 + len(words) / 100)
-        features = [(2**18, math.log(damping)), (2**18 + 1, 1)] + [
-            (t % 2**18, scales[t >> 11] * (1 + math.log(n)) / damping) for t, n in counts.items()
+        features = [(2**17, math.log(damping)), (2**17 + 1, 1)] + [
+            (t % 2**17, scales[t >> 11] * (1 + math.log(n)) / damping) for t, n in counts.items()
         ]
         expected.append(plain_probability(features, parameters))
     docs = spark.createDataFrame(zip(texts), "text string").coalesce(1)
@@ -132,7 +132,7 @@ def test_long_and_varied_texts_make_more_shards_and_no_larger_model(spark, monke
 
     assert toxicity.sample_shards(docs, docs.where(seen), 1_000)[1] > 5
     model = toxicity.fit_toxicity(docs, docs.where(seen))
-    assert sum(table.nbytes for table in model) < 14_000_000
+    assert sum(table.nbytes for table in model) < 7_000_000
     scored = toxicity.score_toxicity(docs.where(~seen), model).select("predicted", "toxic").collect()
     assert all(row.predicted == row.toxic for row in scored)
 
