@@ -1,12 +1,17 @@
 """Find license notices in documents, paragraph by paragraph.
 
-A multinomial logistic regression over the presence of word n-grams names a paragraph's license
-family, or calls it ``unknown``. Its probabilities are calibrated on examples that it was not fitted
-to. Since a classifier also reacts to mere talk about a license, each prediction is then compared
-with the standard wordings of its family, and is ``confirmed`` only if it contains most of one and
-no other family's wording fits better.
-
-The model is small and of bounded size. Scanning maps every whole text where it is read.
+A paragraph runs over line ends until one closes a sentence, since notices are usually wrapped. It
+is read in *passages*: its sentences, and overlapping stretches of those that are very long. Sparse
+logistic regressions over the presence of all word n-grams answer two questions about a passage:
+whether it grants a license, and for each family whether it names that. A family's probability is
+the product of the two, so a paragraph can carry several licenses, and denying or discussing one
+carries none. A grant that names no family is ``unknown``.
+
+The probabilities are calibrated on wordings that the regressions were not fitted to. Each
+prediction is then compared with the standard wordings and names of its family, and is ``confirmed``
+only if the passage contains most of one.
+
+The model has a bounded size. Scanning maps every whole text where it is read.
 """
 
 import random
@@ -15,265 +20,330 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casesift.llm.words import hash_ngrams, hash_words, in_slices, look_up, plain_text
-
-UNKNOWN = "unknown"
-
-# The usual ways to grant or withhold a license: short notices and the licenses' opening sentences.
-TEMPLATES = {
-    "AGPL": [
-        "Licensed under the GNU Affero General Public License, version 3.",
-        "SPDX-License-Identifier: AGPL-3.0",
-        "You can redistribute it and/or modify it under the terms of the GNU Affero General Public "
-        "License as published by the Free Software Foundation.",
-    ],
-    "Apache": [
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-    ],
-    "BSD": [
-        "Licensed under the BSD 3-Clause License.",
-        "Licensed under the BSD 2-Clause License.",
-        "Released under the BSD License.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met.",
-    ],
-    "CC-BY": [
-        "Licensed under CC BY 4.0.",
-        "Licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC-BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "Licensed under CC BY-NC-ND 4.0.",
-        "Licensed under CC BY-NC-SA 4.0.",
-        "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives License.",
-        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike License.",
-    ],
-    "CC-BY-ND": [
-        "Licensed under CC BY-ND 4.0.",
-        "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
-    ],
-    "CC-BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-        "Text is available under the Creative Commons Attribution-ShareAlike License.",
-    ],
-    "GPL": [
-        "Licensed under the GNU General Public License, version 2.",
-        "Licensed under the GNU General Public License, version 3.",
-        "SPDX-License-Identifier: GPL-3.0",
-        "You can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation.",
-    ],
-    "LGPL": [
-        "Licensed under the GNU Lesser General Public License, version 3.",
-        "SPDX-License-Identifier: LGPL-2.1",
-        "You can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
-        "License as published by the Free Software Foundation.",
-    ],
-    "MIT": [
-        "Licensed under the MIT License.",
-        "Released under the terms of the MIT License.",
-        "SPDX-License-Identifier: MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files, to deal in the Software without restriction.",
-    ],
-    "MPL": [
-        "Licensed under the Mozilla Public License, Version 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    ],
-    "proprietary": [
-        "All rights reserved.",
-        "No part of this publication may be reproduced without prior written permission.",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited.",
-    ],
-    "public-domain": [
-        "Dedicated to the public domain under CC0 1.0.",
-        "SPDX-License-Identifier: CC0-1.0",
-        "This is free and unencumbered software released into the public domain.",
-    ],
-}
-
-# Sentences that sound like a notice but belong to no family above. They teach the unknown class.
-LOOKALIKES = [
-    "Licensed under the Eclipse Public License, Version 2.0.",
-    "Licensed under the GNU Free Documentation License, version 1.3.",
-    "Released under the terms of the Open Government Licence.",
-    "SPDX-License-Identifier: Zlib",
-    "The bar is licensed under the terms of the liquor act.",
-    "A driving license may be obtained by any person of the general public.",
-    "The MIT students were released under the supervision of the court.",
-    "The Apache server, version 2.0, is free of charge.",
-    "All seats are reserved, and all rights of way stay open.",
-    "The file was published by the Foundation without prior modification.",
-]
+from casesift.llm.license_wordings import (
+    GRANTS,
+    LOOKALIKES,
+    MENTIONS,
+    NAMES,
+    TEMPLATES,
+    UNLISTED_NAMES,
+    VERSIONS,
+)
+from casesift.llm.words import (
+    Hashes,
+    count_distinct,
+    cut_bytes,
+    hash_ngrams,
+    hash_words,
+    in_slices,
+    look_up,
+    plain_text,
+    ranges,
+    text_bytes,
+)
+
+# A notice of a family that the model does not know, and the job's word for no notice at all.
+UNKNOWN, NO_LICENSE = "unknown", "none"
 
 MAX_NGRAM = 3
-MAX_FEATURES = 50_000
+PASSAGE_WORDS = 64
+
+# Passages of ordinary prose to learn from. With their length this bounds the model's size.
+MAX_BACKGROUND = 4_000
+MAX_FEATURES = 1_000_000
+
+TEMPLATE_COPIES = 120
+EPOCHS, BATCH_SIZE, RATE, PENALTY = 10, 64, 2.5, 1e-5
 
-# Ordinary paragraphs for the unknown class come from this many documents.
-BACKGROUND_DOCUMENTS, BACKGROUND_CHARACTERS = 1_500, 2_000
-VARIANTS = 60
-STEPS, BATCH_SIZE, RATE, PENALTY = 1_500, 128, 0.3, 1e-4
+# AdaGrad starts as if it had seen slopes of this size, or it would learn rare words by heart.
+FIRST_SQUARES = 1e-2
+
+# One wording in this many is set aside for calibration.
+CALIBRATION_EVERY = 5
 
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
 
-NOTICE = "paragraph int, family string, probability double, similarity double, confirmed boolean"
+NOTICE = "line int, family string, probability double, similarity double, confirmed boolean"
 
 
 class LicenseModel(NamedTuple):
-    """Weights per n-gram and family, with ``unknown`` as family 0, and each template's n-grams."""
+    """Weights per n-gram, with the biases last: column 0 for a grant, the others for the families.
+
+    ``templates`` has for each family the n-grams of each of its wordings, as rows of ``weights``.
+    """
 
     families: list[str]
     ngrams: np.ndarray
     weights: np.ndarray
-    biases: np.ndarray
-    templates: np.ndarray
-    template_families: np.ndarray
+    templates: list[list[np.ndarray]]
+
+
+class Passages(NamedTuple):
+    """The words of some texts, and their passages as ranges of those words.
+
+    The other fields give the first word of every line and paragraph, and each text's first line.
+    """
+
+    words: Hashes
+    starts: np.ndarray
+    stops: np.ndarray
+    lines: np.ndarray
+    paragraphs: np.ndarray
+    first_lines: np.ndarray
+
+
+def cut_passages(texts: pa.Array) -> Passages:
+    """Cut texts at blank lines, and after ``.!?`` and a space unless a digit or a to z follows."""
+    data, offsets = text_bytes(texts)
+    padded = np.append(data, np.uint8([0, 0]))
+    marks = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
+    after = padded[marks + 2]
+    goes_on = ((after >= ord("a")) & (after <= ord("z"))) | ((after >= ord("0")) & (after <= ord("9")))
+    is_end = (padded[marks + 1] < ord(" ")) | ((padded[marks + 1] == ord(" ")) & ~goes_on)
+    sentence_ends, line_ends = marks[is_end] + 1, np.flatnonzero(data == ord("\n")) + 1
+
+    cuts = np.unique(np.concatenate([offsets, sentence_ends, line_ends]))
+    pieces = hash_words(plain_text(cut_bytes(data, cuts)))
+    firsts, ended, lines = (
+        pieces.offsets[np.searchsorted(cuts, places)] for places in (offsets, sentence_ends, line_ends)
+    )
+    blank_lines = lines[1:][lines[1:] == lines[:-1]]
+    sentences = np.unique(np.concatenate([firsts, ended, blank_lines]))
+
+    step = PASSAGE_WORDS // 2
+    n_passages = np.maximum((np.diff(sentences) - 1) // step, 1)
+    starts = sentences[:-1].repeat(n_passages) + step * ranges(0 * n_passages, n_passages)
+    stops = np.minimum(starts + PASSAGE_WORDS, sentences[1:].repeat(n_passages))
+    paragraphs = np.union1d(firsts, np.intersect1d(sentences, lines))
+    first_lines = np.searchsorted(line_ends, offsets, "right")
+    return Passages(Hashes(pieces.values, firsts), starts, stops, lines, paragraphs, first_lines)
+
+
+def gather(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Hashes:
+    return Hashes(words[ranges(starts, stops)], np.append(0, np.cumsum(stops - starts)))
+
+
+def distinct_ngrams(words: Hashes, with_opening: bool = True) -> Hashes:
+    """Each passage's different n-grams of one to ``MAX_NGRAM`` words, and its opening word."""
+    parts = [hash_ngrams(words, n + 1) for n in range(MAX_NGRAM)]
+    has_words = (words.lengths > 0) & with_opening
+    parts.append(Hashes(~words.values[words.offsets[:-1][has_words]], np.cumsum([0, *has_words])))
+    order = np.argsort(np.concatenate([part.rows for part in parts]), kind="stable")
+    values = np.concatenate([part.values for part in parts])[order]
+    return count_distinct(Hashes(values, sum(part.offsets for part in parts)))[0]
+
+
+def rows_of(found: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+    """The place of each n-gram among the model's sorted ones, or -1."""
+    places = np.minimum(np.searchsorted(ngrams, found), len(ngrams) - 1)
+    return np.where(ngrams[places] == found, places, -1)
+
+
+def present_rows(words: Hashes, ngrams: np.ndarray, with_opening: bool = True) -> Hashes:
+    """For each passage, the rows of the weights that its known n-grams have."""
+    found = distinct_ngrams(words, with_opening)
+    rows = rows_of(found.values, ngrams)
+    return found._replace(values=rows).where(rows >= 0)
+
 
+def margins_of(x: Hashes, weights: np.ndarray) -> np.ndarray:
+    totals = np.cumsum(np.vstack([0 * weights[:1], weights[x.values]]), axis=0, dtype=float)
+    return np.diff(totals[x.offsets], axis=0) + weights[-1]
 
-def present_ngrams(texts: pa.Array, ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column of each one in the sparse matrix of texts and known n-grams, in order."""
-    words, cells = hash_words(plain_text(texts)), []
-    for n in range(1, MAX_NGRAM + 1):
-        found = hash_ngrams(words, n)
-        columns = look_up(found.values, ngrams)
-        known = found._replace(values=columns).where(columns >= 0)
-        cells.append(known.rows * len(ngrams) + known.values)
-    cells = np.sort(np.concatenate(cells))
-    return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(ngrams))
 
+def sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margins / 2)
 
-def presence_matrix(texts: Sequence[str], ngrams: np.ndarray) -> np.ndarray:
-    matrix = np.zeros((len(texts), len(ngrams)), bool)
-    matrix[present_ngrams(pa.array(texts), ngrams)] = True
-    return matrix
 
+def family_probabilities(margins: np.ndarray) -> np.ndarray:
+    """For each passage, the probability of an unknown license and then of each family."""
+    grants, names = np.hsplit(sigmoid(margins), [1])
+    return grants * np.column_stack([np.prod(1 - names, axis=1), names])
 
-def softmax(margins: np.ndarray) -> np.ndarray:
-    odds = np.exp(margins - margins.max(axis=1, keepdims=True))
-    return odds / odds.sum(axis=1, keepdims=True)
 
+def words_of(sentences: Sequence[str]) -> list[list[int]]:
+    words = hash_words(plain_text(pa.array(sentences, pa.string())))
+    return [part.tolist() for part in np.split(words.values, words.offsets[1:-1])]
 
-def as_found_in_the_wild(sentence: str, background: list[str], rng: random.Random) -> str:
-    """The sentence, often amid other text, and now and then without a word that is not a name."""
-    words = [word for word in sentence.split() if not word.islower() or rng.random() > 0.1]
-    around = rng.choice(background).split() if background and rng.random() < 0.5 else []
-    place = rng.randint(0, len(around))
-    return " ".join(around[:place] + words + around[place:])
+
+def as_hashes(passages: Sequence[Sequence[int]]) -> Hashes:
+    values = np.array([word for passage in passages for word in passage], np.int64)
+    return Hashes(values, np.cumsum([0, *map(len, passages)]))
+
+
+def compose_examples(
+    templates: Mapping[str, Sequence[str]], names: Mapping[str, Sequence[str]]
+) -> list[tuple[str, int, set[int]]]:
+    """Sentences with the number of their wording and their labels: 0 for a grant, and families."""
+    rng, numbers = random.Random(0), {family: no for no, family in enumerate(templates, 1)}
+    named = [(name, {numbers[f]}) for f in names if f in numbers for name in names[f]]
+    named += [(name, set()) for name in UNLISTED_NAMES]
+
+    def invented() -> tuple[str, set[int]]:
+        letters = ("".join(rng.choices("aeioubdgklmnprst", k=7)) for _ in range(rng.randint(1, 3)))
+        return f"the {' '.join(letters)} {rng.choice(['', 'Public '])}License", set()
+
+    examples = []
+    for wording, frame in enumerate(GRANTS + MENTIONS):
+        pairs = [rng.sample(named, 2) for _ in range(10)]
+        both = [(f"{a} {rng.choice(['and', 'or'])} {b}", x | y) for (a, x), (b, y) in pairs if x and y]
+        for name, labels in named + both + [invented() for _ in range(8)]:
+            name = name.removeprefix("the ") if rng.random() < 0.25 else name
+            name += rng.choice(VERSIONS) if rng.random() < 0.3 else ""
+            examples.append((frame.format(name), wording, labels | {0} if frame in GRANTS else labels))
+    fixed = [(text, {0, numbers[family]}) for family in templates for text in templates[family]]
+    fixed += [(text, set()) for text in LOOKALIKES]
+    # A standard wording is not set aside: it is the very thing that will be met again.
+    return examples + [(text, -1, labels) for text, labels in fixed] * TEMPLATE_COPIES
+
+
+def fit_regressions(x: Hashes, y: np.ndarray, examples: np.ndarray, n_ngrams: int) -> np.ndarray:
+    """AdaGrad on the penalized log loss of the given examples, with one column for each label."""
+    weights = np.zeros((n_ngrams + 1, y.shape[1]), np.float32)
+    weights[-1] = -3
+    squares, rng = np.full_like(weights, FIRST_SQUARES), np.random.default_rng(0)
+    order = np.concatenate([rng.permutation(examples) for _ in range(EPOCHS)])
+    for batch in np.array_split(order, max(len(order) // BATCH_SIZE, 1)):
+        present = gather(x.values, x.offsets[batch], x.offsets[batch + 1])
+        touched, columns = np.unique(np.append(present.values, n_ngrams), return_inverse=True)
+        inputs = np.zeros((len(batch), len(touched)), np.float32)
+        inputs[present.rows, columns[:-1]] = inputs[:, -1] = 1
+        residuals = sigmoid(inputs @ weights[touched]) - y[batch]
+        slopes = inputs.T @ residuals / len(batch) + PENALTY * weights[touched]
+        squares[touched] += np.square(slopes)
+        weights[touched] -= RATE * slopes / np.sqrt(squares[touched])
+    return weights
+
+
+def calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
+    """Platt scaling: the factor and the offset of the margins that give the lowest log loss."""
+    targets = np.where(truth, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
+
+    def log_loss(point: tuple[float, float]) -> float:
+        scaled = point[0] * margins + point[1]
+        return np.sum(np.logaddexp(0, scaled) - targets * scaled)
+
+    grid = [(s, offset) for s in np.geomspace(0.5, 2, 9) for offset in np.linspace(-1.5, 1.5, 7)]
+    return min(grid, key=log_loss)
+
+
+def fit_classifier(
+    background: list[list[int]],
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    names: Mapping[str, Sequence[str]] = NAMES,
+) -> LicenseModel:
+    """Fit to composed examples and hashed ``background`` passages, and calibrate on held-out ones."""
+    rng, (sentences, wordings, labels) = random.Random(1), zip(*compose_examples(templates, names))
+    standard = [words_of([*templates[family], *names.get(family, ())]) for family in templates]
+
+    # The corpus has notices too. Passages that hold most of a standard wording are no background.
+    known = distinct_ngrams(as_hashes([words for family in standard for words in family]), False)
+    known = [set(part.tolist()) for part in np.split(known.values, known.offsets[1:-1])]
+    prose = distinct_ngrams(as_hashes(background))
+    background = [
+        passage
+        for passage, ngrams in zip(background, np.split(prose.values, prose.offsets[1:-1]))
+        if (held := set(ngrams.tolist())) and all(len(k & held) < MIN_SIMILARITY * len(k) for k in known)
+    ]
+
+    def amid_prose(words: list[int]) -> list[int]:
+        around = rng.choice(background) if background and rng.random() < 0.6 else []
+        place = rng.randint(0, len(around))
+        return around[:place] + words + around[place:]
+
+    passages = as_hashes([*map(amid_prose, words_of(sentences)), *background])
+    ngrams = np.unique(np.append(distinct_ngrams(passages).values, [*set().union(*known)]))
+    if len(ngrams) > MAX_FEATURES:
+        raise ValueError(f"the examples have more than {MAX_FEATURES} different n-grams")
+    x, y = present_rows(passages, ngrams), np.zeros((len(passages.lengths), 1 + len(templates)), "f4")
+    for row, found in zip(y, labels):
+        row[list(found)] = 1
+
+    # The scaling is learned with some wordings unseen, and then serves the fit to all of them.
+    unseen = np.append(wordings, np.arange(len(background))) % CALIBRATION_EVERY == 0
+    margins = margins_of(x, fit_regressions(x, y, np.flatnonzero(~unseen), len(ngrams)))
+    scales, offsets = zip(*map(calibrate, margins[unseen].T, y[unseen].T))
+    weights = fit_regressions(x, y, np.arange(len(y)), len(ngrams)) * np.float32(scales)
+    weights[-1] += offsets
+
+    by_family = [present_rows(as_hashes(family), ngrams, with_opening=False) for family in standard]
+    rows = [[part for part in np.split(f.values, f.offsets[1:-1]) if len(part)] for f in by_family]
+    return LicenseModel([UNKNOWN, *templates], ngrams, weights, [[], *rows])
 
 
 def fit_licenses(
     docs: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
-    n_background: int = BACKGROUND_DOCUMENTS,
+    names: Mapping[str, Sequence[str]] = NAMES,
+    max_background: int = MAX_BACKGROUND,
 ) -> LicenseModel:
-    """Train the classifier on variants of each family's templates, against the corpus's own prose.
+    """Train the classifier on each family's ``templates`` and ``names``, against the corpus's prose.
 
-    The unknown class is learned from one paragraph each of at most ``n_background`` documents,
-    chosen by a hash of their text. The few of them that hold a template are set aside. With no
-    documents, the lookalike sentences alone stand for that class.
+    That prose is a sample of at most ``max_background`` different passages, drawn by hash from all
+    parts of whole texts of any length. Null and empty texts give none. With no documents, the
+    sentences that only mention or resemble a license stand alone for what is no notice.
     """
-    # A first cut by hash keeps what all tasks together send for the sample near twice its size.
-    lot, paragraphs = F.pmod(F.xxhash64("text"), F.lit(2**40)), F.split("text", "\n+")
-    drawn = docs.where(F.col("text").isNotNull() & (lot / 2**40 * docs.count() < 2 * n_background))
-    paragraph = F.get(paragraphs, (lot % F.size(paragraphs)).cast("int"))
-    excerpts = (
-        drawn.select(paragraph.substr(1, BACKGROUND_CHARACTERS), lot.alias("lot"))
-        .distinct()
-        .orderBy("lot")
-        .take(n_background)
-    )
-    return fit_classifier(sorted({"", *(row[0] for row in excerpts)}), templates)
 
+    def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            found = cut_passages(batch["text"])
+            words = gather(found.words.values, found.starts, found.stops)
+            yield pa.record_batch({"words": pa.ListArray.from_arrays(words.offsets, words.values)})
 
-def fit_classifier(background: list[str], templates: Mapping[str, Sequence[str]]) -> LicenseModel:
-    """Fit the regression to four fifths of the examples, and calibrate it on the others."""
-    families = [UNKNOWN, *templates]
-    wordings = [(text, no) for no, texts in enumerate(templates.values(), 1) for text in texts]
-    sentences = wordings + [(text, 0) for text in LOOKALIKES]
-    words = hash_words(plain_text(pa.array([text for text, _ in sentences])))
-    ngrams = np.unique(np.hstack([hash_ngrams(words, n + 1).values for n in range(MAX_NGRAM)]))
-    if len(ngrams) > MAX_FEATURES:
-        raise ValueError(f"the templates have more than {MAX_FEATURES} different n-grams")
-    shares = presence_matrix([text for text, _ in wordings], ngrams).astype(float)
-    shares /= np.maximum(shares.sum(axis=1, keepdims=True), 1)
-    similarity = (presence_matrix(background, ngrams) @ shares.T).max(axis=1)
-    background = [text for text, best in zip(background, similarity) if best < MIN_SIMILARITY]
-
-    rng = random.Random(0)
-    examples = [(text, 0) for text in background]
-    examples += [(as_found_in_the_wild(s, background, rng), no) for s, no in sentences * VARIANTS]
-    rng.shuffle(examples)
-    x = presence_matrix([text for text, _ in examples], ngrams)
-    y = np.eye(len(families))[[no for _, no in examples]]
-    n_fitted = len(examples) * 4 // 5
-
-    # AdaGrad on the penalized log loss. The last row of the parameters holds the biases.
-    parameters = np.zeros((len(ngrams) + 1, len(families)))
-    squares = np.full_like(parameters, 1e-3)
-    for step in range(STEPS):
-        batch = np.arange(step * BATCH_SIZE, (step + 1) * BATCH_SIZE) % n_fitted
-        inputs = np.column_stack([x[batch], np.ones(BATCH_SIZE)])
-        residuals = softmax(inputs @ parameters) - y[batch]
-        slope = inputs.T @ residuals / BATCH_SIZE + PENALTY * parameters
-        squares += np.square(slope)
-        parameters -= RATE * slope / np.sqrt(squares)
-
-    # Calibration: the temperature and the offset of the unknown class that suit the last fifth.
-    # As in Platt scaling, n examples of a class vouch for it only with odds of n + 1 to 1.
-    margins, truth = x[n_fitted:] @ parameters[:-1] + parameters[-1], y[n_fitted:]
-    doubt = 1 / (truth @ truth.sum(axis=0) + 2)[:, None]
-    targets = truth * (1 - doubt) + (1 - truth) * doubt / (len(families) - 1)
-    unknown = np.eye(len(families))[0]
-
-    def log_loss(scale: float, offset: float) -> float:
-        return -np.sum(targets * np.log(softmax(scale * margins + offset * unknown) + 1e-300))
-
-    grid = [(s, offset) for s in np.geomspace(0.25, 4, 17) for offset in np.linspace(-3, 3, 13)]
-    scale, offset = min(grid, key=lambda point: log_loss(*point))
-    weights, biases = scale * parameters[:-1], scale * parameters[-1] + offset * unknown
-    template_families = np.array([no for _, no in wordings])
-    return LicenseModel(families, ngrams, weights, biases, shares, template_families)
+    # A first cut by hash leaves about as many texts as passages are wanted.
+    lot = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
+    drawn = docs.select("text").where(lot * docs.count() < max_background)
+    passages = drawn.mapInArrow(passages_of, "words array<long>").distinct()
+    sample = passages.orderBy(F.xxhash64("words")).limit(max_background).toArrow()
+    return fit_classifier(sample["words"].to_pylist(), templates, names)
 
 
 def find_notices(
     texts: pa.Array, model: LicenseModel, min_probability: float, min_similarity: float
-) -> pa.ListArray:
-    """For each text, a ``NOTICE`` for every paragraph that is classified as a license."""
-    paragraphs = pc.split_pattern(texts.fill_null(""), "\n")
-    first_of_text = paragraphs.offsets.to_numpy()
-    rows, columns = present_ngrams(paragraphs.flatten(), model.ngrams)
-    # A paragraph without a single known n-gram is unknown, and takes no memory here.
-    numbers, starts, counts = np.unique(rows, return_index=True, return_counts=True)
-    probabilities = softmax(np.add.reduceat(model.weights[columns], starts) + model.biases)
-    best, probability = probabilities.argmax(axis=1), probabilities.max(axis=1)
-    found = np.flatnonzero((best > 0) & (probability >= min_probability))
-
-    similarity, best_of_all = np.zeros((2, len(found)))
-    for place, row in enumerate(found):
-        contained = model.templates[:, columns[starts[row] :][: counts[row]]].sum(axis=1).round(9)
-        similarity[place] = contained[model.template_families == best[row]].max()
-        best_of_all[place] = contained.max()
-
-    offsets = np.searchsorted(numbers[found], first_of_text)
-    fields = {
-        "paragraph": np.int32(numbers[found] - np.repeat(first_of_text[:-1], np.diff(offsets))),
-        "family": pa.array(model.families).take(best[found]),
-        "probability": probability[found],
-        "similarity": similarity,
-        "confirmed": similarity >= np.maximum(best_of_all, min_similarity),
-    }
-    return pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+) -> pa.Array:
+    """For each text, a ``NOTICE`` for every family of every paragraph."""
+    found = cut_passages(texts)
+    stream = Hashes(found.words.values, np.array([0, len(found.words.values)]))
+    by_place = [hash_ngrams(stream, n + 1).values for n in range(MAX_NGRAM)]
+
+    # No family is likelier than a grant. The few n-grams that speak for one bound its margin from
+    # above, which spares nearly all passages the look-up of the others.
+    in_favor = np.flatnonzero(model.weights[:-1, 0] > 0.01)
+    gains, totals = np.append(model.weights[in_favor, 0], 0.01), np.zeros(len(stream.values) + 1)
+    for ngrams in by_place:
+        totals[1 : len(ngrams) + 1] += gains[look_up(ngrams, model.ngrams[in_favor])]
+    bounds = np.diff(np.cumsum(totals)[[found.starts, found.stops]], axis=0)[0] + model.weights[-1, 0]
+    bounds += gains[look_up(~stream.values[found.starts], model.ngrams[in_favor])]
+    starts, stops = (a[sigmoid(bounds + 1e-6) >= min_probability] for a in (found.starts, found.stops))
+
+    x = present_rows(gather(stream.values, starts, stops), model.ngrams)
+    probabilities, best = family_probabilities(margins_of(x, model.weights)), {}
+    for passage, family in np.argwhere(probabilities >= min_probability):
+        start, present = starts[passage], x.values[x.offsets[passage] : x.offsets[passage + 1]]
+        shares = [np.isin(template, present).mean() for template in model.templates[family]]
+        rows = rows_of(by_place[0][start : stops[passage]], model.ngrams)
+        telling_word = start + np.where(rows >= 0, model.weights[rows, family], -np.inf).argmax()
+        text = np.searchsorted(found.words.offsets, start, "right") - 1
+        notice = {
+            "line": np.searchsorted(found.lines, telling_word, "right") - found.first_lines[text],
+            "family": model.families[family],
+            "probability": probabilities[passage, family],
+            "similarity": max(shares, default=0.0),
+            "confirmed": bool(max(shares, default=0.0) >= min_similarity),
+        }
+        key = (text, np.searchsorted(found.paragraphs, start, "right"), family)
+        best[key] = max(best.get(key, notice), notice, key=lambda n: (n["confirmed"], n["probability"]))
+
+    notices = [[] for _ in range(len(texts))]
+    for (text, _, _), notice in sorted(best.items(), key=lambda entry: entry[0]):
+        notices[text].append(notice)
+    kinds = [pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_()]
+    fields = [(field.split()[0], kind) for field, kind in zip(NOTICE.split(", "), kinds)]
+    return pa.array(notices, pa.list_(pa.struct(fields)))
 
 
 def scan_licenses(
@@ -282,30 +352,34 @@ def scan_licenses(
     min_probability: float = MIN_PROBABILITY,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Add ``notices``: one entry for each paragraph of ``text`` that is classified as a license.
+    """Add ``notices``: an entry for each license family in each paragraph of ``text``.
 
-    Paragraphs end at a line feed and count from 0. An entry has the ``paragraph``, the ``family``,
-    its ``probability``, the ``similarity`` (the largest share of the n-grams of one of that
-    family's templates that the paragraph contains), and whether that makes it ``confirmed``. A
-    paragraph has one family at most, the earlier one in a tie, and none if no family reaches
-    ``min_probability``. Null and empty texts give an empty list, and long ones are scanned whole.
+    An entry has the ``line``, from 0, of its most telling word, the ``family``, its
+    ``probability``, the ``similarity`` (the largest share of the n-grams of one of that family's
+    wordings that the passage contains), and whether that makes it ``confirmed``. A paragraph's
+    best passage speaks for it, the first in a tie. The family ``unknown`` is never confirmed. Null
+    and empty texts give an empty list, and long ones are scanned whole.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     @F.arrow_udf(f"array<struct<{NOTICE}>>")
     def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
-            yield find_notices(texts, model, min_probability, min_similarity)
+            yield find_notices(texts, LicenseModel(*shared.value), min_probability, min_similarity)
 
     return docs.withColumn("notices", notices("text"))
 
 
 def document_licenses(
-    spark: SparkSession, data_dir: str, min_probability: float = MIN_PROBABILITY
+    spark: SparkSession,
+    data_dir: str,
+    min_probability: float = MIN_PROBABILITY,
+    max_background: int = MAX_BACKGROUND,
 ) -> DataFrame:
-    """List every document's license notices; one without any gets a single ``unknown`` row."""
+    """List every document's license notices; one without any gets a single row with ``none``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return (
-        scan_licenses(docs, fit_licenses(docs), min_probability)
+        scan_licenses(docs, fit_licenses(docs, max_background=max_background), min_probability)
         .select("doc_id", F.inline_outer("notices"))
-        .fillna({"family": UNKNOWN, "confirmed": False})
+        .fillna({"family": NO_LICENSE, "confirmed": False})
     )

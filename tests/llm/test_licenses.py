@@ -1,9 +1,16 @@
 """The license scan on notices that it was not trained on, and on odd rows."""
 
+import random
+import re
+import textwrap
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from casesift.llm import licenses
+from casesift.llm.words import hash_ngrams, hash_words
 from tests.brute_force import read_rows
 
 # Made up for the test: notices in other words than the templates, and talk about licenses.
@@ -42,6 +49,95 @@ def test_unseen_wordings(spark, model):
     assert confirmed(spark, [text for text, _ in UNSEEN], model) == expected
 
 
+def families(model, texts, min_probability=0.5):
+    found = licenses.find_notices(pa.array(texts), model, min_probability, licenses.MIN_SIMILARITY)
+    return [{n["family"]: n["probability"] for n in notices} for notices in found.to_pylist()]
+
+
+def test_wrapped_notices_are_confirmed(spark, model):
+    longest = {f: max(licenses.TEMPLATES[f], key=len) for f in ("MIT", "BSD", "GPL", "LGPL")}
+    texts = [
+        textwrap.fill(text, width, initial_indent=" * ", subsequent_indent=" * ")
+        for width in (72, 25)
+        for text in longest.values()
+    ]
+    found = confirmed(spark, texts, model)
+    assert [[family for _, family in notices] for notices in found] == [[f] for f in longest] * 2
+
+
+def test_short_denied_double_and_unlisted_notices(model):
+    # Made up for the test.
+    cases = {
+        "License: MIT": {"MIT"},
+        "Released under GPLv3.": {"GPL"},
+        "This work is not licensed under the MIT License.": set(),
+        "This work is not\nlicensed under the MIT License.": set(),
+        "Licensed under the MIT License or the Apache License, Version 2.0.": {"MIT", "Apache"},
+        "The code is licensed under GPLv2. The text is available under CC BY-SA.": {"GPL", "CC-BY-SA"},
+        "Licensed under the Eclipse Public License, Version 2.0.": {"unknown"},
+        "Licensed under the Example Fair Use License, Version 7.": {"unknown"},
+        "Nothing to see here.": set(),
+    }
+    assert [set(found) for found in families(model, list(cases))] == list(cases.values())
+
+
+def test_precision_recall_and_calibration_on_unseen_wordings(model):
+    # Made up for the test: none of these frames is among those that the model learns from.
+    grants = [
+        "All examples in this book are released under {}.",
+        "Everything in this repository is licensed under {} unless marked.",
+        "The font may be redistributed under the terms of {}.",
+        "Map tiles are made available to you under {}.",
+        "Code licence - {}",
+        "I am publishing these notes under {}.",
+    ]
+    mentions = [
+        "These photos are not licensed under {}.",
+        "The plugin was never released under {}.",
+        "A lawyer gave a talk about {} yesterday.",
+        "Is {} a good choice?",
+        "Our fork is no longer distributed under {}.",
+        "The history of {} goes back many years.",
+    ]
+    named = [(name, family) for family, names in licenses.NAMES.items() for name in names]
+    named += [(f"the {name} License", "unknown") for name in ("Sleepycat", "Academic Free", "PHP")]
+    cases = [(frame.format(n), f, frame in grants) for frame in grants + mentions for n, f in named]
+    found = families(model, [text for text, _, _ in cases], min_probability=0.01)
+
+    chances = np.array([[row.get(family, 0) for family in model.families] for row in found])
+    truth = np.array([[grants and f == family for family in model.families] for _, f, grants in cases])
+    precision, recall = truth[chances >= 0.5].mean(), (chances[truth] >= 0.5).mean()
+    weighed = (chances >= 0.01) | truth
+    bands = np.minimum(10 * chances[weighed], 9).astype(int)
+    miss = np.abs(np.bincount(bands, chances[weighed] - truth[weighed])).sum() / weighed.sum()
+    print(f"precision {precision:.3f}, recall {recall:.3f}, calibration error {miss:.3f}")
+    assert precision > 0.9 and recall > 0.9 and miss < 0.1
+
+
+def test_scan_equals_scoring_every_sentence_in_plain_python(model):
+    rng, row_of = random.Random(1), {ngram: row for row, ngram in enumerate(model.ngrams.tolist())}
+    vocabulary = re.findall(r"[a-z0-9]+", " ".join(text for text, _ in UNSEEN).lower())
+    starts = [rng.randrange(len(vocabulary)) for _ in range(300)]
+    texts = [" ".join(vocabulary[start : start + rng.randint(1, 20)]) for start in starts]
+
+    for text, found in zip(texts, families(model, texts, min_probability=0.2)):
+        words = hash_words(pa.array([text]))
+        present = {int(value) for n in (1, 2, 3) for value in hash_ngrams(words, n).values}
+        present.add(~int(words.values[0]))
+        rows = [row_of[ngram] for ngram in present if ngram in row_of]
+        grant, *names = 1 / (1 + np.exp(-model.weights[[*rows, -1]].sum(axis=0, dtype=float)))
+        chances = [grant * np.prod([1 - name for name in names]), *(grant * name for name in names)]
+        assert found == pytest.approx({f: p for f, p in zip(model.families, chances) if p >= 0.2})
+
+
+def test_background_is_drawn_from_the_whole_of_a_long_paragraph(spark):
+    text = " ".join(["opening"] * 5_000 + [f"late{number}" for number in range(50_000)])
+    docs = spark.createDataFrame([(text,), (None,), ("",)], "text string").coalesce(1)
+    model = licenses.fit_licenses(docs, max_background=200)
+    last_words = hash_ngrams(hash_words(pa.array([text[-50_000:]])), 1).values
+    assert np.isin(last_words, model.ngrams).any()
+
+
 def test_odd_rows(spark, model):
     two = "Intro\n\nAll rights reserved.\r\nLicensed under the MIT License.\n"
     buried = "the cat is in a hat of straw " * 100_000 + "All rights reserved. " + "so on " * 9
