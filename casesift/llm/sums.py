@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from casesift.llm.words import release_memory
+
 # A task adds up about this many totals, one after the other. The driver gets them all at once, so
 # it takes only as many as fit into these bytes, or else a single one.
 FAN_IN = 64
@@ -33,6 +35,7 @@ def sum_arrays(
         return total
 
     def pack(total: np.ndarray) -> Iterator[pa.RecordBatch]:
+        release_memory()
         yield pa.record_batch({"total": [pa.compress(total.tobytes(), asbytes=True)]})
 
     def unpack(packed: bytes) -> np.ndarray:

@@ -10,7 +10,7 @@ import os
 import re
 import sys
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -170,7 +170,7 @@ class TreeEncoder:
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks, self.pattern = ranks, pinned_split_pattern()
+        self.ranks = ranks
         self.spellings, self.ids = pa.array(ranks.keys()), pa.array(ranks.values())
         self.pair_ranks = {
             (token[:cut], token[cut:]): rank
@@ -259,7 +259,6 @@ class TreeEncoder:
             places, ranks, lengths = places[goes_on], ranks[goes_on], lengths[merges] - 1
 
 
-@cache
 def pinned_split_pattern() -> str:
     """``SPLIT_PATTERN`` with letters, digits and white space spelled out as tiktoken knows them.
 
@@ -299,7 +298,7 @@ def cut_before_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
-def encode_batch(texts: pa.Array, encoder: TreeEncoder) -> pa.ListArray:
+def encode_batch(texts: pa.Array, encoder: TreeEncoder, pattern: str) -> pa.ListArray:
     """The token ids of each text.
 
     No token spans two matches of ``SPLIT_PATTERN``, so from matches upwards the tree joins by plain
@@ -308,7 +307,7 @@ def encode_batch(texts: pa.Array, encoder: TreeEncoder) -> pa.ListArray:
     chunks, offsets = cut_before_words(texts)
     chunks = chunks.dictionary_encode()
     distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    matches = pa.array(map(re.compile(encoder.pattern).findall, distinct), pa.list_(pa.string()))
+    matches = pa.array(map(re.compile(pattern).findall, distinct), pa.list_(pa.string()))
     words = matches.flatten().dictionary_encode()
     ids = encoder.encode(words.dictionary).take(words.indices)
     ids = pa.ListArray.from_arrays(ids.offsets.take(matches.offsets), ids.values)
@@ -344,12 +343,12 @@ def encode_texts(
     With ``round_trip`` the same task also decodes the ids again, into ``decoded``. Null and empty
     texts give an empty list, and a text or word of any length is encoded whole.
     """
-    encoder = TreeEncoder(read_ranks(ranks_path))
+    encoder, pattern = TreeEncoder(read_ranks(ranks_path)), pinned_split_pattern()
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
-            ids = encode_batch(texts, encoder)
+            ids = encode_batch(texts, encoder, pattern)
             back = decode_batch(ids, encoder.ranks) if round_trip else pa.nulls(len(ids), "binary")
             yield pa.StructArray.from_arrays([ids, back], ["token_ids", "decoded"])
 

@@ -49,11 +49,18 @@ class Hashes(NamedTuple):
         return Hashes(self.values[places], np.searchsorted(places, self.offsets))
 
 
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def in_slices(batches: Iterable[Batch], n_bytes: int = SLICE_BYTES) -> Iterator[Batch]:
     """Cut arrays of texts, or batches with a column ``text``, into slices of bounded size.
 
     No text is cut, so a slice exceeds ``n_bytes`` by at most the length of one text.
     """
+    release_memory()
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
         ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
@@ -62,6 +69,7 @@ def in_slices(batches: Iterable[Batch], n_bytes: int = SLICE_BYTES) -> Iterator[
             yield batch.slice(start, stop - start)
             # Arrow keeps freed memory to itself, where NumPy cannot use it for the next slice.
             pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

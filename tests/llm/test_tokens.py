@@ -133,6 +133,7 @@ def test_every_code_point_is_split_as_the_library_does():
     codes = [code for code in codes if code < 0x40000 or 0xE0000 <= code < 0xE1000 or code % 97 == 0]
     texts = ["".join(f"ab{chr(c)}'s 1{chr(c)} " for c in codes[at::64]) for at in range(64)]
     encoder, library = tokens.TreeEncoder(tokens.read_ranks(RANKS)), library_encoding(RANKS)
+    pattern = tokens.pinned_split_pattern()
     for text in texts:
-        found = tokens.encode_batch(pa.array([text]), encoder).flatten().to_numpy()
+        found = tokens.encode_batch(pa.array([text]), encoder, pattern).flatten().to_numpy()
         assert found.tolist() == library.encode_ordinary(text)

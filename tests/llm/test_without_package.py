@@ -9,7 +9,8 @@ SCRIPT = """
 import sys
 sys.path.insert(0, sys.argv[1])
 from pyspark.sql import SparkSession
-from casesift.llm import decontamination, licenses, repeats, toxicity, vector_codes, whitening
+from casesift.llm import decontamination, licenses, repeats, tokens, toxicity
+from casesift.llm import vector_codes, vector_search, whitening
 
 spark = (
     SparkSession.builder.master("local[2]")
@@ -24,7 +25,9 @@ for job in (
     decontamination.contaminated_documents,
     licenses.document_licenses,
     repeats.deduplicated_passages,
+    tokens.document_round_trips,
     vector_codes.compressed_embeddings,
+    vector_search.nearest_embeddings,
     whitening.whitened_embeddings,
 ):
     assert job(spark, sys.argv[2]).collect()
