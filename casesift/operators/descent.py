@@ -4,16 +4,23 @@ The cost is the summed log loss plus ``penalty`` times the sum of squared weight
 one Spark job over cached examples: every task sums loss and gradient over its own partition, and
 only vectors of dictionary length reach the driver. Several runs can share the same passes, which
 makes a sweep or a cross-validation little dearer than a single run.
+
+On a small corpus a job's fixed cost outweighs its arithmetic many times over. If all partitions can
+run at once, many iterations therefore share one barrier stage, whose tasks exchange their sums
+directly. The history is the same either way.
 """
 
+import base64
 import logging
 import math
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import BarrierTaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +30,9 @@ from casesift.sources.storage import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
+# A barrier stage takes its runs along, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # The standard training settings: penalty strength, the factors by which the rate grows after a
 # falling cost and shrinks otherwise, and the step length under which a run has converged.
 PENALTY = 10.0
@@ -41,6 +51,12 @@ SHORT_RUN_ITERATIONS = 30
 # About this many partial sums meet in one place, be it a task or the driver.
 SUM_FAN_IN = 64
 
+# In a barrier stage every task gets every task's sums, and holds its examples in memory. These
+# limit the numbers in one such exchange, in the sums of a whole stage, and in one task's examples.
+MAX_EXCHANGE_VALUES = 1 << 20
+MAX_STAGE_VALUES = 1 << 22
+MAX_TASK_BYTES = 64 << 20
+
 HISTORY_SCHEMA = (
     "iteration int, cost double, learning_rate double, step_norm double, converged boolean"
 )
@@ -106,13 +122,15 @@ class Run:
     def take_step(self, loss: float, loss_gradient: np.ndarray) -> None:
         """Step at the current rate, then adapt the rate. A step that overshoots is not undone."""
         cost = float(loss + self.penalty * np.square(self.weights).sum())
+        step = self.rate * (loss_gradient * self.trainable + 2 * self.penalty * self.weights)
+        self.record_step(cost, float(np.sqrt(np.square(step).sum())))
+        self.weights = self.weights - step
+
+    def record_step(self, cost: float, step_norm: float) -> None:
+        """Note a step that was taken at the current rate from the given cost, and adapt the rate."""
         if not np.isfinite(cost):
             raise FloatingPointError("the descent has diverged; start from a lower rate")
-        step = self.rate * (loss_gradient * self.trainable + 2 * self.penalty * self.weights)
-        step_norm = float(np.sqrt(np.square(step).sum()))
         improved = not self.history or cost < self.history[-1].cost
-
-        self.weights = self.weights - step
         self.history.append(
             Iteration(self.iterations + 1, cost, self.rate, step_norm, step_norm < self.tolerance)
         )
@@ -185,27 +203,90 @@ def sum_over_examples(
     return sum(parts, np.zeros(shape))
 
 
+def batch_sums(batch: pa.RecordBatch, weights: dict[int, np.ndarray]) -> np.ndarray:
+    """One row per run: the log loss of a batch of examples, and then its gradient."""
+    n_words = len(next(iter(weights.values())))
+    matrix = SparseBatch(batch, n_words)
+    if is_weighted := "importance" in batch.column_names:
+        importance = batch["importance"].flatten().to_numpy().reshape(batch.num_rows, -1)
+
+    sums = np.empty((len(weights), 1 + n_words))
+    for row, (run_no, vector) in zip(sums, weights.items()):
+        factors = importance[:, run_no] if is_weighted else 1.0
+        losses, probabilities = matrix.losses_and_probabilities(vector)
+        row[0] = np.sum(factors * losses)
+        row[1:] = matrix.word_sums(factors * (probabilities - matrix.labels))
+    return sums
+
+
 def loss_and_gradient(
     examples: DataFrame, weights: dict[int, np.ndarray]
 ) -> dict[int, tuple[float, np.ndarray]]:
     """The summed log loss and its gradient at each run's weights, from one pass over the data."""
-    n_words = len(next(iter(weights.values())))
+    shape = (len(weights), 1 + len(next(iter(weights.values()))))
+    sums = sum_over_examples(examples, lambda batch: batch_sums(batch, weights), shape)
+    return {run_no: (row[0], row[1:]) for run_no, row in zip(weights, sums)}
 
-    def summarize(batch):
-        matrix = SparseBatch(batch, n_words)
-        if is_weighted := "importance" in batch.column_names:
-            importance = batch["importance"].flatten().to_numpy().reshape(batch.num_rows, -1)
 
-        sums = np.empty((len(weights), 1 + n_words))
-        for row, (run_no, vector) in zip(sums, weights.items()):
-            factors = importance[:, run_no] if is_weighted else 1.0
-            losses, probabilities = matrix.losses_and_probabilities(vector)
-            row[0] = np.sum(factors * losses)
-            row[1:] = matrix.word_sums(factors * (probabilities - matrix.labels))
-        return sums
+def unfinished(runs: Sequence[Run], max_iterations: int) -> dict[int, np.ndarray]:
+    return {no: run.weights for no, run in enumerate(runs) if not run.is_finished(max_iterations)}
 
-    sums = sum_over_examples(examples, summarize, (len(weights), 1 + n_words))
-    return {run_no: (row[0], row[1:]) for run_no, row in zip(weights, sums)}
+
+def iterations_per_stage(blocks: DataFrame, runs: Sequence[Run]) -> int:
+    """How many iterations a barrier stage over the packed examples may take; 0 if it is no option.
+
+    All its tasks must run at once, which Spark cannot promise if executors come and go. A larger
+    corpus or model gains nothing from one, as its passes outlast the cost of a job anyway.
+    """
+    context = blocks.sparkSession.sparkContext
+    n_tasks, n_values = blocks.rdd.getNumPartitions(), sum(1 + len(run.weights) for run in runs)
+    n_slots = context._jsc.sc().maxNumConcurrentTasks(
+        context._jsc.sc().resourceProfileManager().defaultResourceProfile()
+    )
+    is_elastic = context.getConf().get("spark.dynamicAllocation.enabled", "false") == "true"
+    if is_elastic or not 0 < n_tasks <= n_slots or n_tasks * n_values > MAX_EXCHANGE_VALUES:
+        return 0
+    sizes = blocks.groupBy(F.spark_partition_id()).agg(F.sum(F.length("block")).alias("n_bytes"))
+    largest = max((row.n_bytes for row in sizes.collect()), default=0)
+    return MAX_STAGE_VALUES // n_values if largest <= MAX_TASK_BYTES else 0
+
+
+def sums_in_one_stage(
+    blocks: DataFrame, runs: Sequence[Run], max_iterations: int, n_iterations: int
+) -> list[dict[int, tuple[float, np.ndarray]]]:
+    """What ``loss_and_gradient`` would give in each of the next iterations, from a single job.
+
+    Every task steps its own copy of the runs with the same sums, so the copies stay equal. If a
+    task is lost, Spark runs this stage again, and the steps of earlier ones stand.
+    """
+    saved, width = cloudpickle.dumps(runs), 1 + len(runs[0].weights)
+
+    def iterate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, copies = BarrierTaskContext.get(), cloudpickle.loads(saved)
+        packed = [block.as_buffer() for batch in batches for block in batch["block"]]
+        examples = [pa.ipc.open_stream(block).read_next_batch() for block in packed]
+        for number in range(n_iterations):
+            if not (active := unfinished(copies, max_iterations)):
+                return
+            own = sum((batch_sums(batch, active) for batch in examples), np.zeros((len(active), width)))
+            parts = task.allGather(base64.b64encode(own.tobytes()).decode())
+            sums = sum(np.frombuffer(base64.b64decode(part)) for part in parts).reshape(own.shape)
+            if task.partitionId() == 0:
+                yield pa.record_batch({"number": [number], "runs": [[*active]], "sums": [sums.tobytes()]})
+            try:
+                for run_no, row in zip(active, sums):
+                    copies[run_no].take_step(row[0], row[1:])
+            except FloatingPointError:
+                # The caller meets the same sums, and raises the error where it can be caught.
+                return
+
+    # Spark retries a barrier stage only if it writes to a shuffle.
+    schema = "number long, runs array<long>, sums binary"
+    rows = blocks.mapInArrow(iterate, schema, barrier=True).repartition(1).collect()
+    return [
+        {no: (row[0], row[1:]) for no, row in zip(numbers, np.frombuffer(sums).reshape(-1, width))}
+        for _, numbers, sums in sorted(rows)
+    ]
 
 
 def descend(
@@ -213,20 +294,25 @@ def descend(
     runs: Sequence[Run],
     max_iterations: int = SHORT_RUN_ITERATIONS,
     after_step: Callable[[Run], None] | None = None,
+    share_stages: bool = True,
 ) -> None:
     """Advance every run until it converges or has done ``max_iterations`` in all.
 
     ``examples`` has ``label`` and a non-empty ``indices``. An optional array ``importance`` holds
-    one factor per run for the example's loss; a factor of 0 leaves it out of that run.
+    one factor per run for the example's loss; a factor of 0 leaves it out of that run. Without
+    ``share_stages`` every iteration is a job of its own, which suits a cluster that is busy with
+    other work, as a barrier stage waits until all its tasks can start.
     """
-    examples = pack_examples(examples).persist()
+    blocks = pack_examples(examples).persist()
     try:
-        while active := {
-            run_no: run.weights
-            for run_no, run in enumerate(runs)
-            if not run.is_finished(max_iterations)
-        }:
-            for run_no, (loss, gradient) in loss_and_gradient(examples, active).items():
+        may_share = share_stages and unfinished(runs, max_iterations)
+        per_stage = iterations_per_stage(blocks, runs) if may_share else 0
+        while active := unfinished(runs, max_iterations):
+            if per_stage > 1:
+                passes = sums_in_one_stage(blocks, runs, max_iterations, per_stage)
+            else:
+                passes = [loss_and_gradient(blocks, active)]
+            for run_no, (loss, gradient) in (entry for sums in passes for entry in sums.items()):
                 run = runs[run_no]
                 run.take_step(loss, gradient)
                 number, cost, _, step, _ = run.history[-1]
@@ -234,4 +320,4 @@ def descend(
                 if after_step:
                     after_step(run)
     finally:
-        examples.unpersist()
+        blocks.unpersist()

@@ -234,7 +234,8 @@ def train_candidate(train: DataFrame, feed: DataFrame, test: DataFrame) -> DataF
         .checkpoint()
     )
     run = Run(np.zeros(dictionary.count()), examples.count())
-    descend(examples, [run])
+    # A stream may be scoring meanwhile, and must not wait for all the cores to be given back.
+    descend(examples, [run], share_stages=False)
     return name_weights(dictionary, run.weights)
 
 
