@@ -1,7 +1,10 @@
 """Arrow and NumPy code that several jobs run inside their tasks."""
 
+import math
 import string
 import sys
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,3 +55,50 @@ class SparseBatch:
         if self.values is not None:
             terms *= self.values**power
         return np.bincount(self.indices, terms, self.n_words)
+
+
+# A message between the parts of a wide model: its receiver and sender, a vector, and a few sums.
+MESSAGE_SCHEMA = "key int, sender int, vector binary, sums array<double>"
+
+# The sender of the message in which a part keeps its own state.
+STATE = -1
+
+
+def routing(part: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
+    """The ``peers`` that a part sends to, in ascending order, and the ``sizes`` of their slices."""
+    return part["peers"].values.to_numpy(), part["sizes"].values.to_numpy()
+
+
+def post(sender: int, peers: Sequence, sizes: Sequence, vector: np.ndarray, sums: list) -> pa.Table:
+    """Cut a vector into one message for each peer. The first of them carries the sums."""
+    slices = np.split(vector, np.cumsum(sizes)[:-1])
+    return pa.table(
+        {
+            "key": pa.array(peers, pa.int32()),
+            "sender": np.full(len(peers), sender, np.int32),
+            "vector": pa.array([piece.tobytes() for piece in slices], pa.binary()),
+            "sums": pa.array([sums] + [[]] * (len(peers) - 1), pa.list_(pa.float64())),
+        }
+    )
+
+
+def join_messages(inbox: pa.Table) -> tuple[np.ndarray, float]:
+    """The vectors of some messages end to end, in the order of their senders, and all their sums."""
+    inbox = inbox.sort_by("sender")
+    vector = np.frombuffer(b"".join(inbox["vector"].to_pylist()))
+    return vector, math.fsum(pc.list_flatten(inbox["sums"]).to_pylist())
+
+
+def count_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the lines and bytes before each line in its split. A task reads a split in order."""
+    split, n_lines, n_bytes = None, 0, 0
+    for batch in batches:
+        splits = batch["split"].to_numpy()
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(splits)) + 1, len(batch)]):
+            if splits[start] != split:
+                split, n_lines, n_bytes = splits[start], 0, 0
+            part = batch.slice(start, stop - start)
+            sizes = pc.binary_length(part["value"]).to_numpy().astype(np.int64) + 1
+            part = part.append_column("place", pa.array(n_lines + np.arange(len(part))))
+            yield part.append_column("offset", pa.array(n_bytes + np.cumsum(sizes) - sizes))
+            n_lines, n_bytes = n_lines + len(part), n_bytes + sizes.sum()

@@ -22,7 +22,8 @@ def load_model(spark: SparkSession, path: str) -> DataFrame:
     that holds its word, because Spark orders NaN above all numbers.
 
     Every job broadcasts its model, so one of more than ``MAX_BROADCAST_WORDS`` words is refused
-    too. ``path`` is a model table, or a registry, which stands for the model that it has in use.
+    too; ``plans.wide`` has the jobs for those. ``path`` is a model table, or a registry, which
+    stands for the model that it has in use.
     """
     if path_exists(spark, f"{path}/in_use") and (name := name_in_use(spark, path)):
         path = registered_models(spark, path)[name]

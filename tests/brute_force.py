@@ -43,16 +43,16 @@ def parsed_lines(data_dir, table):
     ]
 
 
-def merge(lines, key="doc_id"):
+def merge(lines, key="doc_id", prefix="AU"):
     examples = {}
     for line in lines:
-        label = int(line["doc_id"].startswith("AU"))
+        label = int(line["doc_id"].startswith(prefix))
         examples.setdefault(line[key], Example(label, Counter())).words.update(line["words"])
     return examples
 
 
-def documents(data_dir, table):
-    return list(merge(parsed_lines(data_dir, table)).values())
+def documents(data_dir, table, prefix="AU"):
+    return list(merge(parsed_lines(data_dir, table), prefix=prefix).values())
 
 
 def dictionary(examples, size=20_000):
@@ -94,7 +94,7 @@ def cost_and_gradient(x, y, weights, penalty=10, factors=1):
     return cost, x.T @ (factors * (sigmoid(margins) - y)) + 2 * penalty * weights
 
 
-def descent(x, y, rate=None, penalty=10, iterations=30, start=None, factors=1):
+def descent(x, y, rate=None, penalty=10, iterations=30, start=None, factors=1, rates=(1.05, 0.5)):
     """One row per iteration, with the weights after its step."""
     weights = np.zeros(x.shape[1]) if start is None else start
     rate = rate or 10 / len(y)
@@ -104,7 +104,7 @@ def descent(x, y, rate=None, penalty=10, iterations=30, start=None, factors=1):
         weights = weights - rate * gradient
         length = rate * np.linalg.norm(gradient)
         steps.append((cost, rate, length, length < 0.001, weights))
-        rate *= 0.5 if len(steps) > 1 and cost >= steps[-2][0] else 1.05
+        rate *= rates[1] if len(steps) > 1 and cost >= steps[-2][0] else rates[0]
     return pd.DataFrame(
         steps, columns=["cost", "learning_rate", "step_norm", "converged", "weights"]
     )
@@ -127,8 +127,8 @@ def optimum(x, y, penalty=10):
     raise AssertionError("Newton's method did not converge")
 
 
-def confusion(x, y, weights):
-    pairs = Counter(zip(y, sigmoid(x @ weights) >= 0.3))
+def confusion(x, y, weights, threshold=0.3):
+    pairs = Counter(zip(y, sigmoid(x @ weights) >= threshold))
     return pairs[1, True], pairs[0, True], pairs[1, False], pairs[0, False]
 
 
