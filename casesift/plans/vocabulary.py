@@ -16,6 +16,7 @@ from casesift.operators.features import (
     rank_words,
 )
 from casesift.operators.lookups import distinct_messages, unseen_deliveries
+from casesift.operators.top_words import dictionary_by_thresholds
 from casesift.plans.corpus import read_corpus
 from casesift.sources.models import load_model
 from casesift.sources.storage import (
@@ -56,6 +57,23 @@ def build_dictionary(
     return spark.read.schema(dictionary.schema).parquet(output_dir)
 
 
+def build_dictionary_by_thresholds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    dictionary_size: int = DICTIONARY_SIZE,
+) -> DataFrame:
+    """Store the same dictionary as ``build_dictionary``, without shuffling the rare words.
+
+    It takes a few more stages, and pays off once each partition of the corpus has many times more
+    different words than the dictionary.
+    """
+    output_dir = output_dir or scratch_folder(spark, "dictionary")
+    dictionary = dictionary_by_thresholds(read_corpus(spark, data_dir, "train"), dictionary_size)
+    dictionary.write.parquet(output_dir)
+    return spark.read.schema(dictionary.schema).parquet(output_dir)
+
+
 def lookup_requested_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for a dictionary position; words match exactly as typed, or give -1."""
     documents = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
