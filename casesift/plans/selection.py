@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from casesift.functions.logistic import COUNTS, confusion_counts, f1_score, log_loss, predict
 from casesift.functions.text import utc_day
-from casesift.operators.descent import FULL_RUN_RATE, HISTORY_SCHEMA, Run, descend, training_set
+from casesift.ml import CaseClassifier, CaseClassifierModel
+from casesift.operators.descent import (
+    FULL_RUN_RATE,
+    HISTORY_SCHEMA,
+    PENALTY,
+    Run,
+    descend,
+    training_set,
+)
 from casesift.operators.features import (
     DICTIONARY_SIZE,
     DOCUMENT_SALTS,
@@ -27,10 +35,12 @@ from casesift.operators.features import (
 )
 from casesift.operators.lookups import split_by_key
 from casesift.operators.scoring import margins_by_run, score_features
+from casesift.plans.corpus import read_corpus
 from casesift.sources.models import load_model, name_weights, weight_vector
 from casesift.sources.storage import ensure_checkpoint_dir, refuse_existing, scratch_folder
 
 PENALTIES = (0, 1, 10, 100, 1_000)
+CANDIDATE_PENALTIES = (1, 10, 100, 1_000)
 DICTIONARY_SIZES = (100, 1_000, 5_000, 20_000, 50_000)
 
 # Starting rates to try, before they are divided by the number of documents.
@@ -137,19 +147,18 @@ def dictionary_size_sweep(
     )
 
 
-def cross_validation(
-    spark: SparkSession, data_dir: str, n_folds: int = 5, dictionary_size: int = DICTIONARY_SIZE
-) -> DataFrame:
-    """Estimate the classifier's quality from the training corpus alone.
+def fold_examples(
+    texts: DataFrame, n_folds: int, dictionary_size: int
+) -> tuple[DataFrame, np.ndarray]:
+    """Each document's ``fold`` and features, and for each position the folds that have its word.
 
-    A document falls, with all its lines, into the fold of its first line. Each fold is judged by a
-    model whose dictionary and weights both come from the other folds only.
+    A document falls, with all its lines, into the fold of its first line. A fold's dictionary
+    comes from the other folds only.
     """
     if not 2 <= n_folds <= 31:
         raise ValueError(f"cross-validation takes 2 to 31 folds, not {n_folds}")
+    spark, folds = texts.sparkSession, range(n_folds)
     ensure_checkpoint_dir(spark)
-    texts = parse_corpus(spark.read.parquet(f"{data_dir}/train_lines.parquet"))
-    folds = range(n_folds)
 
     # Most lines are a document's only one, and their own number gives their fold. Just the others
     # are joined with it, salted so that those of a much-edited document do not meet in one task.
@@ -203,21 +212,49 @@ def cross_validation(
         .where(F.col("in_folds").isNotNull())
         .checkpoint()
     )
+    return examples, fold_bits
+
+
+def validate_penalties(
+    texts: DataFrame, penalties: Sequence[float], n_folds: int, dictionary_size: int
+) -> tuple[list[Run], DataFrame]:
+    """Fit every penalty without every fold, and give the runs and their held-out margins.
+
+    Run ``n_folds * p + k`` is that of the p-th penalty without fold k. All share their passes.
+    """
+    examples, fold_bits = fold_examples(texts, n_folds, dictionary_size)
+    folds = range(n_folds)
     trains_on = [(F.col("fold") != k) & (F.bit_get("in_folds", F.lit(k)) == 1) for k in folds]
     doc_counts = examples.agg(*[F.count_if(condition) for condition in trains_on]).first()
-    runs = [Run(np.zeros(len(words)), doc_counts[k], trainable=fold_bits >> k & 1) for k in folds]
-    descend(examples.withColumn("importance", F.array(*trains_on).cast("array<double>")), runs)
+    runs = [
+        Run(np.zeros(len(fold_bits)), doc_counts[k], penalty=penalty, trainable=fold_bits >> k & 1)
+        for penalty in penalties
+        for k in folds
+    ]
+    importance = F.array(*trains_on * len(penalties)).cast("array<double>")
+    descend(examples.withColumn("importance", importance), runs)
+
+    scorable = examples.where(F.bit_get("in_folds", "fold") == 1)
+    margins = margins_by_run(scorable, [run.weights for run in runs])
+    return runs, margins.where(F.col("run") % n_folds == F.col("fold"))
+
 
+def cross_validation(
+    spark: SparkSession, data_dir: str, n_folds: int = 5, dictionary_size: int = DICTIONARY_SIZE
+) -> DataFrame:
+    """Estimate the classifier's quality from the training corpus alone.
+
+    A document falls, with all its lines, into the fold of its first line. Each fold is judged by a
+    model whose dictionary and weights both come from the other folds only. ``data_dir`` may be an
+    output folder of ``index_corpus_lines``.
+    """
+    texts = read_corpus(spark, data_dir, "train", numbered=True)
+    runs, held_out = validate_penalties(texts, [PENALTY], n_folds, dictionary_size)
     outcomes = spark.createDataFrame(
         [(fold, run.n_docs, run.final_cost) for fold, run in enumerate(runs) if run.history],
         "fold int, n_docs bigint, final_cost double",
     )
-    held_out_counts = (
-        margins_by_run(examples, [run.weights for run in runs])
-        .where((F.col("run") == F.col("fold")) & (F.bit_get("in_folds", "fold") == 1))
-        .groupBy("fold")
-        .agg(*confusion_counts(predict(F.col("margin"))))
-    )
+    held_out_counts = held_out.groupBy("fold").agg(*confusion_counts(predict(F.col("margin"))))
     return (
         outcomes.join(F.broadcast(held_out_counts), "fold", "left")
         .fillna(0, COUNTS)
@@ -225,6 +262,45 @@ def cross_validation(
     )
 
 
+def select_model_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    penalties: Sequence[int] = CANDIDATE_PENALTIES,
+    n_folds: int = 5,
+    dictionary_size: int = DICTIONARY_SIZE,
+) -> DataFrame:
+    """Choose the penalty by cross-validation, refit, save the classifier and test it once.
+
+    The lowest mean held-out loss wins, compared at six decimals, and of equals the stronger
+    penalty. The test corpus plays no part in that. ``<output_dir>/trials`` gets the comparison and
+    ``<output_dir>/classifier`` the winner, which ``CaseClassifierModel.load`` reads as a Spark ML
+    stage. The reloaded classifier's test counts stand in the chosen row.
+    """
+    output_dir = output_dir or scratch_folder(spark, "selected-model")
+    refuse_existing(spark, output_dir)
+    texts, penalties = read_corpus(spark, data_dir, "train", numbered=True), sorted(set(penalties))
+    _, held_out = validate_penalties(texts, penalties, n_folds, dictionary_size)
+    loss = log_loss(F.col("margin"), F.col("label"))
+    by_merit = Window.orderBy(F.round("cv_loss", 6), F.desc("penalty"))
+    (
+        held_out.groupBy(F.get(F.lit(penalties), F.expr(f"int(run div {n_folds})")).alias("penalty"))
+        .agg(F.count("*").alias("n_docs"), F.avg(loss).alias("cv_loss"))
+        .withColumn("chosen", F.row_number().over(by_merit) == 1)
+        .write.parquet(f"{output_dir}/trials")
+    )
+    trials, counts = spark.read.parquet(f"{output_dir}/trials"), dict.fromkeys(COUNTS)
+
+    if winner := trials.where("chosen").first():
+        estimator = CaseClassifier(penalty=winner.penalty, dictionarySize=dictionary_size)
+        estimator.fit(texts).save(f"{output_dir}/classifier")
+        classifier = CaseClassifierModel.load(f"{output_dir}/classifier")
+        scores = classifier.transform(read_corpus(spark, data_dir, "test"))
+        counts = scores.agg(*confusion_counts(F.col("prediction"))).first().asDict()
+    chosen = F.col("chosen")
+    return trials.withColumns({name: F.when(chosen, F.lit(n).cast("long")) for name, n in counts.items()})
+
+
 def holdout_loss_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
