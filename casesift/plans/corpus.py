@@ -1,18 +1,28 @@
 """Load raw corpus lines, cut them into documents and words, and describe what they hold."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casesift.functions.text import CASE_PREFIX, WORD, WORD_GAP, document_fields, line_status
 from casesift.operators.features import encode_words, explode_words, make_dictionary, parse_corpus
 from casesift.operators.lookups import distinct_messages, split_by_key
-from casesift.sources.storage import ensure_checkpoint_dir, path_exists
+from casesift.sources.lines import read_numbered_lines
+from casesift.sources.storage import ensure_checkpoint_dir, path_exists, refuse_existing
 
 LANDING_SCHEMA = "value string, corpus string, source_name string"
 LINES_SCHEMA = (
     "corpus string, source_name string, doc_id string, label int, text string, "
     "line_text string, status string"
 )
+PLACE_SCHEMA = "file string, line_id bigint, line_no bigint, byte_offset bigint, n_bytes bigint"
+
+
+def sorted_fields(case_prefix: str) -> list[Column]:
+    """By ``status``: id, label and text of a parsed ``value``, or the raw line of any other."""
+    line, is_parsed = F.col("value"), F.col("status") == "parsed"
+    fields = document_fields(line, case_prefix).items()
+    cuts = [F.when(is_parsed, cut).alias(name) for name, cut in fields]
+    return [*cuts, F.when(~is_parsed, line).alias("line_text")]
 
 
 def ingest_corpus(
@@ -39,20 +49,13 @@ def ingest_corpus(
     if strict:
         failure = F.raise_error(F.concat(F.lit("malformed corpus line: "), line))
         status = F.when(status == "malformed", failure).otherwise(status)
-    is_parsed, fields = F.col("status") == "parsed", document_fields(line, case_prefix)
     (
         spark.readStream.schema(LANDING_SCHEMA)
         # By default a file is ignored if it is a week older than the newest one.
         .option("maxFileAge", "36500d")
         .text(landing_dir)
         .withColumn("status", status)
-        .select(
-            "corpus",
-            "source_name",
-            *[F.when(is_parsed, cut).alias(name) for name, cut in fields.items()],
-            F.when(~is_parsed, line).alias("line_text"),
-            "status",
-        )
+        .select("corpus", "source_name", *sorted_fields(case_prefix), "status")
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("checkpointLocation", f"{output_dir}/checkpoint")
@@ -75,23 +78,72 @@ def ingest_corpus(
     )
 
 
+def index_corpus_lines(
+    spark: SparkSession, landing_dir: str, output_dir: str, case_prefix: str = CASE_PREFIX
+) -> DataFrame:
+    """Load corpus files like ``ingest_corpus``, and record where in its file every line stands.
+
+    ``<output_dir>/lines`` is laid out alike and serves the same jobs. Parsed and quarantined lines
+    both carry their ``file``, ``line_no``, ``byte_offset`` and ``n_bytes``, and a ``line_id`` that
+    runs through their whole corpus. Only a line feed ends a line here.
+    """
+    refuse_existing(spark, f"{output_dir}/lines")
+    lines = read_numbered_lines(spark, landing_dir, LANDING_SCHEMA, scope=["corpus"])
+    (
+        lines.withColumn("status", line_status(F.col("value")))
+        .select("*", *sorted_fields(case_prefix))
+        .drop("value")
+        .write.partitionBy("status")
+        .parquet(f"{output_dir}/lines")
+    )
+    stored = spark.read.schema(f"{PLACE_SCHEMA}, {LINES_SCHEMA}").parquet(f"{output_dir}/lines")
+    return stored.select(
+        "corpus", "source_name", "file", "line_no", "byte_offset", "n_bytes", "status", "doc_id"
+    )
+
+
+def locate_misclassified_lines(
+    spark: SparkSession, index_dir: str, predictions_dir: str, corpus: str = "test"
+) -> DataFrame:
+    """Say where in the original files the lines of each wrongly classified document stand.
+
+    ``index_dir`` is an output folder of ``index_corpus_lines``, and ``predictions_dir`` one of
+    ``score_corpus``. No text is read.
+    """
+    wrong = spark.read.parquet(predictions_dir).where(F.col("prediction") != F.col("label"))
+    return (
+        spark.read.schema(f"{PLACE_SCHEMA}, {LINES_SCHEMA}")
+        .parquet(f"{index_dir}/lines")
+        .where((F.col("status") == "parsed") & (F.col("corpus") == corpus))
+        .select("doc_id", "file", "line_no", "byte_offset", "n_bytes")
+        .join(wrong.select("doc_id", "label", "probability"), "doc_id")
+    )
+
+
 def read_corpus(
-    spark: SparkSession, data_dir: str, corpus: str, case_prefix: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    corpus: str,
+    case_prefix: str | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """Give the ``doc_id``, ``label`` and ``text`` of each parsed line of the named corpus.
 
-    ``data_dir`` either holds ``<corpus>_lines.parquet`` or is an output folder of
-    ``ingest_corpus``. With ``case_prefix``, the cases are the documents whose id starts with that.
+    ``data_dir`` either holds ``<corpus>_lines.parquet`` or is an output folder of ``ingest_corpus``
+    or ``index_corpus_lines``. With ``case_prefix``, the cases are the documents whose id starts
+    with that. ``numbered`` adds ``line_id``, which the lines of ``ingest_corpus`` do not have.
     """
     raw_table, ingested_table = f"{data_dir}/{corpus}_lines.parquet", f"{data_dir}/lines"
     if path_exists(spark, ingested_table) and not path_exists(spark, raw_table):
-        lines = spark.read.schema(LINES_SCHEMA).parquet(ingested_table)
+        if numbered and path_exists(spark, f"{data_dir}/checkpoint"):
+            raise ValueError(f"the lines have no numbers; use index_corpus_lines: {data_dir}")
+        lines = spark.read.schema(f"{PLACE_SCHEMA}, {LINES_SCHEMA}").parquet(ingested_table)
         texts = lines.where((F.col("status") == "parsed") & (F.col("corpus") == corpus))
     else:
         texts = parse_corpus(spark.read.parquet(raw_table))
     if case_prefix is not None:
         texts = texts.withColumn("label", F.col("doc_id").startswith(case_prefix).cast("int"))
-    return texts.select("doc_id", "label", "text")
+    return texts.select(*["line_id"] * numbered, "doc_id", "label", "text")
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
