@@ -16,6 +16,7 @@ from casesift.plans import (
     classifier,
     corpus,
     evaluation,
+    feature_table,
     inspection,
     optimum,
     predictions,
@@ -24,6 +25,7 @@ from casesift.plans import (
     sketches,
     training,
     vocabulary,
+    wide,
 )
 from casesift.sources.models import publish_model, put_in_use
 from casesift.sources.storage import read_upserted, refuse_existing
@@ -37,9 +39,11 @@ JOB_MODULES = (
     classifier,
     corpus,
     vocabulary,
+    feature_table,
     training,
     selection,
     optimum,
+    wide,
     predictions,
     evaluation,
     inspection,
@@ -59,7 +63,7 @@ def jobs_in(modules: Sequence[ModuleType]) -> list[Callable]:
         for function in vars(module).values()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     ]
 
 

@@ -215,6 +215,20 @@ FROM (SELECT DISTINCT doc_id, label, pos FROM train_tokens JOIN dictionary USING
 GROUP BY doc_id, label
 """
 
+BUILD_DICTIONARY_BY_THRESHOLDS = BUILD_DICTIONARY
+
+UPDATE_FEATURE_TABLE = f"""
+WITH {TRAIN}, {FEED},
+all_lines AS (SELECT doc_id, label, words FROM train UNION ALL SELECT doc_id, label, words FROM feed),
+all_tokens AS (SELECT doc_id, unnest(words) AS word FROM all_lines),
+{ranked("refreshed", "all_tokens")}
+SELECT doc_id, label, n_lines, CAST(count(*) AS INTEGER) AS n_features,
+       string_agg(CAST(pos AS VARCHAR), ',' ORDER BY pos) AS indices
+FROM (SELECT DISTINCT doc_id, pos FROM all_tokens JOIN refreshed USING (word))
+JOIN (SELECT doc_id, label, count(*) AS n_lines FROM all_lines GROUP BY ALL) USING (doc_id)
+GROUP BY doc_id, label, n_lines
+"""
+
 REFRESH_DICTIONARY = f"""
 WITH {DICTIONARY}, {FEED},
 all_tokens AS (

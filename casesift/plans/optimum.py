@@ -44,6 +44,7 @@ from casesift.sources.storage import (
     ensure_checkpoint_dir,
     latest_version,
     new_version_path,
+    path_exists,
     refuse_existing,
     scratch_folder,
 )
@@ -262,8 +263,11 @@ def train_from_features(
 
     No document, of this corpus or another, then gets a probability that is more than ``max_error``
     from that of the optimum. The model also records ``n_train``, the documents it was trained on.
+    ``features_dir`` may also be a table of ``update_feature_table``, whose latest version is used.
     """
     refuse_existing(spark, output_dir)
+    if path_exists(spark, f"{features_dir}/versions"):
+        features_dir = latest_version(spark, f"{features_dir}/versions").path
     dictionary = spark.read.parquet(f"{features_dir}/dictionary")
     examples = spark.read.parquet(f"{features_dir}/features")
     n_words = dictionary.count()

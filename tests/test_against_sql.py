@@ -8,6 +8,7 @@ from casesift.plans import (
     corpus,
     evaluation,
     expected_sql,
+    feature_table,
     inspection,
     predictions,
     saved_runs,
@@ -27,6 +28,8 @@ BATCH_JOBS = [
     corpus.merged_id_audit,
     vocabulary.word_counts,
     vocabulary.build_dictionary,
+    vocabulary.build_dictionary_by_thresholds,
+    feature_table.update_feature_table,
     vocabulary.lookup_requested_words,
     vocabulary.filter_dictionary,
     vocabulary.encode_lines,
