@@ -52,3 +52,15 @@ def unseen_deliveries(feed: DataFrame, seen_paths: Sequence[str]) -> DataFrame:
     recent = feed.where(F.col("received_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
     _, maybe_unseen = split_by_key(recent, unseen.select("message_id"))
     return maybe_unseen.join(unseen, "message_id", "left_semi")
+
+
+def seen_deliveries(feed: DataFrame, seen_paths: Sequence[str]) -> DataFrame:
+    """The rows of a feed whose ``message_id`` is in one of the tables at ``seen_paths``.
+
+    Those are expected to be most of them, so only the texts that may be unseen are shuffled.
+    """
+    ensure_checkpoint_dir(feed.sparkSession)
+    seen = feed.sparkSession.read.schema("message_id bigint").parquet(*seen_paths)
+    unseen = feed.select("message_id").distinct().join(seen, "message_id", "left_anti").checkpoint()
+    surely_seen, maybe_unseen = split_by_key(feed, unseen)
+    return surely_seen.unionByName(maybe_unseen.join(unseen, "message_id", "left_anti"))

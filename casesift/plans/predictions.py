@@ -9,6 +9,8 @@ from casesift.functions.logistic import (
     MARGIN_DECIMALS,
     THRESHOLD,
     band_shares,
+    confusion_counts,
+    quality_measures,
     stability_index,
 )
 from casesift.functions.text import utc_day
@@ -24,8 +26,10 @@ from casesift.sources.storage import (
     list_versions,
     new_version_path,
     read_upserted,
+    refuse_existing,
     scratch_folder,
     upsert,
+    write_and_measure,
 )
 
 # Of two versions of a document the later publication wins, then the greater message id. A corpus
@@ -41,17 +45,26 @@ def score_corpus(
     model_path: str | None = None,
     corpus: str = "test",
     case_prefix: str | None = None,
+    evaluation_dir: str | None = None,
 ) -> DataFrame:
     """Classify every document of a corpus that holds a model word, and store the predictions.
 
     ``data_dir`` may be an output folder of ``ingest_corpus``. ``model_path`` is a saved model or a
-    registry; the default is the live model of ``data_dir``.
+    registry; the default is the live model of ``data_dir``. ``evaluation_dir`` gets what
+    ``evaluate_predictions`` would write, counted while the predictions are written.
     """
     output_dir = output_dir or scratch_folder(spark, "predictions")
+    refuse_existing(spark, *filter(None, [evaluation_dir]))
     model = load_model(spark, model_path or f"{data_dir}/live_model.parquet")
     documents = read_corpus(spark, data_dir, corpus, case_prefix)
     predictions = score_texts(documents, model, threshold=threshold)
-    predictions.write.parquet(output_dir)
+    if evaluation_dir:
+        counts = write_and_measure(predictions, output_dir, *confusion_counts(F.col("prediction")))
+        columns = [F.lit(count).cast("long").alias(name) for name, count in counts.items()]
+        evaluation = spark.range(1, numPartitions=1).select(*columns)
+        evaluation.withColumns(quality_measures()).write.parquet(evaluation_dir)
+    else:
+        predictions.write.parquet(output_dir)
     return spark.read.schema(predictions.schema).parquet(output_dir)
 
 

@@ -6,6 +6,7 @@ version, a job that stopped simply writes another attempt, and nothing is delete
 also makes it safe on object stores. One job writes to a table at a time.
 """
 
+import itertools
 import math
 import re
 import tempfile
@@ -14,7 +15,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 VERSION_NAME = re.compile(r"(\d+)_([A-Za-z0-9.-]+)_(\d+)")
@@ -68,6 +69,29 @@ def refuse_existing(spark: SparkSession, *folders: str) -> None:
             raise FileExistsError(f"the output folder already exists: {folder}")
 
 
+def write_and_measure(rows: DataFrame, path: str, *measures: Column) -> dict:
+    """Write Parquet, and compute named aggregates over the rows in the same pass.
+
+    Spark adds up what the successful attempt of each writing task saw, so a retry counts once.
+    """
+    observation = Observation()
+    rows.observe(observation, *measures).write.parquet(path)
+    return observation.get
+
+
+def stage_folder(spark: SparkSession, folder: str, last_part: str = "") -> tuple[str, bool]:
+    """Where a stage of a restartable job lies, and whether an earlier run has finished it there.
+
+    A folder that a stopped run left incomplete stays, and the stage moves on to ``<folder>-2``,
+    and so on. ``last_part`` names the subfolder that the stage writes last, if it has several.
+    """
+    for attempt in itertools.count(1):
+        path = folder if attempt == 1 else f"{folder}-{attempt}"
+        is_finished = path_exists(spark, "/".join(filter(None, [path, last_part, "_SUCCESS"])))
+        if is_finished or not path_exists(spark, path):
+            return path, is_finished
+
+
 def new_version_path(table: str, number: int = 0, tag: str = "full") -> str:
     """A fresh folder for one attempt at writing a version of a table."""
     name = f"{number:010d}_{tag}_{time.time_ns()}"

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,7 @@ from casesift.functions.text import utc_day
 from casesift.operators.descent import sum_over_examples
 from casesift.operators.features import DOCUMENT, encode_words, parse_corpus
 from casesift.operators.kernels import SparseBatch
+from casesift.operators.lookups import seen_deliveries
 from casesift.operators.scoring import score_features
 from casesift.plans.training import train_candidate
 from casesift.sources.models import (
@@ -37,6 +38,7 @@ from casesift.sources.storage import (
     new_version_path,
     scratch_folder,
     versions_newest_first,
+    write_and_measure,
 )
 from casesift.streaming.feed import (
     FEED_FILES,
@@ -195,16 +197,16 @@ def score_with_coverage(texts: DataFrame, model: DataFrame, keys: Sequence[str])
     return score_features(features, model)
 
 
-def tally_scores(scores: DataFrame) -> DataFrame:
-    """One row on how a model fares. It holds only counts, so the rows of batches can be added."""
+def score_tallies() -> list[Column]:
+    """Aggregates on how a model fares. They are only counts, so those of batches can be added."""
     band = probability_band(F.col("probability"))
-    return scores.agg(
+    return [
         F.count("margin").alias("n_scored"),
         *confusion_counts(F.col("prediction")),
         *[F.count_if(band == number).alias(f"band_{number}") for number in range(N_BANDS)],
         F.zeroifnull(F.sum("n_tokens")).alias("n_tokens"),
         F.zeroifnull(F.sum(F.col("n_tokens") - F.col("n_known"))).alias("n_unknown"),
-    )
+    ]
 
 
 def f1_of(counts: Counter, prefix: str = "") -> float:
@@ -239,7 +241,7 @@ def start_adaptive_scoring(
 
     ``retrain``
         The feed has drifted from the test corpus. A candidate is trained from the training corpus
-        and the feed so far, on a ``background`` thread, while the stream goes on.
+        and the messages scored so far, on a ``background`` thread, while the stream goes on.
     ``promote``, ``reject`` or ``fail``
         A candidate is ready, and goes into use if its F1 on the test corpus is higher. If its
         training broke off instead, the row holds the ``error``.
@@ -276,14 +278,17 @@ def start_adaptive_scoring(
         if name not in paths:
             scores = score_with_coverage(parse_corpus(test), model_named(name), DOCUMENT)
             paths[name] = new_version_path(baseline_table, len(paths), name)
-            tally_scores(scores).write.parquet(paths[name])
+            scores.agg(*score_tallies()).write.parquet(paths[name])
         return Counter(spark.read.parquet(paths[name]).first().asDict())
 
     def retrain(name: str, batch_id: int) -> None:
         # Under fair scheduling, a pool of its own keeps the training from holding up the stream.
         spark.sparkContext.setLocalProperty("spark.scheduler.pool", "retraining")
         try:
+            # The folder may hold a backlog, on which the candidate is yet to be judged.
+            batches = versions_newest_first(spark, prediction_table, before=batch_id + 1)
             feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
+            feed = seen_deliveries(feed, [batch.path for batch in batches])
             register_model(train_candidate(train, feed, test), registry, name)
             baseline_of(name)
         except Exception as error:
@@ -298,14 +303,12 @@ def start_adaptive_scoring(
         name = name_in_use(spark, registry)
         path = new_version_path(prediction_table, batch_id, "batch")
         scores = score_with_coverage(messages, model_named(name), keys)
-        scores.withColumn("model", F.lit(name)).write.parquet(path)
-
-        counts = tally_scores(spark.read.schema(scores.schema).parquet(path)).first()
-        evidence = Counter(counts.asDict()) + Counter(last.evidence if last.model == name else {})
+        counts = write_and_measure(scores.withColumn("model", F.lit(name)), path, *score_tallies())
+        evidence = Counter(counts) + Counter(last.evidence if last.model == name else {})
         return last._replace(
             batch_id=batch_id,
             model=name,
-            n_scored=counts.n_scored,
+            n_scored=counts["n_scored"],
             n_judged=evidence["n_scored"],
             f1=f1_of(evidence),
             score_drift=score_drift_of(evidence, baseline_of(name)),
@@ -317,7 +320,8 @@ def start_adaptive_scoring(
         )
 
     def judge_probation(now: Decision, messages: DataFrame) -> Decision:
-        counts = tally_scores(score_with_coverage(messages, model_named(now.rival), keys)).first()
+        scores = score_with_coverage(messages, model_named(now.rival), keys)
+        counts = scores.agg(*score_tallies()).first()
         evidence = now.evidence + Counter({f"rival_{name}": counts[name] for name in COUNTS})
         if now.n_judged < MIN_MESSAGES:
             return now._replace(action="probation", evidence=evidence)

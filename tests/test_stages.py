@@ -1,0 +1,100 @@
+"""Iterations that share a barrier stage, and counts from the writing pass, with lost tasks."""
+
+import uuid
+
+import numpy as np
+import pytest
+from numpy.testing import assert_allclose
+from pyspark import TaskContext
+from pyspark.sql import functions as F
+
+from casesift.functions.logistic import confusion_counts
+from casesift.operators import descent
+from casesift.operators.descent import Run, descend
+from casesift.plans import evaluation, predictions
+from casesift.sources.storage import write_and_measure
+
+N_DOCS, N_WORDS = 600, 40
+
+
+@pytest.fixture
+def examples(spark):
+    number = F.col("id")
+    indices = F.array_distinct(F.array(number % 7, number % 13 + 7, number % 3 + 37))
+    return spark.range(N_DOCS, numPartitions=2).select(
+        (number % 3 == 0).cast("int").alias("label"), indices.cast("array<int>").alias("indices")
+    )
+
+
+def trained(spark, examples, **options):
+    """Two runs that end at different times, and the number of jobs that they took."""
+    runs = [Run(np.zeros(N_WORDS), N_DOCS, penalty=p, tolerance=t) for p, t in [(1, 0), (9, 0.05)]]
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        descend(examples, runs, 25, **options)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return runs, len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def assert_same(runs, others):
+    for run, other in zip(runs, others):
+        assert_allclose(run.history, other.history, rtol=1e-12)
+        assert_allclose(run.weights, other.weights, rtol=1e-12)
+
+
+def test_shared_stages_give_the_same_history_from_fewer_jobs(spark, examples):
+    shared, n_shared_jobs = trained(spark, examples)
+    alone, n_jobs = trained(spark, examples, share_stages=False)
+    assert_same(shared, alone)
+    assert shared[1].iterations < shared[0].iterations == 25
+    assert n_shared_jobs < 8 and n_jobs >= 25
+
+
+def test_more_partitions_than_cores_take_a_job_per_iteration(spark, examples):
+    blocks = descent.pack_examples(examples.repartition(spark.sparkContext.defaultParallelism + 1))
+    assert descent.iterations_per_stage(blocks, [Run(np.zeros(N_WORDS), N_DOCS)]) == 0
+
+
+def test_a_lost_task_redoes_only_its_stage(spark, examples, monkeypatch, tmp_path):
+    expected, _ = trained(spark, examples)
+    batch_sums, passes = descent.batch_sums, tmp_path / "passes"
+    passes.touch()
+
+    def failing_once(batch, weights):
+        if TaskContext.get().partitionId() == 1:
+            passes.write_text(passes.read_text() + ".")
+            if len(passes.read_text()) == 13:
+                raise ConnectionError("made-up outage")
+        return batch_sums(batch, weights)
+
+    monkeypatch.setattr(descent, "MAX_STAGE_VALUES", 10 * 2 * (1 + N_WORDS))
+    monkeypatch.setattr(descent, "batch_sums", failing_once)
+    assert_same(trained(spark, examples)[0], expected)
+    # The second stage of ten iterations broke off in its third.
+    assert len(passes.read_text()) == 25 + 3
+
+
+def test_counts_from_the_writing_pass_survive_a_retried_task(spark, settings, tmp_path):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "10"})
+    marker = tmp_path / "failed"
+
+    def failing_once(batches):
+        for number, batch in enumerate(batches):
+            if number == 20 and not TaskContext.get().attemptNumber():
+                marker.touch()
+                raise ConnectionError("made-up outage")
+            yield batch
+
+    rows = spark.range(600, numPartitions=2).selectExpr("id % 2 AS label", "int(id < 100) AS flag")
+    rows = rows.mapInArrow(failing_once, rows.schema)
+    counts = write_and_measure(rows, f"{tmp_path}/rows", *confusion_counts(F.col("flag")))
+    assert marker.exists() and counts == {"tp": 50, "fp": 50, "fn": 250, "tn": 250}
+
+
+def test_scoring_writes_the_evaluation_of_its_predictions(spark, data_dir, tmp_path):
+    scores, observed = f"{tmp_path}/scores", f"{tmp_path}/observed"
+    predictions.score_corpus(spark, data_dir, scores, evaluation_dir=observed)
+    recounted = evaluation.evaluate_predictions(spark, scores, f"{tmp_path}/recounted")
+    assert spark.read.parquet(observed).collect() == recounted.collect()

@@ -4,6 +4,7 @@ import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
-from casesift.sources.models import load_model, name_in_use, publish_model
+from casesift.sources.models import load_model, name_in_use, publish_model, registered_models
 from casesift.sources.storage import list_versions
 from casesift.streaming import expected_sql, learning, monitoring, scoring
 from tests import brute_force, tables
@@ -313,3 +314,19 @@ def test_drift_leads_to_retraining_and_a_probation(
     assert name_in_use(spark, feed.registry) == last_model
     message_ids = [row.message_id for row in feed.read(spark, "predictions").collect()]
     assert len(message_ids) == len(set(message_ids)) == sum(map(len, days))
+
+
+def test_a_candidate_is_not_trained_on_the_backlog(spark, tmp_path):
+    feed, waiting = drifting_feed(spark, tmp_path), []
+    feed.deliver(messages(0, texts("a", 60, *NEW)))
+    arguments = (spark, feed.path, feed.data_dir, feed.registry, feed.output_dir)
+    background = SimpleNamespace(submit=lambda *call: waiting.append(call))
+    learning.start_adaptive_scoring(*arguments, background=background).awaitTermination()
+
+    # These messages land before the training starts, and the stream has yet to read them.
+    feed.deliver(messages(100, texts("b", 60, "backlog", "backlog"), 1))
+    ((retrain, *call),) = waiting
+    retrain(*call)
+    candidate = registered_models(spark, feed.registry)["retrained-1"]
+    words = {row.word for row in spark.read.parquet(candidate).collect()}
+    assert "tribunal" in words and "backlog" not in words
