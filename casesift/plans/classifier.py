@@ -2,12 +2,14 @@
 
 ``report_word_positions``, ``train_classifier`` and ``evaluate_classifier`` are three separate jobs
 that talk to each other through text reports. ``train_then_evaluate`` does all of it in one
-restartable job and keeps its results as tables. ``ingest_train_score`` chains the jobs that work on
-tables, from landing files to stored predictions.
+restartable job, and saves the model with its words and settings, by which
+``evaluate_saved_classifier`` judges any other corpus. ``ingest_train_score`` chains the jobs that
+work on tables, from landing files to stored predictions.
 """
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +29,10 @@ from casesift.operators.descent import (
     FULL_RUN_RATE,
     HISTORY_SCHEMA,
     PENALTY,
+    RATE_GROWTH,
+    RATE_SHRINK,
     SHORT_RUN_ITERATIONS,
+    SHORT_RUN_RATE,
     TOLERANCE,
     Run,
     descend,
@@ -39,7 +44,7 @@ from casesift.operators.features import (
     parse_corpus,
     presence_features,
 )
-from casesift.operators.scoring import score_features, score_texts
+from casesift.operators.scoring import score_texts
 from casesift.plans.corpus import ingest_corpus
 from casesift.plans.evaluation import evaluate_predictions
 from casesift.plans.optimum import train_from_features
@@ -58,6 +63,7 @@ from casesift.sources.storage import (
     latest_version,
     new_version_path,
     refuse_existing,
+    stage_folder,
 )
 
 log = logging.getLogger(__name__)
@@ -71,6 +77,32 @@ EVALUATION_SCHEMA = (
 )
 
 
+class Settings(NamedTuple):
+    """What a saved classifier was trained with, and how it labels and flags documents."""
+
+    case_prefix: str
+    dictionary_size: int
+    penalty: float
+    start_rate: float
+    growth: float
+    shrink: float
+    max_iterations: int
+    tolerance: float
+    threshold: float
+
+
+SETTINGS_SCHEMA = (
+    "case_prefix string, dictionary_size int, penalty double, start_rate double, growth double, "
+    "shrink double, max_iterations int, tolerance double, threshold double"
+)
+
+
+def write_cost_list(history: DataFrame, folder: str) -> None:
+    """One cost per line. The iteration that only detects convergence is left off."""
+    costs = history.where(~F.col("converged")).repartition(1).sortWithinPartitions("iteration")
+    costs.select(F.col("cost").cast("string")).write.text(folder)
+
+
 def report_word_positions(
     spark: SparkSession,
     corpus_path: str,
@@ -117,30 +149,28 @@ def train_classifier(
     penalty: float = PENALTY,
     max_iterations: int = FULL_RUN_ITERATIONS,
     tolerance: float = TOLERANCE,
+    case_prefix: str = CASE_PREFIX,
+    growth: float = RATE_GROWTH,
+    shrink: float = RATE_SHRINK,
 ) -> DataFrame:
     """Train on word presence from zero weights; write the training report and the cost list.
 
-    Every iteration is logged with its cost and step length. Returns one row per dictionary word,
-    with the weight as read back from the report and the run's figures alongside.
+    The rate is multiplied by ``growth`` after a falling cost, and else by ``shrink``. Every
+    iteration is logged with its cost and step length. Returns one row per dictionary word, with
+    the weight as read back from the report and the run's figures alongside.
     """
     refuse_existing(spark, report_dir, cost_dir)
-    documents = parse_corpus(spark.read.text(corpus_path), "value")
+    documents = parse_corpus(spark.read.text(corpus_path), "value", case_prefix)
     dictionary, examples, n_words, n_docs = training_set(documents, dictionary_size)
 
-    run = Run(np.zeros(n_words), n_docs, rate=rate, penalty=penalty, tolerance=tolerance)
+    run = Run(
+        np.zeros(n_words), n_docs, rate, penalty, growth=growth, shrink=shrink, tolerance=tolerance
+    )
     descend(examples, [run], max_iterations)
 
     model = name_weights(dictionary, run.weights)
     write_training_report(model, run.final_cost, report_dir, pad_to=dictionary_size)
-    # The cost list traces the descent; the iteration that only detects convergence is left off.
-    (
-        spark.createDataFrame(run.history, HISTORY_SCHEMA)
-        .where(~F.col("converged"))
-        .repartition(1)
-        .sortWithinPartitions("iteration")
-        .select(F.col("cost").cast("string"))
-        .write.text(cost_dir)
-    )
+    write_cost_list(spark.createDataFrame(run.history, HISTORY_SCHEMA), cost_dir)
 
     saved_weights = parse_coefficients(read_saved_lines(spark, report_dir), dictionary_size).select(
         F.posexplode("coefficients").alias("pos", "weight")
@@ -172,6 +202,7 @@ def evaluate_classifier(
     output_dir: str,
     dictionary_size: int = DICTIONARY_SIZE,
     threshold: float = THRESHOLD,
+    case_prefix: str = CASE_PREFIX,
 ) -> DataFrame:
     """Classify a test corpus with the latest usable report; write the confusion counts and F1.
 
@@ -190,7 +221,7 @@ def evaluate_classifier(
     dictionary = make_dictionary(train, dictionary_size)
     model = name_weights(dictionary, np.array(latest.coefficients)).checkpoint()
 
-    test = parse_corpus(spark.read.text(test_path), "value")
+    test = parse_corpus(spark.read.text(test_path), "value", case_prefix)
     metrics = (
         score_texts(test, F.broadcast(model), threshold=threshold)
         .agg(*confusion_counts(F.col("prediction")))
@@ -208,27 +239,70 @@ def evaluate_classifier(
     return metrics
 
 
+def saved_settings(spark: SparkSession, run_dir: str) -> Settings | None:
+    saved = latest_version(spark, f"{run_dir}/settings")
+    return saved and Settings(*spark.read.schema(SETTINGS_SCHEMA).parquet(saved.path).first())
+
+
+def evaluate_saved_classifier(
+    spark: SparkSession, run_dir: str, corpus_path: str, output_dir: str
+) -> DataFrame:
+    """Judge a corpus by a model of ``train_then_evaluate``; write the confusion counts and F1.
+
+    The words, the case prefix and the threshold all come from ``run_dir``.
+    """
+    refuse_existing(spark, output_dir)
+    ensure_checkpoint_dir(spark)
+    settings, saved = saved_settings(spark, run_dir), latest_version(spark, f"{run_dir}/model")
+    if not (settings and saved):
+        raise LookupError(f"there is no complete model with its settings in {run_dir}")
+    documents = parse_corpus(spark.read.text(corpus_path), "value", settings.case_prefix)
+    scores = score_texts(documents, load_model(spark, saved.path), threshold=settings.threshold)
+    counts = scores.agg(*confusion_counts(F.col("prediction"))).checkpoint()
+    write_evaluation_report(counts, output_dir)
+    return counts
+
+
 def train_then_evaluate(
     spark: SparkSession,
     train_path: str,
     test_path: str,
     output_dir: str,
     max_iterations: int = SHORT_RUN_ITERATIONS,
+    case_prefix: str = CASE_PREFIX,
+    dictionary_size: int = DICTIONARY_SIZE,
+    penalty: float = PENALTY,
+    start_rate: float = SHORT_RUN_RATE,
+    growth: float = RATE_GROWTH,
+    shrink: float = RATE_SHRINK,
+    tolerance: float = TOLERANCE,
+    threshold: float = THRESHOLD,
 ) -> DataFrame:
     """Build the dictionary, train, and evaluate the saved model on both corpora.
 
-    Each stage reads what the one before it saved, as a versioned table under ``output_dir``. Run
-    again on the same folder, the job keeps the stages that finished and redoes the others.
+    The first rate is ``start_rate`` divided by the number of documents. Each stage reads what the
+    one before it saved, as a versioned table under ``output_dir``, where the settings, the training
+    report and the cost list lie too. Run again on the same folder with the same settings, the job
+    keeps the stages that finished and redoes the others. Other settings need another folder.
     """
+    rates = map(float, (penalty, start_rate, growth, shrink))
+    settings = Settings(
+        case_prefix, dictionary_size, *rates, max_iterations, float(tolerance), float(threshold)
+    )
+    if not (saved := saved_settings(spark, output_dir)):
+        row = spark.createDataFrame([settings], SETTINGS_SCHEMA).coalesce(1)
+        row.write.parquet(new_version_path(f"{output_dir}/settings"))
+    elif saved != settings:
+        raise ValueError(f"{output_dir} was begun with other settings: {saved}")
+
     dictionary_table = f"{output_dir}/dictionary"
     feature_table = f"{output_dir}/features"
     history_table = f"{output_dir}/history"
     model_table = f"{output_dir}/model"
-    train = parse_corpus(spark.read.text(train_path), "value")
-    test = parse_corpus(spark.read.text(test_path), "value")
+    train = parse_corpus(spark.read.text(train_path), "value", case_prefix)
 
     if not latest_version(spark, dictionary_table):
-        make_dictionary(train).write.parquet(new_version_path(dictionary_table))
+        make_dictionary(train, dictionary_size).write.parquet(new_version_path(dictionary_table))
     dictionary = spark.read.parquet(latest_version(spark, dictionary_table).path)
 
     if not latest_version(spark, feature_table):
@@ -237,25 +311,25 @@ def train_then_evaluate(
     examples = spark.read.parquet(latest_version(spark, feature_table).path)
 
     if not latest_version(spark, model_table):
-        run = Run(np.zeros(dictionary.count()), examples.count())
+        weights, n_docs = np.zeros(dictionary.count()), examples.count()
+        rate = start_rate / max(n_docs, 1)
+        run = Run(weights, n_docs, rate, penalty, growth=growth, shrink=shrink, tolerance=tolerance)
         descend(examples, [run], max_iterations)
-        # The model is written last, so that its presence vouches for the history as well.
         history = spark.createDataFrame(run.history, HISTORY_SCHEMA)
         history.repartition(1).write.parquet(new_version_path(history_table))
-        name_weights(dictionary, run.weights).write.parquet(new_version_path(model_table))
+        write_cost_list(history, new_version_path(f"{output_dir}/costs"))
+        model, report = name_weights(dictionary, run.weights), f"{output_dir}/report"
+        write_training_report(model, run.final_cost, new_version_path(report), dictionary_size)
+        # The model is written last, so that its presence vouches for the other three as well.
+        model.write.parquet(new_version_path(model_table))
 
-    model = load_model(spark, latest_version(spark, model_table).path)
-    scored = {"train": score_features(examples, model), "test": score_texts(test, model)}
     count_paths = []
-    for corpus, scores in scored.items():
+    for corpus, path in {"train": train_path, "test": test_path}.items():
         count_table, report_table = f"{output_dir}/{corpus}_counts", f"{output_dir}/{corpus}_report"
         if not latest_version(spark, count_table):
-            counts = scores.agg(*confusion_counts(F.col("prediction")))
+            counts = evaluate_saved_classifier(spark, output_dir, path, new_version_path(report_table))
             counts.withColumn("corpus", F.lit(corpus)).write.parquet(new_version_path(count_table))
         count_paths.append(latest_version(spark, count_table).path)
-        if not latest_version(spark, report_table):
-            counts = spark.read.parquet(count_paths[-1])
-            write_evaluation_report(counts, new_version_path(report_table))
 
     history = spark.read.parquet(latest_version(spark, history_table).path)
     iterations, final_cost = history.agg(F.count("*"), F.max_by("cost", "iteration")).first()
@@ -278,15 +352,26 @@ def ingest_train_score(
     """Go from the text files of a ``train`` and a ``test`` corpus to stored predictions.
 
     The files are laid out as ``ingest_corpus`` expects. Each step is a job that also runs alone,
-    and reads the earlier steps' folders under ``output_dir`` where they lie.
+    and reads the earlier steps' folders under ``output_dir`` where they lie. Run again on the same
+    folder, the chain keeps the steps that finished, and training goes on from its saved progress.
     """
-    steps = ("ingested", "features", "progress", "model", "predictions", "evaluation")
-    ingested, features, progress, model, scored, evaluation = (f"{output_dir}/{s}" for s in steps)
-    refuse_existing(spark, features, progress, model, scored, evaluation)
-
-    ingest_corpus(spark, landing_dir, ingested, case_prefix=case_prefix)
-    build_feature_table(spark, ingested, features)
-    (n_train,) = train_from_features(spark, features, model, progress).agg(F.max("n_train")).first()
-    predictions = score_corpus(spark, ingested, scored, model_path=model)
-    evaluate_predictions(spark, scored, evaluation)
-    return predictions.drop("margin").withColumn("n_train", F.lit(n_train).cast("long"))
+    ingested, progress = f"{output_dir}/ingested", f"{output_dir}/progress"
+    features, has_features = stage_folder(spark, f"{output_dir}/features", "features")
+    if not has_features:
+        ingest_corpus(spark, landing_dir, ingested, case_prefix=case_prefix)
+        build_feature_table(spark, ingested, features)
+
+    model, has_model = stage_folder(spark, f"{output_dir}/model")
+    if not has_model:
+        train_from_features(spark, features, model, progress)
+
+    scored, has_scores = stage_folder(spark, f"{output_dir}/predictions")
+    evaluation, has_evaluation = stage_folder(spark, f"{output_dir}/evaluation")
+    if not has_scores:
+        score_corpus(spark, ingested, scored, model_path=model, evaluation_dir=evaluation)
+    elif not has_evaluation:
+        evaluate_predictions(spark, scored, evaluation)
+
+    (n_train,) = spark.read.parquet(model).agg(F.max("n_train")).first()
+    predictions = spark.read.parquet(scored).drop("margin")
+    return predictions.withColumn("n_train", F.lit(n_train).cast("long"))
