@@ -127,7 +127,7 @@ class Run:
         self.weights = self.weights - step
 
     def record_step(self, cost: float, step_norm: float) -> None:
-        """Note a step that was taken at the current rate from the given cost, and adapt the rate."""
+        """Note a step taken at the current rate from the given cost, and adapt the rate."""
         if not np.isfinite(cost):
             raise FloatingPointError("the descent has diverged; start from a lower rate")
         improved = not self.history or cost < self.history[-1].cost
@@ -268,11 +268,14 @@ def sums_in_one_stage(
         for number in range(n_iterations):
             if not (active := unfinished(copies, max_iterations)):
                 return
-            own = sum((batch_sums(batch, active) for batch in examples), np.zeros((len(active), width)))
+            own = np.zeros((len(active), width))
+            for batch in examples:
+                own += batch_sums(batch, active)
             parts = task.allGather(base64.b64encode(own.tobytes()).decode())
             sums = sum(np.frombuffer(base64.b64decode(part)) for part in parts).reshape(own.shape)
             if task.partitionId() == 0:
-                yield pa.record_batch({"number": [number], "runs": [[*active]], "sums": [sums.tobytes()]})
+                columns = [[number], [list(active)], [sums.tobytes()]]
+                yield pa.record_batch(columns, ["number", "runs", "sums"])
             try:
                 for run_no, row in zip(active, sums):
                     copies[run_no].take_step(row[0], row[1:])
@@ -307,9 +310,13 @@ def descend(
     try:
         may_share = share_stages and unfinished(runs, max_iterations)
         per_stage = iterations_per_stage(blocks, runs) if may_share else 0
+        if per_stage > 1:
+            # Spark refuses a barrier stage whose lineage has a union or a coalesce in it.
+            ensure_checkpoint_dir(examples.sparkSession)
+            settled = blocks.checkpoint()
         while active := unfinished(runs, max_iterations):
             if per_stage > 1:
-                passes = sums_in_one_stage(blocks, runs, max_iterations, per_stage)
+                passes = sums_in_one_stage(settled, runs, max_iterations, per_stage)
             else:
                 passes = [loss_and_gradient(blocks, active)]
             for run_no, (loss, gradient) in (entry for sums in passes for entry in sums.items()):

@@ -83,7 +83,7 @@ def post(sender: int, peers: Sequence, sizes: Sequence, vector: np.ndarray, sums
 
 
 def join_messages(inbox: pa.Table) -> tuple[np.ndarray, float]:
-    """The vectors of some messages end to end, in the order of their senders, and all their sums."""
+    """The messages' vectors end to end, in the order of their senders, and all their sums."""
     inbox = inbox.sort_by("sender")
     vector = np.frombuffer(b"".join(inbox["vector"].to_pylist()))
     return vector, math.fsum(pc.list_flatten(inbox["sums"]).to_pylist())

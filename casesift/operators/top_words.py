@@ -28,6 +28,7 @@ from casesift.sources.storage import ensure_checkpoint_dir
 
 # A partition's counts are added up whenever this many rows of them have gathered.
 MERGE_ROWS = 2_000_000
+BATCH_ROWS = 10_000
 
 
 def partition_counts(texts: DataFrame) -> DataFrame:
@@ -47,12 +48,18 @@ def partition_counts(texts: DataFrame) -> DataFrame:
             counts = merged(parts).sort_by([("counts", "descending"), ("values", "ascending")])
             n_tokens = np.full(len(counts), counts["counts"].to_numpy().sum(), np.int64)
             columns = [counts["values"], counts["counts"], np.arange(len(counts)), n_tokens]
-            yield from pa.table(columns, ["word", "occurrences", "place", "n_tokens"]).to_batches(10_000)
+            table = pa.table(columns, ["word", "occurrences", "place", "n_tokens"])
+            yield from table.to_batches(BATCH_ROWS)
 
     schema = "word string, occurrences long, place long, n_tokens long"
     return texts.select("text").mapInArrow(count, schema)
 
 
+def exactly(number: Column) -> Column:
+    """A count in a type whose products neither overflow nor round."""
+    return number.cast("decimal(18)")
+
+
 def dictionary_by_thresholds(texts: DataFrame, size: int = DICTIONARY_SIZE) -> DataFrame:
     """What ``make_dictionary`` gives, for a fraction of the shuffle if the vocabulary is large.
 
@@ -72,28 +79,22 @@ def dictionary_by_thresholds(texts: DataFrame, size: int = DICTIONARY_SIZE) -> D
 
     counts = partition_counts(texts).persist()
     try:
-        partitions = counts.where(F.col("place") == 0)
-        (total,) = partitions.agg(F.sum("n_tokens")).first()
-        leading = counts.where(is_leading)
-        # The shares of a bar are not known yet, so each sum also takes its reporters' tokens along.
-        first = summed(leading.select("word", "occurrences", "n_tokens")).checkpoint()
-        bar = bar_of(first)
-
-        def share_of_bar(n_tokens: str) -> Column:
-            return F.col(n_tokens).cast("decimal(19)") * F.lit(bar).cast("decimal(19)")
-
-        # In exact products: an unreported count is below bar * n_tokens / total in its partition.
-        total = F.lit(total or 0).cast("decimal(19)")
-        is_reported = is_leading | (occurrences.cast("decimal(19)") * total >= share_of_bar("n_tokens"))
-        second = counts.where(is_reported & ~is_leading).select(first.columns)
-        sums = summed(first.unionByName(second)).withColumn("silent", total - F.col("n_tokens"))
-        sums = sums.checkpoint()
-        missing = (bar_of(sums) - occurrences).cast("decimal(19)")
-        contenders = sums.where(missing * total <= share_of_bar("silent")).select("word", "occurrences")
+        (n_tokens,) = counts.where(F.col("place") == 0).agg(F.sum("n_tokens")).first()
+        total = exactly(F.lit(n_tokens or 0))
+        # A sum also adds up its reporters' tokens, which tells how much of the corpus is silent.
+        first = summed(counts.where(is_leading).drop("place")).checkpoint()
+        bar = exactly(F.lit(bar_of(first)))
+
+        # A count that stays unreported is below its partition's share of the bar.
+        reaches_share = exactly(occurrences) * total >= bar * exactly(F.col("n_tokens"))
+        second = counts.where(reaches_share & ~is_leading).drop("place")
+        sums = summed(first.unionByName(second)).checkpoint()
+        missing, silent = exactly(bar_of(sums) - occurrences), exactly(total - F.col("n_tokens"))
+        contenders = sums.where(missing * total <= bar * silent).drop("n_tokens")
 
         # A word that only shares a contender's bit stays below the bar, and so does no harm.
-        _, third = split_by_key(counts.where(~is_reported), contenders.select("word"))
-        exact = summed(contenders.unionByName(third.select("word", "occurrences")))
-        return rank_words(exact, size).checkpoint()
+        unreported = counts.where(~reaches_share & ~is_leading).select("word", "occurrences")
+        _, third = split_by_key(unreported, contenders.select("word"))
+        return rank_words(summed(contenders.unionByName(third)), size).checkpoint()
     finally:
         counts.unpersist()

@@ -327,7 +327,8 @@ def train_then_evaluate(
     for corpus, path in {"train": train_path, "test": test_path}.items():
         count_table, report_table = f"{output_dir}/{corpus}_counts", f"{output_dir}/{corpus}_report"
         if not latest_version(spark, count_table):
-            counts = evaluate_saved_classifier(spark, output_dir, path, new_version_path(report_table))
+            report = new_version_path(report_table)
+            counts = evaluate_saved_classifier(spark, output_dir, path, report)
             counts.withColumn("corpus", F.lit(corpus)).write.parquet(new_version_path(count_table))
         count_paths.append(latest_version(spark, count_table).path)
 

@@ -219,7 +219,9 @@ BUILD_DICTIONARY_BY_THRESHOLDS = BUILD_DICTIONARY
 
 UPDATE_FEATURE_TABLE = f"""
 WITH {TRAIN}, {FEED},
-all_lines AS (SELECT doc_id, label, words FROM train UNION ALL SELECT doc_id, label, words FROM feed),
+all_lines AS (
+    SELECT doc_id, label, words FROM train UNION ALL SELECT doc_id, label, words FROM feed
+),
 all_tokens AS (SELECT doc_id, unnest(words) AS word FROM all_lines),
 {ranked("refreshed", "all_tokens")}
 SELECT doc_id, label, n_lines, CAST(count(*) AS INTEGER) AS n_features,

@@ -2,8 +2,8 @@
 
 A new batch moves the dictionary, and a word that enters it must count in old documents too. The
 table therefore keeps each document's *bag*, the counts of all its words, and not only its features.
-Bags are bucketed by ``doc_id``. A batch appends its own, and the features are then derived bucket by
-bucket: no raw text is read again, and nothing that is stored is shuffled.
+Bags are bucketed by ``doc_id``. A batch appends its own, and the features are then derived bucket
+by bucket: no raw text is read again, and nothing that is stored is shuffled.
 
 Each version is one folder of ``<table>/versions`` with these parts, and counts only once all are
 written, so a reader always gets features and a dictionary that belong together:
@@ -17,6 +17,7 @@ written, so a reader always gets features and a dictionary that belong together:
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,17 +68,19 @@ def features_of(bags: DataFrame, dictionary: DataFrame) -> DataFrame:
 def add_batch(
     bags: DataFrame, message_ids: DataFrame, table: str, dictionary_size: int, n_buckets: int
 ) -> None:
-    """Write the next version. The two settings count only for a new table, which then keeps them."""
+    """Write the next version. The two settings count only for a new table, which keeps them."""
     spark, versions = bags.sparkSession, f"{table}/versions"
     total = F.sum("occurrences").alias("occurrences")
     earlier, last = current_paths(spark, versions), latest_version(spark, versions)
     if last:
         dictionary_size, n_buckets = spark.read.parquet(f"{last.path}/part-*").first()
     is_full = not 0 < len(earlier) < MAX_VERSIONS_PER_READ
-    folder = new_version_path(versions, last.number + 1 if last else 0, "full" if is_full else "changes")
+    number = last.number + 1 if last else 0
+    folder = new_version_path(versions, number, "full" if is_full else "changes")
 
-    def stored_bags(folders: Sequence[str]):
-        return read_bucketed(spark, [f"{f}/bags" for f in folders], BAGS_SCHEMA, "doc_id", n_buckets)
+    def stored_bags(folders: Sequence[str]) -> AbstractContextManager[DataFrame]:
+        paths = [f"{part}/bags" for part in folders]
+        return read_bucketed(spark, paths, BAGS_SCHEMA, "doc_id", n_buckets)
 
     if is_full and earlier:
         # Every few batches the bags are folded together, so that reads stay short.
@@ -89,10 +92,11 @@ def add_batch(
         write_bucketed(bags, f"{folder}/bags", "doc_id", n_buckets)
     folders = [folder] if is_full else [folder, *earlier]
 
-    added = spark.read.schema(BAGS_SCHEMA).parquet(f"{folder}/bags").where(F.col("word").isNotNull())
+    added = spark.read.schema(BAGS_SCHEMA).parquet(f"{folder}/bags").dropna(subset="word")
     added.groupBy("word").agg(total).write.parquet(f"{folder}/counts")
     counts = spark.read.schema(COUNTS_SCHEMA).parquet(*[f"{f}/counts" for f in folders])
-    rank_words(counts.groupBy("word").agg(total), dictionary_size).write.parquet(f"{folder}/dictionary")
+    dictionary = rank_words(counts.groupBy("word").agg(total), dictionary_size)
+    dictionary.write.parquet(f"{folder}/dictionary")
     with stored_bags(folders) as all_bags:
         features = features_of(all_bags, spark.read.parquet(f"{folder}/dictionary"))
         features.write.parquet(f"{folder}/features")

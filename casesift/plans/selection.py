@@ -280,11 +280,12 @@ def select_model_job(
     output_dir = output_dir or scratch_folder(spark, "selected-model")
     refuse_existing(spark, output_dir)
     texts, penalties = read_corpus(spark, data_dir, "train", numbered=True), sorted(set(penalties))
-    _, held_out = validate_penalties(texts, penalties, n_folds, dictionary_size)
+    runs, held_out = validate_penalties(texts, penalties, n_folds, dictionary_size)
     loss = log_loss(F.col("margin"), F.col("label"))
+    penalty_by_run = F.lit([run.penalty for run in runs])
     by_merit = Window.orderBy(F.round("cv_loss", 6), F.desc("penalty"))
     (
-        held_out.groupBy(F.get(F.lit(penalties), F.expr(f"int(run div {n_folds})")).alias("penalty"))
+        held_out.groupBy(F.get(penalty_by_run, "run").alias("penalty"))
         .agg(F.count("*").alias("n_docs"), F.avg(loss).alias("cv_loss"))
         .withColumn("chosen", F.row_number().over(by_merit) == 1)
         .write.parquet(f"{output_dir}/trials")
@@ -297,8 +298,9 @@ def select_model_job(
         classifier = CaseClassifierModel.load(f"{output_dir}/classifier")
         scores = classifier.transform(read_corpus(spark, data_dir, "test"))
         counts = scores.agg(*confusion_counts(F.col("prediction"))).first().asDict()
-    chosen = F.col("chosen")
-    return trials.withColumns({name: F.when(chosen, F.lit(n).cast("long")) for name, n in counts.items()})
+    return trials.withColumns(
+        {name: F.when(F.col("chosen"), F.lit(n).cast("long")) for name, n in counts.items()}
+    )
 
 
 def holdout_loss_curve(

@@ -54,6 +54,12 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """No rows. Made from an empty list, such a table would start Python workers of its own."""
+    row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+    return spark.range(0, numPartitions=1).select(row).select("row.*")
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder, on any file system that Spark can read."""
     file_system, path = _hadoop_path(spark, location)

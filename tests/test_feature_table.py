@@ -17,14 +17,16 @@ def message(number, week, doc_id, text):
 
 def test_batches_equal_a_rebuild_through_a_stop_and_a_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feature_table, "MAX_VERSIONS_PER_READ", 2)
-    train = [(1, None, line("AU1", "the the car")), (2, None, line(2, "rare")), (3, None, line(3, "car"))]
+    texts = {"AU1": "the the car", "2": "rare", "3": "car"}
+    train = [(number, None, line(*document)) for number, document in enumerate(texts.items())]
     first = [message(1, 0, 2, "1 2 3"), message(2, 0, 4, "the")] * 2
     later = [message(3, 1, "AU1", "rare rare rare rare"), message(4, 2, 5, "other")]
     data_dir = tables.write_tables(tmp_path / "data", {"train_lines": train, "feed_lines": first})
     table = f"{tmp_path}/it's a table"
 
     def update(**settings):
-        return sorted(feature_table.update_feature_table(spark, data_dir, table, **settings).collect())
+        features = feature_table.update_feature_table(spark, data_dir, table, **settings)
+        return sorted(features.collect())
 
     before = [("3", 0, 1, 1, "1"), ("4", 0, 1, 1, "0"), ("AU1", 1, 1, 2, "0,1")]
     assert update(dictionary_size=2, n_buckets=3) == before
@@ -41,11 +43,12 @@ def test_batches_equal_a_rebuild_through_a_stop_and_a_compaction(spark, tmp_path
     versions = list_versions(spark, f"{table}/versions")
     assert [version.tag for version in versions] == ["full", "changes"] * 2
     model = optimum.train_from_features(spark, table, f"{tmp_path}/model").collect()
-    assert sorted((row.pos, row.word, row.n_train) for row in model) == [(0, "rare", 3), (1, "the", 3)]
+    assert {(row.pos, row.word, row.n_train) for row in model} == {(0, "rare", 3), (1, "the", 3)}
 
     paths = [f"{path}/bags" for path in current_paths(spark, f"{table}/versions")]
     with read_bucketed(spark, paths, feature_table.BAGS_SCHEMA, "doc_id", 3) as bags:
-        features = feature_table.features_of(bags, spark.read.parquet(f"{versions[-1].path}/dictionary"))
+        dictionary = spark.read.parquet(f"{versions[-1].path}/dictionary")
+        features = feature_table.features_of(bags, dictionary)
         assert len(features.collect()) == 3
         plan = features._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan

@@ -25,14 +25,15 @@ FILES = {
 def test_every_line_is_where_it_is_said_to_be(
     spark, tmp_path, settings, monkeypatch, split_bytes, n_broadcast
 ):
-    settings({"spark.sql.files.maxPartitionBytes": split_bytes, "spark.sql.files.maxPartitionNum": "4"})
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    settings({"spark.sql.files.maxPartitionNum": "4"})
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     monkeypatch.setattr(lines, "MAX_BROADCAST_SPLITS", n_broadcast)
     expected = []
     for name, content in sorted(FILES.items()):
         (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
-        offset = 0
-        for number, line in enumerate(content.removesuffix(b"\n").split(b"\n") if content else [], 1):
+        offset, in_file = 0, content.removesuffix(b"\n").split(b"\n") if content else []
+        for number, line in enumerate(in_file, 1):
             expected.append((len(expected) + 1, name, number, offset, len(line)))
             offset += len(line) + 1
 
@@ -60,7 +61,8 @@ def test_indexed_corpus_serves_the_other_jobs(spark, odd_dir, tmp_path):
     assert quarantined and all(line_at(row) == row.line_text for row in quarantined)
 
     numbered_dir = tables.write_tables(tmp_path / "tables", corpora)
-    found, expected = (selection.cross_validation(spark, d).collect() for d in (index_dir, numbered_dir))
+    found = selection.cross_validation(spark, index_dir).collect()
+    expected = selection.cross_validation(spark, numbered_dir).collect()
     assert [*map(pytest.approx, sorted(found))] == sorted(map(tuple, expected))
 
     model = f"{odd_dir}/live_model.parquet"

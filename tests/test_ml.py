@@ -12,7 +12,8 @@ from tests.brute_force import confusion, counts_of, descent, matrix
 
 
 def test_saved_pipeline_scores_like_score_corpus(spark, odd_dir, tmp_path):
-    train, test = (spark.read.parquet(f"{odd_dir}/{name}_lines.parquet") for name in ("train", "test"))
+    train = spark.read.parquet(f"{odd_dir}/train_lines.parquet")
+    test = spark.read.parquet(f"{odd_dir}/test_lines.parquet")
     classifier = CaseClassifier(penalty=1, dictionarySize=40, growth=1.2, maxIter=8, threshold=0.6)
     sure = Binarizer(threshold=0.5, inputCol="probability", outputCol="is_likely")
     Pipeline(stages=[LineParser(casePrefix="AU1"), classifier, sure]).save(f"{tmp_path}/unfitted")
@@ -42,7 +43,8 @@ def test_selection_equals_fitting_every_fold_alone(spark, odd_dir, tmp_path):
 
     lines = brute_force.parsed_lines(odd_dir, "train_lines")
     documents = brute_force.merge(lines)
-    fold_of = {line["doc_id"]: line["line_id"] % 5 for line in sorted(lines, key=lambda x: -x["line_id"])}
+    last_first = sorted(lines, key=lambda line: -line["line_id"])
+    fold_of = {line["doc_id"]: line["line_id"] % 5 for line in last_first}
 
     def fit(examples, penalty):
         words = brute_force.dictionary(examples, 30)
@@ -51,22 +53,25 @@ def test_selection_equals_fitting_every_fold_alone(spark, odd_dir, tmp_path):
     for row in rows:
         losses = []
         for fold in range(5):
-            words, weights = fit([d for i, d in documents.items() if fold_of[i] != fold], row.penalty)
+            others = [d for i, d in documents.items() if fold_of[i] != fold]
+            words, weights = fit(others, row.penalty)
             x, y = matrix([d for i, d in documents.items() if fold_of[i] == fold], words)
             losses.extend(brute_force.losses(x @ weights, y))
         assert (row.n_docs, row.cv_loss) == (len(losses), pytest.approx(np.mean(losses)))
 
     best = min(rows, key=lambda row: row.cv_loss)
     assert [row.penalty for row in rows] == [1, 10, 100, 1_000]
-    assert [(row.chosen, row.tp is not None) for row in rows] == [(row is best,) * 2 for row in rows]
+    assert all(row.chosen == (row.tp is not None) == (row is best) for row in rows)
     words, weights = fit(list(documents.values()), best.penalty)
-    assert counts_of(best) == confusion(*matrix(brute_force.documents(odd_dir, "test_lines"), words), weights)
+    x, y = matrix(brute_force.documents(odd_dir, "test_lines"), words)
+    assert counts_of(best) == confusion(x, y, weights)
 
     saved = CaseClassifierModel.load(f"{out}/classifier")
     assert saved.getOrDefault("penalty") == best.penalty
     flagged = SQLTransformer(statement="SELECT * FROM __THIS__ WHERE prediction = 1")
     test = spark.read.parquet(f"{odd_dir}/test_lines.parquet")
-    assert PipelineModel([LineParser(), saved, flagged]).transform(test).count() == best.tp + best.fp
+    chained = PipelineModel([LineParser(), saved, flagged])
+    assert chained.transform(test).count() == best.tp + best.fp
 
 
 def test_nothing_is_selected_without_words(spark, wordless_dir):

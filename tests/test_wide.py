@@ -39,7 +39,8 @@ def test_job_equals_the_dense_descent(spark, odd_dir, tmp_path, monkeypatch):
     x, y = matrix([test[doc_id] for doc_id in sorted(test)], terms)
     assert [(row.label, row.n_features) for row in rows] == list(zip(y, x.sum(axis=1)))
     assert_allclose([row.probability for row in rows], brute_force.sigmoid(x @ weights))
-    assert {(row.n_weights, row.final_cost) for row in rows} == {(len(terms), history["cost"].iloc[-1])}
+    final_cost = history["cost"].iloc[-1]
+    assert {(row.n_weights, row.final_cost) for row in rows} == {(len(terms), final_cost)}
     counts = evaluate_predictions(spark, f"{tmp_path}/predictions", f"{tmp_path}/counts").first()
     assert counts_of(counts) == confusion(x, y, weights)
 
