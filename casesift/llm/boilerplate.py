@@ -90,7 +90,7 @@ def widespread_lines(
 
 
 def cuts_by_holder(found: DataFrame) -> DataFrame:
-    """Per row the lines that another id has first, and the largest share of one such first holder."""
+    """Per row the lines that another id has first, and the largest share of one such holder."""
     shared_bytes = F.aggregate("lines", F.lit(0), lambda total, line: total + line["n_bytes"])
     return (
         found.where(~F.col("doc_id.id").eqNullSafe(F.col("first_doc_id.id")))

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
 from casesift.llm.words import GOLDEN, Hashes, hash_words, in_slices, plain_text, ranges, text_bytes
-from casesift.sources.storage import ensure_checkpoint_dir
+from casesift.sources.storage import empty_table, ensure_checkpoint_dir
 
 # Alignment scores for a word that is the same, replaced, and inserted or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -114,7 +114,8 @@ def count_words(docs: DataFrame) -> np.ndarray:
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in in_slices(batches):
-            yield np.bincount(split_words(batch["text"]).values & COUNT_SLOTS - 1, None, COUNT_SLOTS)
+            slots = split_words(batch["text"]).values & COUNT_SLOTS - 1
+            yield np.bincount(slots, minlength=COUNT_SLOTS)
 
     return sum_arrays(docs.select("text"), counts, (COUNT_SLOTS,), np.int64)
 
@@ -156,7 +157,7 @@ def index_segments(segments: Hashes, word_counts: np.ndarray, min_similarity: fl
 
 
 def seed_hits(words: Hashes, index: SeedIndex, may_hit: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The places of the texts that have a rare seed, its distance, and the range of its postings."""
+    """Each place that has a rare seed, with its distance and the range of its postings."""
     distances = (0, 1, 2) if (np.diff(index.offsets) == 1).any() else (1, 2)
     found = []
     for distance in distances:
@@ -176,7 +177,8 @@ def seeded_passages(words: Hashes, index: SeedIndex, may_hit: np.ndarray) -> np.
     for begin, end in zip(bounds, bounds[1:]):
         step = (all_places >= begin) & (all_places < end + index.reach.max())
         postings, n_postings = ranges(firsts[step], ends[step]), (ends - firsts)[step]
-        gains = np.where(distances[step].repeat(n_postings) == 1, index.gains[postings], MATCH + GAP)
+        is_adjacent = distances[step].repeat(n_postings) == 1
+        gains = np.where(is_adjacent, index.gains[postings], MATCH + GAP)
         keys = np.int64(index.holders[postings]) << 32 | all_places[step].repeat(n_postings)
         order = np.argsort(keys)
         keys, collected = keys[order], np.append(0, np.cumsum(gains[order]))
@@ -284,7 +286,7 @@ def find_contamination(
     segments = item_segments(items).checkpoint()
     n_blocks = math.ceil((segments.agg(F.sum(F.size("words"))).first()[0] or 0) / BLOCK_WORDS)
     id_type, word_counts = items.schema["item_id"].dataType.simpleString(), count_words(docs)
-    found = [docs.sparkSession.createDataFrame([], alignment_schema(docs, id_type))]
+    found = [empty_table(docs.sparkSession, alignment_schema(docs, id_type))]
 
     for number in range(n_blocks):
         in_block = F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number

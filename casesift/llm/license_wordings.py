@@ -134,7 +134,15 @@ UNLISTED_NAMES = [
     "Zlib",
 ]
 
-VERSIONS = [", version 2", ", Version 2.0", " version 3 or later", " v3", " 3.0", " 4.0 International"]
+# What may follow a name.
+VERSIONS = [
+    ", version 2",
+    ", Version 2.0",
+    " version 3 or later",
+    " v3",
+    " 3.0",
+    " 4.0 International",
+]
 
 # Sentences that put a work under the named license.
 GRANTS = [

@@ -15,13 +15,16 @@ The model has a bounded size. Scanning maps every whole text where it is read.
 """
 
 import random
+import string
 from collections.abc import Iterator, Mapping, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from casesift.llm.license_wordings import (
     GRANTS,
@@ -50,6 +53,7 @@ UNKNOWN, NO_LICENSE = "unknown", "none"
 
 MAX_NGRAM = 3
 PASSAGE_WORDS = 64
+CONTINUES_SENTENCE = np.isin(np.arange(256), [*(string.ascii_lowercase + string.digits).encode()])
 
 # Passages of ordinary prose to learn from. With their length this bounds the model's size.
 MAX_BACKGROUND = 4_000
@@ -64,10 +68,21 @@ FIRST_SQUARES = 1e-2
 # One wording in this many is set aside for calibration.
 CALIBRATION_EVERY = 5
 
+# When a margin is bounded from above, all weights up to this one are rounded up to it.
+SMALL_WEIGHT = 0.01
+
 MIN_PROBABILITY = 0.5
 MIN_SIMILARITY = 0.7
 
-NOTICE = "line int, family string, probability double, similarity double, confirmed boolean"
+NOTICE = pa.struct(
+    {
+        "line": pa.int32(),
+        "family": pa.string(),
+        "probability": pa.float64(),
+        "similarity": pa.float64(),
+        "confirmed": pa.bool_(),
+    }
+)
 
 
 class LicenseModel(NamedTuple):
@@ -101,15 +116,15 @@ def cut_passages(texts: pa.Array) -> Passages:
     data, offsets = text_bytes(texts)
     padded = np.append(data, np.uint8([0, 0]))
     marks = np.flatnonzero((data == ord(".")) | (data == ord("!")) | (data == ord("?")))
-    after = padded[marks + 2]
-    goes_on = ((after >= ord("a")) & (after <= ord("z"))) | ((after >= ord("0")) & (after <= ord("9")))
+    goes_on = CONTINUES_SENTENCE[padded[marks + 2]]
     is_end = (padded[marks + 1] < ord(" ")) | ((padded[marks + 1] == ord(" ")) & ~goes_on)
     sentence_ends, line_ends = marks[is_end] + 1, np.flatnonzero(data == ord("\n")) + 1
 
     cuts = np.unique(np.concatenate([offsets, sentence_ends, line_ends]))
     pieces = hash_words(plain_text(cut_bytes(data, cuts)))
     firsts, ended, lines = (
-        pieces.offsets[np.searchsorted(cuts, places)] for places in (offsets, sentence_ends, line_ends)
+        pieces.offsets[np.searchsorted(cuts, places)]
+        for places in (offsets, sentence_ends, line_ends)
     )
     blank_lines = lines[1:][lines[1:] == lines[:-1]]
     sentences = np.unique(np.concatenate([firsts, ended, blank_lines]))
@@ -190,11 +205,14 @@ def compose_examples(
     examples = []
     for wording, frame in enumerate(GRANTS + MENTIONS):
         pairs = [rng.sample(named, 2) for _ in range(10)]
-        both = [(f"{a} {rng.choice(['and', 'or'])} {b}", x | y) for (a, x), (b, y) in pairs if x and y]
+        both = [
+            (f"{a} {rng.choice(['and', 'or'])} {b}", x | y) for (a, x), (b, y) in pairs if x and y
+        ]
+        grant = {0} if frame in GRANTS else set()
         for name, labels in named + both + [invented() for _ in range(8)]:
             name = name.removeprefix("the ") if rng.random() < 0.25 else name
             name += rng.choice(VERSIONS) if rng.random() < 0.3 else ""
-            examples.append((frame.format(name), wording, labels | {0} if frame in GRANTS else labels))
+            examples.append((frame.format(name), wording, labels | grant))
     fixed = [(text, {0, numbers[family]}) for family in templates for text in templates[family]]
     fixed += [(text, set()) for text in LOOKALIKES]
     # A standard wording is not set aside: it is the very thing that will be met again.
@@ -236,7 +254,7 @@ def fit_classifier(
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     names: Mapping[str, Sequence[str]] = NAMES,
 ) -> LicenseModel:
-    """Fit to composed examples and hashed ``background`` passages, and calibrate on held-out ones."""
+    """Fit to composed examples and hashed ``background`` passages, and calibrate the result."""
     rng, (sentences, wordings, labels) = random.Random(1), zip(*compose_examples(templates, names))
     standard = [words_of([*templates[family], *names.get(family, ())]) for family in templates]
 
@@ -247,7 +265,8 @@ def fit_classifier(
     background = [
         passage
         for passage, ngrams in zip(background, np.split(prose.values, prose.offsets[1:-1]))
-        if (held := set(ngrams.tolist())) and all(len(k & held) < MIN_SIMILARITY * len(k) for k in known)
+        if (held := set(ngrams.tolist()))
+        and all(len(wording & held) < MIN_SIMILARITY * len(wording) for wording in known)
     ]
 
     def amid_prose(words: list[int]) -> list[int]:
@@ -259,7 +278,8 @@ def fit_classifier(
     ngrams = np.unique(np.append(distinct_ngrams(passages).values, [*set().union(*known)]))
     if len(ngrams) > MAX_FEATURES:
         raise ValueError(f"the examples have more than {MAX_FEATURES} different n-grams")
-    x, y = present_rows(passages, ngrams), np.zeros((len(passages.lengths), 1 + len(templates)), "f4")
+    x = present_rows(passages, ngrams)
+    y = np.zeros((len(passages.lengths), 1 + len(templates)), np.float32)
     for row, found in zip(y, labels):
         row[list(found)] = 1
 
@@ -281,7 +301,7 @@ def fit_licenses(
     names: Mapping[str, Sequence[str]] = NAMES,
     max_background: int = MAX_BACKGROUND,
 ) -> LicenseModel:
-    """Train the classifier on each family's ``templates`` and ``names``, against the corpus's prose.
+    """Train on each family's ``templates`` and ``names``, against the corpus's own prose.
 
     That prose is a sample of at most ``max_background`` different passages, drawn by hash from all
     parts of whole texts of any length. Null and empty texts give none. With no documents, the
@@ -312,13 +332,16 @@ def find_notices(
 
     # No family is likelier than a grant. The few n-grams that speak for one bound its margin from
     # above, which spares nearly all passages the look-up of the others.
-    in_favor = np.flatnonzero(model.weights[:-1, 0] > 0.01)
-    gains, totals = np.append(model.weights[in_favor, 0], 0.01), np.zeros(len(stream.values) + 1)
+    in_favor = np.flatnonzero(model.weights[:-1, 0] > SMALL_WEIGHT)
+    gains = np.append(model.weights[in_favor, 0], SMALL_WEIGHT)
+    totals = np.zeros(len(stream.values) + 1)
     for ngrams in by_place:
         totals[1 : len(ngrams) + 1] += gains[look_up(ngrams, model.ngrams[in_favor])]
-    bounds = np.diff(np.cumsum(totals)[[found.starts, found.stops]], axis=0)[0] + model.weights[-1, 0]
+    totals = np.cumsum(totals)
+    bounds = totals[found.stops] - totals[found.starts] + model.weights[-1, 0]
     bounds += gains[look_up(~stream.values[found.starts], model.ngrams[in_favor])]
-    starts, stops = (a[sigmoid(bounds + 1e-6) >= min_probability] for a in (found.starts, found.stops))
+    may_count = sigmoid(bounds + 1e-6) >= min_probability
+    starts, stops = found.starts[may_count], found.stops[may_count]
 
     x = present_rows(gather(stream.values, starts, stops), model.ngrams)
     probabilities, best = family_probabilities(margins_of(x, model.weights)), {}
@@ -336,14 +359,12 @@ def find_notices(
             "confirmed": bool(max(shares, default=0.0) >= min_similarity),
         }
         key = (text, np.searchsorted(found.paragraphs, start, "right"), family)
-        best[key] = max(best.get(key, notice), notice, key=lambda n: (n["confirmed"], n["probability"]))
+        best[key] = max(best.get(key, notice), notice, key=itemgetter("confirmed", "probability"))
 
     notices = [[] for _ in range(len(texts))]
     for (text, _, _), notice in sorted(best.items(), key=lambda entry: entry[0]):
         notices[text].append(notice)
-    kinds = [pa.int32(), pa.string(), pa.float64(), pa.float64(), pa.bool_()]
-    fields = [(field.split()[0], kind) for field, kind in zip(NOTICE.split(", "), kinds)]
-    return pa.array(notices, pa.list_(pa.struct(fields)))
+    return pa.array(notices, pa.list_(NOTICE))
 
 
 def scan_licenses(
@@ -362,7 +383,7 @@ def scan_licenses(
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
-    @F.arrow_udf(f"array<struct<{NOTICE}>>")
+    @F.arrow_udf(from_arrow_type(pa.list_(NOTICE)))
     def notices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in in_slices(batches):
             yield find_notices(texts, LicenseModel(*shared.value), min_probability, min_similarity)

@@ -1,7 +1,7 @@
 """Cut out every long passage that an earlier document already holds, by recompression.
 
-A *window* is a fixed number of consecutive words. It is a *repeat* if the same words also stand in a
-document with a smaller id, and every word that a repeat covers is removed.
+A *window* is a fixed number of consecutive words. It is a *repeat* if the same words also stand in
+a document with a smaller id, and every word that a repeat covers is removed.
 
 Recompression (Jez, 2015) shrinks all texts in rounds. A round first replaces each run of equal
 symbols by a new symbol. It then splits the alphabet into left and right symbols, and replaces each
@@ -195,7 +195,8 @@ def window_cores(
         first, last = first + ~is_left[first], last - is_left[last]
         is_enough = level.starts[last + 1] - level.starts[first] >= core_words
         level, holders = level.name_pairs(is_left)
-        windows, first, last = windows[is_enough], holders[first[is_enough]], holders[last[is_enough]]
+        windows = windows[is_enough]
+        first, last = holders[first[is_enough]], holders[last[is_enough]]
 
         symbol_at = np.repeat(np.arange(len(level.names), dtype=np.int32), np.diff(level.starts))
         ends = symbol_at[level.starts[first] + core_words - 1] + 1
@@ -332,7 +333,8 @@ def cut_windows(texts: pa.Array, repeats: pa.ListArray, n_words: int) -> pa.Stru
     cut_from = word_bytes[first_words[rows] + firsts]
     cut_to = np.minimum(word_bytes[first_words[rows] + ends], offsets[rows + 1])
     edges = np.column_stack([cut_from, cut_to]).ravel()
-    keep = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+    stretches = np.diff(edges, prepend=0, append=len(data))
+    keep = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     span_offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     n_cut = np.append(0, np.cumsum(cut_to - cut_from))[span_offsets]
 

@@ -266,10 +266,10 @@ def pinned_split_pattern() -> str:
     and unassigned to another would be split, and so encoded, differently.
     """
     everything = "".join(chr(c) for c in range(sys.maxunicode + 1) if not 0xD800 <= c < 0xE000)
-    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    byte_ranks = {bytes([byte]): byte for byte in range(256)}
 
     def members(name: str) -> str:
-        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=byte_ranks, special_tokens={})
         codes = np.array([*map(ord, bytes(probe.encode_ordinary(everything)).decode())])
         runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
         return "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)

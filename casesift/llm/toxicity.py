@@ -195,7 +195,8 @@ def sample_shards(docs: DataFrame, labels: DataFrame, max_examples: int) -> tupl
             keys, firsts = np.unique(batch["key"].to_numpy(), return_index=True)
             is_new, seen = ~np.isin(keys, seen), np.union1d(seen, keys)
             if len(batch := batch.take(firsts[is_new])):
-                yield batch.drop_columns("text").append_column("counted", count_terms(batch["text"]))
+                counted = count_terms(batch["text"])
+                yield batch.drop_columns("text").append_column("counted", counted)
 
     def pack(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.take(np.unique(shard["key"].to_numpy(), return_index=True)[1])
@@ -272,7 +273,8 @@ def fit_toxicity(
     state = np.zeros((N_ROWS, n_factors + 4), np.float32)
     state[CONSTANT_ROW, 0] = math.log((n_toxic + 0.1) / (n_clean + 0.9))
     used = np.flatnonzero(n_holders[:LENGTH_ROW])
-    state[used, 1:-3] = 0.05 * np.random.default_rng(0).standard_normal((len(used), n_factors), "f4")
+    noise = np.random.default_rng(0).standard_normal((len(used), n_factors), np.float32)
+    state[used, 1:-3] = 0.05 * noise
     state[:, -3:-1], state[:, -1] = 1e-3, n_holders
 
     for round_no in range(ROUNDS if n_clean + n_toxic else 0):

@@ -1,8 +1,9 @@
 """Compress integer vectors to one byte per part, by product quantization.
 
-A vector is cut into equal parts, and each part is replaced by the index of the nearest entry in that
-part's codebook. The codebooks are learned from all vectors by Lloyd's algorithm, one Spark pass per
-round, in integers throughout, so the result does not depend on how the rows are partitioned.
+A vector is cut into equal parts, and each part is replaced by the index of the nearest entry in
+that part's codebook. The codebooks are learned from all vectors by Lloyd's algorithm, one Spark
+pass per round, in integers throughout, so the result does not depend on how the rows are
+partitioned.
 
 The nearest entry is found in a geometric near-neighbor access tree, GNAT (Brin, 1995). A node has a
 few split points, each with the entries closest to it as its child. For every split point and child

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
 from casesift.llm.vectors import MAX_DIMENSIONS, as_matrix, is_finite, quantize
-from casesift.sources.storage import ensure_checkpoint_dir
+from casesift.sources.storage import empty_table, ensure_checkpoint_dir
 
 NEIGHBORS = 5
 QUERY_EVERY = 50
@@ -92,7 +92,7 @@ class Rotated:
 
 
 def search_block(queries: Rotated, candidates: Rotated, k: int) -> tuple[pa.Table, int]:
-    """Each query's best ``k`` with another id that reach its bar, and how many pairs were scored."""
+    """Each query's best ``k`` with another id that reach its bar, and the pairs scored for that."""
     scores = np.full((len(queries.ids), k), NO_SCORE)
     ids, n_scored = np.zeros_like(scores), 0
     for start in range(0, len(candidates.ids), STEP_CANDIDATES):
@@ -128,7 +128,8 @@ def plan_wave(
 
     Also gives, for each block that is needed at all, into how many tiles its queries are dealt.
     """
-    limits = F.arrays_zip(F.lit(list(longest)).alias("block"), F.lit([*longest.values()]).alias("top"))
+    numbers, tops = F.lit(list(longest)), F.lit(list(longest.values()))
+    limits = F.arrays_zip(numbers.alias("block"), tops.alias("top"))
     in_reach = F.filter(limits, lambda b: F.col("length") * b["top"] * (1 + SLACK) >= F.col("bar"))
     asked = queries.withColumn("block", F.explode(in_reach["block"]))
     counts = asked.groupBy("block").count().collect()
@@ -167,8 +168,9 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
     if width > MAX_DIMENSIONS or longest_query * longest * (1 + SLACK) >= 2**63:
         raise ValueError(f"cannot score {width} dimensions at lengths up to {longest:g}")
 
+    n_cores = spark.sparkContext.defaultParallelism
+    n_blocks = max(math.ceil(n_candidates * width / BLOCK_VALUES), n_cores)
     # The last key spreads rows that are equal in every column, and the checkpoint pins the ranges.
-    n_blocks = max(math.ceil(n_candidates * width / BLOCK_VALUES), spark.sparkContext.defaultParallelism)
     blocks = (
         candidates.withColumn("copy", F.monotonically_increasing_id())
         .repartitionByRange(n_blocks, F.desc("length"), "id", F.xxhash64(vector), "copy")
@@ -187,7 +189,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = NEIGH
     found_schema = "query_id long, vec_id long, score long"
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     rank = F.row_number().over(by_score).alias("rank")
-    best = spark.createDataFrame([], found_schema).select("query_id", rank, "vec_id", "score")
+    best = empty_table(spark, found_schema).select("query_id", rank, "vec_id", "score")
     n_searched = 0
     while n_searched < len(tops):
         wave = tops[n_searched:][: min(max(WAVE_GROWTH * n_searched, 1), MAX_WAVE_BLOCKS)]

@@ -31,7 +31,9 @@ def widest(vectors: DataFrame, column: str = "vector") -> int:
     return width
 
 
-def as_matrix(vectors: pa.ChunkedArray | pa.Array, width: int, dtype: type = np.int64) -> np.ndarray:
+def as_matrix(
+    vectors: pa.ChunkedArray | pa.Array, width: int, dtype: type = np.int64
+) -> np.ndarray:
     """One row per vector. A short one is padded with zeros, and a long one loses its end."""
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))), dtype)

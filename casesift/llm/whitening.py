@@ -5,11 +5,12 @@ whitening all directions count alike, which is what search and clustering assume
 
 Spark finds the mean in one pass and the covariance in a second, with the vectors centered before
 they are multiplied, so a large common offset costs no precision. The covariance is then taken apart
-by spectral divide and conquer (Nakatsukasa and Higham, 2013). The polar factor of the shifted matrix
-is +1 on the eigenvectors above the shift and -1 on those below, so it gives a projector that splits
-the space in two. Each half is split again until single components remain, and halves that hold none
-of the wanted components are never opened. The polar factor comes from the QR-based dynamically
-weighted Halley iteration, QDWH. The resulting matrix is broadcast and applied where the rows lie.
+by spectral divide and conquer (Nakatsukasa and Higham, 2013). The polar factor of the shifted
+matrix is +1 on the eigenvectors above the shift and -1 on those below, so it gives a projector that
+splits the space in two. Each half is split again until single components remain, and halves that
+hold none of the wanted components are never opened. The polar factor comes from the QR-based
+dynamically weighted Halley iteration, QDWH. The resulting matrix is broadcast and applied where the
+rows lie.
 """
 
 import math
@@ -184,7 +185,7 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "vector") -> DataFra
 
 
 def identity_error(whitened: DataFrame, n_components: int) -> float:
-    """The largest entry of the difference between the covariance of ``whitened`` and the identity."""
+    """The largest entry by which the covariance of ``whitened`` differs from the identity."""
     *_, covariance = moments(whitened.select("whitened").dropna(), n_components)
     return float(np.abs(covariance - np.eye(n_components)).max(initial=0))
 
@@ -201,7 +202,8 @@ def whitened_embeddings(
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     embeddings = embeddings.where(is_finite(F.col("embedding")))
     padding = F.array_repeat(F.lit(0.0), widest(embeddings, "embedding") - F.size("embedding"))
-    steps = quantize(F.concat(F.col("embedding").cast("array<double>"), padding), QUANTIZATION_STEPS)
+    padded = F.concat(F.col("embedding").cast("array<double>"), padding)
+    steps = quantize(padded, QUANTIZATION_STEPS)
     vectors = embeddings.select("vec_id", F.transform(steps, lambda x: x + OFFSET).alias("vector"))
 
     model = fit_whitening(vectors, n_components=n_components)

@@ -127,13 +127,13 @@ def test_long_and_varied_texts_make_more_shards_and_no_larger_model(spark, monke
     words = F.transform(F.sequence(F.lit(1), F.lit(1_000)), lambda i: F.hex(F.hash(number, i)))
     is_toxic = number % 4 == 0
     text = F.concat_ws(" ", words, F.when(is_toxic, "grunk"))
-    docs = spark.range(900).select(number.alias("doc_id"), text.alias("text"), is_toxic.alias("toxic"))
+    docs = spark.range(900).select(number, text, is_toxic).toDF("doc_id", "text", "toxic")
     seen = F.col("doc_id") < 700
 
     assert toxicity.sample_shards(docs, docs.where(seen), 1_000)[1] > 5
     model = toxicity.fit_toxicity(docs, docs.where(seen))
     assert sum(table.nbytes for table in model) < 7_000_000
-    scored = toxicity.score_toxicity(docs.where(~seen), model).select("predicted", "toxic").collect()
+    scored = toxicity.score_toxicity(docs.where(~seen), model).drop("text").collect()
     assert all(row.predicted == row.toxic for row in scored)
 
 
@@ -195,7 +195,8 @@ def test_language_equals_compressing_in_plain_python(spark, sample_dir):
         for start, lang in product(range(0, len(plain), 1_024), dictionaries):
             block = b" " + plain[start : start + 1_024] + bytes(32)
             frame = compressors[lang].compress(block)
-            content = zstandard.ZstdCompressionDict(dictionaries[lang], zstandard.DICT_TYPE_RAWCONTENT)
+            raw = zstandard.DICT_TYPE_RAWCONTENT
+            content = zstandard.ZstdCompressionDict(dictionaries[lang], raw)
             assert zstandard.ZstdDecompressor(content).decompress(frame, 2_000) == block
             sizes[lang] += len(frame)
         best, second, *_ = sorted(sizes, key=sizes.get)

@@ -181,11 +181,13 @@ def test_no_pair_is_lost_at_any_rate_of_edits(spark, monkeypatch, block_words):
 
     def edited(item, rate):
         edits = [rng.choice([[], words(1), [word, *words(1)]]) for word in item]
-        return [w for word, edit in zip(item, edits) for w in (edit if rng.random() < rate else [word])]
+        chosen = [edit if rng.random() < rate else [word] for word, edit in zip(item, edits)]
+        return [word for part in chosen for word in part]
 
     items = [words(n) for n in (9, 15, 20, 30, 45, 60, 60, 90, 128)]
     copies = [edited(item, rate) for item in items for rate in (0.1, 0.2, 0.3, 0.4, 0.5, 0.6)]
-    copies += [["x" if i % n == 0 else w for i, w in enumerate(item)] for item in items for n in (2, 3)]
+    for item, every in product(items, (2, 3)):
+        copies.append(["x" if place % every == 0 else word for place, word in enumerate(item)])
     docs = [words(rng.choice([0, 240])) + copy + words(9) for copy in copies]
     expected = {
         (doc_id, item_id): score
@@ -201,7 +203,8 @@ def test_a_shared_instruction_pairs_no_documents_with_items():
     items = [f"{instruction} " + " ".join(f"i{n}w{w}" for w in range(20)) for n in range(200)]
     docs = [f"d{n} {instruction} and so on" for n in range(5_000)] + items[:1]
     segments, words = (decontamination.split_words(pa.array(texts)) for texts in (items, docs))
-    counts = np.bincount(words.values % decontamination.COUNT_SLOTS, None, decontamination.COUNT_SLOTS)
+    n_slots = decontamination.COUNT_SLOTS
+    counts = np.bincount(words.values % n_slots, minlength=n_slots)
     index = decontamination.index_segments(segments, counts, 0.5)
     may_hit = np.ones(decontamination.FILTER_SLOTS, bool)
     *_, firsts, ends = decontamination.seed_hits(words, index, may_hit)

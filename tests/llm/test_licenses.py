@@ -73,7 +73,7 @@ def test_short_denied_double_and_unlisted_notices(model):
         "This work is not licensed under the MIT License.": set(),
         "This work is not\nlicensed under the MIT License.": set(),
         "Licensed under the MIT License or the Apache License, Version 2.0.": {"MIT", "Apache"},
-        "The code is licensed under GPLv2. The text is available under CC BY-SA.": {"GPL", "CC-BY-SA"},
+        "Code is licensed under GPLv2. Text is available under CC BY-SA.": {"GPL", "CC-BY-SA"},
         "Licensed under the Eclipse Public License, Version 2.0.": {"unknown"},
         "Licensed under the Example Fair Use License, Version 7.": {"unknown"},
         "Nothing to see here.": set(),
@@ -105,7 +105,7 @@ def test_precision_recall_and_calibration_on_unseen_wordings(model):
     found = families(model, [text for text, _, _ in cases], min_probability=0.01)
 
     chances = np.array([[row.get(family, 0) for family in model.families] for row in found])
-    truth = np.array([[grants and f == family for family in model.families] for _, f, grants in cases])
+    truth = np.array([[holds and f == g for g in model.families] for _, f, holds in cases])
     precision, recall = truth[chances >= 0.5].mean(), (chances[truth] >= 0.5).mean()
     weighed = (chances >= 0.01) | truth
     bands = np.minimum(10 * chances[weighed], 9).astype(int)

@@ -76,7 +76,8 @@ def test_odd_rows(spark):
     docs = [(None, passage), (-(2**63), None), (2, ""), (3, " \t\n"), (4, f"{passage} {passage}")]
     docs += [(4, passage), (4, passage), (5, passage.upper()), (6, passage[:-4]), (None, passage)]
     docs += [(7, f" first\n\n{passage.replace(' ', chr(9))}\r\n last\xa0word \x1c")] * 2
-    docs += [(2**63 - 1, passage), (9, long_text), (10, f"{long_text[100:]} end"), (11, "a " * 9999)]
+    docs += [(2**63 - 1, passage), (9, long_text), (10, f"{long_text[100:]} end")]
+    docs += [(11, "a " * 9_999)]
     texts = {row.doc_id: row.text for row in removed(spark, docs, 13)}
     assert (texts[-(2**63)], texts[3], texts[2**63 - 1]) == (None, " \t\n", "")
     assert texts[7] == " first\n\nlast\xa0word \x1c"

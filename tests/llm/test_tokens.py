@@ -130,7 +130,7 @@ def test_tree_equals_plain_merging_for_any_ranks(vocabulary, words):
 def test_every_code_point_is_split_as_the_library_does():
     codes = [code for code in range(0x110000) if not 0xD800 <= code < 0xE000]
     # The planes between these hold no characters, and those after them only private ones.
-    codes = [code for code in codes if code < 0x40000 or 0xE0000 <= code < 0xE1000 or code % 97 == 0]
+    codes = [c for c in codes if c < 0x40000 or 0xE0000 <= c < 0xE1000 or c % 97 == 0]
     texts = ["".join(f"ab{chr(c)}'s 1{chr(c)} " for c in codes[at::64]) for at in range(64)]
     encoder, library = tokens.TreeEncoder(tokens.read_ranks(RANKS)), library_encoding(RANKS)
     pattern = tokens.pinned_split_pattern()

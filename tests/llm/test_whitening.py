@@ -45,7 +45,8 @@ def test_polar_factor_equals_that_of_the_singular_value_decomposition():
 def test_job_equals_exact_arithmetic(spark, sample_dir, tmp_path, table):
     odd = [[1, 0.5, 2], None, [math.nan, 1, 2], [None, 1, 2], [-math.inf, 0, 2], [-0.001, 0.9, 2]]
     odd = pa.array([*odd, [0, 0, 2], [1, 1, 2], [1, 1, 2]], pa.list_(pa.float32()))
-    pq.write_table(pa.table({"vec_id": range(9), "embedding": odd}), tmp_path / "embeddings.parquet")
+    odd = pa.table({"vec_id": range(9), "embedding": odd})
+    pq.write_table(odd, tmp_path / "embeddings.parquet")
     folder = sample_dir if table == "sample" else str(tmp_path)
     vectors = {
         row["vec_id"]: [math.floor(64 * c) + 1_000_000 for c in row["embedding"]]
@@ -59,7 +60,8 @@ def test_job_equals_exact_arithmetic(spark, sample_dir, tmp_path, table):
     expected = (gaps / n @ directions[:, ::-1][:, :k]) / np.sqrt(variances[::-1][:k])
 
     result = whitening.whitened_embeddings(spark, folder)
-    assert [kind for _, kind in result.dtypes] == "bigint int bigint bigint".split() + ["double"] * 3
+    kinds = ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    assert [kind for _, kind in result.dtypes] == kinds
     rows = result.toPandas().sort_values(["vec_id", "component"])
     found = {name: rows[name].to_numpy().reshape(n, k) for name in rows}
     assert (found["component"] == np.arange(1, k + 1)).all() and (found["n"] == n).all()
@@ -71,7 +73,8 @@ def test_job_equals_exact_arithmetic(spark, sample_dir, tmp_path, table):
 
 
 def frame(spark, vectors):
-    rows = spark.createDataFrame([(v, "stale") for v in vectors], "vector array<double>, whitened string")
+    schema = "vector array<double>, whitened string"
+    rows = spark.createDataFrame([(vector, "stale") for vector in vectors], schema)
     return rows.withColumn("center", F.lit("mine")).coalesce(2)
 
 
