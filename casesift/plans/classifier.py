@@ -239,7 +239,8 @@ def evaluate_classifier(
     return metrics
 
 
-def saved_settings(spark: SparkSession, run_dir: str) -> Settings | None:
+def saved_settings(run_dir: str, spark: SparkSession) -> Settings | None:
+    """The settings of a run, or None if it has not begun."""
     saved = latest_version(spark, f"{run_dir}/settings")
     return saved and Settings(*spark.read.schema(SETTINGS_SCHEMA).parquet(saved.path).first())
 
@@ -253,7 +254,7 @@ def evaluate_saved_classifier(
     """
     refuse_existing(spark, output_dir)
     ensure_checkpoint_dir(spark)
-    settings, saved = saved_settings(spark, run_dir), latest_version(spark, f"{run_dir}/model")
+    settings, saved = saved_settings(run_dir, spark), latest_version(spark, f"{run_dir}/model")
     if not (settings and saved):
         raise LookupError(f"there is no complete model with its settings in {run_dir}")
     documents = parse_corpus(spark.read.text(corpus_path), "value", settings.case_prefix)
@@ -289,7 +290,7 @@ def train_then_evaluate(
     settings = Settings(
         case_prefix, dictionary_size, *rates, max_iterations, float(tolerance), float(threshold)
     )
-    if not (saved := saved_settings(spark, output_dir)):
+    if not (saved := saved_settings(output_dir, spark)):
         row = spark.createDataFrame([settings], SETTINGS_SCHEMA).coalesce(1)
         row.write.parquet(new_version_path(f"{output_dir}/settings"))
     elif saved != settings:
