@@ -9,7 +9,6 @@ work on tables, from landing files to stored predictions.
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ from casesift.plans.evaluation import evaluate_predictions
 from casesift.plans.optimum import train_from_features
 from casesift.plans.predictions import score_corpus
 from casesift.plans.vocabulary import build_feature_table
-from casesift.sources.models import load_model, name_weights
+from casesift.sources.models import Settings, load_model, load_settings, name_weights, save_settings
 from casesift.sources.reports import (
     parse_coefficients,
     read_saved_lines,
@@ -77,26 +76,6 @@ EVALUATION_SCHEMA = (
 )
 
 
-class Settings(NamedTuple):
-    """What a saved classifier was trained with, and how it labels and flags documents."""
-
-    case_prefix: str
-    dictionary_size: int
-    penalty: float
-    start_rate: float
-    growth: float
-    shrink: float
-    max_iterations: int
-    tolerance: float
-    threshold: float
-
-
-SETTINGS_SCHEMA = (
-    "case_prefix string, dictionary_size int, penalty double, start_rate double, growth double, "
-    "shrink double, max_iterations int, tolerance double, threshold double"
-)
-
-
 def write_cost_list(history: DataFrame, folder: str) -> None:
     """One cost per line. The iteration that only detects convergence is left off."""
     costs = history.where(~F.col("converged")).repartition(1).sortWithinPartitions("iteration")
@@ -239,12 +218,6 @@ def evaluate_classifier(
     return metrics
 
 
-def saved_settings(run_dir: str, spark: SparkSession) -> Settings | None:
-    """The settings of a run, or None if it has not begun."""
-    saved = latest_version(spark, f"{run_dir}/settings")
-    return saved and Settings(*spark.read.schema(SETTINGS_SCHEMA).parquet(saved.path).first())
-
-
 def evaluate_saved_classifier(
     spark: SparkSession, run_dir: str, corpus_path: str, output_dir: str
 ) -> DataFrame:
@@ -254,7 +227,7 @@ def evaluate_saved_classifier(
     """
     refuse_existing(spark, output_dir)
     ensure_checkpoint_dir(spark)
-    settings, saved = saved_settings(run_dir, spark), latest_version(spark, f"{run_dir}/model")
+    settings, saved = load_settings(spark, run_dir), latest_version(spark, f"{run_dir}/model")
     if not (settings and saved):
         raise LookupError(f"there is no complete model with its settings in {run_dir}")
     documents = parse_corpus(spark.read.text(corpus_path), "value", settings.case_prefix)
@@ -290,9 +263,8 @@ def train_then_evaluate(
     settings = Settings(
         case_prefix, dictionary_size, *rates, max_iterations, float(tolerance), float(threshold)
     )
-    if not (saved := saved_settings(output_dir, spark)):
-        row = spark.createDataFrame([settings], SETTINGS_SCHEMA).coalesce(1)
-        row.write.parquet(new_version_path(f"{output_dir}/settings"))
+    if not (saved := load_settings(spark, output_dir)):
+        save_settings(spark, output_dir, settings)
     elif saved != settings:
         raise ValueError(f"{output_dir} was begun with other settings: {saved}")
 

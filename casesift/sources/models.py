@@ -4,6 +4,8 @@ A model is a table of ``word``, ``pos`` and ``weight``. It carries its own words
 has to rebuild a dictionary and cannot pair a weight with the wrong word.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,37 @@ from casesift.sources.storage import latest_version, list_versions, new_version_
 MODEL_SCHEMA = "word string, pos int, weight double"
 
 
+class Settings(NamedTuple):
+    """What a saved classifier was trained with, and how it labels and flags documents."""
+
+    case_prefix: str
+    dictionary_size: int
+    penalty: float
+    start_rate: float
+    growth: float
+    shrink: float
+    max_iterations: int
+    tolerance: float
+    threshold: float
+
+
+SETTINGS_SCHEMA = (
+    "case_prefix string, dictionary_size int, penalty double, start_rate double, growth double, "
+    "shrink double, max_iterations int, tolerance double, threshold double"
+)
+
+
+def save_settings(spark: SparkSession, run_dir: str, settings: Settings) -> None:
+    row = spark.createDataFrame([settings], SETTINGS_SCHEMA).repartition(1)
+    row.write.parquet(new_version_path(f"{run_dir}/settings"))
+
+
+def load_settings(spark: SparkSession, run_dir: str) -> Settings | None:
+    """The settings of a run, or None if it has not begun."""
+    saved = latest_version(spark, f"{run_dir}/settings")
+    return saved and Settings(*spark.read.schema(SETTINGS_SCHEMA).parquet(saved.path).first())
+
+
 def load_model(spark: SparkSession, path: str) -> DataFrame:
     """Read a model and refuse it if it would score wrongly.
 
