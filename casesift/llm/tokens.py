@@ -39,6 +39,9 @@ NO_MERGE = MAX_VOCABULARY
 # How many words a worker remembers the count of. This bounds its memory.
 CACHED_WORDS = 600_000
 
+# How much text is encoded at a time. That takes some thirty times as much memory.
+ENCODED_BYTES = 1 << 20
+
 # The leaves of the encoding tree and of the decoding tree.
 LEAF_BYTES = 8
 LEAF_TOKENS = 512
@@ -161,6 +164,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def rank_pairs(ranks: dict[bytes, int]) -> dict[tuple[bytes, bytes], int]:
+    """Every way to cut a token into two others, with the rank of the whole."""
+    return {
+        (token[:cut], token[cut:]): rank
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    }
+
+
 class TreeEncoder:
     """Encodes many words at once, each by a binary tree over its bytes.
 
@@ -172,15 +185,11 @@ class TreeEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.spellings, self.ids = pa.array(ranks.keys()), pa.array(ranks.values())
-        self.pair_ranks = {
-            (token[:cut], token[cut:]): rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
-        keyed = [(ranks[a] << 32 | ranks[b], rank) for (a, b), rank in self.pair_ranks.items()]
+        keyed = [(ranks[a] << 32 | ranks[b], rank) for (a, b), rank in rank_pairs(ranks).items()]
         self.pair_keys, self.merged_ids = np.array([*sorted(keyed), (1 << 62, NO_MERGE)]).T.copy()
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        # Only overlong words need the pairs by their bytes, which take ten times the memory.
+        self.pair_ranks = None
 
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The token ids of each word. A word that is itself a token stands for that token."""
@@ -234,6 +243,7 @@ class TreeEncoder:
         if np.square(lengths).sum() > 256 * lengths.sum():
             for start, stop in zip(starts, stops):
                 symbols = [bytes([byte]) for byte in data[start:stop].tolist()]
+                self.pair_ranks = self.pair_ranks or rank_pairs(self.ranks)
                 merge_pairs(symbols, self.pair_ranks)
                 tokens[start:stop] = [self.ranks.get(symbol, -1) for symbol in symbols]
             return
@@ -347,7 +357,7 @@ def encode_texts(
 
     @F.arrow_udf("token_ids array<int>, decoded binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in in_slices(batches):
+        for texts in in_slices(batches, ENCODED_BYTES):
             ids = encode_batch(texts, encoder, pattern)
             back = decode_batch(ids, encoder.ranks) if round_trip else pa.nulls(len(ids), "binary")
             yield pa.StructArray.from_arrays([ids, back], ["token_ids", "decoded"])
