@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
 from casesift.llm.vectors import as_lists, as_matrix, is_finite, quantize, widest
+from casesift.sources.storage import ensure_checkpoint_dir
 
 N_COMPONENTS = 32
 
@@ -199,12 +200,15 @@ def whitened_embeddings(
     result afresh. ``deviation`` is the exact squared distance from the mean times ``n`` squared,
     or null if that exceeds 64 bits. Embeddings that are null or not finite give no rows.
     """
+    ensure_checkpoint_dir(spark)
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     embeddings = embeddings.where(is_finite(F.col("embedding")))
     padding = F.array_repeat(F.lit(0.0), widest(embeddings, "embedding") - F.size("embedding"))
     padded = F.concat(F.col("embedding").cast("array<double>"), padding)
     steps = quantize(padded, QUANTIZATION_STEPS)
     vectors = embeddings.select("vec_id", F.transform(steps, lambda x: x + OFFSET).alias("vector"))
+    # Several passes follow, and each would work out the fixed-point form again.
+    vectors = vectors.checkpoint()
 
     model = fit_whitening(vectors, n_components=n_components)
     whitened, n = whiten(vectors, model), F.lit(model.n_vectors).cast("long")
