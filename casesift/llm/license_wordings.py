@@ -197,6 +197,11 @@ MENTIONS = [
     "The project is no longer licensed under {}.",
     "It was never published under {}.",
     "It has never been licensed under {}.",
+    "The manual was never made available under {}.",
+    "We never offered the code under {}.",
+    "This library is no longer available under {}.",
+    "The text is no longer published under the terms of {}.",
+    "It is no longer provided under {}.",
     "This work cannot be distributed under {}.",
     "Nothing here is licensed under {}.",
     "{} does not apply to this work.",
@@ -230,3 +235,6 @@ LOOKALIKES = [
     "The file was published by the Foundation without prior modification.",
     "The damage is covered by the insurance, subject to the terms of the policy.",
 ]
+
+# Common English words. Strewn around the examples, they keep such words from counting either way.
+COMMON_WORDS = "a an and are as at be by for from has in is it of on that the this to was we with"

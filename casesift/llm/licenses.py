@@ -14,6 +14,7 @@ only if the passage contains most of one.
 The model has a bounded size. Scanning maps every whole text where it is read.
 """
 
+import math
 import random
 import string
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from casesift.llm.license_wordings import (
+    COMMON_WORDS,
     GRANTS,
     LOOKALIKES,
     MENTIONS,
@@ -59,7 +61,10 @@ CONTINUES_SENTENCE = np.isin(np.arange(256), [*(string.ascii_lowercase + string.
 MAX_BACKGROUND = 4_000
 MAX_FEATURES = 1_000_000
 
-TEMPLATE_COPIES = 120
+# A standard wording is repeated until its copies have this many characters. A short one has few
+# n-grams to carry it, and needs more practice amid other words.
+TEMPLATE_CHARACTERS = 10_000
+
 EPOCHS, BATCH_SIZE, RATE, PENALTY = 10, 64, 2.5, 1e-5
 
 # AdaGrad starts as if it had seen slopes of this size, or it would learn rare words by heart.
@@ -216,7 +221,9 @@ def compose_examples(
     fixed = [(text, {0, numbers[family]}) for family in templates for text in templates[family]]
     fixed += [(text, set()) for text in LOOKALIKES]
     # A standard wording is not set aside: it is the very thing that will be met again.
-    return examples + [(text, -1, labels) for text, labels in fixed] * TEMPLATE_COPIES
+    for text, labels in fixed:
+        examples += [(text, -1, labels)] * math.ceil(TEMPLATE_CHARACTERS / max(len(text), 20))
+    return examples
 
 
 def fit_regressions(x: Hashes, y: np.ndarray, examples: np.ndarray, n_ngrams: int) -> np.ndarray:
@@ -238,7 +245,12 @@ def fit_regressions(x: Hashes, y: np.ndarray, examples: np.ndarray, n_ngrams: in
 
 
 def calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the factor and the offset of the margins that give the lowest log loss."""
+    """Platt scaling: the factor and the offset of the margins that give the lowest log loss.
+
+    A family that has only standard wordings has no held-out example, and stays as it is.
+    """
+    if not truth.any():
+        return 1.0, 0.0
     targets = np.where(truth, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((1 - truth).sum() + 2))
 
     def log_loss(point: tuple[float, float]) -> float:
@@ -269,8 +281,12 @@ def fit_classifier(
         and all(len(wording & held) < MIN_SIMILARITY * len(wording) for wording in known)
     ]
 
+    (common,) = words_of([COMMON_WORDS])
+
     def amid_prose(words: list[int]) -> list[int]:
         around = rng.choice(background) if background and rng.random() < 0.6 else []
+        if rng.random() < 0.3:
+            around = rng.sample(common, rng.randint(1, len(common) // 2))
         place = rng.randint(0, len(around))
         return around[:place] + words + around[place:]
 
