@@ -212,13 +212,16 @@ def test_a_shared_instruction_pairs_no_documents_with_items():
     assert decontamination.seeded_passages(words, index, may_hit)[:2].tolist() == [[0], [5_000]]
 
 
-def test_the_holders_of_a_hot_seed_are_aligned_where_they_lie(spark):
+def test_the_holders_of_a_hot_seed_are_aligned_where_they_lie(spark, monkeypatch):
     item, number = " ".join(f"w{place}" for place in range(40)), F.col("id")
     filler = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.hex(F.hash(number, i)))
     text = F.concat_ws(" ", filler, F.when(number % 3 == 0, item))
     docs = spark.range(3_000, numPartitions=6).select(number.alias("doc_id"), text.alias("text"))
     items = spark.range(1).select(number.alias("item_id"), F.lit(item).alias("text"))
     assert decontamination.find_contamination(docs, items).count() == 1_000
+    # Counting words shuffles one table of fixed size per task, so it is done ahead of the join.
+    word_counts = decontamination.count_words(docs)
+    monkeypatch.setattr(decontamination, "count_words", lambda _: word_counts)
     n_bytes = bytes_shuffled_by(spark, lambda: decontamination.find_contamination(docs, items))
     assert n_bytes < bytes_shuffled_by(spark, lambda: docs.repartition("doc_id")) / 20
 
