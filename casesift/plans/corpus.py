@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from casesift.functions.text import CASE_PREFIX, WORD, WORD_GAP, document_fields, line_status
 from casesift.operators.features import encode_words, explode_words, make_dictionary, parse_corpus
 from casesift.operators.lookups import distinct_messages, split_by_key
-from casesift.sources.lines import read_numbered_lines
+from casesift.sources.lines import PLACES_SCHEMA, number_places, read_numbered_lines, with_places
 from casesift.sources.storage import ensure_checkpoint_dir, path_exists, refuse_existing
 
 LANDING_SCHEMA = "value string, corpus string, source_name string"
@@ -40,22 +40,25 @@ def ingest_corpus(
     malformed line fails the load instead, and none of its rows become visible.
 
     The load is a stream that stops when it has caught up. Its checkpoint remembers the files it
-    has seen, so the job can be run on a schedule and never loads a file twice.
+    has seen, so the job can be run on a schedule and never loads a file twice. Every line keeps
+    its file and its place there, which ``read_loaded_lines`` gives as a line number.
 
     Returns the lines, documents and cases in the table by corpus, source and status.
     """
     line = F.col("value")
     status = line_status(line)
     if strict:
-        failure = F.raise_error(F.concat(F.lit("malformed corpus line: "), line))
+        failure = F.raise_error(F.format_string("malformed corpus line: %s, in %s", line, "file"))
         status = F.when(status == "malformed", failure).otherwise(status)
     (
         spark.readStream.schema(LANDING_SCHEMA)
         # By default a file is ignored if it is a week older than the newest one.
         .option("maxFileAge", "36500d")
         .text(landing_dir)
+        .transform(with_places)
         .withColumn("status", status)
-        .select("corpus", "source_name", *sorted_fields(case_prefix), "status")
+        .select("*", *sorted_fields(case_prefix))
+        .drop("value")
         .writeStream.format("parquet")
         .partitionBy("status")
         .option("checkpointLocation", f"{output_dir}/checkpoint")
@@ -102,20 +105,46 @@ def index_corpus_lines(
     )
 
 
+def read_loaded_lines(spark: SparkSession, loaded_dir: str) -> DataFrame:
+    """Give all lines that ``ingest_corpus`` or ``index_corpus_lines`` stored, with their numbers.
+
+    Both give ``file``, ``line_no`` and ``line_id``. ``byte_offset`` and ``n_bytes`` are null for
+    the lines of ``ingest_corpus``, which also end at a carriage return.
+    """
+    table = f"{loaded_dir}/lines"
+    if not path_exists(spark, f"{table}/_spark_metadata"):
+        return spark.read.schema(f"{PLACE_SCHEMA}, {LINES_SCHEMA}").parquet(table)
+    lines = spark.read.schema(f"{PLACES_SCHEMA}, {LINES_SCHEMA}").parquet(table)
+    unknown = dict.fromkeys(["byte_offset", "n_bytes"], F.lit(None).cast("long"))
+    return number_places(lines, scope=["corpus"]).drop("loaded_at").withColumns(unknown)
+
+
+def quarantined_lines(spark: SparkSession, loaded_dir: str) -> DataFrame:
+    """List the lines that a load could not parse, with the file and line where each can be mended.
+
+    ``loaded_dir`` is an output folder of ``ingest_corpus`` or ``index_corpus_lines``. The text of
+    parsed lines is not read.
+    """
+    return (
+        read_loaded_lines(spark, loaded_dir)
+        .where(F.col("status") != "parsed")
+        .select("corpus", "source_name", "file", "line_no", "status", "line_text")
+    )
+
+
 def locate_misclassified_lines(
-    spark: SparkSession, index_dir: str, predictions_dir: str, corpus: str = "test"
+    spark: SparkSession, loaded_dir: str, predictions_dir: str, corpus: str = "test"
 ) -> DataFrame:
     """Say where in the original files the lines of each wrongly classified document stand.
 
-    ``index_dir`` is an output folder of ``index_corpus_lines``, and ``predictions_dir`` one of
-    ``score_corpus``. No text is read.
+    ``loaded_dir`` is an output folder of ``ingest_corpus`` or ``index_corpus_lines``, and
+    ``predictions_dir`` one of ``score_corpus``. No text is read.
     """
     wrong = spark.read.parquet(predictions_dir).where(F.col("prediction") != F.col("label"))
     return (
-        spark.read.schema(f"{PLACE_SCHEMA}, {LINES_SCHEMA}")
-        .parquet(f"{index_dir}/lines")
+        read_loaded_lines(spark, loaded_dir)
         .where((F.col("status") == "parsed") & (F.col("corpus") == corpus))
-        .select("doc_id", "file", "line_no", "byte_offset", "n_bytes")
+        .select("doc_id", "source_name", "file", "line_no", "byte_offset", "n_bytes")
         .join(wrong.select("doc_id", "label", "probability"), "doc_id")
     )
 
@@ -131,13 +160,14 @@ def read_corpus(
 
     ``data_dir`` either holds ``<corpus>_lines.parquet`` or is an output folder of ``ingest_corpus``
     or ``index_corpus_lines``. With ``case_prefix``, the cases are the documents whose id starts
-    with that. ``numbered`` adds ``line_id``, which the lines of ``ingest_corpus`` do not have.
+    with that. ``numbered`` adds ``line_id``.
     """
     raw_table, ingested_table = f"{data_dir}/{corpus}_lines.parquet", f"{data_dir}/lines"
     if path_exists(spark, ingested_table) and not path_exists(spark, raw_table):
-        if numbered and path_exists(spark, f"{data_dir}/checkpoint"):
-            raise ValueError(f"the lines have no numbers; use index_corpus_lines: {data_dir}")
-        lines = spark.read.schema(f"{PLACE_SCHEMA}, {LINES_SCHEMA}").parquet(ingested_table)
+        if numbered:
+            lines = read_loaded_lines(spark, data_dir)
+        else:
+            lines = spark.read.schema(LINES_SCHEMA).parquet(ingested_table)
         texts = lines.where((F.col("status") == "parsed") & (F.col("corpus") == corpus))
     else:
         texts = parse_corpus(spark.read.parquet(raw_table))

@@ -246,7 +246,7 @@ def cross_validation(
 
     A document falls, with all its lines, into the fold of its first line. Each fold is judged by a
     model whose dictionary and weights both come from the other folds only. ``data_dir`` may be an
-    output folder of ``index_corpus_lines``.
+    output folder of ``ingest_corpus`` or ``index_corpus_lines``.
     """
     texts = read_corpus(spark, data_dir, "train", numbered=True)
     runs, held_out = validate_penalties(texts, [PENALTY], n_folds, dictionary_size)

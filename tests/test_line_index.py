@@ -5,6 +5,7 @@ from pathlib import Path
 from urllib.parse import unquote, urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from casesift.plans import corpus, predictions, selection
 from casesift.sources import lines
@@ -72,8 +73,51 @@ def test_indexed_corpus_serves_the_other_jobs(spark, odd_dir, tmp_path):
     assert wrong and {brute_force.cut(line_at(row))[0] for row in located} == wrong
 
 
-def test_lines_without_numbers_are_not_put_into_folds(spark, tmp_path):
-    write_text(f"{tmp_path}/landing/corpus=train/source_name=a/lines.txt", [tables.line(1, "a")])
-    corpus.ingest_corpus(spark, f"{tmp_path}/landing", f"{tmp_path}/loaded")
-    with pytest.raises(ValueError, match="index_corpus_lines"):
-        selection.cross_validation(spark, f"{tmp_path}/loaded")
+@pytest.mark.parametrize("split_bytes, n_broadcast", [("211", 0), ("128m", 10**6)])
+def test_ingested_lines_keep_their_numbers_as_files_arrive(
+    spark, tmp_path, settings, monkeypatch, split_bytes, n_broadcast
+):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    settings({"spark.sql.files.maxPartitionNum": "4"})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(lines, "MAX_BROADCAST_SPLITS", n_broadcast)
+    source, loaded = tmp_path / "landing/corpus=train/source_name=a", f"{tmp_path}/loaded"
+    source.mkdir(parents=True)
+    expected = []
+    # The second delivery's paths sort before those of the first.
+    for delivery in (sorted(FILES)[3:], sorted(FILES)[:3]):
+        for name in delivery:
+            content = FILES[name]
+            (source / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+            for number, line in enumerate(content.removeprefix(b"\xef\xbb\xbf").splitlines(), 1):
+                expected.append((len(expected) + 1, name, number, line))
+        corpus.ingest_corpus(spark, f"{tmp_path}/landing", loaded)
+
+    raw = F.col("line_text").cast("binary")
+    rows = corpus.read_loaded_lines(spark, loaded).select("line_id", "file", "line_no", raw)
+    assert sorted((a, Path(file).name, b, c) for a, file, b, c in rows.collect()) == expected
+
+
+def test_ingested_corpus_names_its_damage_and_serves_the_folds(spark, odd_dir, tmp_path):
+    texts = [row["line_text"] for row in brute_force.read_rows(odd_dir, "train_lines")]
+    loaded = f"{tmp_path}/loaded"
+    for name, delivery in (("b", texts[:70]), ("a", texts[70:])):
+        write_text(f"{tmp_path}/landing/corpus=train/source_name={name}/lines.txt", delivery)
+        corpus.ingest_corpus(spark, f"{tmp_path}/landing", loaded)
+
+    quarantined = corpus.quarantined_lines(spark, loaded).collect()
+    assert len(quarantined) == sum(brute_force.cut(text) is None for text in texts) > 0
+    for row in quarantined:
+        content = Path(unquote(urlparse(row.file).path)).read_bytes()
+        assert content.split(b"\n")[row.line_no - 1].decode() == row.line_text
+
+    numbered = {"train_lines": [(number, None, text) for number, text in enumerate(texts, 1)]}
+    found = selection.cross_validation(spark, loaded).collect()
+    expected = selection.cross_validation(spark, tables.write_tables(tmp_path / "t", numbered))
+    assert [*map(pytest.approx, sorted(found))] == sorted(map(tuple, expected.collect()))
+
+
+def test_lines_stored_without_places_get_no_numbers(spark):
+    stored = spark.createDataFrame([(None,) * 4 + ("a",)], f"{lines.PLACES_SCHEMA}, corpus string")
+    with pytest.raises(ValueError, match="without their places"):
+        lines.number_places(stored, ["corpus"])
