@@ -82,6 +82,13 @@ def post(sender: int, peers: Sequence, sizes: Sequence, vector: np.ndarray, sums
     )
 
 
+def post_weights(shard: pa.StructScalar, weights: np.ndarray, sums: list) -> pa.Table:
+    """A term shard's messages: its weights and sums for itself, and each tile's weights."""
+    key, places = shard["key"].as_py(), shard["places"].values.to_numpy()
+    state = post(STATE, [key], [len(weights)], weights, sums)
+    return pa.concat_tables([state, post(key, *routing(shard), weights[places], [])])
+
+
 def join_messages(inbox: pa.Table) -> tuple[np.ndarray, float]:
     """The messages' vectors end to end, in the order of their senders, and all their sums."""
     inbox = inbox.sort_by("sender")

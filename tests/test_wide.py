@@ -45,6 +45,64 @@ def test_job_equals_the_dense_descent(spark, odd_dir, tmp_path, monkeypatch):
     assert counts_of(counts) == confusion(x, y, weights)
 
 
+def test_update_equals_the_dense_descent_over_old_and_new_terms(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(wide, "TILE_ENTRIES", 1_500)
+    rows = jobs.update_wide_model_job(spark, odd_dir, str(tmp_path), max_iterations=3).collect()
+
+    train, feed = (term_documents(odd_dir, f"{name}_lines").values() for name in ("train", "feed"))
+    old, new = (set(brute_force.dictionary(docs, size=None)) for docs in (train, feed))
+    assert old - new and new - old
+    terms = sorted(old | new)
+    first = descent(*matrix(train, terms), iterations=3)["weights"].iloc[-1]
+    steps = descent(*matrix(feed, terms), iterations=3, start=first)
+    history = spark.read.parquet(f"{tmp_path}/updated/history").toPandas().sort_values("iteration")
+    for column in ("cost", "learning_rate", "step_norm"):
+        assert_allclose(history[column], steps[column], rtol=1e-9)
+    rows.sort(key=lambda row: row.term)
+    assert [row.term for row in rows] == terms
+    assert {row.term for row in rows if row.corpus_weight is None} == new - old
+    assert_allclose([row.weight for row in rows], steps["weights"].iloc[-1], atol=1e-11)
+
+
+def test_stopped_run_goes_on_from_its_last_save(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "SAVE_EVERY", 2)
+    iteration, rates = wide.iteration, []
+
+    def stop_once(matrix, sent, rate, penalty):
+        rates.append(rate)
+        if len(rates) == 4:
+            raise ConnectionError("made up for the test")
+        return iteration(matrix, sent, rate, penalty)
+
+    monkeypatch.setattr(wide, "iteration", stop_once)
+    options = {"max_iterations": 4, "progress_dir": f"{tmp_path}/progress"}
+    with pytest.raises(ConnectionError):
+        jobs.train_wide_model(spark, odd_dir, f"{tmp_path}/model", **options)
+    # The second run cuts other tiles.
+    monkeypatch.setattr(wide, "TILE_ENTRIES", 2_500)
+    history = jobs.train_wide_model(spark, odd_dir, f"{tmp_path}/model", **options)
+    assert rates[4:] == rates[2:4]
+
+    train = term_documents(odd_dir, "train_lines").values()
+    terms = brute_force.dictionary(train, size=None)
+    steps = descent(*matrix(train, terms), iterations=4)
+    assert_allclose([row.cost for row in sorted(history.collect())], steps["cost"], rtol=1e-9)
+    saved = dict(jobs.load_wide_model(spark, f"{tmp_path}/model").collect())
+    assert saved == pytest.approx(dict(zip(terms, steps["weights"].iloc[-1])), abs=1e-11)
+    with pytest.raises(ValueError, match="penalty 10.0"):
+        jobs.train_wide_model(spark, odd_dir, f"{tmp_path}/other", penalty=1, **options)
+
+
+def test_feed_without_words_leaves_the_model_as_it_is(spark, wordless_dir, tmp_path):
+    weights = spark.createDataFrame([("the court", 0.5)], jobs.WEIGHTS_SCHEMA)
+    weights.write.parquet(f"{tmp_path}/old/weights")
+    history = jobs.update_wide_model(spark, wordless_dir, f"{tmp_path}/old", f"{tmp_path}/new")
+    assert history.isEmpty()
+    assert jobs.load_wide_model(spark, f"{tmp_path}/new").collect() == [("the court", 0.5)]
+
+
 def test_corpus_without_words_gives_no_rows(spark, wordless_dir):
     assert jobs.train_wide_model_job(spark, wordless_dir).collect() == []
 
