@@ -13,9 +13,14 @@ MAX_DIMENSIONS = 4_096
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether a vector is there and has no null, infinite or NaN component. Never null."""
-    all_finite = F.forall(vector, lambda x: F.abs(x.cast("double")) < math.inf)
-    return F.coalesce(all_finite, F.lit(False))
+    """Whether a vector is there and has no null, infinite or NaN component. Never null.
+
+    Spark compiles these array functions, whereas it interprets ``forall`` for every component. NaN
+    counts as the greatest number, and a null component makes a search that finds nothing null.
+    """
+    components = vector.cast("array<double>")
+    is_bounded = F.coalesce(F.array_max(components), F.lit(0.0)) < math.inf
+    return F.coalesce(is_bounded & ~F.array_contains(components, -math.inf), F.lit(False))
 
 
 def quantize(vector: Column, steps: int) -> Column:

@@ -19,11 +19,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
-from casesift.llm.vectors import as_lists, as_matrix, is_finite, quantize, widest
+from casesift.llm.vectors import as_lists, as_matrix, is_finite, widest
 from casesift.sources.storage import ensure_checkpoint_dir
 
 N_COMPONENTS = 32
@@ -191,6 +191,21 @@ def identity_error(whitened: DataFrame, n_components: int) -> float:
     return float(np.abs(covariance - np.eye(n_components)).max(initial=0))
 
 
+def scaled_deviation(vector: Column, sums: np.ndarray, n_vectors: int) -> Column:
+    """The exact sum of the squares of ``n_vectors * vector - sums``, or null beyond 64 bits."""
+    base, remainder = np.divmod(sums, max(n_vectors, 1))
+
+    @F.arrow_udf("long")
+    def deviation(vectors: pa.Array) -> pa.Array:
+        centered = as_matrix(vectors, len(base)) - base
+        # Integers wrap around at 2^64, so the sum is exact where its estimate is well below that.
+        exact = np.square(n_vectors * centered - remainder).sum(axis=1)
+        estimate = np.square(float(n_vectors) * centered - remainder).sum(axis=1)
+        return pa.array(exact, mask=(estimate > 1.5 * 2**63) | (exact < 0))
+
+    return deviation(vector)
+
+
 def whitened_embeddings(
     spark: SparkSession, data_dir: str, n_components: int = N_COMPONENTS
 ) -> DataFrame:
@@ -205,19 +220,15 @@ def whitened_embeddings(
     embeddings = embeddings.where(is_finite(F.col("embedding")))
     padding = F.array_repeat(F.lit(0.0), widest(embeddings, "embedding") - F.size("embedding"))
     padded = F.concat(F.col("embedding").cast("array<double>"), padding)
-    steps = quantize(padded, QUANTIZATION_STEPS)
-    vectors = embeddings.select("vec_id", F.transform(steps, lambda x: x + OFFSET).alias("vector"))
+    fixed_point = F.transform(padded, lambda c: F.floor(QUANTIZATION_STEPS * c) + OFFSET)
     # Several passes follow, and each would work out the fixed-point form again.
-    vectors = vectors.checkpoint()
+    vectors = embeddings.select("vec_id", fixed_point.alias("vector")).checkpoint()
 
     model = fit_whitening(vectors, n_components=n_components)
     whitened, n = whiten(vectors, model), F.lit(model.n_vectors).cast("long")
     by_place = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"))
-    sums = F.lit([total for _, total in sorted(by_place.collect())]).cast("array<long>")
-    gaps = F.zip_with("vector", sums, lambda x, total: n * x - total)
-    deviation = F.aggregate(
-        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
-    )
+    sums = np.int64([total for _, total in sorted(by_place.collect())])
+    deviation = scaled_deviation(F.col("vector"), sums, model.n_vectors)
     shares = F.lit([float(e / model.total_variance) for e in model.variances]).cast("array<double>")
     return (
         whitened.select("vec_id", deviation.alias("deviation"), "whitened")

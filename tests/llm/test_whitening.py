@@ -10,6 +10,7 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from casesift.llm import whitening
+from casesift.llm.vectors import is_finite
 from tests.brute_force import read_rows
 
 SPECTRA = {
@@ -72,6 +73,29 @@ def test_job_equals_exact_arithmetic(spark, sample_dir, tmp_path, table):
     assert len(set(rows["identity_error"])) == 1 and rows["identity_error"].max() < 1e-12
 
 
+@pytest.mark.parametrize("n, sums", [(1, [0, 0]), (3, [-7, 11]), (10**9, [10**15 + 1, -5])])
+def test_deviation_is_exact_up_to_64_bits_and_then_null(spark, n, sums):
+    edge = math.isqrt(2**63) // n
+    gaps = [0, -1, edge - 1, edge, edge + 1, -edge - 2, edge * 13 // 10, 2**32, 2**32 + 1, 2**61]
+    vectors = [[sums[0] // n + gap, 0] for gap in gaps]
+    rows = spark.createDataFrame([(vector,) for vector in vectors], "vector array<long>")
+    deviation = whitening.scaled_deviation(F.col("vector"), np.int64(sums), n)
+    exact = [sum((n * x - total) ** 2 for x, total in zip(vector, sums)) for vector in vectors]
+    found = [value for (value,) in rows.coalesce(1).select(deviation).collect()]
+    assert found == [value if value < 2**63 else None for value in exact]
+
+
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_usable_vectors_are_those_of_finite_numbers(spark, kind):
+    values = [0.0, -3e38, 3e38, None, math.nan, math.inf, -math.inf]
+    vectors = [None, [], *([a] for a in values), *([a, b] for a in values for b in values)]
+    rows = spark.createDataFrame([(vector,) for vector in vectors], f"vector array<{kind}>")
+    assert [usable for (usable,) in rows.select(is_finite(F.col("vector"))).collect()] == [
+        vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+        for vector in vectors
+    ]
+
+
 def frame(spark, vectors):
     schema = "vector array<double>, whitened string"
     rows = spark.createDataFrame([(vector, "stale") for vector in vectors], schema)
