@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
 from casesift.llm.vectors import as_lists, as_matrix, is_finite, quantize, widest
-from casesift.sources.storage import ensure_checkpoint_dir
+from casesift.sources.storage import ensure_checkpoint_dir, refuse_existing
 
 N_PARTS, N_ENTRIES, N_ROUNDS = 16, 64, 2
 QUANTIZATION_STEPS = 256
@@ -207,6 +207,23 @@ def decode_vectors(rows: DataFrame, codebooks: np.ndarray) -> DataFrame:
     return rows.withColumn("decoded", decode("code"))
 
 
+def checksum_of(codebooks: np.ndarray) -> str:
+    """The SHA-256 of all components in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+
+
+def save_codebooks(spark: SparkSession, codebooks: np.ndarray, codebooks_dir: str) -> None:
+    """Write codebooks as one row of Parquet, into a new folder."""
+    table = pa.table({"shape": [codebooks.shape], "components": [codebooks.ravel()]})
+    spark.createDataFrame(table).write.parquet(codebooks_dir)
+
+
+def load_codebooks(spark: SparkSession, codebooks_dir: str) -> np.ndarray:
+    """Read back what ``save_codebooks`` wrote."""
+    shape, components = spark.read.parquet(codebooks_dir).select("shape", "components").first()
+    return np.int64(components).reshape(shape)
+
+
 def with_label_errors(codes: DataFrame) -> DataFrame:
     """Add ``label_error``: the sum of ``error`` over all rows with the same ``label``, null too."""
     salted = codes.withColumn("salt", F.pmod(F.xxhash64("vec_id", "code"), F.lit(LABEL_SALTS)))
@@ -228,25 +245,42 @@ def compressed_embeddings(
     n_parts: int = N_PARTS,
     n_entries: int = N_ENTRIES,
     n_rounds: int = N_ROUNDS,
+    codebooks_dir: str | None = None,
 ) -> DataFrame:
     """Learn codebooks from all embeddings, and give each one's code in hex with its error.
 
     Components are scaled by 256 and rounded down. ``label_error`` shows which labels compress
     badly, and ``codebooks_sha256`` ties the codes to the codebooks that can decode them.
-    Embeddings that are null or not finite give no row.
+    Embeddings that are null or not finite give no row. ``codebooks_dir`` gets the codebooks.
     """
+    refuse_existing(spark, *filter(None, [codebooks_dir]))
     ensure_checkpoint_dir(spark)
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     vectors = embeddings.where(is_finite(F.col("embedding"))).select(
         "vec_id", "label", quantize(F.col("embedding"), QUANTIZATION_STEPS).alias("vector")
     )
     codebooks = fit_codebooks(vectors, n_parts, n_entries, n_rounds)
-    checksum = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    if codebooks_dir:
+        save_codebooks(spark, codebooks, codebooks_dir)
     codes = encode_vectors(vectors, codebooks).drop("vector").checkpoint()
     return with_label_errors(codes).select(
         "vec_id",
         F.lower(F.hex("code")).alias("code"),
         "error",
         "label_error",
-        F.lit(checksum).alias("codebooks_sha256"),
+        F.lit(checksum_of(codebooks)).alias("codebooks_sha256"),
     )
+
+
+def restored_embeddings(spark: SparkSession, codes_dir: str, codebooks_dir: str) -> DataFrame:
+    """Turn a stored result of ``compressed_embeddings`` back into approximate embeddings.
+
+    A component comes back in the middle of its step, and a null or invalid code gives null. Codes
+    that were made with other codebooks would decode to nonsense, and are refused.
+    """
+    codebooks, codes = load_codebooks(spark, codebooks_dir), spark.read.parquet(codes_dir)
+    if not codes.where(~F.col("codebooks_sha256").eqNullSafe(checksum_of(codebooks))).isEmpty():
+        raise ValueError(f"some codes in {codes_dir} do not belong to {codebooks_dir}")
+    decoded = decode_vectors(codes.select("vec_id", F.unhex("code").alias("code")), codebooks)
+    embedding = F.transform("decoded", lambda x: (x + 0.5) / QUANTIZATION_STEPS)
+    return decoded.select("vec_id", embedding.cast("array<float>").alias("embedding"))

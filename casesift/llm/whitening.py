@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from casesift.llm.sums import sum_arrays
 from casesift.llm.vectors import as_lists, as_matrix, is_finite, widest
-from casesift.sources.storage import ensure_checkpoint_dir
+from casesift.sources.storage import ensure_checkpoint_dir, refuse_existing
 
 N_COMPONENTS = 32
 
@@ -185,6 +185,20 @@ def whiten(rows: DataFrame, model: Whitening, column: str = "vector") -> DataFra
     return rows.withColumn("whitened", F.when(usable, project(vector)))
 
 
+def save_whitening(spark: SparkSession, model: Whitening, model_dir: str) -> None:
+    """Write a fitted whitening as one row of Parquet, into a new folder."""
+    fields = model._replace(directions=model.directions.ravel())._asdict()
+    spark.createDataFrame(pa.table({k: [v] for k, v in fields.items()})).write.parquet(model_dir)
+
+
+def load_whitening(spark: SparkSession, model_dir: str) -> Whitening:
+    """Read back exactly what ``save_whitening`` wrote."""
+    row = spark.read.parquet(model_dir).first()
+    directions = np.reshape(row.directions, (len(row.center), len(row.variances)))
+    arrays = {name: np.array(row[name]) for name in ("center", "correction", "variances")}
+    return Whitening(**row.asDict())._replace(directions=directions, **arrays)
+
+
 def identity_error(whitened: DataFrame, n_components: int) -> float:
     """The largest entry by which the covariance of ``whitened`` differs from the identity."""
     *_, covariance = moments(whitened.select("whitened").dropna(), n_components)
@@ -207,14 +221,19 @@ def scaled_deviation(vector: Column, sums: np.ndarray, n_vectors: int) -> Column
 
 
 def whitened_embeddings(
-    spark: SparkSession, data_dir: str, n_components: int = N_COMPONENTS
+    spark: SparkSession,
+    data_dir: str,
+    n_components: int = N_COMPONENTS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Whiten all embeddings in fixed-point form, with one row per embedding and component.
 
     ``explained`` is the component's share of the variance, and ``identity_error`` measures the
     result afresh. ``deviation`` is the exact squared distance from the mean times ``n`` squared,
     or null if that exceeds 64 bits. Embeddings that are null or not finite give no rows.
+    ``model_dir`` gets the whitening, so that later vectors in the same form can join these.
     """
+    refuse_existing(spark, *filter(None, [model_dir]))
     ensure_checkpoint_dir(spark)
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     embeddings = embeddings.where(is_finite(F.col("embedding")))
@@ -225,6 +244,8 @@ def whitened_embeddings(
     vectors = embeddings.select("vec_id", fixed_point.alias("vector")).checkpoint()
 
     model = fit_whitening(vectors, n_components=n_components)
+    if model_dir:
+        save_whitening(spark, model, model_dir)
     whitened, n = whiten(vectors, model), F.lit(model.n_vectors).cast("long")
     by_place = vectors.select(F.posexplode("vector")).groupBy("pos").agg(F.sum("col"))
     sums = np.int64([total for _, total in sorted(by_place.collect())])

@@ -107,3 +107,20 @@ def test_empty_table_gives_empty_codebooks(spark):
     codebooks = vector_codes.fit_codebooks(frame(spark, []))
     assert codebooks.size == 0
     assert vector_codes.encode_vectors(frame(spark, [(1, [2])]), codebooks).first().code is None
+
+
+def test_stored_codes_are_restored_only_by_their_own_codebooks(spark, tmp_path):
+    x = np.random.default_rng(7).normal(0, 0.2, (80, 8))
+    table = pa.table({"vec_id": range(80), "label": [0] * 80, "embedding": x.tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    codes_dir, own, other = (f"{tmp_path}/{name}" for name in ("codes", "own", "other"))
+    codes = vector_codes.compressed_embeddings(spark, str(tmp_path), 4, 9, codebooks_dir=own)
+    codes.write.parquet(codes_dir)
+
+    restored = sorted(vector_codes.restored_embeddings(spark, codes_dir, own).collect())
+    gaps = np.floor(256 * np.array([row.embedding for row in restored])) - np.floor(256 * x)
+    assert np.square(gaps).sum(axis=1).tolist() == [row.error for row in sorted(codes.collect())]
+    vector_codes.save_codebooks(spark, np.empty((4, 0, 2), np.int64), other)
+    assert vector_codes.load_codebooks(spark, other).shape == (4, 0, 2)
+    with pytest.raises(ValueError, match="do not belong"):
+        vector_codes.restored_embeddings(spark, codes_dir, other)

@@ -125,3 +125,20 @@ def test_job_on_an_empty_table(spark, tmp_path):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     empty.write.parquet(f"{tmp_path}/embeddings.parquet")
     assert whitening.whitened_embeddings(spark, str(tmp_path)).collect() == []
+
+
+def test_saved_whitening_places_vectors_as_the_job_did(spark, tmp_path):
+    x = np.random.default_rng(3).integers(-64, 64, (30, 3))
+    table = pa.table({"vec_id": range(30), "embedding": (x / 64).tolist()})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    result = whitening.whitened_embeddings(spark, str(tmp_path), 2, f"{tmp_path}/model")
+    model = whitening.load_whitening(spark, f"{tmp_path}/model")
+    later = whitening.whiten(frame(spark, (x + float(whitening.OFFSET)).tolist()), model).collect()
+    expected = [row.whitened for row in sorted(result.collect())]
+    assert_allclose(np.ravel([row.whitened for row in later]), expected, atol=1e-14)
+
+
+def test_whitening_without_components_is_saved_too(spark, tmp_path):
+    whitening.save_whitening(spark, whitening.fit_whitening(frame(spark, [])), f"{tmp_path}/model")
+    model = whitening.load_whitening(spark, f"{tmp_path}/model")
+    assert whitening.whiten(frame(spark, [[1.0]]), model).first().whitened == []
