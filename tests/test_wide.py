@@ -1,5 +1,6 @@
 """The model over words and word pairs against the dense descent, and how its work is spread."""
 
+import os
 from itertools import pairwise
 
 import numpy as np
@@ -139,3 +140,21 @@ def test_model_with_a_broken_weight_is_refused(spark, odd_dir, tmp_path):
     weights.write.parquet(f"{tmp_path}/weights")
     with pytest.raises(ValueError, match="not finite"):
         jobs.score_wide_model(spark, odd_dir, str(tmp_path))
+
+
+def test_iterations_leave_no_files_behind(spark, odd_dir, tmp_path, monkeypatch):
+    manager = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = [*map(str, manager.localDirs()), spark.conf.get("spark.checkpoint.dir")]
+    iteration, files = wide.iteration, []
+
+    def recording(*arguments):
+        files.append(files_in(folders))
+        return iteration(*arguments)
+
+    monkeypatch.setattr(wide, "iteration", recording)
+    jobs.train_wide_model(spark, odd_dir, f"{tmp_path}/model", max_iterations=5)
+    assert len(files) == 5 and len(files[4] - files[0]) <= 1.5 * len(files[1] - files[0])
+
+
+def files_in(folders):
+    return {f"{at}/{name}" for top in folders for at, _, names in os.walk(top) for name in names}
