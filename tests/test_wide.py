@@ -158,3 +158,14 @@ def test_iterations_leave_no_files_behind(spark, odd_dir, tmp_path, monkeypatch)
 
 def files_in(folders):
     return {f"{at}/{name}" for top in folders for at, _, names in os.walk(top) for name in names}
+
+
+def test_update_keeps_no_copy_of_the_model_or_the_matrix(spark, odd_dir, tmp_path):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    model = spark.range(100_000).select(word.alias("term"), F.lit(0.01).alias("weight"))
+    model.write.parquet(f"{tmp_path}/old/weights")
+    shared = [spark.conf.get("spark.checkpoint.dir")]
+    before = files_in(shared)
+    jobs.update_wide_model(spark, odd_dir, f"{tmp_path}/old", f"{tmp_path}/new", max_iterations=2)
+    assert sum(map(os.path.getsize, files_in(shared) - before)) < 200_000
+    assert jobs.load_wide_model(spark, f"{tmp_path}/old").count() == 100_000
