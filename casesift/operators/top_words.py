@@ -10,10 +10,14 @@ rounds, after the threshold algorithm of Cao and Wang (2004):
    falls short of the bar, and each of the others has an upper bound.
 3. Each reports what it still holds of the words whose upper bound reaches the raised bar.
 
+A partition with very many different words is counted in *blocks*, each of which then reports like a
+partition of its own, so a task's memory depends on neither its input nor the vocabulary.
+
 No count is sent twice, and the result is that of a full count, ties included.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,30 +30,44 @@ from casesift.operators.kernels import split_words
 from casesift.operators.lookups import split_by_key
 from casesift.sources.storage import ensure_checkpoint_dir
 
-# A partition's counts are added up whenever this many rows of them have gathered.
-MERGE_ROWS = 2_000_000
+# Text is split into words about so many bytes at a time.
+SLICE_BYTES = 2_000_000
+
+# A block's counts are added up whenever this many rows of them have gathered, and it ends once it
+# has that many different words.
+BLOCK_WORDS = 250_000
 BATCH_ROWS = 10_000
 
 
 def partition_counts(texts: DataFrame) -> DataFrame:
-    """Each partition's words with their ``occurrences`` and ``place``, and its ``n_tokens``."""
+    """Each block's words with their ``occurrences`` and ``place``, and its ``n_tokens``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def merged(parts: list[pa.Table]) -> pa.Table:
-            sums = pa.concat_tables(parts).group_by("values", use_threads=False)
-            return sums.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("values", use_threads=False)
+        return sums.aggregate([("counts", "sum")]).rename_columns({"counts_sum": "counts"})
 
+    def ranked(block: pa.Table) -> list[pa.RecordBatch]:
+        counts = block.sort_by([("counts", "descending"), ("values", "ascending")])
+        n_tokens = np.full(len(counts), counts["counts"].to_numpy().sum(), np.int64)
+        columns = [counts["values"], counts["counts"], np.arange(len(counts)), n_tokens]
+        table = pa.table(columns, ["word", "occurrences", "place", "n_tokens"])
+        return table.to_batches(BATCH_ROWS)
+
+    def slices(texts: pa.Array) -> Iterator[pa.Array]:
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy()) // SLICE_BYTES
+        for start, stop in pairwise([0, *np.flatnonzero(np.diff(ends)) + 1, len(texts)]):
+            yield pa.concat_arrays([texts[start:stop]])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for batch in batches:
-            parts.append(pa.Table.from_struct_array(pc.value_counts(split_words(batch["text"])[0])))
-            if sum(map(len, parts[1:])) > MERGE_ROWS:
+        for texts in (part for batch in batches for part in slices(batch["text"])):
+            parts.append(pa.Table.from_struct_array(pc.value_counts(split_words(texts)[0])))
+            if sum(map(len, parts[1:])) >= BLOCK_WORDS:
                 parts = [merged(parts)]
+            if len(parts[0]) >= BLOCK_WORDS:
+                yield from ranked(parts.pop())
         if parts:
-            counts = merged(parts).sort_by([("counts", "descending"), ("values", "ascending")])
-            n_tokens = np.full(len(counts), counts["counts"].to_numpy().sum(), np.int64)
-            columns = [counts["values"], counts["counts"], np.arange(len(counts)), n_tokens]
-            table = pa.table(columns, ["word", "occurrences", "place", "n_tokens"])
-            yield from table.to_batches(BATCH_ROWS)
+            yield from ranked(merged(parts))
 
     schema = "word string, occurrences long, place long, n_tokens long"
     return texts.select("text").mapInArrow(count, schema)
@@ -64,7 +82,7 @@ def dictionary_by_thresholds(texts: DataFrame, size: int = DICTIONARY_SIZE) -> D
     """What ``make_dictionary`` gives, for a fraction of the shuffle if the vocabulary is large.
 
     The partial counts are cached where they are made. The partitions of ``texts`` must hold the
-    same rows if they are computed again, as those of a file scan do.
+    same rows in the same order if they are computed again, as those of a file scan do.
     """
     ensure_checkpoint_dir(texts.sparkSession)
     occurrences, is_leading = F.col("occurrences"), F.col("place") < size

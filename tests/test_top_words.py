@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from casesift.operators.features import make_dictionary
-from casesift.operators.top_words import dictionary_by_thresholds
+from casesift.operators.top_words import dictionary_by_thresholds, partition_counts
 from tests.tables import WORDS
 from tests.test_shuffles import bytes_shuffled_by
 
@@ -43,3 +43,12 @@ def test_rare_words_are_not_shuffled(spark):
     full = bytes_shuffled_by(spark, lambda: make_dictionary(texts, 500))
     assert bytes_shuffled_by(spark, lambda: dictionary_by_thresholds(texts, 500)) < full / 8
     assert dictionary_by_thresholds(texts, 500).exceptAll(make_dictionary(texts, 500)).isEmpty()
+
+
+def test_a_large_vocabulary_is_counted_in_bounded_blocks(spark):
+    number = F.when(F.col("id") % 10 == 0, F.col("id") % 70).otherwise(F.col("id"))
+    word = F.translate(number.cast("string"), "0123456789", "abcdefghij")
+    texts = spark.range(800_000, numPartitions=1).select(word.alias("text"))
+    assert partition_counts(texts).agg(F.max("place")).first()[0] < 600_000
+    expected = sorted(make_dictionary(texts, 20).collect())
+    assert sorted(dictionary_by_thresholds(texts, 20).collect()) == expected
