@@ -2,8 +2,8 @@
 
 The cost is the summed log loss plus ``penalty`` times the sum of squared weights. An iteration is
 one Spark job over cached examples: every task sums loss and gradient over its own partition, and
-only vectors of dictionary length reach the driver. Several runs can share the same passes, which
-makes a sweep or a cross-validation little dearer than a single run.
+only one vector of dictionary length reaches the driver. Several runs can share the same passes,
+which makes a sweep or a cross-validation little dearer than a single run.
 """
 
 import logging
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from casesift.operators.features import DICTIONARY_SIZE, make_dictionary, presence_features
 from casesift.operators.kernels import SparseBatch
-from casesift.sources.storage import ensure_checkpoint_dir
+from casesift.sources.storage import ensure_checkpoint_dir, short_lived_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ FULL_RUN_ITERATIONS = 400
 SHORT_RUN_RATE = 10.0
 SHORT_RUN_ITERATIONS = 30
 
-# About this many partial sums meet in one place, be it a task or the driver.
+# About this many partial sums meet in one task.
 SUM_FAN_IN = 64
 
 HISTORY_SCHEMA = (
@@ -156,8 +156,8 @@ def sum_over_examples(
     """Add up the arrays that ``summarize`` gives for each Arrow batch of ``examples``.
 
     Spark has no aggregate for vectors, and exploding every feature into a row of its own makes a
-    pass several times slower. Each task here emits a single vector instead. When there are many
-    tasks these are added up in a tree, so the driver's load does not grow with the corpus. The
+    pass several times slower. Each task here emits a single vector instead. The executors add these
+    up in a tree, in a fixed order, so the driver gets one vector whatever the corpus. The
     examples may have been through ``pack_examples``.
     """
     is_packed = examples.columns == ["block"]
@@ -180,10 +180,16 @@ def sum_over_examples(
 
     totals = examples.mapInArrow(sum_partition, "total binary")
     n_totals = examples.rdd.getNumPartitions()
-    while n_totals > SUM_FAN_IN:
-        n_totals = math.ceil(n_totals / SUM_FAN_IN)
-        totals = totals.repartition(n_totals).mapInArrow(sum_totals, "total binary")
-    parts = (np.frombuffer(row.total).reshape(shape) for row in totals.collect())
+    with short_lived_shuffles(examples.sparkSession):
+        while n_totals > 1:
+            n_totals = math.ceil(n_totals / SUM_FAN_IN)
+            totals = (
+                totals.withColumn("task", F.spark_partition_id())
+                .repartition(n_totals)
+                .sortWithinPartitions("task")
+                .mapInArrow(sum_totals, "total binary")
+            )
+        parts = (np.frombuffer(row.total).reshape(shape) for row in totals.collect())
     return sum(parts, np.zeros(shape))
 
 
