@@ -33,3 +33,10 @@ def test_a_pass_towards_the_optimum_sends_one_sum(examples, collected):
     (point,) = optimum.measure(examples, [np.zeros(3)], descent.PENALTY)
     assert point.cost == pytest.approx(60 * np.log(2))
     assert collected == [8 * (2 + 3 * 3)]
+
+
+def test_runs_that_share_their_passes_send_one_sum_each(examples, collected):
+    runs = [descent.Run(np.zeros(3), 60, penalty=penalty) for penalty in (1, 10, 100, 1_000)]
+    descent.descend(examples, runs, max_iterations=1)
+    assert [run.final_cost for run in runs] == pytest.approx([60 * np.log(2)] * 4)
+    assert collected == [8 * 4 * (1 + 3)]
