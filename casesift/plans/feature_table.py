@@ -1,7 +1,7 @@
 """Keep the training features equal to a full rebuild while documents arrive.
 
 A new batch moves the dictionary, and a word that enters it must count in old documents too. The
-table therefore keeps each document's *bag*, the counts of all its words, and not only its features.
+table therefore keeps each document's *bag*, the set of all its words, and not only its features.
 Bags are bucketed by ``doc_id``. A batch appends its own, and the features are then derived bucket
 by bucket: no raw text is read again, and nothing that is stored is shuffled.
 
@@ -16,10 +16,13 @@ written, so a reader always gets features and a dictionary that belong together:
     The whole state, as ``build_feature_table`` writes it and ``train_from_features`` reads it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casesift.functions.text import utc_day
@@ -29,7 +32,9 @@ from casesift.operators.features import (
     explode_words,
     parse_corpus,
     rank_words,
+    split_by_length,
 )
+from casesift.operators.kernels import distinct_pairs, split_words
 from casesift.operators.lookups import distinct_messages, unseen_deliveries
 from casesift.plans.corpus import read_corpus
 from casesift.sources.buckets import read_bucketed, write_bucketed
@@ -43,33 +48,80 @@ from casesift.sources.storage import (
     scratch_folder,
 )
 
-# A bag has one row per word, so that no document outgrows a row. Its null word counts its lines.
-BAGS_SCHEMA = "doc_id string, label int, word string, occurrences bigint"
+# A short document has a row per line, with its distinct ``words`` joined by spaces. A long one has
+# a row per ``word``, so that no document outgrows a row. The ``occurrences`` of the null word count
+# a document's lines.
+BAGS_SCHEMA = "doc_id string, label int, word string, occurrences bigint, words string"
 COUNTS_SCHEMA = "word string, occurrences bigint"
 
+# The most characters that a short document has in one version.
+SHORT_DOCUMENT = 200_000
 
-def bags_of(texts: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    words = explode_words(texts.select(*extra_keys, *DOCUMENT, "text"), mark_lines=True)
-    return words.groupBy(*extra_keys, *DOCUMENT, "word").agg(F.count("*").alias("occurrences"))
+
+def bags_of(texts: DataFrame) -> DataFrame:
+    """Bags from rows of ``text`` that each stand for ``n_lines``, be they lines or older bags."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, rows = split_words(batch["text"])
+            words = words.dictionary_encode()
+            rows, ids = distinct_pairs(rows, words.indices.to_numpy())
+            offsets = np.searchsorted(rows, np.arange(len(batch) + 1))
+            lists = pa.ListArray.from_arrays(offsets, words.dictionary.take(ids))
+            yield batch.drop_columns("text").append_column("words", pc.binary_join(lists, " "))
+
+    lines = texts.select(*DOCUMENT, F.col("n_lines").alias("occurrences"), "text")
+    short, long, _ = split_by_length(lines, SHORT_DOCUMENT)
+    schema = "doc_id string, label int, occurrences bigint, words string"
+    return (
+        explode_words(long, mark_lines=True)
+        .groupBy(*DOCUMENT, "word")
+        .agg(F.sum(line_count()).alias("occurrences"))
+        .unionByName(short.mapInArrow(thin, schema), allowMissingColumns=True)
+    )
+
+
+def line_count() -> Column:
+    """How many lines a row of a bag stands for."""
+    return F.when(F.col("word").isNull(), F.col("occurrences"))
+
+
+def bag_texts(bags: DataFrame) -> DataFrame:
+    """Stored bags in the form that ``bags_of`` takes."""
+    text = F.coalesce("words", "word", F.lit(""))
+    return bags.select(*DOCUMENT, line_count().alias("n_lines"), text.alias("text"))
 
 
 def features_of(bags: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each document's ``n_lines`` and ``indices``, if it holds a dictionary word."""
-    n_lines = F.sum(F.when(F.col("word").isNull(), F.col("occurrences"))).alias("n_lines")
+    entries = dictionary.select("word", "pos").toArrow()
+    known, positions = entries["word"].combine_chunks(), entries["pos"].to_numpy()
+
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        words, rows = split_words(texts)
+        found = pc.index_in(words, known.cast(words.type)).fill_null(-1).to_numpy()
+        rows, indices = distinct_pairs(rows[found >= 0], positions[found[found >= 0]])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), indices)
+
+    # Only the dictionary words of a long document are gathered, which bounds its text.
+    text = F.concat_ws(" ", F.collect_list("words"), F.collect_set("word")).alias("text")
     return (
         bags.join(F.broadcast(dictionary.select("word", "pos")), "word", "left")
         .where(F.col("word").isNull() | F.col("pos").isNotNull())
         .groupBy(*DOCUMENT)
-        .agg(n_lines, F.sort_array(F.collect_set("pos")).alias("indices"))
+        .agg(F.sum(line_count()).alias("n_lines"), text)
+        # Marked like this, the function is not run a second time for the filter.
+        .select(*DOCUMENT, "n_lines", encode.asNondeterministic()("text").alias("indices"))
         .where(F.size("indices") > 0)
     )
 
 
 def add_batch(
-    bags: DataFrame, message_ids: DataFrame, table: str, dictionary_size: int, n_buckets: int
+    texts: DataFrame, message_ids: DataFrame, table: str, dictionary_size: int, n_buckets: int
 ) -> None:
     """Write the next version. The two settings count only for a new table, which keeps them."""
-    spark, versions = bags.sparkSession, f"{table}/versions"
+    spark, versions = texts.sparkSession, f"{table}/versions"
     total = F.sum("occurrences").alias("occurrences")
     earlier, last = current_paths(spark, versions), latest_version(spark, versions)
     if last:
@@ -82,19 +134,23 @@ def add_batch(
         paths = [f"{part}/bags" for part in folders]
         return read_bucketed(spark, paths, BAGS_SCHEMA, "doc_id", n_buckets)
 
+    def stored_counts(folders: Sequence[str]) -> DataFrame:
+        return spark.read.schema(COUNTS_SCHEMA).parquet(*[f"{part}/counts" for part in folders])
+
+    lines = texts.select(*DOCUMENT, F.lit(1).cast("long").alias("n_lines"), "text")
+    added = explode_words(texts.select("text")).withColumn("occurrences", F.lit(1).cast("long"))
     if is_full and earlier:
         # Every few batches the bags are folded together, so that reads stay short.
-        write_bucketed(bags, f"{folder}/batch/bags", "doc_id", n_buckets)
-        with stored_bags([*earlier, f"{folder}/batch"]) as parts:
-            merged = parts.groupBy(*DOCUMENT, "word").agg(total)
+        with stored_bags(earlier) as parts:
+            merged = bags_of(bag_texts(parts).unionByName(lines))
             write_bucketed(merged, f"{folder}/bags", "doc_id", n_buckets)
+        added = added.unionByName(stored_counts(earlier))
     else:
-        write_bucketed(bags, f"{folder}/bags", "doc_id", n_buckets)
+        write_bucketed(bags_of(lines), f"{folder}/bags", "doc_id", n_buckets)
     folders = [folder] if is_full else [folder, *earlier]
 
-    added = spark.read.schema(BAGS_SCHEMA).parquet(f"{folder}/bags").dropna(subset="word")
     added.groupBy("word").agg(total).write.parquet(f"{folder}/counts")
-    counts = spark.read.schema(COUNTS_SCHEMA).parquet(*[f"{f}/counts" for f in folders])
+    counts = stored_counts(folders)
     dictionary = rank_words(counts.groupBy("word").agg(total), dictionary_size)
     dictionary.write.parquet(f"{folder}/dictionary")
     with stored_bags(folders) as all_bags:
@@ -126,7 +182,7 @@ def update_feature_table(
     n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if not latest_version(spark, versions):
         no_messages = spark.range(0, numPartitions=1).toDF("message_id")
-        corpus = bags_of(read_corpus(spark, data_dir, "train"))
+        corpus = read_corpus(spark, data_dir, "train")
         add_batch(corpus, no_messages, table, dictionary_size, n_buckets)
 
     seen = [f"{version.path}/messages" for version in list_versions(spark, versions)]
@@ -134,9 +190,9 @@ def update_feature_table(
     week = F.trunc(utc_day(F.col("received_at")), "week").alias("week")
     arrivals = feed.select("message_id", "line_text", week)
     ids = arrivals.select("week", "message_id").distinct().checkpoint()
-    bags = bags_of(parse_corpus(distinct_messages(arrivals)), ["week"]).checkpoint()
+    texts = parse_corpus(distinct_messages(arrivals)).drop("message_id").checkpoint()
     for (start,) in sorted(ids.select("week").distinct().collect()):
-        batch = (rows.where(F.col("week") == start).drop("week") for rows in (bags, ids))
+        batch = (rows.where(F.col("week") == start).drop("week") for rows in (texts, ids))
         add_batch(*batch, table, dictionary_size, n_buckets)
 
     return spark.read.parquet(f"{latest_version(spark, versions).path}/features").select(

@@ -52,3 +52,23 @@ def test_batches_equal_a_rebuild_through_a_stop_and_a_compaction(spark, tmp_path
         assert len(features.collect()) == 3
         plan = features._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_bags_take_a_row_per_line_and_long_ones_hold_each_word_once(spark, tmp_path):
+    words = sorted(set(tables.WORDS))[:40]
+    train = [(n, None, line(n, " ".join(words * 2))) for n in range(5)]
+    train += [(n, None, line(77, "zz yy " * 500)) for n in range(5, 105)]
+    data_dir = tables.write_tables(tmp_path / "data", {"train_lines": train, "feed_lines": []})
+    features = feature_table.update_feature_table(spark, data_dir, f"{tmp_path}/table").collect()
+    short = [(str(n), 0, 1, 40, ",".join(map(str, range(2, 42)))) for n in range(5)]
+    assert sorted(features) == [*short, ("77", 0, 100, 2, "0,1")]
+    (version,) = list_versions(spark, f"{tmp_path}/table/versions")
+    assert spark.read.parquet(f"{version.path}/bags").count() <= 5 + 3
+
+
+def test_rows_per_word_and_per_line_make_one_bag(spark):
+    old = [("1", 0, word, n, None) for word, n in [(None, 2), ("car", 7), ("rare", 1)]]
+    new = [("1", 0, None, 1, "the car")]
+    bags = spark.createDataFrame(old + new, feature_table.BAGS_SCHEMA)
+    dictionary = spark.createDataFrame([("car", 1), ("the", 0)], "word string, pos int")
+    assert feature_table.features_of(bags, dictionary).collect() == [("1", 0, 3, [0, 1])]
