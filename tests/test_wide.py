@@ -1,16 +1,20 @@
 """The model over words and word pairs against the dense descent, and how its work is spread."""
 
 import os
+import uuid
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from casesift.operators import wide
+from casesift.operators import kernels, wide
 from casesift.operators.descent import Run
 from casesift.plans import wide as jobs
+from casesift.plans.corpus import read_corpus
 from casesift.plans.evaluation import evaluate_predictions
 from tests import brute_force
 from tests.brute_force import confusion, counts_of, descent, matrix
@@ -169,3 +173,80 @@ def test_update_keeps_no_copy_of_the_model_or_the_matrix(spark, odd_dir, tmp_pat
     jobs.update_wide_model(spark, odd_dir, f"{tmp_path}/old", f"{tmp_path}/new", max_iterations=2)
     assert sum(map(os.path.getsize, files_in(shared) - before)) < 200_000
     assert jobs.load_wide_model(spark, f"{tmp_path}/old").count() == 100_000
+
+
+def write_lines(spark, path, numbers, n_words):
+    """A made-up line for each number, with words that no other line has."""
+    first = F.col("id") * n_words
+    digits = F.array_join(F.sequence(first, first + n_words - 1).cast("array<string>"), " ")
+    text = F.translate(digits, "0123456789", "abcdefghij")
+    line = F.format_string('<doc id="%d" url="u">%s</doc>', "id", text).alias("line_text")
+    spark.range(*numbers).select(F.col("id").alias("line_id"), line).write.parquet(path)
+
+
+@contextmanager
+def shuffles_of(spark):
+    """A list that gets the figures of the block's stages once it has ended."""
+    context, tag, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    job_ids = scheduler.statusTracker().getJobIdsForTag(tag)
+    stage_ids = {stage for job in job_ids for stage in tracker.getJobInfo(job).stageIds}
+    # Spark forgets old stages, and first of all those that it skipped.
+    known = [stage for stage in stage_ids if tracker.getStageInfo(stage)]
+    stages += map(scheduler.statusStore().lastStageAttempt, known)
+
+
+def test_update_and_comparison_shuffle_no_model(spark, tmp_path, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(jobs, "BUCKET_TERMS", 20_000, raising=False)
+    write_lines(spark, f"{tmp_path}/train_lines.parquet", (0, 500), 50)
+    write_lines(spark, f"{tmp_path}/feed_lines.parquet", (495, 505), 50)
+    jobs.train_wide_model(spark, str(tmp_path), f"{tmp_path}/out/corpus", max_iterations=1)
+
+    # The first model is there, so only what follows its training is measured.
+    monkeypatch.setattr(jobs, "train_wide_model", lambda *_, **__: None)
+    with shuffles_of(spark) as stages:
+        rows = jobs.update_wide_model_job(spark, str(tmp_path), f"{tmp_path}/out", 1).collect()
+    assert len({row.term for row in rows}) == len(rows) == 505 * 99
+    assert sum(row.corpus_weight is None for row in rows) == 5 * 99
+    assert max(stage.shuffleWriteRecords() for stage in stages) == 10 * 99
+    assert len(jobs.load_wide_model(spark, f"{tmp_path}/out/updated").inputFiles()) == 3
+
+
+def test_a_model_that_outgrows_its_buckets_is_dealt_out_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "BUCKET_TERMS", 200)
+    write_lines(spark, f"{tmp_path}/train_lines.parquet", (0, 2), 50)
+    write_lines(spark, f"{tmp_path}/feed_lines.parquet", (1, 11), 50)
+    out = os.path.relpath(f"{tmp_path}/out")
+    rows = jobs.update_wide_model_job(spark, str(tmp_path), out, max_iterations=1).collect()
+    assert len({row.term for row in rows}) == len(rows) == 11 * 99
+    assert sum(row.corpus_weight is None for row in rows) == 9 * 99
+    assert jobs.choose_buckets(spark, 0, f"{out}/corpus") == (1, True)
+    assert jobs.choose_buckets(spark, 0, f"{out}/updated") == (6, True)
+
+    # A plain copy keeps the note on the buckets, but not the buckets.
+    spark.read.parquet(f"{out}/updated/weights").write.parquet(f"{out}/copy/weights")
+    assert jobs.choose_buckets(spark, 0, f"{out}/copy") == (6, False)
+
+
+def test_no_shuffle_holds_a_copy_of_the_matrix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide, "TILE_ENTRIES", 50_000)
+    write_lines(spark, f"{tmp_path}/train_lines.parquet", (0, 1_000), 50)
+    built = wide.wide_matrix(read_corpus(spark, str(tmp_path), "train"))
+    with shuffles_of(spark) as stages:
+        weights = wide.descend_wide(built, Run(np.zeros(0), built.n_docs), max_iterations=0)
+    assert weights.count() == 1_000 * 99
+    # Weights that are all zero take next to no room, unlike the entries and the names.
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < built.n_terms
+
+
+def test_packed_names_come_back_as_they_were():
+    names = pa.array(["left out", "", "the court", "a\nb", "\u212a\U0001f600", ""])
+    for part in (names, names[1:], names[1:2], names[:0]):
+        assert kernels.unpack_names(pa.scalar(kernels.pack_names(part))).equals(part)
